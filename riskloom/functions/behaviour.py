@@ -15,7 +15,7 @@ SEVERE_DELAY_MONTHS = 3
 def monthly_mean(columns: Sequence[str]) -> Column:
     """The mean over the months that have a value; null if none has."""
     total = " + ".join(f"coalesce({quoted(name)}, 0L)" for name in columns)
-    months = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns)
+    months = " + ".join(f"double({quoted(name)} IS NOT NULL)" for name in columns)
     return F.expr(f"try_divide(double({total}), {months})")
 
 
@@ -27,11 +27,8 @@ def utilization(avg_bill: str = "avg_bill", limit: str = "limit_bal") -> Column:
 def repay_ratio(avg_pay: str = "avg_pay", avg_bill: str = "avg_bill") -> Column:
     """Payments over bills, from 0 to 2. An account with next to nothing to repay gets 1."""
     paid, billed = quoted(avg_pay), quoted(avg_bill)
-    return F.expr(
-        f"""CASE WHEN {billed} IS NULL OR {billed} <= {NEGLIGIBLE_BILL} THEN 1D
-                 WHEN {paid} IS NOT NULL
-                 THEN least(greatest({paid} / {billed}, 0D), {number(MAX_REPAY_RATIO)}) END"""
-    )
+    clipped = f"least(greatest({paid} / {billed}, 0D), {number(MAX_REPAY_RATIO)})"
+    return F.expr(f"if({billed} > {NEGLIGIBLE_BILL}, if({paid} IS NULL, NULL, {clipped}), 1D)")
 
 
 def max_delay(statuses: Sequence[str]) -> Column:

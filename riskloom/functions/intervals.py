@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import number, quoted
+from riskloom.functions.sqltext import compiled_apart, number, quoted
 
 # Printed bin bounds use the fewest digits in this range that keep all bounds apart.
 MIN_PRECISION = 3
@@ -72,4 +72,4 @@ def interval_lookup_sql(
         f"WHEN {quoted(column)} <= {number(bound)} THEN {number(result)}"
         for bound, result in zip(bounds, results)
     )
-    return f"CASE {cases} ELSE {number(default)} END"
+    return compiled_apart(f"CASE {cases} ELSE {number(default)} END")

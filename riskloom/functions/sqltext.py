@@ -26,3 +26,12 @@ def array_of(elements: Iterable[str], element_type: str) -> str:
     """An array of expressions that has its type even when it is empty."""
     casts = ", ".join(f"CAST({element} AS {element_type})" for element in elements)
     return f"array({casts})" if casts else f"CAST(array() AS array<{element_type} >)"
+
+
+def compiled_apart(expression: str) -> str:
+    """The same value, but compiled as a method of its own when it is part of a projection.
+
+    Spark generates one Java method for a whole stage, and the JVM interprets any method above
+    8,000 bytes, some twenty times slower. Only expressions that occur twice are moved out of it.
+    """
+    return f"least({expression}, {expression})"

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import number, quoted
+from riskloom.functions.sqltext import array_of, compiled_apart, number, quoted
 from riskloom.models import MissingClassError
 from riskloom.operators.sampling import SEED
 from riskloom.session import checkpoint
@@ -49,7 +49,7 @@ STANDARD_BOOSTING = BoostingParams()
 def model_inputs(features: Sequence[str]) -> Column:
     """The features as the array ``inputs``, in which nothing is null."""
     filled = [f"coalesce(nanvl(double({quoted(n)}), NULL), {number(MISSING)})" for n in features]
-    return F.expr(f"array({', '.join(filled)})").alias("inputs")
+    return F.expr(array_of(map(compiled_apart, filled), "double")).alias("inputs")
 
 
 class TrainingSet:
@@ -125,7 +125,7 @@ class BoostedTrees:
         """Add ``leaves``: per tree, the number from the left of the leaf that the row ends in."""
         vectors = rows.withColumn("features", array_to_vector(model_inputs(self.features)))
         found = self.model.transform(vectors, {self.model.leafCol: "leaves"})
-        return found.select(*rows.columns, vector_to_array("leaves").alias("leaves"))
+        return found.select(*rows.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
 
 
 def tree_nodes(folder: Folder) -> DataFrame:

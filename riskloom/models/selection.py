@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import number
+from riskloom.functions.sqltext import array_of, compiled_apart, number
 from riskloom.models import MissingClassError
 from riskloom.models.logistic import LOSS_WEIGHT
 from riskloom.models.shared_fits import Fit, open_design
@@ -15,6 +15,7 @@ from riskloom.operators.binning import MIN_IV, N_BINS, Binning
 from riskloom.operators.discrimination import ranking_metrics
 from riskloom.operators.encoding import WoeEncoding, woe_column
 from riskloom.operators.lookups import local_table, parameter_rows
+from riskloom.operators.reshape import unnest
 from riskloom.operators.sampling import SEED, assign_folds
 from riskloom.operators.scorecards import INTERCEPT
 from riskloom.session import checkpoint
@@ -134,7 +135,7 @@ def _score_trials(held_out: DataFrame, columns: Sequence[str], fits: Sequence[Fi
     def log_odds_sql(fit: Fit) -> str:
         inputs = ["1D", *(columns[i] for i in fit.columns)]
         total = " + ".join(f"{number(coef)} * {name}" for coef, name in zip(fit.coefs, inputs))
-        return f"if(held_out = {fit.group}, {total}, NULL)"
+        return compiled_apart(f"if(held_out = {fit.group}, {total}, NULL)")
 
-    scores = ", ".join(map(log_odds_sql, fits))
-    return held_out.selectExpr("label", f"posexplode(array({scores})) AS (trial, log_odds)").dropna()
+    scores = held_out.selectExpr("label", f"{array_of(map(log_odds_sql, fits), 'double')} AS scores")
+    return unnest(scores, "scores", "trial", "log_odds").dropna()

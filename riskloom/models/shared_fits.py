@@ -27,8 +27,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PASSES = 100
 
-# A fit is done when a further step is expected to gain less than this share of its objective.
-TOLERANCE = 1e-6
+# A fit ends with the first step that gains less than this share of its objective. Newton steps
+# converge quadratically, so what is left after that step is smaller by orders of magnitude.
+LAST_STEP_GAIN = 1e-4
+
+# The sums of this many blocks are few enough to fetch without merging them in a shuffle first.
+MAX_UNMERGED_BLOCKS = 64
 
 
 @dataclass
@@ -64,7 +68,7 @@ class Fit:
         self._step = -np.linalg.solve(hessian, gradient)
         self.coefs = self.coefs + self._step
         expected_gain = -gradient @ self._step / 2
-        self.is_done = bool(expected_gain <= TOLERANCE * objective)
+        self.is_done = bool(expected_gain <= LAST_STEP_GAIN * objective)
         self.objective = float(objective - expected_gain if self.is_done else objective)
 
 
@@ -73,6 +77,7 @@ class Design:
 
     def __init__(self, blocks: DataFrame):
         self._blocks = blocks
+        self._n_blocks = blocks.count()
 
     def solve(self, fits: Sequence[Fit]) -> None:
         """Bring the ``coefs`` and ``objective`` of every fit to their optimum."""
@@ -88,15 +93,13 @@ class Design:
         """One pass. Its result grows with the number of coefficients, never with the rows."""
         points = [(fit.group, list(fit.columns), fit.coefs) for fit in fits]
         ends = np.cumsum([1 + len(fit.coefs) + len(fit.coefs) ** 2 for fit in fits])
-        table = (
-            self._blocks.mapInArrow(partial(_partial_sums, points, ends), "slot bigint, amount double")
-            .groupBy("slot")
-            .agg(F.sum("amount").alias("amount"))
-            .toArrow()
+        parts = self._blocks.mapInArrow(
+            partial(_partial_sums, points, ends), "slot bigint, amount double"
         )
-        sums = np.zeros(ends[-1])
-        sums[table["slot"].to_numpy()] = table["amount"].to_numpy()
-        return np.split(sums, ends[:-1])
+        if self._n_blocks > MAX_UNMERGED_BLOCKS:
+            parts = parts.groupBy("slot").agg(F.sum("amount").alias("amount"))
+        slots, amounts = (column.to_numpy() for column in parts.toArrow().columns)
+        return np.split(np.bincount(slots, amounts, minlength=ends[-1]), ends[:-1])
 
 
 @contextmanager
@@ -143,4 +146,5 @@ def _partial_sums(
             loss = sizes @ good_loss - bads @ log_odds
             hessian = (x * (sizes * prob * (1 - prob))) @ x.T
             own += np.concatenate([[loss], x @ (sizes * prob - bads), hessian.ravel()])
-    yield pa.record_batch({"slot": np.arange(len(sums)), "amount": sums})
+    slots = np.flatnonzero(sums)
+    yield pa.record_batch({"slot": slots, "amount": sums[slots]})

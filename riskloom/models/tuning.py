@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import groupby, product
+from itertools import accumulate, groupby, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.categories import pick
 from riskloom.functions.risk import log_loss
-from riskloom.functions.sqltext import array_of, number
+from riskloom.functions.sqltext import array_of, compiled_apart, number
 from riskloom.models.boosting import (
     STANDARD_BOOSTING,
     BoostedTrees,
@@ -55,13 +55,15 @@ def staged_log_odds(
     by_tree = groupby(sorted(parameter_rows(leaves, "leaves")), key=lambda leaf: leaf.tree_no)
     values = [array_of([number(leaf.log_odds) for leaf in tree], "double") for _, tree in by_tree]
     stretches = [
-        " + ".join(f"{values[i]}[int(leaves[{i}])]" for i in range(start, end))
+        compiled_apart(" + ".join(f"get({values[i]}, get(leaves, {i}))" for i in range(start, end)))
         for start, end in zip([0, *tree_counts], tree_counts)
     ]
-    sums = [" + ".join(f"stretches[{i}]" for i in range(end + 1)) for end in range(len(stretches))]
-    summed = trees.leaves(rows).selectExpr(*keep, f"{array_of(stretches, 'double')} AS stretches")
+    sums = accumulate((f"part_{i}" for i in range(len(stretches))), "{} + {}".format)
+    parts = trees.leaves(rows).selectExpr(
+        *keep, *[f"coalesce({stretch}, 0D) AS part_{i}" for i, stretch in enumerate(stretches)]
+    )
     return (
-        checkpoint(summed)
+        checkpoint(parts)
         .selectExpr(*keep, f"posexplode({array_of(sums, 'double')}) AS (stage, log_odds)")
         .select(*keep, pick(tree_counts, "stage").alias("n_trees"), "log_odds")
     )

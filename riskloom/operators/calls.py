@@ -12,7 +12,8 @@ from riskloom.operators.latest import latest
 from riskloom.operators.lookups import Lookup
 from riskloom.operators.ordering import sort_groups
 
-CALL_KEYS = ("model_name", "id")
+# The id comes first because Spark sorts fastest by a leading column with many values.
+CALL_KEYS = ("id", "model_name")
 CALL_ORDER = ("scored_at", "score_id")
 
 # The calls for one account and model are put in order by a single task up to this number.
@@ -38,7 +39,8 @@ def evaluation_set(calls: DataFrame, accounts: DataFrame, keep: Sequence[str] =
     """
     last_calls = latest(account_calls(calls), CALL_KEYS, CALL_ORDER)
     return last_calls.join(labelled(accounts).select("id", "label", *keep), "id").select(
-        *CALL_KEYS,
+        "model_name",
+        "id",
         "score_id",
         "prob",
         predicted_class(F.col("prob")).alias("prediction"),
@@ -71,7 +73,7 @@ def class_flips(calls: DataFrame, max_calls_per_task: int = MAX_CALLS_PER_TASK)
             .agg(*figures)
             .unionByName(spread.groupBy(*CALL_KEYS).agg(*figures))
         )
-    return histories.where(F.col("n_flips") > 0)
+    return histories.where(F.col("n_flips") > 0).selectExpr("model_name", "* EXCEPT (model_name)")
 
 
 def daily_figures(calls: DataFrame) -> DataFrame:

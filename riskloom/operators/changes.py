@@ -37,11 +37,11 @@ def score_changes(
     """
     score = scale.score(card.log_odds())
     after = account_features(deciding_updates(updates)).select(
-        "id", F.when(~F.col("is_closed"), score).alias("new_score")
+        "id", "is_closed", score.alias("score")
     )
     touched = accounts.join(updates.select("id").distinct(), "id", "left_semi")
     before = touched.select("id", score.alias("old_score"))
-    old, new = F.col("old_score"), F.col("new_score")
+    old, new = F.col("old_score"), F.when(~F.col("is_closed"), F.col("score")).alias("new_score")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     crossed = F.coalesce(is_approved(old, line) != is_approved(new, line), F.lit(False))
     return (

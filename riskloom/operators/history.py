@@ -15,7 +15,8 @@ CLOSING_MONTH = date(2024, 12, 1)
 BEFORE = "before_"
 
 # A statement as a struct whose maximum is the latest month, and in it the latest restatement.
-_STATEMENT = f"struct(month_no, posted_at, statement_id, {', '.join(HISTORY_FIELDS)})"
+_FIGURES = f"struct({', '.join(HISTORY_FIELDS)}) AS figures"
+_STATEMENT = f"struct(month_no, posted_at, statement_id, {_FIGURES})"
 
 
 def month_number(month: date) -> int:
@@ -49,9 +50,9 @@ def roll_forward(
         )
     )
     slots = {
-        f"{field}_{slot}": F.col(f"new_{slot}.{field}" if slot <= n_new else f"{field}_{slot - n_new}")
+        f"{field}_{n}": F.col(f"new_{n}.figures.{field}" if n <= n_new else f"{field}_{n - n_new}")
         for field in HISTORY_FIELDS
-        for slot in SLOTS
+        for n in SLOTS
     }
     moved = accounts.join(new_months, "id", "left").withColumns(slots)
     return add_behaviour_features(moved.selectExpr(*accounts.columns))
@@ -80,7 +81,11 @@ def rolling_history(
     all that any six months ending at the latest one can need.
     """
     size, snapshot = len(SLOTS), month_number(snapshot_month)
-    book = accounts.select("id", F.struct("limit_bal", *HISTORY_COLUMNS).alias("book"))
+    months = ", ".join(
+        f"struct({', '.join(f'{field}_{slot} AS {field}' for field in HISTORY_FIELDS)})"
+        for slot in SLOTS
+    )
+    book = accounts.selectExpr("id", f"struct(limit_bal, array({months}) AS months) AS book")
     news = _statements_between(statements, snapshot + 1).selectExpr("id", f"{_STATEMENT} AS news")
     ring = ", ".join(f"max(news) FILTER (WHERE news.month_no % {size} = {i})" for i in range(size))
     kept = (
@@ -93,18 +98,21 @@ def rolling_history(
         )
     )
 
-    def value_sql(field: str, slot: int) -> str:
+    def slot_sql(slot: int) -> str:
         month = f"(last_no - {slot - 1})"
-        from_book = ", ".join(f"book.{field}_{earlier}" for earlier in SLOTS)
         place = f"ring[{month} % {size}]"
-        return f"""CASE WHEN {month} <= {snapshot} THEN array({from_book})[{snapshot} - {month}]
-                        WHEN {place}.month_no = {month} THEN {place}.{field} END"""
-
-    history = kept.where("book IS NOT NULL").selectExpr(
-        "id",
-        "make_date(int(last_no DIV 12), last_no % 12 + 1, 1) AS latest_month",
-        "book.limit_bal",
-        *[f"{value_sql(name, slot)} AS {name}_{slot}" for name in HISTORY_FIELDS for slot in SLOTS],
+        return f"""CASE WHEN {month} <= {snapshot} THEN book.months[{snapshot} - {month}]
+                        WHEN {place}.month_no = {month} THEN {place}.figures END AS month_{slot}"""
+
+    history = (
+        kept.where("book IS NOT NULL")
+        .selectExpr("*", *map(slot_sql, SLOTS))
+        .selectExpr(
+            "id",
+            "make_date(int(last_no DIV 12), last_no % 12 + 1, 1) AS latest_month",
+            "book.limit_bal",
+            *[f"month_{n}.{field} AS {field}_{n}" for field in HISTORY_FIELDS for n in SLOTS],
+        )
     )
     return add_behaviour_features(history)
 

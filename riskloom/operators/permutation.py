@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import digest
-from riskloom.functions.sqltext import array_of
+from riskloom.functions.sqltext import array_of, compiled_apart
 from riskloom.operators.discrimination import ranking_metrics
 from riskloom.operators.lookups import computed_once
 from riskloom.operators.ordering import sort_groups
@@ -57,6 +57,6 @@ def shuffled_copies(rows: DataFrame, n_features: int, repeats: int, seed: int) -
         paired.rows()
         .selectExpr("*", f"explode(sequence({UNSHUFFLED}, {n_features - 1})) AS feature_idx")
         .where(f"feature_idx != {UNSHUFFLED} OR repeat = 1")
-        .withColumn("inputs", F.expr(array_of(swapped, "double")))
+        .withColumn("inputs", F.expr(array_of(map(compiled_apart, swapped), "double")))
         .select("id", "label", "repeat", "feature_idx", "inputs")
     )

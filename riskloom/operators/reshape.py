@@ -12,6 +12,16 @@ from riskloom.operators.lookups import local_table
 from riskloom.validation import require_numeric
 
 
+def unnest(rows: DataFrame, array: str, position: str, element: str) -> DataFrame:
+    """Replace an array column by one row per ``element``, with its zero-based ``position``.
+
+    A plain explode makes Spark filter out empty arrays first, which computes each array twice.
+    """
+    others = [quoted(name) for name in rows.columns if name != array]
+    exploded = rows.selectExpr(*others, f"posexplode_outer({array}) AS ({position}, {element})")
+    return exploded.where(f"{position} IS NOT NULL")
+
+
 def melt(
     rows: DataFrame, features: Sequence[str], keep: Sequence[str] = (), value_type: str = "double"
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from riskloom.functions.risk import APPROVAL_LINE, STANDARD_SCALE, ScoreScale
 from riskloom.functions.sqltext import array_of, number, quoted
 from riskloom.operators.encoding import WoeEncoding, woe_column
 from riskloom.operators.lookups import Lookup, local_table, parameter_rows, rows_if_few
+from riskloom.operators.reshape import unnest
 
 INTERCEPT = "intercept"
 TERMS_SCHEMA = "scorecard string, feature string, coef double"
@@ -257,12 +258,12 @@ def decline_reasons(
         [f"struct(-{points_lost(name)}, {i})" for i, name in enumerate(features)],
         "struct<gap: double, feature_idx: int>",
     )
-    declined = accounts.withColumn("score", scale.score(card.log_odds())).where(
-        ~risk.is_approved(F.col("score"), line)
-    )
-    reasons = declined.selectExpr(
-        "id", "score", f"posexplode(slice(sort_array({gaps}), 1, {n_reasons})) AS (place, reason)"
+    score = scale.score(card.log_odds())
+    worst = F.slice(F.sort_array("gaps"), 1, n_reasons)
+    ranked = accounts.select("id", score.alias("score"), F.expr(gaps).alias("gaps")).select(
+        "id", "score", F.posexplode(F.when(~risk.is_approved(F.col("score"), line), worst))
     )
+    reasons = ranked.toDF("id", "score", "place", "reason")
     return reasons.where("reason.gap < 0").select(
         "id",
         F.expr("place + 1").alias("reason_no"),
@@ -295,8 +296,8 @@ def _row_per_element(
 ) -> DataFrame:
     """Evaluate equally long SQL arrays per account, and give each position a row of its own."""
     first, *others = arrays
-    wide = accounts.selectExpr("*", *[f"{arrays[name]} AS {name}" for name in others])
-    long = wide.selectExpr(*keep, *others, f"posexplode({arrays[first]}) AS (position, {first})")
+    wide = accounts.selectExpr(*keep, *[f"{sql} AS {name}" for name, sql in arrays.items()])
+    long = unnest(wide, first, "position", first)
     return long.select(
         *keep,
         *[pick(options or [""], "position").alias(name) for name, options in constants.items()],

@@ -25,28 +25,24 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     digits = F.when(text.rlike(_INTEGER_LINE), F.regexp_replace(text, f"[{_PADDING}]+", ""))
-    # Going through a generator keeps the optimizer from repeating the split for every field.
-    split = lines.withColumn("fields", F.explode(F.array(F.split(digits, ","))))
-    typed = split.selectExpr(
-        "*",
-        *[
-            f"try_cast(nullif(fields[{i}], '') AS {field.dataType.simpleString()}) AS {field.name}"
-            for i, field in enumerate(ACCOUNT_SCHEMA)
-        ],
+    record = F.from_csv(
+        digits,
+        f"{ACCOUNT_SCHEMA.toDDL()}, out_of_range string",
+        {"columnNameOfCorruptRecord": "out_of_range"},
     )
-    overflow = " OR ".join(
-        f"({name} IS NULL AND fields[{i}] != '')" for i, name in enumerate(ACCOUNT_COLUMNS)
-    )
-    unparsed = F.col("fields").isNull()
+    unparsed = F.col("record").isNull()
     n_fields = F.length(text) - F.length(F.replace(text, F.lit(","))) + 1
     verdict = (
         F.when(text.isNull() | (F.btrim(text, F.lit(" \r")) == ""), "blank")
         .when(unparsed & (n_fields != len(ACCOUNT_COLUMNS)), "wrong_width")
-        .when(unparsed | F.expr(overflow), "bad_number")
-        .when(F.col("id").isNull(), "missing_id")
+        .when(unparsed | F.col("record.out_of_range").isNotNull(), "bad_number")
+        .when(F.col("record.id").isNull(), "missing_id")
         .otherwise("valid")
     )
-    return typed.withColumn("verdict", verdict).drop("fields")
+    # Behind a generator, the line is parsed once and not again in each filter on the verdict.
+    return lines.withColumn("record", F.explode(F.array(record))).select(
+        *lines.columns, "record.*", verdict.alias("verdict")
+    ).drop("out_of_range")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
