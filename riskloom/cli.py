@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run a single stage of the workflow."""
+"""The command line: import accounts, list the jobs, run one, or run one workflow stage."""
 
 import argparse
 import inspect
@@ -11,8 +11,10 @@ from pathlib import Path
 from riskloom.catalog import jobs
 from riskloom.models import MissingClassError
 from riskloom.session import build_session
+from riskloom.sources.exports import read_accounts
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
+from riskloom.sources.tables import table_path
 from riskloom.streaming.sinks import Pace
 from riskloom.validation import SchemaError
 from riskloom.workflow.modelling import STAGES
@@ -38,6 +40,11 @@ def _list_jobs(_args: argparse.Namespace) -> None:
         print(f"{name:<34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _import_accounts(args: argparse.Namespace) -> None:
+    accounts = read_accounts(build_session(args.master), args.source, args.format)
+    accounts.write.parquet(table_path(args.data, "accounts"))
+
+
 def _run_job(args: argparse.Namespace) -> None:
     spark, job = build_session(args.master), jobs()[args.job]
     offered = {
@@ -76,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list all jobs").set_defaults(command=_list_jobs)
 
+    load = commands.add_parser("import", parents=[shared], help="start a data folder from files")
+    load.add_argument("source", help="file, folder or pattern of raw accounts")
+    load.add_argument("--format", default="csv", help="csv, parquet, orc or json")
+    load.add_argument("--data", required=True, help="folder that gets the table of accounts")
+    load.set_defaults(command=_import_accounts)
+
     run = commands.add_parser("run", parents=[shared], help="run a job and show its first rows")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")

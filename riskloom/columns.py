@@ -8,6 +8,7 @@ STATUS_COLUMNS = tuple(f"pay_status_{slot}" for slot in SLOTS)
 BILL_COLUMNS = tuple(f"bill_amt_{slot}" for slot in SLOTS)
 PAYMENT_COLUMNS = tuple(f"pay_amt_{slot}" for slot in SLOTS)
 HISTORY_COLUMNS = (*STATUS_COLUMNS, *BILL_COLUMNS, *PAYMENT_COLUMNS)
+LATEST_BILL = BILL_COLUMNS[0]
 
 # The issuer's own column names. Its latest status is pay_0, and there is no pay_1.
 RAW_STATUS_COLUMNS = ("pay_0", "pay_2", "pay_3", "pay_4", "pay_5", "pay_6")

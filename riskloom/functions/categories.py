@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskloom.columns import UNKNOWN_LEVEL
-from riskloom.functions.sqltext import number, quoted
 
 
 def pick(options: Sequence, position: Column | str) -> Column:
@@ -16,9 +15,8 @@ def pick(options: Sequence, position: Column | str) -> Column:
 
 def recode(column: str, labels: Mapping[int, str]) -> Column:
     """The label of an integer code; null for a code without one."""
-    names = sorted(set(labels.values()))
-    cases = " ".join(f"WHEN {number(code)} THEN {names.index(labels[code])}" for code in labels)
-    return pick(names, F.expr(f"CASE {quoted(column)} {cases} END"))
+    entries = [F.lit(part) for entry in labels.items() for part in entry]
+    return F.try_element_at(F.create_map(*entries), F.col(column))
 
 
 def indicator(column: str, level: str) -> Column:

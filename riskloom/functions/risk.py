@@ -10,6 +10,7 @@ from riskloom.functions.numeric import clip
 
 CLASS_THRESHOLD = 0.5
 APPROVAL_LINE = 580
+BAND_POINTS = 50
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,16 @@ def risk_direction(coef: Column) -> Column:
     return F.when(coef > 0, "higher_risk").otherwise("lower_risk")
 
 
+def score_band(score: Column, band_points: int = BAND_POINTS) -> Column:
+    """The lower end of the band of ``band_points`` that a credit score falls in."""
+    return (band_points * F.floor(score / band_points)).cast("int")
+
+
+def exposure(balance: str) -> Column:
+    """The money at risk. A balance that is missing or in credit puts nothing at risk."""
+    return F.greatest(balance, F.lit(0))
+
+
 def is_approved(score: Column, line: float = APPROVAL_LINE) -> Column:
     """Whether a credit score reaches the approval line."""
     return score >= line

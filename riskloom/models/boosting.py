@@ -49,7 +49,7 @@ STANDARD_BOOSTING = BoostingParams()
 def model_inputs(features: Sequence[str]) -> Column:
     """The features as the array ``inputs``, in which nothing is null."""
     filled = [f"coalesce(nanvl(double({quoted(n)}), NULL), {number(MISSING)})" for n in features]
-    return F.expr(array_of(map(compiled_apart, filled), "double")).alias("inputs")
+    return F.expr(compiled_apart(array_of(filled, "double"))).alias("inputs")
 
 
 class TrainingSet:

@@ -1,9 +1,12 @@
 """Choosing the regularisation and the features of a scorecard."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ N_FOLDS = 5
 LOG10_LOSS_WEIGHTS = (-3, -2, -1, 0, 1)
 MIN_STEP_GAIN = 0.001
 STEPS_SCHEMA = "step_no int, feature string, objective double"
+INFLATION_SCHEMA = (
+    "feature string, r_squared double, vif double, closest_feature string, correlation double"
+)
 
 
 def cross_validate(
@@ -113,6 +119,31 @@ def select_stepwise(
     return local_table(encoded_train.sparkSession, steps, STEPS_SCHEMA)
 
 
+def variance_inflation(encoded_train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per encoded feature: how much of it the others explain, and which of them is closest.
+
+    ``vif`` is 1 / (1 - ``r_squared``), and null for a feature that the others determine fully.
+    Everything follows from the correlation matrix, so no regression is run over the rows.
+    """
+    lines = []
+    if features:
+        vectors = encoded_train.select(array_to_vector(F.array(*map(woe_column, features))).alias("x"))
+        matrix = np.nan_to_num(Correlation.corr(vectors, "x").first()[0].toArray())
+        lines = [_inflation(matrix, features, i) for i in range(len(features))]
+    return local_table(encoded_train.sparkSession, lines, INFLATION_SCHEMA)
+
+
+def _inflation(matrix: np.ndarray, features: Sequence[str], i: int) -> tuple:
+    others = [j for j in range(len(features)) if j != i]
+    if not others:
+        return features[i], 0.0, 1.0, None, None
+    shared = matrix[i, others]
+    r_squared = min(float(shared @ np.linalg.pinv(matrix[np.ix_(others, others)]) @ shared), 1.0)
+    vif = None if math.isclose(r_squared, 1.0) else 1 / (1 - r_squared)
+    closest = others[np.abs(shared).argmax()]
+    return features[i], r_squared, vif, features[closest], float(matrix[i, closest])
+
+
 def _encode_per_fold(
     folded: DataFrame, features: Sequence[str], encodings: Mapping[int, WoeEncoding]
 ) -> DataFrame:

@@ -91,7 +91,7 @@ class Binning:
         place = bin_index("value", "edges", self._n_bins).alias("bin_idx")
         counts = values.groupBy(*self.keys, *apart, place).agg(*outcome_counts("n_samples"))
         groups = [*self.keys, *apart]
-        return _weigh(counts.repartition(*self.keys), groups, F.col("bin_idx").isNotNull())
+        return weigh_counts(counts.repartition(*self.keys), groups, F.col("bin_idx").isNotNull())
 
     def table(self, rows: DataFrame) -> DataFrame:
         """All bins with the counts and weights that ``rows`` give them; empty ones weigh null."""
@@ -135,7 +135,7 @@ def weigh_categories(train: DataFrame, features: Sequence[str]) -> DataFrame:
     counts = levels.groupBy(F.col("dimension").alias("feature"), "level").agg(
         *outcome_counts("n_samples")
     )
-    return _weigh(counts, ["feature"], F.lit(True)).select(
+    return weigh_counts(counts, ["feature"], F.lit(True)).select(
         "feature", "level", "n_samples", "n_bad", "woe", F.col("iv").alias("feature_iv")
     )
 
@@ -207,19 +207,11 @@ def pool_monotonic(table: DataFrame, keys: Sequence[str] = ("feature",)) -> Data
         "upper_edge",
         "n_samples",
         "n_bad",
-        evidence()["woe"].alias("woe"),
+        _evidence()["woe"].alias("woe"),
     )
 
 
-def evidence() -> dict[str, Column]:
-    """A bin's ``woe`` and ``iv_bin`` from its counts and from ``total_bad`` and ``total_good``."""
-    bad_share = F.expr(f"greatest(n_bad, {MIN_CLASS_COUNT}D) / greatest(total_bad, 1)")
-    good_share = F.expr(f"greatest(n_samples - n_bad, {MIN_CLASS_COUNT}D) / greatest(total_good, 1)")
-    woe = F.log(bad_share / good_share)
-    return {"woe": woe, "iv_bin": (bad_share - good_share) * woe}
-
-
-def _weigh(counts: DataFrame, keys: Sequence[str], is_bin: Column) -> DataFrame:
+def weigh_counts(counts: DataFrame, keys: Sequence[str], is_bin: Column) -> DataFrame:
     """Weights and the group's ``iv``. The class totals include rows that are in no bin."""
     group = Window.partitionBy(*keys)
     totals = {
@@ -229,11 +221,19 @@ def _weigh(counts: DataFrame, keys: Sequence[str], is_bin: Column) -> DataFrame:
     }
     return (
         counts.withColumns(totals)
-        .withColumns({name: F.when(is_bin, value) for name, value in evidence().items()})
+        .withColumns({name: F.when(is_bin, value) for name, value in _evidence().items()})
         .withColumn("iv", F.zeroifnull(F.sum("iv_bin").over(group)))
     )
 
 
+def _evidence() -> dict[str, Column]:
+    """A bin's ``woe`` and ``iv_bin`` from its counts and from ``total_bad`` and ``total_good``."""
+    bad_share = F.expr(f"greatest(n_bad, {MIN_CLASS_COUNT}D) / greatest(total_bad, 1)")
+    good_share = F.expr(f"greatest(n_samples - n_bad, {MIN_CLASS_COUNT}D) / greatest(total_good, 1)")
+    woe = F.log(bad_share / good_share)
+    return {"woe": woe, "iv_bin": (bad_share - good_share) * woe}
+
+
 def _run(start: Column, end: Column) -> Column:
     """The rows and the bad rows between two cumulative counts."""
     return F.struct((end.n - start.n).alias("n"), (end.bad - start.bad).alias("bad"))

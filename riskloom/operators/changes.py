@@ -1,19 +1,12 @@
 """Account updates and outcome reports, which arrive late, twice and out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.risk import (
-    APPROVAL_LINE,
-    STANDARD_SCALE,
-    ScoreScale,
-    is_approved,
-    is_high_risk,
-)
+from riskloom.functions.risk import APPROVAL_LINE, is_approved, is_high_risk
 from riskloom.operators.features import account_features
 from riskloom.operators.latest import latest
 from riskloom.operators.lookups import Lookup
-from riskloom.operators.scorecards import Scorecard
 
 UPDATE_ORDER = ("changed_at", "update_id")
 REPORT_ORDER = ("reported_at", "report_id")
@@ -24,24 +17,30 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return latest(updates, ["id"], UPDATE_ORDER)
 
 
+def before_any_update(rows: DataFrame) -> DataFrame:
+    """Give snapshot rows nulls for ``UPDATE_ORDER``, which sort before those of every update."""
+    return rows.selectExpr(
+        "*", "CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS update_id"
+    )
+
+
+def score_updates(updates: DataFrame, score: Column) -> DataFrame:
+    """The deciding update of each account with its ``score``, which means nothing if it closes."""
+    versions = account_features(deciding_updates(updates))
+    return versions.select("id", score.alias("score"), *UPDATE_ORDER, "is_closed")
+
+
 def score_changes(
-    accounts: DataFrame,
-    updates: DataFrame,
-    card: Scorecard,
-    line: float = APPROVAL_LINE,
-    scale: ScoreScale = STANDARD_SCALE,
+    accounts: DataFrame, rescored: DataFrame, score: Column, line: float = APPROVAL_LINE
 ) -> DataFrame:
-    """The scores of the accounts that raw ``updates`` touch, before and after them.
+    """The result of ``score_updates`` beside the scores that those accounts had before.
 
     ``accounts`` have their features. Those that no update touches are not scored at all.
     """
-    score = scale.score(card.log_odds())
-    after = account_features(deciding_updates(updates)).select(
-        "id", "is_closed", score.alias("score")
-    )
-    touched = accounts.join(updates.select("id").distinct(), "id", "left_semi")
+    touched = accounts.join(rescored.select("id"), "id", "left_semi")
     before = touched.select("id", score.alias("old_score"))
-    old, new = F.col("old_score"), F.when(~F.col("is_closed"), F.col("score")).alias("new_score")
+    after = rescored.selectExpr("id", "if(is_closed, NULL, score) AS new_score")
+    old, new = F.col("old_score"), F.col("new_score")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     crossed = F.coalesce(is_approved(old, line) != is_approved(new, line), F.lit(False))
     return (

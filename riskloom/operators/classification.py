@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import f1_score, outcome_counts, share_within
 from riskloom.functions.numeric import ratio_or_zero
 from riskloom.functions.risk import predicted_class
-from riskloom.operators.discrimination import MODEL
+from riskloom.operators.discrimination import MODEL, score_curve
 
 # The label and the prediction that each cell of the confusion matrix counts.
 CONFUSION_CELLS = {
@@ -67,6 +67,31 @@ def class_report(scored: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
     return confusion_counts(scored, keys).select(*keys, F.inline(lines), accuracy)
 
 
+def precision_recall(scored: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
+    """Average precision, and the figures of calling accounts bad from the best threshold up.
+
+    Defaults are rare, so F1 usually peaks well below one half. Of equally good thresholds the
+    highest counts. A group without bad accounts has no row.
+    """
+    points = (
+        score_curve(scored, keys)
+        .where("total_n_bad > 0")
+        .selectExpr(
+            *keys,
+            "n_bad",
+            "2 * cum_n_bad / (cum_n_bad + cum_n_good + total_n_bad) AS best_f1",
+            "threshold",
+            "cum_n_bad / (cum_n_bad + cum_n_good) AS precision_rate",
+            "cum_n_bad / total_n_bad AS recall_rate",
+        )
+    )
+    figures = points.groupBy(*keys).agg(
+        F.expr("sum(n_bad * precision_rate) / sum(n_bad) AS average_precision"),
+        F.expr("max(struct(best_f1, threshold, precision_rate, recall_rate)) AS best"),
+    )
+    return figures.select(*keys, "average_precision", "best.*")
+
+
 def calibration(
     scored: DataFrame, keys: Sequence[str] = MODEL, n_bands: int = CALIBRATION_BANDS
 ) -> DataFrame:

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import share_within
-from riskloom.functions.risk import STANDARD_SCALE, ScoreScale
+from riskloom.functions.risk import BAND_POINTS, STANDARD_SCALE, ScoreScale, score_band
 from riskloom.operators.history import BEFORE
 from riskloom.operators.scorecards import Scorecards
 
-BAND_POINTS = 50
-
 # A bin that is empty in one snapshot counts as half an account, which keeps the index finite.
 MIN_BIN_COUNT = 0.5
 
@@ -60,7 +58,7 @@ def band_migration(
     """Of the accounts in each score band, the share that has ended up in each band."""
 
     def band(log_odds: str) -> Column:
-        return (band_points * F.floor(scale.score(F.col(log_odds)) / band_points)).cast("int")
+        return score_band(scale.score(F.col(log_odds)), band_points)
 
     return (
         cards.log_odds(snapshots, ["id"], prefixes=(BEFORE, ""))

@@ -11,7 +11,10 @@ from pyspark.sql.types import StructType
 from riskloom.session import checkpoint
 
 MAX_SMALL_ROWS = 100_000
-SALTS = 64
+ROWS_PER_SALT = 1_000_000
+
+# A key that is not among this many hottest holds too small a share of the rows to matter.
+MAX_HOT_KEYS = 100_000
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -41,7 +44,7 @@ class Lookup:
     """A table of short rows, computed once, that is joined onto many rows of a few keys.
 
     Such keys are hot by nature. A table that proves small is broadcast, and ``rows`` holds it. A
-    larger one is checkpointed and joined with a salt, which spreads each key over many tasks.
+    larger one is checkpointed and goes through ``salted_join``.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -56,10 +59,24 @@ class Lookup:
         """``rows`` with the table's columns, by an inner or a left join."""
         if self.rows is not None:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        # The salt comes from the row's content, so a task that is run again repeats it.
-        salted = rows.withColumn("salt", F.pmod(F.hash("*"), F.lit(SALTS)))
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [*self.keys, "salt"], how).drop("salt")
+        return salted_join(rows, self.table, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left shuffle join in which each hot key of ``rows`` is spread over many tasks.
+
+    Only the rows of ``table`` that belong to hot keys are copied, once per task.
+    """
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
+    hottest = sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).take(MAX_HOT_KEYS)
+    hot = F.broadcast(local_table(rows.sparkSession, hottest, sizes.schema))
+    n_salts = F.coalesce("n_salts", F.lit(1))
+    # Unlike a random number, this salt is the same when a task is run again.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = rows.join(hot, list(keys), "left").withColumn("salt", salt).drop("n_salts")
+    copies = table.join(hot, list(keys), "left").withColumn("salt", every_salt).drop("n_salts")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def computed_once(table: DataFrame) -> DataFrame:

@@ -94,7 +94,9 @@ class SortedGroups:
             .alias(f"next_{name}")
             for name in following
         ]
-        scanned = self._ranged.join(self._borders(totals, following, cyclic), self._piece).select(
+        # The join is on the window's own keys, so the two share one shuffle.
+        borders = self._borders(totals, following, cyclic).hint("shuffle_hash")
+        scanned = self._ranged.join(borders, self._piece).select(
             *self._ranged.columns, *running, *[f"total_{name}" for name in totals], *neighbours
         )
         return SortedGroups(scanned, self._keys)

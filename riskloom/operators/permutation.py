@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import digest
-from riskloom.functions.sqltext import array_of, compiled_apart
+from riskloom.functions.sqltext import array_of
 from riskloom.operators.discrimination import ranking_metrics
 from riskloom.operators.lookups import computed_once
 from riskloom.operators.ordering import sort_groups
@@ -52,11 +52,11 @@ def shuffled_copies(rows: DataFrame, n_features: int, repeats: int, seed: int) -
     rings = rows.selectExpr("id", "label", "inputs", f"explode(sequence(1, {repeats})) AS repeat")
     rings = rings.withColumn("digest", digest(seed, F.col("repeat"), F.col("id")))
     paired = sort_groups(rings, ["repeat"], ["digest", "id"]).scan(following=["inputs"], cyclic=True)
-    swapped = (f"if(feature_idx = {i}, next_inputs[{i}], inputs[{i}])" for i in range(n_features))
+    swapped = (f"get(if(feature_idx = {i}, next_inputs, inputs), {i})" for i in range(n_features))
     return (
         paired.rows()
         .selectExpr("*", f"explode(sequence({UNSHUFFLED}, {n_features - 1})) AS feature_idx")
         .where(f"feature_idx != {UNSHUFFLED} OR repeat = 1")
-        .withColumn("inputs", F.expr(array_of(map(compiled_apart, swapped), "double")))
+        .withColumn("inputs", F.expr(array_of(swapped, "double")))
         .select("id", "label", "repeat", "feature_idx", "inputs")
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.sqltext import compiled_apart, number, quoted
+from riskloom.functions.sqltext import number, quoted
 from riskloom.operators.lookups import local_table, parameter_rows
 from riskloom.operators.reshape import for_every_feature, melt
 
@@ -68,7 +68,7 @@ class Scaler:
     def expressions(self) -> dict[str, str]:
         """SQL for each standardised feature. One without train values is null everywhere."""
         return {
-            row.feature: compiled_apart(
+            row.feature: (
                 f"(double({quoted(row.feature)}) - {number(row.mean_value)}) / {number(row.divisor)}"
             )
             for row in self.statistics

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.aggregates import share_within
+from riskloom.functions.aggregates import outcome_rates, share_within
 from riskloom.functions.categories import pick
-from riskloom.functions.risk import APPROVAL_LINE, is_approved
-from riskloom.functions.sqltext import number, quoted
+from riskloom.functions.risk import APPROVAL_LINE, exposure, is_approved, score_band
+from riskloom.functions.sqltext import number
 from riskloom.operators.discrimination import MODEL, score_curve
 from riskloom.operators.reshape import by_demographic
 
@@ -49,8 +49,8 @@ def exposure_sweep(
     keys: Sequence[str] = MODEL,
     thresholds: Sequence[float] = THRESHOLDS,
 ) -> DataFrame:
-    """The sweep in money. A ``balance`` that is missing or in credit puts nothing at risk."""
-    exposed = scored.withColumn("weight", F.expr(f"greatest({quoted(balance)}, 0)"))
+    """The same sweep in money: each class's exposure by ``balance``, rejected and approved."""
+    exposed = scored.withColumn("weight", exposure(balance))
     return _rejected_sums(exposed, keys, thresholds).selectExpr(
         *keys,
         "step_no",
@@ -145,6 +145,22 @@ def approval_by_group(scores: DataFrame, line: float = APPROVAL_LINE) -> DataFra
     )
 
 
+def exposure_by_band(scores: DataFrame, balance: str) -> DataFrame:
+    """Per scorecard and score band of labelled accounts: the exposure, and how much defaults.
+
+    ``expected_bad_exposure`` weighs each balance by its default probability; ``bad_exposure`` is
+    what did default.
+    """
+    at_risk = exposure(balance)
+    return scores.groupBy("scorecard", score_band(F.col("score")).alias("score_band")).agg(
+        *outcome_rates(),
+        F.avg("prob").alias("mean_prob"),
+        F.sum(at_risk).alias("exposure"),
+        F.sum(at_risk * F.col("prob")).alias("expected_bad_exposure"),
+        F.sum(at_risk * F.col("label")).alias("bad_exposure"),
+    )
+
+
 def _rejected_sums(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """Each class's total ``weight`` and the part of it rejected at each threshold, in one pass."""
     sums = []

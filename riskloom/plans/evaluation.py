@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import DEMOGRAPHICS
+from riskloom.columns import DEMOGRAPHICS, LATEST_BILL
 from riskloom.operators import classification, discrimination, strategy
 from riskloom.operators.discrimination import HEADLINE_METRICS
 from riskloom.operators.reshape import by_demographic
@@ -13,8 +13,6 @@ from riskloom.sources.stored import StoredTable
 # The model that keeps its place when another one merely equals it.
 INCUMBENT_MODEL = "lr_v1"
 
-EXPOSURE = "bill_amt_1"
-
 
 def latest_scored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the evaluation set: each model's latest valid probability per labelled account."""
@@ -70,6 +68,11 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.class_report(scored_accounts(spark, data_dir))
 
 
+def precision_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each model's average precision, and the threshold at which its F1 is highest."""
+    return classification.precision_recall(scored_accounts(spark, data_dir))
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the predicted default probabilities match the observed default rates."""
     return classification.calibration(scored_accounts(spark, data_dir))
@@ -87,7 +90,8 @@ def risk_strategy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_strategy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep the thresholds in money: the latest balances that are caught, missed or turned away."""
-    return strategy.exposure_sweep(scored_accounts(spark, data_dir, keep=[EXPOSURE]), EXPOSURE)
+    scored = scored_accounts(spark, data_dir, keep=[LATEST_BILL])
+    return strategy.exposure_sweep(scored, LATEST_BILL)
 
 
 def cutoff_for_approval_target(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,15 @@ SELECT model_name, 'weighted', sum(precision_rate * support) / sum(support),
     sum(support)::BIGINT, max(accuracy)
 FROM classes GROUP BY model_name"""
 
+PRECISION_RECALL_SUMMARY = f"""
+WITH {SCORED}
+SELECT model_name,
+    sum(bad / bads * tp / (tp + fp)) OVER (PARTITION BY model_name) AS average_precision,
+    2 * tp / (2 * tp + fp + (bads - tp)) AS best_f1, threshold, tp / (tp + fp) AS precision_rate,
+    tp / bads AS recall_rate
+FROM ({curve("scored", "model_name")}) WHERE bads > 0
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY best_f1 DESC, threshold DESC) = 1"""
+
 CALIBRATION_TABLE = f"""
 WITH {SCORED}
 SELECT model_name, least(floor(20 * prob), 19)::INT AS band_idx, count(*) AS n_accounts,

@@ -7,9 +7,10 @@ from riskloom.columns import DEMOGRAPHICS, STATUS_COLUMNS, WOE_CANDIDATES
 from riskloom.functions.categories import level_or_unknown
 from riskloom.operators import binning
 from riskloom.operators.binning import MIN_IV, Binning
+from riskloom.operators.features import labelled
 from riskloom.operators.reshape import feature_name
 from riskloom.operators.sampling import in_split, split_accounts
-from riskloom.plans.inputs import book, labelled_book, train_rows
+from riskloom.plans.inputs import book, labelled_book, spread_book, train_rows
 
 FINE_BINS = 20
 
@@ -77,13 +78,9 @@ def monotonic_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh bins cut at sketched quantiles of all labelled accounts. The counts are exact."""
-    accounts = labelled_book(spark, data_dir)
-    return (
-        Binning.sketched(accounts, WOE_CANDIDATES)
-        .table(accounts)
-        .select(
-            "feature", "bin_idx", "lower_edge", "upper_edge", "n_samples", "n_bad", "woe", "iv_bin"
-        )
+    bins = Binning.sketched(labelled(spread_book(spark, data_dir)), WOE_CANDIDATES)
+    return bins.table(labelled_book(spark, data_dir)).select(
+        "feature", "bin_idx", "lower_edge", "upper_edge", "n_samples", "n_bad", "woe", "iv_bin"
     )
 
 

@@ -12,6 +12,7 @@ from riskloom.operators.features import account_features, clean, labelled
 from riskloom.operators.lookups import local_table
 from riskloom.operators.sampling import in_split, split_accounts
 from riskloom.operators.scorecards import Scorecard, Scorecards
+from riskloom.session import on_all_cores
 from riskloom.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,11 @@ def book(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_features(read_input(spark, data_dir, "accounts"))
 
 
+def spread_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``book`` for jobs with much work per row, which should use all cores even on one file."""
+    return account_features(on_all_cores(read_input(spark, data_dir, "accounts")))
+
+
 def labelled_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of ``book`` whose outcome is known."""
     return labelled(book(spark, data_dir))
@@ -42,14 +48,19 @@ def scored_accounts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
     return evaluation_set(read_input(spark, data_dir, "score_log"), accounts, keep)
 
 
+def scorecard_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The terms and the bins of the stored scorecards."""
+    return [read_input(spark, data_dir, name) for name in ("scorecard_terms", "scorecard_bins")]
+
+
 def stored_scorecards(spark: SparkSession, data_dir: str) -> Scorecards:
     """All scorecards of the data folder."""
-    return Scorecards.load(*_scorecard_tables(spark, data_dir))
+    return Scorecards.load(*scorecard_tables(spark, data_dir))
 
 
 def stored_scorecard(spark: SparkSession, data_dir: str, name: str) -> Scorecard | None:
     """One scorecard of the data folder, or None if it has no terms."""
-    card = Scorecard.load(*_scorecard_tables(spark, data_dir), name)
+    card = Scorecard.load(*scorecard_tables(spark, data_dir), name)
     if card is None:
         log.warning("The scorecard '%s' has no terms, so no account is scored.", name)
     return card
@@ -75,7 +86,3 @@ def empty_if_untrainable(schema: str) -> Callable[[Job], Job]:
         return run
 
     return decorate
-
-
-def _scorecard_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_input(spark, data_dir, name) for name in ("scorecard_terms", "scorecard_bins")]

@@ -23,6 +23,12 @@ def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.band_migration(_snapshots(spark, data_dir), stored_scorecards(spark, data_dir))
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum that migration up in one population stability index per scorecard."""
+    moves = score_band_migration(spark, data_dir)
+    return drift.stability_index(moves, ["scorecard"], "from_band", "to_band").drop("n_unmatched")
+
+
 def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts whose predicted class changes between successive calls to the same model."""
     return calls.class_flips(read_input(spark, data_dir, "score_log"))

@@ -33,6 +33,19 @@ FROM (SELECT scorecard, (50 * floor(a.score / 50))::INT AS from_band,
       FROM ({scored_by_cards("book")}) a JOIN ({scored_by_cards("december_book")}) b
       USING (scorecard, id) GROUP BY ALL)"""
 
+SCORE_STABILITY = f"""
+WITH migration AS ({SCORE_BAND_MIGRATION}),
+bands AS (
+    SELECT scorecard, coalesce(sum(n_accounts) FILTER (is_before), 0.5) AS e,
+        coalesce(sum(n_accounts) FILTER (NOT is_before), 0.5) AS a,
+        sum(if(is_before AND from_band <> to_band, n_accounts, 0)) AS n_left
+    FROM (SELECT *, unnest([from_band, to_band]) AS band, unnest([true, false]) AS is_before
+          FROM migration)
+    GROUP BY scorecard, band)
+SELECT scorecard, sum((a - e) * ln(a / e)) / (SELECT count(*) FROM accounts) AS psi,
+    sum(n_left)::BIGINT AS n_moved
+FROM bands GROUP BY scorecard"""
+
 PREDICTION_FLIPS = """
 WITH calls AS (
     SELECT *, lag(prob) OVER (PARTITION BY model_name, id ORDER BY scored_at, score_id) AS earlier

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import DEMOGRAPHICS, NUMERIC_FEATURES
 from riskloom.operators import portfolio, quality
-from riskloom.plans.inputs import book, labelled_book
+from riskloom.plans.inputs import book, labelled_book, spread_book
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def derived_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile all numeric features in one pass, with sketched distinct counts and percentiles."""
-    return quality.sketched_profile(book(spark, data_dir), NUMERIC_FEATURES)
+    return quality.sketched_profile(spread_book(spark, data_dir), NUMERIC_FEATURES)
 
 
 def feature_density_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import WOE_CANDIDATES
 from riskloom.models.logistic import fit_scorecard, ranked_coefficients
-from riskloom.models.selection import STEPS_SCHEMA, cross_validate, select_stepwise
+from riskloom.models.selection import (
+    STEPS_SCHEMA,
+    cross_validate,
+    select_stepwise,
+    variance_inflation,
+)
 from riskloom.operators.encoding import WoeEncoding
+from riskloom.operators.points import bin_points
+from riskloom.operators.scorecards import BINS_SCHEMA
 from riskloom.plans.inputs import book, empty_if_untrainable, train_rows
+from riskloom.sources.folders import output_folder
 
 
 @empty_if_untrainable("feature string, coef double, direction string, coef_rank int")
 def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression on the weights of evidence and rank its coefficients."""
-    train = train_rows(spark, data_dir)
-    encoding = WoeEncoding.fit(train, WOE_CANDIDATES)
-    return ranked_coefficients(spark, fit_scorecard(encoding.transform(train), encoding))
+    return ranked_coefficients(spark, fit_scorecard(*_encoded_train(spark, data_dir)))
 
 
 def lr_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,31 @@ def lr_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_if_untrainable(STEPS_SCHEMA)
 def stepwise_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the scorecard by adding features one at a time while they still improve the fit."""
+    train, encoding = _encoded_train(spark, data_dir)
+    return select_stepwise(train, encoding.features)
+
+
+def woe_feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find selected features that repeat each other, which makes their coefficients unstable."""
+    train, encoding = _encoded_train(spark, data_dir)
+    return variance_inflation(train, encoding.features)
+
+
+@empty_if_untrainable(f"{BINS_SCHEMA}, points double, base_points double")
+def publish_fitted_scorecard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "fitted"
+) -> DataFrame:
+    """Fit a scorecard, save it in the form of those in service, and list its points per bin.
+
+    Its ``terms`` and ``bins`` are written as one version of ``scorecards/<name>``.
+    """
+    terms, bins = fit_scorecard(*_encoded_train(spark, data_dir)).to_tables(spark, name)
+    with (output_folder(spark, out_dir) / "scorecards" / name).new_version() as version:
+        version.write_tables({"terms": terms, "bins": bins})
+    return bin_points(version.read_table("terms"), version.read_table("bins"))
+
+
+def _encoded_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WoeEncoding]:
     train = train_rows(spark, data_dir)
     encoding = WoeEncoding.fit(train, WOE_CANDIDATES)
-    return select_stepwise(encoding.transform(train), encoding.features)
+    return encoding.transform(train), encoding

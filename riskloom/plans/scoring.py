@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import DEMOGRAPHICS
+from riskloom.columns import DEMOGRAPHICS, LATEST_BILL
 from riskloom.functions.risk import APPROVAL_LINE, is_high_risk
 from riskloom.models.importance import term_permutation_importance
 from riskloom.operators import strategy
+from riskloom.operators.points import bin_performance, bin_points, decline_reasons, point_weights
 from riskloom.operators.score_profile import ScoreProfile
-from riskloom.operators.scorecards import Scorecards, decline_reasons, point_weights
+from riskloom.operators.scorecards import Scorecards
 from riskloom.plans.inputs import (
     SCORECARD_IN_SERVICE,
     book,
     labelled_book,
     no_rows,
+    scorecard_tables,
     stored_scorecard,
     stored_scorecards,
 )
@@ -32,6 +34,13 @@ def scorecard_woe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.matches(book(spark, data_dir), ["id"])
 
 
+def scorecard_bin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every bin's points beside its accounts' defaults, to find weights that are out of date."""
+    terms, bins = scorecard_tables(spark, data_dir)
+    matches = Scorecards.load(None, bins).matches(labelled_book(spark, data_dir), ["id", "label"])
+    return bin_performance(bin_points(terms, bins), matches)
+
+
 def credit_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every account with each scorecard, and save the table ``credit_scores``."""
     scores = stored_scorecards(spark, data_dir).scores(book(spark, data_dir), ["id"])
@@ -48,6 +57,13 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_profile(spark, data_dir).distribution()
 
 
+def exposure_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the balances that each score band was expected to lose with those that defaulted."""
+    cards = stored_scorecards(spark, data_dir)
+    scores = cards.scores(labelled_book(spark, data_dir), ["id", "label", LATEST_BILL])
+    return strategy.exposure_by_band(scores, LATEST_BILL)
+
+
 def approval_line_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, line: float = APPROVAL_LINE
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """What the jobs in ``scoring`` return, in DuckDB SQL."""
 
-from riskloom.plans.inputs_sql import BOOK, SCORES, by_demographic, histograms, looked_up, ranking
+from riskloom.plans.inputs_sql import (
+    BOOK,
+    OUTCOME_RATES,
+    SCORES,
+    by_demographic,
+    histograms,
+    looked_up,
+    ranking,
+)
 
 _CHAMPION_TERMS = """
 terms AS (SELECT * FROM scorecard_terms WHERE scorecard = 'champion' AND feature <> 'intercept')"""
@@ -18,6 +26,19 @@ WINDOW by_size AS (PARTITION BY t.scorecard ORDER BY abs(t.coef) DESC, t.feature
 
 SCORECARD_WOE_LOOKUP = f"WITH {BOOK} {looked_up('book')}"
 
+SCORECARD_BIN_REPORT = f"""
+WITH {BOOK},
+observed AS (
+    SELECT scorecard, feature, bin_idx, {OUTCOME_RATES},
+        ln(greatest(sum(label), 0.5) / (SELECT greatest(sum(label), 1) FROM labelled))
+        - ln(greatest(sum(1 - label), 0.5) / (SELECT greatest(sum(1 - label), 1) FROM labelled))
+        AS observed_woe
+    FROM ({looked_up("labelled")}) JOIN labelled USING (id) GROUP BY scorecard, feature, bin_idx)
+SELECT b.*, weight * woe AS points, score_offset - factor * intercept AS base_points,
+    coalesce(n_accounts, 0) AS n_accounts, coalesce(n_bad, 0) AS n_bad, default_rate, observed_woe
+FROM scorecard_bins b JOIN ({SCORECARD_WEIGHTS}) USING (scorecard, feature)
+LEFT JOIN observed USING (scorecard, feature, bin_idx)"""
+
 CREDIT_SCORES = f"""
 WITH {SCORES}
 SELECT scorecard, id, prob, (prob > 0.5)::INT AS prediction, score FROM scores"""
@@ -37,6 +58,14 @@ SELECT * FROM ({histograms("measured", "scorecard, label")})
 JOIN (SELECT scorecard, median(value) AS median_score FROM measured GROUP BY ALL)
 USING (scorecard)"""
 
+EXPOSURE_BY_SCORE_BAND = f"""
+WITH {SCORES}
+SELECT scorecard, (50 * floor(score / 50))::INT AS score_band, {OUTCOME_RATES},
+    avg(prob) AS mean_prob, sum(at_risk)::BIGINT AS exposure,
+    sum(at_risk * prob) AS expected_bad_exposure, sum(at_risk * label)::BIGINT AS bad_exposure
+FROM (SELECT *, if(bill_amt_1 > 0, bill_amt_1, 0) AS at_risk FROM scores WHERE label IN (0, 1))
+GROUP BY ALL"""
+
 APPROVAL_LINE_REPORT = f"""
 WITH {SCORES}
 SELECT scorecard, if(score >= 580, 'approve', 'decline') AS decision, count(*) AS n_accounts,

@@ -3,11 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.columns import BEHAVIOUR_FEATURES, HISTORY_COLUMNS
 from riskloom.functions.risk import STANDARD_SCALE
 from riskloom.operators import changes
+from riskloom.operators.changes import REPORT_ORDER, UPDATE_ORDER
 from riskloom.operators.features import rename_columns
 from riskloom.operators.history import CLOSING_MONTH, SNAPSHOT_MONTH, roll_forward
 from riskloom.plans.inputs import SCORECARD_IN_SERVICE, book, no_rows, stored_scorecard
@@ -21,22 +21,15 @@ from riskloom.sources.tables import read_input
 def merge_account_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrections, openings and closings into the stored table ``current_accounts``.
 
-    The first run copies the accounts in. Later runs write only the accounts that change. A closed
-    account keeps a row marked ``is_closed``, so that a late, older update cannot bring it back.
+    The first run copies the accounts in. Later runs write only the accounts that change, and the
+    updates may reach them in any batches and any order.
     """
-    table = StoredTable(output_folder(spark, out_dir) / "current_accounts", keys=["id"])
+    table = StoredTable(output_folder(spark, out_dir) / "current_accounts", ["id"], UPDATE_ORDER)
     if not table.exists():
-        table.replace(
-            read_input(spark, data_dir, "accounts").selectExpr(
-                "*",
-                "CAST(NULL AS timestamp_ntz) AS changed_at",
-                "CAST(NULL AS bigint) AS update_id",
-                "false AS is_closed",
-            )
-        )
+        table.replace(changes.before_any_update(read_input(spark, data_dir, "accounts")))
     updates = changes.deciding_updates(read_input(spark, data_dir, "account_updates"))
-    table.merge_newer(updates, changes.UPDATE_ORDER)
-    return table.read().where("NOT is_closed").selectExpr(*ACCOUNT_COLUMNS, "update_id AS last_update_id")
+    table.merge(updates.withColumnRenamed("is_closed", IS_DELETED))
+    return table.read().selectExpr(*ACCOUNT_COLUMNS, "update_id AS last_update_id")
 
 
 def attach_outcome_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,12 +40,12 @@ def attach_outcome_labels(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = output_folder(spark, out_dir)
     accounts = rename_columns(read_input(spark, data_dir, "accounts")).select("id", "label")
     reports = read_input(spark, data_dir, "outcome_reports")
-    labels = StoredTable(out / "reported_labels", keys=["id"])
+    labels = StoredTable(out / "reported_labels", ["id"], REPORT_ORDER)
     reported = changes.reported_labels(reports).join(accounts, "id", "left_semi")
     set_aside = StoredTable(out / "unusable_reports")
     run_together(
         spark,
-        lambda: labels.merge_newer(reported, changes.REPORT_ORDER),
+        lambda: labels.merge(reported),
         lambda: set_aside.replace(changes.unusable_reports(reports, accounts)),
     )
     return changes.attach_labels(accounts, labels.read())
@@ -92,17 +85,11 @@ def rescore_changed_accounts(
             spark,
             "id bigint, change_kind string, old_score double, new_score double, crossed_line boolean",
         )
-    accounts = book(spark, data_dir)
+    accounts, score = book(spark, data_dir), STANDARD_SCALE.score(card.log_odds())
+    table = StoredTable(output_folder(spark, out_dir) / "current_scores", ["id"], UPDATE_ORDER)
+    if not table.exists():
+        table.replace(changes.before_any_update(accounts.select("id", score.alias("score"))))
     updates = read_input(spark, data_dir, "account_updates")
-    table = StoredTable(output_folder(spark, out_dir) / "current_scores", keys=["id"])
-
-    def seed() -> None:
-        if not table.exists():
-            table.replace(accounts.select("id", STANDARD_SCALE.score(card.log_odds()).alias("score")))
-
-    rescored, _ = run_together(
-        spark, lambda: checkpoint(changes.score_changes(accounts, updates, card)), seed
-    )
-    new_score = F.col("new_score")
-    table.merge(rescored.select("id", new_score.alias("score"), new_score.isNull().alias(IS_DELETED)))
-    return rescored
+    rescored = checkpoint(changes.score_updates(updates, score))
+    table.merge(rescored.withColumnRenamed("is_closed", IS_DELETED))
+    return changes.score_changes(accounts, rescored, score)

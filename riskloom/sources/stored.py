@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.latest import latest
@@ -20,19 +20,31 @@ class StoredTable:
     costs. Reading lays the change sets over the last full version; when ``max_change_sets`` have
     piled up they are folded into a new full version. A table has one writer at a time, and its
     keys are never null.
+
+    With ``order`` columns, a change counts only if it comes after the stored row in that order.
+    Deletions are then remembered, so that a late, older change cannot undo them.
     """
 
     def __init__(
-        self, folder: Folder, keys: Sequence[str] = (), max_change_sets: int = MAX_CHANGE_SETS
+        self,
+        folder: Folder,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        max_change_sets: int = MAX_CHANGE_SETS,
     ):
         self.folder = folder
         self.keys = list(keys)
+        self.order = list(order)
         self.max_change_sets = max_change_sets
 
     def exists(self) -> bool:
         """Whether a version of the table has been written to the end."""
         return self.folder.current_version() is not None
 
+    def read(self) -> DataFrame:
+        """The table's current rows. Later writes do not change the DataFrame that is returned."""
+        return _without_deleted(self._rows_and_deletions())
+
     def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         with self.folder.new_version() as version:
@@ -44,32 +56,16 @@ class StoredTable:
 
         ``changes`` has one row per key. Merging the same changes twice leaves the same table.
         """
-        if IS_DELETED not in changes.columns:
-            changes = changes.withColumn(IS_DELETED, F.lit(False))
+        changes = _with_deletion_flag(changes)
         if not self.exists():
-            self.replace(_without_deleted(changes))
+            self._write_full(changes)
             return
+        if self.order:
+            changes = self._newer_than_stored(changes)
         with self.folder.new_version() as version:
             version.write_table("changes", changes)
         if len(self.versions_in_use()) > self.max_change_sets:
-            self.replace(self.read())
-
-    def merge_newer(self, changes: DataFrame, order: Sequence[str]) -> None:
-        """Merge only the rows that come after the stored row of their key in ``order``."""
-        if self.exists():
-            stored = self.read().select(*self.keys, F.struct(*order).alias("stored_order"))
-            changes = changes.join(stored, self.keys, "left").where(_is_newer(order))
-        self.merge(changes.drop("stored_order"))
-
-    def read(self) -> DataFrame:
-        """The table's current rows. Later writes do not change the DataFrame that is returned."""
-        full, *later = self.versions_in_use()
-        rows = full.read_table("rows")
-        if not later:
-            return rows
-        changes = self._last_changes([version.read_table("changes") for version in later])
-        unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(_without_deleted(changes)).select(rows.columns)
+            self._write_full(self._rows_and_deletions())
 
     def versions_in_use(self) -> list[Folder]:
         """The last full version and the change sets after it. Older ones may be expired."""
@@ -80,17 +76,34 @@ class StoredTable:
                 return needed[::-1]
         raise MissingOutputError(f"No finished table in {self.folder.path}")
 
+    def _write_full(self, rows: DataFrame) -> None:
+        self.replace(rows if self.order else _without_deleted(rows))
+
+    def _rows_and_deletions(self) -> DataFrame:
+        full, *later = self.versions_in_use()
+        rows = _with_deletion_flag(full.read_table("rows"))
+        if not later:
+            return rows
+        changes = self._last_changes([version.read_table("changes") for version in later])
+        unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changes).select(rows.columns)
+
     def _last_changes(self, change_sets: list[DataFrame]) -> DataFrame:
         if len(change_sets) == 1:
             return change_sets[0]
         numbered = [rows.withColumn("set_no", F.lit(i)) for i, rows in enumerate(change_sets)]
         return latest(reduce(DataFrame.unionByName, numbered), self.keys, ["set_no"]).drop("set_no")
 
+    def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
+        position = F.struct(*self.order)
+        stored = self._rows_and_deletions().select(*self.keys, position.alias("stored"))
+        is_newer = F.col("stored").isNull() | (position > F.col("stored"))
+        return changes.join(stored, self.keys, "left").where(is_newer).drop("stored")
+
 
-def _without_deleted(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(IS_DELETED)).drop(IS_DELETED)
+def _with_deletion_flag(rows: DataFrame) -> DataFrame:
+    return rows if IS_DELETED in rows.columns else rows.withColumn(IS_DELETED, F.lit(False))
 
 
-def _is_newer(order: Sequence[str]) -> Column:
-    stored = F.col("stored_order")
-    return stored.isNull() | (F.struct(*order) > stored)
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(IS_DELETED)).drop(IS_DELETED)
