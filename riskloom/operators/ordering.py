@@ -66,7 +66,7 @@ class SortedGroups:
             F.col("total_n").alias("group_size"),
         )
         shifted = Lookup(shifts, self._piece).attach(self._ranged)
-        return shifted.withColumn("place", F.expr("_row + _shift")).drop("_range", "_row", "_shift")
+        return shifted.select(*self.rows().columns, F.expr("_row + _shift AS place"), "group_size")
 
     def where(self, condition: Column) -> SortedGroups:
         """The rows that meet ``condition``, still sorted."""

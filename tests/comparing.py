@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from riskloom.catalog import jobs
 from riskloom.sources.schemas import SCHEMAS
 
+Rows = DataFrame | pa.Table
+
 
 def stated_sql() -> dict[str, str]:
     """The SQL of each job that has some: a constant of its name in the module beside its own."""
@@ -34,10 +36,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same(actual: DataFrame, expected: pa.Table | DataFrame, tolerance: float = 1e-9) -> None:
+def assert_same(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows in any row order, with floats equal up to rounding."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
     assert [(f.name, str(f.type)) for f in got.schema] == [
         (f.name, str(f.type)) for f in wanted.schema
     ]

@@ -1,10 +1,13 @@
 """The session and the data folders that all tests share."""
 
 import os
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from riskloom.operators.lookups import local_table
 from riskloom.session import build_session
 from tests import books
 
@@ -55,10 +58,24 @@ def empty_book(tmp_path_factory) -> str:
     return books.write(tmp_path_factory.mktemp("empty"), books.empty())
 
 
-@pytest.fixture
-def many_ranges(spark):
+@contextmanager
+def uncoalesced(spark, active: bool = True):
     """Keep all shuffle partitions, so that even a few rows are cut into several ranges."""
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    spark.conf.set(setting, not active)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def many_ranges(spark):
+    with uncoalesced(spark):
+        yield
+
+
+@pytest.fixture
+def table(spark):
+    """Makes a DataFrame from tuples and a schema."""
+    return partial(local_table, spark)
