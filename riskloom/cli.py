@@ -8,6 +8,8 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from riskloom.catalog import jobs
 from riskloom.models import MissingClassError
 from riskloom.session import build_session
@@ -27,11 +29,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
+    is_standalone = SparkSession.getActiveSession() is None
     try:
         args.command(args)
     except (FileNotFoundError, MissingClassError, SchemaError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
+    finally:
+        if is_standalone and (spark := SparkSession.getActiveSession()):
+            spark.stop()
     return 0
 
 
@@ -95,7 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the result, or for all that the job saves")
     run.add_argument("--show", type=int, default=20, help="number of rows to print")
     run.add_argument("--interval", help="keep a stream running at this pace, such as '5 minutes'")
-    run.add_argument("--files-per-batch", type=int, help="most files in one batch of a stream")
+    run.add_argument(
+        "--files-per-batch", type=int, default=Pace.files_per_batch, help="batch size of a stream"
+    )
     run.set_defaults(command=_run_job)
 
     stage = commands.add_parser("stage", parents=[shared], help="run one workflow stage alone")

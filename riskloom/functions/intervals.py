@@ -20,8 +20,10 @@ def cut(column: str, edges: Sequence[float], right: bool = False) -> Column:
     """
     within = f"{quoted(column)} {'<=' if right else '<'}"
     bands = [None, *range(len(edges) - 1)]
-    cases = (f"WHEN {within} {number(edge)} THEN {number(band)}" for edge, band in zip(edges, bands))
-    return F.expr(f"CASE {' '.join(cases)} END")
+    cases = " ".join(
+        f"WHEN {within} {number(edge)} THEN {number(band)}" for edge, band in zip(edges, bands)
+    )
+    return F.expr(f"CASE {cases} END")
 
 
 def bin_index(column: str, edges: str, max_bins: int) -> Column:

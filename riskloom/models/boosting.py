@@ -25,7 +25,6 @@ MISSING = -1e9
 # MLlib's trees add up to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
 
-TREES_PER_CHECKPOINT = 20
 MIN_PARTITION_ROWS = 4_000
 MAX_PARTITION_ROWS = 2_000_000
 
@@ -82,7 +81,6 @@ class TrainingSet:
             featureSubsetStrategy=str(max(1, int(params.feature_share * len(self.features)))),
             maxBins=params.max_bins,
             seed=params.seed,
-            checkpointInterval=TREES_PER_CHECKPOINT,
         )
         return BoostedTrees(booster.fit(self._rows), self.features)
 
@@ -125,7 +123,8 @@ class BoostedTrees:
         """Add ``leaves``: per tree, the number from the left of the leaf that the row ends in."""
         vectors = rows.withColumn("features", array_to_vector(model_inputs(self.features)))
         found = self.model.transform(vectors, {self.model.leafCol: "leaves"})
-        return found.select(*rows.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
+        numbers = vector_to_array("leaves").cast("array<int>")
+        return found.select(*rows.columns, numbers.alias("leaves"))
 
 
 def tree_nodes(folder: Folder) -> DataFrame:

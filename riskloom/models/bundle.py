@@ -1,4 +1,4 @@
-"""Both models with everything they were fitted with, saved so that a later job can score raw rows."""
+"""Both models with their fitted transforms, saved so that a later job can score raw rows."""
 
 from __future__ import annotations
 
@@ -49,8 +49,8 @@ class ModelBundle:
     def save(self, folder: Folder) -> None:
         """Save into a new folder. The logistic model takes the form of any stored scorecard."""
         terms, bins = self.scorecard.to_tables(folder.spark, LOGISTIC)
-        statistics = self.scaler.to_table(folder.spark)
-        folder.write_tables({"scorecard_terms": terms, "scorecard_bins": bins, "scaler": statistics})
+        scaler = self.scaler.to_table(folder.spark)
+        folder.write_tables({"scorecard_terms": terms, "scorecard_bins": bins, "scaler": scaler})
         self.trees.save(folder / BOOSTED)
 
     def score(
@@ -64,8 +64,8 @@ class ModelBundle:
         self, encoded: DataFrame, keep: Sequence[str] = ("id",), scale: ScoreScale = STANDARD_SCALE
     ) -> DataFrame:
         """``score`` for rows that already have the unscaled model features."""
-        standardised = self.scaler.transform(encoded.withColumn("log_odds", self.scorecard.log_odds()))
-        return self.trees.predict(standardised, "gbdt_prob").select(
+        rated = encoded.withColumn("log_odds", self.scorecard.log_odds())
+        return self.trees.predict(self.scaler.transform(rated), "gbdt_prob").select(
             *keep,
             probability(F.col("log_odds")).alias("lr_prob"),
             "gbdt_prob",

@@ -86,8 +86,8 @@ class ScorecardClassifier(WoeEncoder):
 
     def _fit(self, dataset: DataFrame) -> SQLTransformer:
         train = self._train_rows(dataset)
-        encoding = self._fit_encoding(train)
-        card = fit_scorecard(encoding.transform(train), encoding, self.getOrDefault(self.lossWeight))
+        encoding, loss_weight = self._fit_encoding(train), self.getOrDefault(self.lossWeight)
+        card = fit_scorecard(encoding.transform(train), encoding, loss_weight)
         return _projection({"log_odds": card.log_odds_sql()})
 
 

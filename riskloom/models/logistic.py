@@ -55,18 +55,19 @@ def fit_logistic(
     return solver.fit(mirrored).coefficients.toArray().tolist()
 
 
-def fit_scorecard(encoded_train: DataFrame, encoding: WoeEncoding, c: float = LOSS_WEIGHT) -> Scorecard:
+def fit_scorecard(
+    encoded_train: DataFrame, encoding: WoeEncoding, c: float = LOSS_WEIGHT
+) -> Scorecard:
     """Fit the terms of a scorecard on train rows that have the columns of ``encoding``."""
     coefs = fit_logistic(encoded_train, encoding.columns, c)
     return Scorecard(dict(zip([INTERCEPT, *encoding.features], coefs)), encoding)
 
 
 def ranked_coefficients(spark: SparkSession, card: Scorecard) -> DataFrame:
-    """A scorecard's coefficients with their direction, ranked by size. The intercept has neither."""
+    """The coefficients with their direction and their rank by size; the intercept has neither."""
     by_size = sorted(card.features, key=lambda feature: (-abs(card.terms[feature]), feature))
     rows = [(feature, card.terms[feature], rank) for rank, feature in enumerate(by_size, start=1)]
-    table = local_table(
-        spark, [(INTERCEPT, card.intercept, None), *rows], "feature string, coef double, coef_rank int"
-    )
+    rows.insert(0, (INTERCEPT, card.intercept, None))
+    table = local_table(spark, rows, "feature string, coef double, coef_rank int")
     direction = F.when(F.col("feature") != INTERCEPT, risk_direction(F.col("coef")))
     return table.select("feature", "coef", direction.alias("direction"), "coef_rank")

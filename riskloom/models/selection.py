@@ -127,8 +127,9 @@ def variance_inflation(encoded_train: DataFrame, features: Sequence[str]) -> Dat
     """
     lines = []
     if features:
-        vectors = encoded_train.select(array_to_vector(F.array(*map(woe_column, features))).alias("x"))
-        matrix = np.nan_to_num(Correlation.corr(vectors, "x").first()[0].toArray())
+        weights = array_to_vector(F.array(*map(woe_column, features)))
+        vectors = encoded_train.select(weights.alias("weights"))
+        matrix = np.nan_to_num(Correlation.corr(vectors, "weights").first()[0].toArray())
         lines = [_inflation(matrix, features, i) for i in range(len(features))]
     return local_table(encoded_train.sparkSession, lines, INFLATION_SCHEMA)
 
@@ -168,5 +169,6 @@ def _score_trials(held_out: DataFrame, columns: Sequence[str], fits: Sequence[Fi
         total = " + ".join(f"{number(coef)} * {name}" for coef, name in zip(fit.coefs, inputs))
         return compiled_apart(f"if(held_out = {fit.group}, {total}, NULL)")
 
-    scores = held_out.selectExpr("label", f"{array_of(map(log_odds_sql, fits), 'double')} AS scores")
+    per_trial = array_of(map(log_odds_sql, fits), "double")
+    scores = held_out.selectExpr("label", f"{per_trial} AS scores")
     return unnest(scores, "scores", "trial", "log_odds").dropna()

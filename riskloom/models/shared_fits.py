@@ -103,13 +103,16 @@ class Design:
 
 
 @contextmanager
-def open_design(rows: DataFrame, columns: Sequence[str], group: str | None = None) -> Iterator[Design]:
-    """Cache the non-null ``columns`` and the label, with an optional integer ``group``, for fits."""
+def open_design(
+    rows: DataFrame, columns: Sequence[str], group: str | None = None
+) -> Iterator[Design]:
+    """Cache the non-null ``columns`` and the label, with an optional integer ``group``."""
     patterns = rows.groupBy((F.col(group) if group else F.lit(0)).alias("group"), *columns).agg(
         *outcome_counts("n_samples")
     )
     numbers = patterns.select("group", "n_samples", "n_bad", F.lit(1.0).alias("constant"), *columns)
-    blocks = checkpoint(numbers.mapInArrow(_pack, "group bigint, width bigint, block binary")).persist()
+    packed = numbers.mapInArrow(_pack, "group bigint, width bigint, block binary")
+    blocks = checkpoint(packed).persist()
     try:
         yield Design(blocks)
     finally:

@@ -72,7 +72,7 @@ def staged_log_odds(
 def learning_curve(
     trees: BoostedTrees, nodes: DataFrame, rows: DataFrame, step: int = TREES_PER_POINT
 ) -> DataFrame:
-    """Train and test loss, and test AUC, after every ``step`` trees. The best test loss is marked."""
+    """Train and test loss and test AUC after every ``step`` trees, with the best point marked."""
     n_trees = trees.model.getNumTrees
     counts = [*range(step, n_trees, step), n_trees]
     staged = staged_log_odds(trees, nodes, rows, counts, keep=["split", "label"])
@@ -115,7 +115,8 @@ def search_parameters(
     fits = [partial(validate, depth, rate) for depth, rate in product(grid.depths, grid.rates)]
     scored = reduce(DataFrame.union, run_together(train.sparkSession, *fits))
     keys = ["max_depth", "learning_rate", "n_trees"]
-    rank = F.row_number().over(Window.orderBy(F.desc("auc"), "n_trees", "max_depth", "learning_rate"))
+    best_first = Window.orderBy(F.desc("auc"), "n_trees", "max_depth", "learning_rate")
+    rank = F.row_number().over(best_first)
     trials = computed_once(
         ranking_metrics(scored, keys, "log_odds").select(
             *keys,

@@ -146,11 +146,8 @@ def compare_splits(binning: Binning, accounts: DataFrame) -> DataFrame:
     def of(split: str, name: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(name))).alias(f"{name}_{split}")
 
-    paired = (
-        binning.weigh(accounts, apart=["split"])
-        .groupBy("feature_idx", "bin_idx")
-        .agg(*[of(split, name) for split in ("train", "test") for name in ("woe", "iv", "n_samples")])
-    )
+    sides = [of(split, name) for split in ("train", "test") for name in ("woe", "iv", "n_samples")]
+    paired = binning.weigh(accounts, apart=["split"]).groupBy("feature_idx", "bin_idx").agg(*sides)
     figures = paired.groupBy("feature_idx").agg(
         F.max("iv_train").alias("iv_train"),
         F.max("iv_test").alias("iv_test"),
@@ -168,6 +165,8 @@ def pool_monotonic(table: DataFrame, keys: Sequence[str] = ("feature",)) -> Data
     """
     in_order = Window.partitionBy(*keys).orderBy("bin_idx")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     own = F.expr("struct(n_samples AS n, n_bad AS bad)")
     end = F.expr("struct(cum_n_samples AS n, cum_n_bad AS bad)")
     start = F.expr("struct(cum_n_samples - n_samples AS n, cum_n_bad - n_bad AS bad)")
@@ -179,8 +178,8 @@ def pool_monotonic(table: DataFrame, keys: Sequence[str] = ("feature",)) -> Data
         {
             "sign": F.when(is_rising, 1).otherwise(-1),
             "start": start,
-            "earlier": F.collect_list(start).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "later": F.collect_list(end).over(in_order.rowsBetween(0, Window.unboundedFollowing)),
+            "earlier": F.collect_list(start).over(before),
+            "later": F.collect_list(end).over(onwards),
         }
     )
 
@@ -228,8 +227,12 @@ def weigh_counts(counts: DataFrame, keys: Sequence[str], is_bin: Column) -> Data
 
 def _evidence() -> dict[str, Column]:
     """A bin's ``woe`` and ``iv_bin`` from its counts and from ``total_bad`` and ``total_good``."""
-    bad_share = F.expr(f"greatest(n_bad, {MIN_CLASS_COUNT}D) / greatest(total_bad, 1)")
-    good_share = F.expr(f"greatest(n_samples - n_bad, {MIN_CLASS_COUNT}D) / greatest(total_good, 1)")
+
+    def share(count: Column, total: str) -> Column:
+        return F.greatest(count, F.lit(MIN_CLASS_COUNT)) / F.greatest(total, F.lit(1))
+
+    bad_share = share(F.col("n_bad"), "total_bad")
+    good_share = share(F.expr("n_samples - n_bad"), "total_good")
     woe = F.log(bad_share / good_share)
     return {"woe": woe, "iv_bin": (bad_share - good_share) * woe}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import distinct_sketch
 from riskloom.functions.risk import predicted_class
 from riskloom.operators.features import labelled
-from riskloom.operators.latest import latest
+from riskloom.operators.latest import latest, without_copies
 from riskloom.operators.lookups import Lookup
 from riskloom.operators.ordering import sort_groups
 
@@ -23,7 +23,7 @@ DAYS_PER_WEEK = 7
 
 
 def succeeded() -> Column:
-    """Whether a call returned a probability. Spark ranks NaN above every number, so it fails too."""
+    """Whether a call returned a probability. NaN is none, as Spark ranks it above all numbers."""
     return F.coalesce(F.col("prob").between(0, 1), F.lit(False))
 
 
@@ -82,9 +82,10 @@ def daily_figures(calls: DataFrame) -> DataFrame:
     A call that was logged twice counts once. ``calls`` may be a stream.
     """
     prob = F.when(succeeded(), F.col("prob"))
+    dated = calls.selectExpr("score_id", "model_name", "date(scored_at) AS score_date", "prob")
     return (
-        calls.dropDuplicates(["score_id"])
-        .groupBy("model_name", F.to_date("scored_at").alias("score_date"))
+        without_copies(dated, "score_id")
+        .groupBy("model_name", "score_date")
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if(~succeeded()).alias("n_failed"),

@@ -94,7 +94,8 @@ def unusable_reports(reports: DataFrame, accounts: DataFrame) -> DataFrame:
         """CASE WHEN defaulted IS NULL OR defaulted NOT IN (0, 1) THEN 'invalid_outcome'
                 WHEN is_unknown THEN 'unknown_account' END"""
     )
-    return marked.select(*reports.columns, reason.alias("reason")).dropna(subset="reason").distinct()
+    judged = marked.select(*reports.columns, reason.alias("reason"))
+    return judged.dropna(subset="reason").distinct()
 
 
 def attach_labels(accounts: DataFrame, labels: DataFrame) -> DataFrame:

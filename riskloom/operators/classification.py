@@ -1,4 +1,4 @@
-"""How right the predicted classes and probabilities are. The input has a ``label`` and a ``prob``."""
+"""How right predicted classes and probabilities are. The input has a ``label`` and a ``prob``."""
 
 from collections.abc import Sequence
 
@@ -130,6 +130,5 @@ def swap_sets(scored: DataFrame) -> DataFrame:
         F.col("a.prediction").alias("prediction_a"),
         F.col("b.prediction").alias("prediction_b"),
     ).agg(F.sum("n_accounts").alias("n_accounts"), F.sum("n_bad").alias("n_bad"))
-    return sets.withColumns(
-        {"default_rate": F.expr("n_bad / n_accounts"), "share": share_within(["model_a", "model_b"])}
-    )
+    share = share_within(["model_a", "model_b"])
+    return sets.withColumns({"default_rate": F.expr("n_bad / n_accounts"), "share": share})

@@ -43,7 +43,9 @@ def score_curve(scored: DataFrame, keys: Sequence[str], score: str = "prob") ->
     return sorted_steps(scored, keys, score).scan(totals=CLASS_COUNTS).rows()
 
 
-def ranking_metrics(scored: DataFrame, keys: Sequence[str] = MODEL, score: str = "prob") -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, keys: Sequence[str] = MODEL, score: str = "prob"
+) -> DataFrame:
     """Per group: its size, exact ``auc`` and ``ks``, and the highest threshold that reaches ``ks``.
 
     Tied pairs count half. The three are null for a group that lacks a class.
@@ -92,9 +94,8 @@ def roc_curve(
         is_kept &= is_first | ~F.expr("n_bad <=> next_n_bad AND n_good <=> next_n_good")
     steps = sorted_steps(scored, keys).scan(totals=CLASS_COUNTS, following=CLASS_COUNTS)
     corners = steps.where(is_kept).numbered().withColumn("point_no", F.col("place") + 1)
-    origins = corners.where(F.col("place") == 0).withColumns(
-        {"point_no": F.lit(0), "threshold": F.lit(None), "cum_n_bad": F.lit(0), "cum_n_good": F.lit(0)}
-    )
+    zeros = dict.fromkeys(("point_no", "cum_n_bad", "cum_n_good"), F.lit(0))
+    origins = corners.where(F.col("place") == 0).withColumns({**zeros, "threshold": F.lit(None)})
     points = corners.unionByName(origins)
 
     peak = F.min(F.struct(-_scaled_gap(), "point_no"))["point_no"].alias("peak_no")

@@ -49,7 +49,7 @@ class WoeEncoding:
     def fit(
         cls, train: DataFrame, features: Sequence[str], n_bins: int = N_BINS, min_iv: float = MIN_IV
     ) -> WoeEncoding:
-        """Bin ``features`` on ``train`` and keep those whose information value exceeds ``min_iv``."""
+        """Bin ``features`` and keep those whose information value exceeds ``min_iv``."""
         table = Binning.exact(train, features, n_bins).table(train)
         return cls.select(parameter_rows(table, "bins"), min_iv)
 

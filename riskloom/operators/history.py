@@ -1,11 +1,12 @@
 """Moving the six-month history of accounts forward with their monthly statements."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.columns import HISTORY_COLUMNS, HISTORY_FIELDS, NUMERIC_FEATURES, SLOTS
+from riskloom.columns import HISTORY_FIELDS, NUMERIC_FEATURES, SLOTS
 from riskloom.operators.features import add_behaviour_features
 
 # The month in slot 1 of the account table, and the month end that the book is moved to.
@@ -35,27 +36,8 @@ def roll_forward(
     A month without a statement is null; older months never move up to fill it. The statements are
     reduced to a row per account in one aggregate, whose shuffle the join then reuses.
     """
-    first, last = month_number(snapshot_month) + 1, month_number(to_month)
-    if last < first:
-        raise ValueError("The history can only be moved to a month after the snapshot.")
-    n_new = min(last - first + 1, len(SLOTS))
-    new_months = (
-        _statements_between(statements, last - n_new + 1, last)
-        .groupBy("id")
-        .agg(
-            *[
-                F.expr(f"max({_STATEMENT}) FILTER (WHERE month_no = {last - i}) AS new_{i + 1}")
-                for i in range(n_new)
-            ]
-        )
-    )
-    slots = {
-        f"{field}_{n}": F.col(f"new_{n}.figures.{field}" if n <= n_new else f"{field}_{n - n_new}")
-        for field in HISTORY_FIELDS
-        for n in SLOTS
-    }
-    moved = accounts.join(new_months, "id", "left").withColumns(slots)
-    return add_behaviour_features(moved.selectExpr(*accounts.columns))
+    months = _new_months(snapshot_month, to_month)
+    return _shift_in(accounts.join(_by_slot(statements, months), "id", "left"), len(months))
 
 
 def before_and_after(
@@ -65,10 +47,10 @@ def before_and_after(
     to_month: date = CLOSING_MONTH,
 ) -> DataFrame:
     """``roll_forward`` with the snapshot's own numeric features kept as ``before_<feature>``."""
-    both = add_behaviour_features(accounts).selectExpr(
-        "*", *[f"{name} AS {BEFORE}{name}" for name in NUMERIC_FEATURES]
-    )
-    return roll_forward(both, statements, snapshot_month, to_month)
+    months = _new_months(snapshot_month, to_month)
+    joined = add_behaviour_features(accounts.join(_by_slot(statements, months), "id", "left"))
+    both = joined.selectExpr("*", *[f"{name} AS {BEFORE}{name}" for name in NUMERIC_FEATURES])
+    return _shift_in(both, len(months))
 
 
 def rolling_history(
@@ -117,6 +99,36 @@ def rolling_history(
     return add_behaviour_features(history)
 
 
+def _new_months(snapshot_month: date, to_month: date) -> Sequence[int]:
+    """The numbers of the months that enter the history, the latest first."""
+    months = range(month_number(to_month), month_number(snapshot_month), -1)
+    if not months:
+        raise ValueError("The history can only be moved to a month after the snapshot.")
+    return months[: len(SLOTS)]
+
+
+def _by_slot(statements: DataFrame, months: Sequence[int]) -> DataFrame:
+    """One row per id, with the figures of each month's latest statement as ``new_<slot>``."""
+    slots = [
+        F.expr(f"(max({_STATEMENT}) FILTER (WHERE month_no = {month})).figures AS new_{slot}")
+        for slot, month in zip(SLOTS, months)
+    ]
+    return _statements_between(statements, min(months), max(months)).groupBy("id").agg(*slots)
+
+
+def _shift_in(accounts: DataFrame, n_new: int) -> DataFrame:
+    """Put the ``new_<slot>`` months in front of the older ones, and derive the features anew."""
+    slots = {
+        f"{field}_{slot}": F.col(
+            f"new_{slot}.{field}" if slot <= n_new else f"{field}_{slot - n_new}"
+        )
+        for field in HISTORY_FIELDS
+        for slot in SLOTS
+    }
+    moved = accounts.withColumns(slots).drop(*[f"new_{slot}" for slot in SLOTS[:n_new]])
+    return add_behaviour_features(moved)
+
+
 def _first_day(month_no: int) -> date:
     return date(month_no // 12, month_no % 12 + 1, 1)
 

@@ -12,6 +12,7 @@ from riskloom.operators.lookups import computed_once
 from riskloom.operators.ordering import sort_groups
 from riskloom.operators.reshape import for_every_feature
 from riskloom.operators.sampling import SEED
+from riskloom.session import task_count
 
 REPEATS = 5
 UNSHUFFLED = -1
@@ -51,10 +52,12 @@ def shuffled_copies(rows: DataFrame, n_features: int, repeats: int, seed: int) -
     """
     rings = rows.selectExpr("id", "label", "inputs", f"explode(sequence(1, {repeats})) AS repeat")
     rings = rings.withColumn("digest", digest(seed, F.col("repeat"), F.col("id")))
-    paired = sort_groups(rings, ["repeat"], ["digest", "id"]).scan(following=["inputs"], cyclic=True)
+    ordered = sort_groups(rings, ["repeat"], ["digest", "id"])
+    paired = ordered.scan(following=["inputs"], cyclic=True).rows()
     swapped = (f"get(if(feature_idx = {i}, next_inputs, inputs), {i})" for i in range(n_features))
+    # Spark sizes tasks by the bytes they read, and cannot know that each row is about to multiply.
     return (
-        paired.rows()
+        paired.repartition(task_count(rows.sparkSession), "id")
         .selectExpr("*", f"explode(sequence({UNSHUFFLED}, {n_features - 1})) AS feature_idx")
         .where(f"feature_idx != {UNSHUFFLED} OR repeat = 1")
         .withColumn("inputs", F.expr(array_of(swapped, "double")))

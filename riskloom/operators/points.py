@@ -54,7 +54,7 @@ def bin_points(terms: DataFrame, bins: DataFrame, scale: ScoreScale = STANDARD_S
 
 
 def bin_performance(points: DataFrame, matches: DataFrame) -> DataFrame:
-    """``bin_points`` beside what each bin's labelled accounts did, and the weight they would give."""
+    """``bin_points`` beside what each bin's labelled accounts did, and the weight that implies."""
     counts = matches.groupBy(*TERM_KEYS, "bin_idx").agg(*outcome_counts("n_samples"))
     observed = weigh_counts(counts, TERM_KEYS, F.col("bin_idx").isNotNull()).selectExpr(
         *TERM_KEYS,

@@ -76,7 +76,7 @@ def value_counts(accounts: DataFrame, ordinal: Sequence[str], nominal: Sequence[
 
 
 def behaviour_summary(accounts: DataFrame) -> DataFrame:
-    """One row: exact means and medians of the two ratios, the usual worst delay, the severe share."""
+    """One row: means and exact medians of both ratios, the usual delay and the severe share."""
     ratios = ("utilization", "repay_ratio")
     middles = dict(parameter_rows(medians(melt(accounts, ratios), ["feature_idx"]), "medians"))
     by_delay = accounts.groupBy("max_delay").agg(

@@ -38,8 +38,10 @@ def equal_frequency_points(
     cell_keys = [*keys, "cell"]
     values = values.where(F.col("value").isNotNull()).withColumn("cell", _cell())
 
-    cells = small_group_totals(values.groupBy(cell_keys).agg(size, one), keys, ["cell"], ["n", "one"])
-    cells = cells.withColumns({"rank": F.col("cum_n") - F.col("n"), "n_values": F.col("total_n")})
+    counted = values.groupBy(cell_keys).agg(size, one)
+    cells = small_group_totals(counted, keys, ["cell"], ["n", "one"]).selectExpr(
+        "*", "cum_n - n AS rank", "total_n AS n_values"
+    )
     wanted = Lookup(
         cells.where(_is_needed(n_parts)).select(
             *cell_keys, "n_values", F.col("rank").alias("cell_rank"), F.col("n").alias("cell_size")
@@ -107,7 +109,8 @@ def _interpolated_points() -> Column:
     """Point k lies at position k * (n_values - 1) / n_parts, taken as an exact fraction."""
 
     def value_at(rank: str) -> str:
-        return f"get(filter(known, run -> {rank} BETWEEN run.rank AND run.rank + run.n - 1), 0).value"
+        holding = f"filter(known, run -> {rank} BETWEEN run.rank AND run.rank + run.n - 1)"
+        return f"get({holding}, 0).value"
 
     whole, rest = "k * (n_values - 1) DIV n_parts", "(k * (n_values - 1) % n_parts)"
     below, above = value_at(whole), value_at(f"{whole} + 1")

@@ -57,7 +57,9 @@ def split_column(accounts: DataFrame, test_share: float = TEST_SHARE, seed: int
     )
 
 
-def split_accounts(accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def split_accounts(
+    accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """The labelled accounts with their ``split``. Sizes are exact and class shares are kept."""
     return labelled(accounts).withColumn("split", split_column(accounts, test_share, seed))
 
@@ -90,7 +92,13 @@ def draw_sample(accounts: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     A smaller sample with the same seed is the beginning of a larger one.
     """
     rows = accounts.withColumn("digest", digest("sample", seed, F.col("id")))
-    return top_k(rows, ["digest", "id"], size, "draw_no").drop("digest")
+    # The first digests are those with the most leading zeros. Keeping just enough of them spares
+    # the last task from merging ``size`` rows from each of many thousand others.
+    zeros = F.regexp_extract("digest", "^0*", 0)
+    counts = rows.groupBy(zeros).count().collect()
+    enough = [z for z, _ in counts if sum(n for other, n in counts if other.startswith(z)) >= size]
+    candidates = rows.where(F.col("digest").startswith(max(enough, default="")))
+    return top_k(candidates, ["digest", "id"], size, "draw_no").drop("digest")
 
 
 def _last_test_accounts(digests: DataFrame, test_share: float) -> dict[int, tuple[str, int]]:

@@ -67,12 +67,12 @@ class Scaler:
 
     def expressions(self) -> dict[str, str]:
         """SQL for each standardised feature. One without train values is null everywhere."""
-        return {
-            row.feature: (
-                f"(double({quoted(row.feature)}) - {number(row.mean_value)}) / {number(row.divisor)}"
-            )
-            for row in self.statistics
-        }
+
+        def standardised(row: Row) -> str:
+            centred = f"double({quoted(row.feature)}) - {number(row.mean_value)}"
+            return f"({centred}) / {number(row.divisor)}"
+
+        return {row.feature: standardised(row) for row in self.statistics}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Standardise the features in place. Nulls stay null."""

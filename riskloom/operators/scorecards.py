@@ -42,7 +42,11 @@ class Scorecard:
 
     @classmethod
     def load(
-        cls, terms: DataFrame, bins: DataFrame, name: str, inputs: Collection[str] = NUMERIC_FEATURES
+        cls,
+        terms: DataFrame,
+        bins: DataFrame,
+        name: str,
+        inputs: Collection[str] = NUMERIC_FEATURES,
     ) -> Scorecard | None:
         """The scorecard called ``name``, or None if it has no terms."""
         entries = _entries(terms, bins).where(F.col("scorecard") == name)
@@ -84,7 +88,9 @@ class Scorecard:
 
     def log_odds_of_encoded(self) -> Column:
         """The same log-odds for rows whose features are already encoded as weights."""
-        parts = [f"{number(self.terms[name])} * {quoted(woe_column(name))}" for name in self.features]
+        parts = [
+            f"{number(self.terms[name])} * {quoted(woe_column(name))}" for name in self.features
+        ]
         return F.expr(" + ".join([number(self.intercept), *parts]))
 
 
@@ -152,10 +158,10 @@ class InlineScorecards(Scorecards):
 
     def log_odds(self, accounts, keep, prefixes=("",)):
         cards = {name: card for name, card in self._cards.items() if card.terms}
-        results = {
-            f"{prefix}log_odds": array_of([c.log_odds_sql(prefix) for c in cards.values()], "double")
-            for prefix in prefixes
-        }
+        results = {}
+        for prefix in prefixes:
+            sums = [card.log_odds_sql(prefix) for card in cards.values()]
+            results[f"{prefix}log_odds"] = array_of(sums, "double")
         return _row_per_element(accounts, keep, {"scorecard": list(cards)}, results)
 
 
@@ -189,20 +195,19 @@ class JoinedScorecards(Scorecards):
         per: Sequence[str],
     ) -> DataFrame:
         # Slot 0 holds a null. It serves the intercept and the features that accounts do not have.
-        slotted = entries.withColumn("slot", F.array_position(F.lit(self._inputs), F.col("feature")))
-        columns = {
-            f"{prefix}value": array_of(["NULL", *(quoted(prefix + n) for n in self._inputs)], "double")
-            for prefix in prefixes
-        }
-        values = _row_per_element(accounts, keep, {"slot": range(len(self._inputs) + 1)}, columns)
-        results = []
+        slot = F.array_position(F.lit(self._inputs), F.col("feature"))
+        columns, results = {}, []
         for prefix in prefixes:
+            features = [quoted(prefix + name) for name in self._inputs]
+            columns[f"{prefix}value"] = array_of(["NULL", *features], "double")
             value = F.col(f"{prefix}value")
             holds = (F.col("lower_bound") < value) & (value <= F.col("upper_bound"))
             winner = F.when(holds, F.col("bin_idx"))
             results.append(F.max(winner).alias(f"{prefix}bin_idx"))
             results.append(F.zeroifnull(F.max_by("woe", winner)).alias(f"{prefix}woe"))
-        return Lookup(slotted, ["slot"]).attach(values).groupBy(*keep, *per).agg(*results)
+        values = _row_per_element(accounts, keep, {"slot": range(len(self._inputs) + 1)}, columns)
+        candidates = Lookup(entries.withColumn("slot", slot), ["slot"]).attach(values)
+        return candidates.groupBy(*keep, *per).agg(*results)
 
 
 def _entries(terms: DataFrame, bins: DataFrame) -> DataFrame:

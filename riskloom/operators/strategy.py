@@ -99,7 +99,7 @@ def decide(scores: DataFrame, line: float = APPROVAL_LINE) -> DataFrame:
 
 
 def decision_outcomes(decisions: DataFrame) -> DataFrame:
-    """Per scorecard and decision: how many accounts, how they performed, and the credit at stake."""
+    """Per scorecard and decision: how many accounts, how they did, and the credit at stake."""
     counts = decisions.groupBy("scorecard", "decision").agg(
         F.count("*").alias("n_accounts"),
         F.expr("count_if(label IN (0, 1))").alias("n_labelled"),
@@ -161,18 +161,20 @@ def exposure_by_band(scores: DataFrame, balance: str) -> DataFrame:
     )
 
 
-def _rejected_sums(scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+def _rejected_sums(
+    scored: DataFrame, keys: Sequence[str], thresholds: Sequence[float]
+) -> DataFrame:
     """Each class's total ``weight`` and the part of it rejected at each threshold, in one pass."""
     sums = []
     for name, label in (("bad", 1), ("good", 0)):
-        rejected = [f"sum(if(label = {label} AND prob >= {number(t)}, weight, 0))" for t in thresholds]
-        sums.append(F.expr(f"sum(if(label = {label}, weight, 0)) AS {name}"))
+        weight = f"if(label = {label}, weight, 0)"
+        rejected = [f"sum(if(prob >= {number(limit)}, {weight}, 0))" for limit in thresholds]
+        sums.append(F.expr(f"sum({weight}) AS {name}"))
         sums.append(F.expr(f"array({', '.join(rejected)}) AS {name}_by_step"))
     return (
         scored.groupBy(*keys)
         .agg(*sums)
         .selectExpr("*", "posexplode(bad_by_step) AS (step_no, bad_rejected)")
-        .withColumns(
-            {"good_rejected": F.expr("good_by_step[step_no]"), "threshold": pick(thresholds, "step_no")}
-        )
+        .withColumn("good_rejected", F.expr("good_by_step[step_no]"))
+        .withColumn("threshold", pick(thresholds, "step_no"))
     )

@@ -51,7 +51,7 @@ def categorical_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iv_by_segment(spark: SparkSession, data_dir: str, segment: str = "education") -> DataFrame:
-    """Refit bins and information values per segment, to see if segments need their own scorecards."""
+    """Refit bins and information values per segment, to see which need their own scorecard."""
     accounts = labelled_book(spark, data_dir).withColumn(segment, level_or_unknown(segment))
     bins = Binning.exact(accounts, WOE_CANDIDATES, by=[segment])
     return binning.information_values(bins.weigh(accounts), bins.keys).select(
@@ -67,7 +67,8 @@ def iv_by_segment(spark: SparkSession, data_dir: str, segment: str = "education"
 def woe_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check on the test split whether each feature's fitted bins still carry their evidence."""
     accounts = split_accounts(book(spark, data_dir))
-    return binning.compare_splits(Binning.exact(in_split(accounts, "train"), WOE_CANDIDATES), accounts)
+    bins = Binning.exact(in_split(accounts, "train"), WOE_CANDIDATES)
+    return binning.compare_splits(bins, accounts)
 
 
 def monotonic_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:

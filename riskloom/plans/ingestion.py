@@ -11,7 +11,9 @@ from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_input
 
 
-def ingest_account_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_account_exports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the text exports into a typed account table, and quarantine the lines that fail.
 
     Writes ``exported_accounts`` and ``quarantined_lines``. A rerun replaces both.

@@ -43,7 +43,7 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_accounts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Each logged model's latest probability per labelled account, with cleaned ``keep`` columns."""
+    """Each logged model's latest probability per labelled account, with its ``keep`` columns."""
     accounts = clean(read_input(spark, data_dir, "accounts"))
     return evaluation_set(read_input(spark, data_dir, "score_log"), accounts, keep)
 

@@ -53,8 +53,8 @@ def with_features(source: str) -> str:
 
 def melted(source: str, features, keep: str) -> str:
     """One row per row and feature, with ``feature_no``, ``feature`` and ``value``."""
-    select = f"SELECT {keep}, {{no}} AS feature_no, '{{name}}' AS feature, {{name}}::DOUBLE AS value"
-    return listed(f"{select} FROM {source}", features, " UNION ALL ")
+    columns = "{no} AS feature_no, '{name}' AS feature, {name}::DOUBLE AS value"
+    return listed(f"SELECT {keep}, {columns} FROM {source}", features, " UNION ALL ")
 
 
 def by_demographic(source: str) -> str:
@@ -119,7 +119,7 @@ def curve(source: str, keys: str, score: str = "prob") -> str:
         sum(bad) OVER whole AS bads, sum(good) OVER whole AS goods
     FROM (SELECT {keys}, {score} AS threshold, sum(label) AS bad, sum(1 - label) AS good
           FROM {source} GROUP BY ALL)
-    WINDOW whole AS (PARTITION BY {keys}), so_far AS (PARTITION BY {keys} ORDER BY threshold DESC)"""
+    WINDOW whole AS (PARTITION BY {keys}), so_far AS (whole ORDER BY threshold DESC)"""
 
 
 def ranking(source: str, keys: str, score: str = "prob") -> str:

@@ -1,6 +1,7 @@
 """What the jobs in ``profiling`` return, in DuckDB SQL."""
 
 from riskloom.columns import DEMOGRAPHICS, STATUS_COLUMNS
+from riskloom.operators.portfolio import CORRELATED_FEATURES
 from riskloom.plans.inputs_sql import BOOK, OUTCOME_RATES, histograms, listed, melted
 
 _LEVELS = listed(
@@ -8,7 +9,6 @@ _LEVELS = listed(
     ("pay_status_1", *DEMOGRAPHICS),
     " UNION ALL ",
 )
-_CORRELATED = ("limit_bal", "age", "utilization", "repay_ratio", "max_delay", "delay_count", "label")
 
 CATEGORY_VALUE_COUNTS = f"""
 WITH {BOOK}
@@ -56,8 +56,8 @@ FROM known GROUP BY CUBE (sex_level, education_level, marriage_level) HAVING cou
 
 FEATURE_CORRELATION_MATRIX = f"""
 WITH {BOOK},
-names AS (SELECT unnest([{listed("'{name}'", _CORRELATED)}]) AS feature),
-known AS (SELECT * FROM ({melted("labelled", _CORRELATED, "id")}) WHERE value IS NOT NULL),
+names AS (SELECT unnest([{listed("'{name}'", CORRELATED_FEATURES)}]) AS feature),
+known AS (SELECT * FROM ({melted("labelled", CORRELATED_FEATURES, "id")}) WHERE value IS NOT NULL),
 pairs AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n_pairs,
         if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),

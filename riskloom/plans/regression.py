@@ -24,7 +24,7 @@ def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lr_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate binning, selection and regression together at five regularisation strengths."""
+    """Cross-validate binning, selection and regression together, at five penalty strengths."""
     return cross_validate(book(spark, data_dir), WOE_CANDIDATES)
 
 

@@ -35,7 +35,7 @@ def scorecard_woe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_bin_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every bin's points beside its accounts' defaults, to find weights that are out of date."""
+    """List every bin's points beside its accounts' defaults, to find outdated weights."""
     terms, bins = scorecard_tables(spark, data_dir)
     matches = Scorecards.load(None, bins).matches(labelled_book(spark, data_dir), ["id", "label"])
     return bin_performance(bin_points(terms, bins), matches)
@@ -75,7 +75,9 @@ def approval_line_report(
     return strategy.decision_outcomes(table.replace(decisions))
 
 
-def approval_rate_by_group(spark: SparkSession, data_dir: str, line: float = APPROVAL_LINE) -> DataFrame:
+def approval_rate_by_group(
+    spark: SparkSession, data_dir: str, line: float = APPROVAL_LINE
+) -> DataFrame:
     """Compare the approval rates of the demographic groups."""
     cards = stored_scorecards(spark, data_dir)
     scores = cards.scores(book(spark, data_dir), ["id", "label", *DEMOGRAPHICS])

@@ -38,7 +38,7 @@ def profile_portfolio(
     out_dir: str | None = None,
     settings: Settings = STANDARD_SETTINGS,
 ) -> DataFrame:
-    """Stage two: profile the saved tables, and report default rates by class, split and category."""
+    """Stage two: profile the saved tables, with default rates by class, split and category."""
     return Workflow(spark, data_dir, out_dir, settings).redo(PROFILE).read_table("default_rates")
 
 

@@ -18,7 +18,9 @@ from riskloom.sources.stored import IS_DELETED, StoredTable
 from riskloom.sources.tables import read_input
 
 
-def merge_account_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_account_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge corrections, openings and closings into the stored table ``current_accounts``.
 
     The first run copies the accounts in. Later runs write only the accounts that change, and the
@@ -32,7 +34,9 @@ def merge_account_updates(spark: SparkSession, data_dir: str, out_dir: str | Non
     return table.read().selectExpr(*ACCOUNT_COLUMNS, "update_id AS last_update_id")
 
 
-def attach_outcome_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def attach_outcome_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Attach separately reported outcomes to the accounts, with corrections applied.
 
     The reports are merged into ``reported_labels``; those of no use go to ``unusable_reports``.
@@ -83,7 +87,8 @@ def rescore_changed_accounts(
     if card is None:
         return no_rows(
             spark,
-            "id bigint, change_kind string, old_score double, new_score double, crossed_line boolean",
+            "id bigint, change_kind string, old_score double, new_score double, "
+            "crossed_line boolean",
         )
     accounts, score = book(spark, data_dir), STANDARD_SCALE.score(card.log_odds())
     table = StoredTable(output_folder(spark, out_dir) / "current_scores", ["id"], UPDATE_ORDER)

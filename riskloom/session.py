@@ -30,7 +30,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, config: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the settings that suit these jobs; ``config`` overrides them."""
     builder = SparkSession.builder.appName("riskloom")
     if master:
@@ -66,6 +68,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is larger."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def on_all_cores(rows: DataFrame, key: str = "id") -> DataFrame:
     """Spread a scan of few partitions before costly per-row work. A large one is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

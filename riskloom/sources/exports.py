@@ -40,9 +40,8 @@ def parse_fields(lines: DataFrame) -> DataFrame:
         .otherwise("valid")
     )
     # Behind a generator, the line is parsed once and not again in each filter on the verdict.
-    return lines.withColumn("record", F.explode(F.array(record))).select(
-        *lines.columns, "record.*", verdict.alias("verdict")
-    ).drop("out_of_range")
+    parsed = lines.withColumn("record", F.explode(F.array(record)))
+    return parsed.select(*lines.columns, "record.*", verdict.alias("verdict")).drop("out_of_range")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

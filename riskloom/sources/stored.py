@@ -18,8 +18,8 @@ class StoredTable:
 
     A merge writes the changed rows only, so it costs what the batch costs and not what the table
     costs. Reading lays the change sets over the last full version; when ``max_change_sets`` have
-    piled up they are folded into a new full version. A table has one writer at a time, and its
-    keys are never null.
+    piled up they are folded into a new full version. A table has one writer at a time. Only
+    merging needs the ``keys``, which are never null.
 
     With ``order`` columns, a change counts only if it comes after the stored row in that order.
     Deletions are then remembered, so that a late, older change cannot undo them.
@@ -56,6 +56,8 @@ class StoredTable:
 
         ``changes`` has one row per key. Merging the same changes twice leaves the same table.
         """
+        if not self.keys:
+            raise ValueError("A table needs keys to be merged into.")
         changes = _with_deletion_flag(changes)
         if not self.exists():
             self._write_full(changes)
@@ -64,6 +66,7 @@ class StoredTable:
             changes = self._newer_than_stored(changes)
         with self.folder.new_version() as version:
             version.write_table("changes", changes)
+            version.write_manifest("merge", {"keys": self.keys})
         if len(self.versions_in_use()) > self.max_change_sets:
             self._write_full(self._rows_and_deletions())
 
@@ -84,16 +87,11 @@ class StoredTable:
         rows = _with_deletion_flag(full.read_table("rows"))
         if not later:
             return rows
-        changes = self._last_changes([version.read_table("changes") for version in later])
-        unchanged = rows.join(changes.select(self.keys), self.keys, "left_anti")
+        keys = later[-1].read_manifest("merge")["keys"]
+        changes = _last_changes([version.read_table("changes") for version in later], keys)
+        unchanged = rows.join(changes.select(keys), keys, "left_anti")
         return unchanged.unionByName(changes).select(rows.columns)
 
-    def _last_changes(self, change_sets: list[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = [rows.withColumn("set_no", F.lit(i)) for i, rows in enumerate(change_sets)]
-        return latest(reduce(DataFrame.unionByName, numbered), self.keys, ["set_no"]).drop("set_no")
-
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         position = F.struct(*self.order)
         stored = self._rows_and_deletions().select(*self.keys, position.alias("stored"))
@@ -101,6 +99,13 @@ class StoredTable:
         return changes.join(stored, self.keys, "left").where(is_newer).drop("stored")
 
 
+def _last_changes(change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if len(change_sets) == 1:
+        return change_sets[0]
+    numbered = [rows.withColumn("set_no", F.lit(i)) for i, rows in enumerate(change_sets)]
+    return latest(reduce(DataFrame.unionByName, numbered), keys, ["set_no"]).drop("set_no")
+
+
 def _with_deletion_flag(rows: DataFrame) -> DataFrame:
     return rows if IS_DELETED in rows.columns else rows.withColumn(IS_DELETED, F.lit(False))
 

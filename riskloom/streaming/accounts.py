@@ -8,7 +8,7 @@ from riskloom.functions.risk import STANDARD_SCALE, is_approved, probability
 from riskloom.operators.changes import watchlist_changes
 from riskloom.operators.features import account_features, rename_columns
 from riskloom.operators.history import rolling_history
-from riskloom.operators.latest import latest
+from riskloom.operators.latest import latest, without_copies
 from riskloom.plans.inputs import SCORECARD_IN_SERVICE, no_rows, stored_scorecard
 from riskloom.sources.exports import LINE_ORDER, parse_lines, rejected_lines, valid_lines
 from riskloom.sources.folders import output_folder
@@ -49,18 +49,15 @@ def stream_score_updates(
             spark, "update_id bigint, id bigint, prob double, score double, is_approved boolean"
         )
     updates = stream_input(spark, data_dir, "account_updates", pace.files_per_batch)
+    versions = account_features(updates.where("NOT is_closed"))
+    risks = versions.select("update_id", "id", card.log_odds().alias("log_odds"))
     score = STANDARD_SCALE.score(F.col("log_odds"))
-    decisions = (
-        account_features(updates.where("NOT is_closed"))
-        .select("update_id", "id", card.log_odds().alias("log_odds"))
-        .dropDuplicates(["update_id"])
-        .select(
-            "update_id",
-            "id",
-            probability(F.col("log_odds")).alias("prob"),
-            score.alias("score"),
-            is_approved(score).alias("is_approved"),
-        )
+    decisions = without_copies(risks, "update_id").select(
+        "update_id",
+        "id",
+        probability(F.col("log_odds")).alias("prob"),
+        score.alias("score"),
+        is_approved(score).alias("is_approved"),
     )
     sink = AppendSink(decisions, output_folder(spark, out_dir), "update_decisions", pace)
     run_streams(sink.writer)

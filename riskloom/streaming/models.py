@@ -23,7 +23,7 @@ def stream_daily_score_monitor(
 def stream_confusion_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match predictions with outcomes that come weeks later, and keep ``confusion_counts`` current."""
+    """Match predictions with outcomes that come weeks later, in the table ``confusion_counts``."""
     out = output_folder(spark, out_dir)
     events = verdicts(
         stream_input(spark, data_dir, "score_log", pace.files_per_batch),

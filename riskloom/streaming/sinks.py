@@ -19,11 +19,12 @@ class Pace:
     """How a stream takes its input.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until it is stopped. Without one it ends
-    after the files that were there at its start. ``files_per_batch`` bounds the size of a batch.
+    after the files that were there at its start. ``files_per_batch`` divides a backlog into
+    batches, so that a stop costs only one of them.
     """
 
     interval: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
 
 CATCH_UP = Pace()
@@ -42,7 +43,9 @@ class AppendSink:
     def __init__(self, stream: DataFrame, out: Folder, name: str, pace: Pace):
         self._schema = stream.schema
         self._folder = out / name
-        self.writer = writer(stream, out, name, pace).format("parquet").option("path", self._folder.path)
+        self.writer = (
+            writer(stream, out, name, pace).format("parquet").option("path", self._folder.path)
+        )
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskloom.columns import DEMOGRAPHICS, MODEL_FEATURES, NUMERIC_FEATURES, STATUS_COLUMNS
 from riskloom.operators import portfolio
@@ -16,7 +16,6 @@ from riskloom.session import checkpoint, run_together
 from riskloom.sources.folders import Folder
 from riskloom.workflow.runner import Stage, Workflow
 
-BY_SPLIT = ("split",)
 IV_DECIMALS = 4
 
 
@@ -36,6 +35,11 @@ def saved_scaler(flow: Workflow) -> Scaler:
     return Scaler.from_table(flow.output(PREPROCESS).read_table("scaler"))
 
 
+def _write_by_split(out: Folder, name: str, rows: DataFrame) -> None:
+    """Train and test go to folders of their own, so that either is read without the other."""
+    out.write_table(name, rows, partition_by=["split"])
+
+
 def _preprocess(flow: Workflow, out: Folder) -> None:
     raw = flow.raw_accounts()
     accounts = split_accounts(model_view(raw), flow.settings.test_share, flow.settings.seed)
@@ -45,15 +49,15 @@ def _preprocess(flow: Workflow, out: Folder) -> None:
         scaler = Scaler.fit(in_split(encoded, "train"), NUMERIC_FEATURES)
         run_together(
             flow.spark,
-            lambda: out.write_table("standardised", scaler.transform(encoded), partition_by=BY_SPLIT),
+            lambda: _write_by_split(out, "standardised", scaler.transform(encoded)),
             lambda: out.write_table("scaler", scaler.to_table(flow.spark)),
         )
 
     run_together(
         flow.spark,
         standardise,
-        lambda: out.write_table("encoded", encoded, partition_by=BY_SPLIT),
-        lambda: out.write_table("labels", accounts.select("id", "split", "label"), partition_by=BY_SPLIT),
+        lambda: _write_by_split(out, "encoded", encoded),
+        lambda: _write_by_split(out, "labels", accounts.select("id", "split", "label")),
         lambda: out.write_table("unlabelled", unlabelled(rename_columns(raw))),
     )
     out.write_manifest(
@@ -63,8 +67,9 @@ def _preprocess(flow: Workflow, out: Folder) -> None:
 
 def _profile(flow: Workflow, out: Folder) -> None:
     categories = ["split", *DEMOGRAPHICS]
-    needed = {*categories, *STATUS_COLUMNS, *portfolio.DENSITY_FEATURES, *portfolio.CORRELATED_FEATURES}
-    book = checkpoint(decode_one_hot(saved_view(flow, "encoded")).selectExpr("id", *sorted(needed)))
+    measures = {*STATUS_COLUMNS, *portfolio.DENSITY_FEATURES, *portfolio.CORRELATED_FEATURES}
+    accounts = decode_one_hot(saved_view(flow, "encoded"))
+    book = checkpoint(accounts.selectExpr("id", *categories, *sorted(measures)))
     out.write_tables(
         {
             "default_rates": lambda: portfolio.rates_by_category(book, categories),
@@ -92,7 +97,7 @@ def _encode_evidence(flow: Workflow, out: Folder) -> None:
     ranking = rank_features(information_values(bins, binning.keys), candidates, settings.min_iv)
     run_together(
         flow.spark,
-        lambda: out.write_table("woe", weights, partition_by=BY_SPLIT),
+        lambda: _write_by_split(out, "woe", weights),
         lambda: out.write_tables({"bins": bins, "iv_ranking": ranking}),
     )
     out.write_manifest(
@@ -105,7 +110,7 @@ def _encode_evidence(flow: Workflow, out: Folder) -> None:
     )
 
 
-def _rounded_ivs(candidates: Sequence[str], bin_rows: Sequence) -> dict[str, float]:
+def _rounded_ivs(candidates: Sequence[str], bin_rows: Sequence[Row]) -> dict[str, float]:
     found = {row.feature: row.iv for row in bin_rows if row.n_samples}
     return {name: round(found.get(name, 0.0), IV_DECIMALS) for name in candidates}
 

@@ -31,7 +31,7 @@ def write_file(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def awkward() -> Tables:
-    """Nulls, ties, unknown codes, 64-bit values, repeated rows, and one id with a third of a feed."""
+    """Nulls, ties, unknown codes, 64-bit values, repeated rows, and one very busy id."""
     rng = random.Random(5)
     ids = [HOT_ID, -3, 0, 2**62, *rng.sample(range(10, 5000), 396)]
     accounts = [_account(rng, account_id) for account_id in ids]
@@ -73,7 +73,9 @@ def _account(rng: random.Random, account_id: int) -> dict:
         values[status] = rng.choice([1, 2, 2, 3, 8, 9] if late else [-4, -2, -1, 0, 0])
         values[bill] = rng.choice([0, 100, -900, int(abs(limit) * risk * 2), int(90_000 * risk)])
         values[payment] = rng.choice([0, 0, -40, 1500, rng.randrange(int(9000 * (1.1 - risk)))])
-    values.update(bill_amt6=None, pay_amt6=rng.choice([0, 0, 0, 0, 1]), pay_amt5=rng.choice([1, 2, 5]))
+    values.update(
+        bill_amt6=None, pay_amt6=rng.choice([0, 0, 0, 0, 1]), pay_amt5=rng.choice([1, 2, 5])
+    )
     if rng.random() < 0.02:
         values["bill_amt1"] = 3 * 10**12
     return {"id": account_id, **{k: v for k, v in values.items() if rng.random() > 0.05}}
@@ -81,10 +83,14 @@ def _account(rng: random.Random, account_id: int) -> dict:
 
 def _feeds(rng: random.Random, ids: list[int], size: int) -> Tables:
     def some_id() -> int:
-        return rng.choice([HOT_ID] * 7 + rng.choices(ids, k=12) + [9_000_000_000 + rng.randrange(9)])
+        return rng.choice(
+            [HOT_ID] * 7 + rng.choices(ids, k=12) + [9_000_000_000 + rng.randrange(9)]
+        )
 
     def some_time() -> datetime:
-        return datetime(2024, 10, 1) + timedelta(days=rng.randrange(12), minutes=rng.choice([0, 1439]))
+        return datetime(2024, 10, 1) + timedelta(
+            days=rng.randrange(12), minutes=rng.choice([0, 1439])
+        )
 
     def some_prob() -> float | None:
         odd = [None, float("nan"), -1.0, 99.0, 0.0, 0.15, 0.5, 0.9, 1.0]
@@ -148,13 +154,16 @@ def _feeds(rng: random.Random, ids: list[int], size: int) -> Tables:
 
 def _export_lines(rng: random.Random, ids: list[int]) -> list[dict]:
     # These fields and lines are corrupted on purpose.
-    odd_fields = ["", "N/A", "1.0", "+5", "-", "1 2", "１２", "﻿1", "5\n", "\t5", '"1,000"', "007"]
-    odd_fields += ["-0", str(2**31), str(-(2**31)), str(2**63), "0" * 40 + "1", "9" * 30, ' " 4"\r']
+    odd_fields = ["", "N/A", "1.0", "+5", "-", "1 2", "１２", "\ufeff1", "5\n", "\t5", '"1,000"']
+    odd_fields += ["007", "-0", ' " 4"\r', "0" * 40 + "1"]
+    odd_fields += [str(2**31), str(-(2**31)), str(2**63), "9" * 30]
     odd_lines = [None, "", " \r", '""', "," * 24, "1;2;3", "7" * 50_000, ",".join(ACCOUNT_COLUMNS)]
     lines: dict[int, list] = {}
     for account_id in ids:
         account = _account(rng, account_id)
-        fields = ["" if account.get(name) is None else str(account[name]) for name in ACCOUNT_COLUMNS]
+        fields = [
+            "" if account.get(name) is None else str(account[name]) for name in ACCOUNT_COLUMNS
+        ]
         if rng.random() < 0.5:
             fields[rng.choice([0, 1, 2, 12, 24])] = rng.choice(odd_fields)
         text = rng.choice(odd_lines) if rng.random() < 0.15 else ",".join(fields)

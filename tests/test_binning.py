@@ -96,7 +96,9 @@ def test_printed_bounds_match_their_sql_and_read_back(request, spark, book):
 
 def test_grades_are_strict_and_ties_keep_candidate_order(table):
     ivs = [0.02, 0.3, 0.1 + 1e-14, 0.1 + 2e-14, 0.31, 0.0201]
-    figures = table([(i, 5, iv) for i, iv in enumerate(ivs)], "feature_idx int, n_bins int, iv double")
+    figures = table(
+        [(i, 5, iv) for i, iv in enumerate(ivs)], "feature_idx int, n_bins int, iv double"
+    )
     ranking = rank_features(figures, list("abcdefg")).orderBy("iv_rank").collect()
     assert [(row.feature, row.strength, row.is_selected) for row in ranking] == [
         ("e", "strong", True),
@@ -111,7 +113,14 @@ def test_grades_are_strict_and_ties_keep_candidate_order(table):
 
 def test_pooling_compares_rates_exactly_even_for_huge_counts(table):
     n = 10**12
-    counts = [(n, n // 10), (n, n // 5), (3 * n, 3 * n // 5), (n, n // 5 + 1), (n, n // 2), (n, n // 4)]
+    counts = [
+        (n, n // 10),
+        (n, n // 5),
+        (3 * n, 3 * n // 5),
+        (n, n // 5 + 1),
+        (n, n // 2),
+        (n, n // 4),
+    ]
     bins = table(
         [("x", i, float(i), i + 1.0, *pair, 2 * n, 6 * n) for i, pair in enumerate(counts)],
         "feature string, bin_idx int, lower_edge double, upper_edge double, "

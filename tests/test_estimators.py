@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
-from riskloom.models.estimators import IndicatorEncoder, ScorecardClassifier, Standardizer, WoeEncoder
+from riskloom.models.estimators import (
+    IndicatorEncoder,
+    ScorecardClassifier,
+    Standardizer,
+    WoeEncoder,
+)
 from tests.comparing import assert_same, exact_logistic
 
 
@@ -19,24 +24,35 @@ def test_a_fitted_pipeline_is_saved_and_loaded_by_mllib_alone(loans, tmp_path):
     pipeline = Pipeline(
         stages=[
             WoeEncoder(inputCols=["debt"], labelCol="defaulted", numBins=4),
-            ScorecardClassifier(inputCols=["debt"], labelCol="defaulted", numBins=4, lossWeight=0.5),
+            ScorecardClassifier(
+                inputCols=["debt"], labelCol="defaulted", numBins=4, lossWeight=0.5
+            ),
             IndicatorEncoder(inputCols=["region"]),
             Standardizer(inputCols=["debt"]),
         ]
     )
     model = pipeline.fit(loans)
     model.save(str(tmp_path / "model"))
-    assert_same(PipelineModel.load(str(tmp_path / "model")).transform(loans), model.transform(loans))
+    assert_same(
+        PipelineModel.load(str(tmp_path / "model")).transform(loans), model.transform(loans)
+    )
 
     result = model.transform(loans).toPandas()
     assert (result["debt"].mean(), np.std(result["debt"])) == pytest.approx((0, 1))
-    assert result.filter(like="region").sum().to_dict() == {"region_it's west": 50, "region_north": 50}
+    assert result.filter(like="region").sum().to_dict() == {
+        "region_it's west": 50,
+        "region_north": 50,
+    }
     assert result["debt_WOE"].nunique() in (3, 4)
-    coefs, _ = exact_logistic(result[["debt_WOE"]].to_numpy(), result["defaulted"].to_numpy(), c=0.5)
-    assert result["log_odds"].tolist() == pytest.approx((coefs[0] + coefs[1] * result["debt_WOE"]).tolist(), abs=1e-3)
+    coefs, _ = exact_logistic(
+        result[["debt_WOE"]].to_numpy(), result["defaulted"].to_numpy(), c=0.5
+    )
+    exact = coefs[0] + coefs[1] * result["debt_WOE"].to_numpy()
+    assert result["log_odds"].tolist() == pytest.approx(exact, abs=1e-3)
 
 
 def test_an_estimator_keeps_its_params_when_saved(spark, tmp_path):
     WoeEncoder(inputCols=["debt"], minIv=0.1).save(str(tmp_path / "encoder"))
     loaded = WoeEncoder.load(str(tmp_path / "encoder"))
-    assert (loaded.getInputCols(), loaded.getOrDefault("minIv"), loaded.getOrDefault("numBins")) == (["debt"], 0.1, 5)
+    params = [loaded.getOrDefault(name) for name in ("inputCols", "minIv", "numBins")]
+    assert params == [["debt"], 0.1, 5]

@@ -38,7 +38,9 @@ def test_deriving_twice_changes_nothing(table):
 
 
 def test_undocumented_codes_fold_and_unknown_ones_become_null(table):
-    codes = table([(1, 5, 0), (2, 1, 2), (0, 7, 9), (None,) * 3], "sex int, education int, marriage int")
+    codes = table(
+        [(1, 5, 0), (2, 1, 2), (0, 7, 9), (None,) * 3], "sex int, education int, marriage int"
+    )
     labelled = features.label_categories(codes)
     assert labelled.collect() == [
         ("male", "other", "other"),

@@ -14,9 +14,20 @@ from tests import books
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     """One account whose bills are the numbers of their months, with November restated."""
-    bills = [(date(2024, 11, 1), 0), (date(2024, 11, 1), 11), (date(2024, 12, 1), 12), (date(2025, 5, 1), 5)]
+    bills = [
+        (date(2024, 11, 1), 0),
+        (date(2024, 11, 1), 11),
+        (date(2024, 12, 1), 12),
+        (date(2025, 5, 1), 5),
+    ]
     statements = [
-        {"statement_id": i, "id": 1, "statement_month": month, "bill_amt": bill, "posted_at": datetime(2025, 6, 1)}
+        {
+            "statement_id": i,
+            "id": 1,
+            "statement_month": month,
+            "bill_amt": bill,
+            "posted_at": datetime(2025, 6, 1),
+        }
         for i, (month, bill) in enumerate(bills)
     ]
     account = {"id": 1, **dict(zip(RAW_BILL_COLUMNS, range(9, 3, -1)))}

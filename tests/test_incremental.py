@@ -1,4 +1,4 @@
-"""Streams and merges end in the same table however their input is divided, ordered or interrupted."""
+"""Streams and merges end in the same table however their input is divided or interrupted."""
 
 import random
 from pathlib import Path
@@ -43,10 +43,12 @@ def deliver(folder: Path, tables: books.Tables, parts) -> str:
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_without_losing_or_doubling(spark, tables, tmp_path, name):
     data, out = deliver(tmp_path / "data", tables, [2, 0]), tmp_path / "out"
-    assert_same(JOBS[name](spark, data, str(out), Pace(files_per_batch=1)), run_sql(data, SQL[name]))
+    assert_same(
+        JOBS[name](spark, data, str(out), Pace(files_per_batch=1)), run_sql(data, SQL[name])
+    )
 
     # Forget that the last batch ended, as after a crash, so that it is delivered again.
-    commits = list(out.glob("checkpoints/*/commits/1")) + list(out.glob("checkpoints/*/commits/.1.crc"))
+    commits = list(out.glob("checkpoints/*/commits/*1*"))
     assert commits
     for commit in commits:
         commit.unlink()
@@ -82,7 +84,7 @@ def test_merging_in_batches_equals_merging_at_once(spark, tables, awkward_book,
 
 def test_rescoring_in_batches_equals_scoring_afresh(spark, tables, awkward_book, tmp_path):
     run_in_batches(spark, tables, tmp_path, "rescore_changed_accounts")
-    stored = StoredTable(Folder(spark, tmp_path / "out" / "current_scores"), ["id"]).read()
+    stored = StoredTable(Folder(spark, tmp_path / "out" / "current_scores")).read()
     afresh = f"""WITH {MERGED} SELECT id, score FROM ({scored_by_cards("merged_book")})
                  WHERE scorecard = 'champion'"""
     assert_same(stored.select("id", "score"), run_sql(awkward_book, afresh))

@@ -33,7 +33,9 @@ def descending_groups(rows):
 
 def test_places_run_through_each_group(table, rows):
     numbered = sort_groups(table(rows, SCHEMA), ["team"], [F.desc("position")]).numbered()
-    expected = {(*row, i, len(group)) for group in descending_groups(rows) for i, row in enumerate(group)}
+    expected = {
+        (*row, i, len(group)) for group in descending_groups(rows) for i, row in enumerate(group)
+    }
     assert set(numbered.collect()) == expected
 
 
@@ -62,7 +64,13 @@ def test_a_hot_group_is_spread_over_tasks(table, rows):
 
 
 def test_latest_row_counts_whole_with_its_nulls(table):
-    versions = [(1, 5, 1, "old"), (1, 9, 2, "tied"), (1, 9, 3, None), (1, 9, 3, None), (2, 1, 4, "b")]
+    versions = [
+        (1, 5, 1, "old"),
+        (1, 9, 2, "tied"),
+        (1, 9, 3, None),
+        (1, 9, 3, None),
+        (2, 1, 4, "b"),
+    ]
     last = latest(table(versions, "id int, at int, no int, text string"), ["id"], ["at", "no"])
     assert sorted(last.collect()) == [(1, 9, 3, None), (2, 1, 4, "b")]
 

@@ -31,7 +31,12 @@ def values(table):
 @pytest.mark.usefixtures("many_ranges")
 @pytest.mark.parametrize(
     ("n_parts", "module", "limit"),
-    [(5, None, None), (20, None, None), (5, quantiles, "MAX_TASK_ROWS"), (5, lookups, "MAX_SMALL_ROWS")],
+    [
+        (5, None, None),
+        (20, None, None),
+        (5, quantiles, "MAX_TASK_ROWS"),
+        (5, lookups, "MAX_SMALL_ROWS"),
+    ],
     ids=["fifths", "twentieths", "huge cells", "very many groups"],
 )
 def test_points_are_the_interpolated_quantiles(monkeypatch, values, n_parts, module, limit):
@@ -47,7 +52,13 @@ def test_points_are_the_interpolated_quantiles(monkeypatch, values, n_parts, mod
 
 
 def test_a_weight_counts_like_repeated_rows(table):
-    counted = [("even", 1.0, 3), ("even", 4.0, 2), ("even", 9.0, 1), ("odd", 2.0, 10**12), ("odd", 3.0, 1)]
+    counted = [
+        ("even", 1.0, 3),
+        ("even", 4.0, 2),
+        ("even", 9.0, 1),
+        ("odd", 2.0, 10**12),
+        ("odd", 3.0, 1),
+    ]
     weighted = table(counted, "name string, value double, times bigint")
     assert dict(medians(weighted, ["name"], weight="times").collect()) == {"even": 2.5, "odd": 2.0}
 

@@ -100,5 +100,7 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, small_book, plan_o
     plans = {name: JOBS[name](spark, small_book) for name in heavy}
     plans["scores"] = stored_scorecards(spark, small_book).scores(book(spark, small_book), ["id"])
     for name, rows in plans.items():
-        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(rows, "codegen"))]
+        sizes = [
+            int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(rows, "codegen"))
+        ]
         assert 0 < min(sizes) and max(sizes) <= JVM_COMPILE_LIMIT, name

@@ -48,7 +48,11 @@ def test_coefficients_are_those_of_the_exact_minimiser(request, spark, book_name
     found = regression.lr_coefficients(spark, folder).orderBy("coef_rank").collect()
     assert {row.feature: row.coef for row in found} == pytest.approx(expected, abs=0.005)
     intercept, *ranked = found
-    assert (intercept.feature, intercept.direction, intercept.coef_rank) == ("intercept", None, None)
+    assert (intercept.feature, intercept.direction, intercept.coef_rank) == (
+        "intercept",
+        None,
+        None,
+    )
     assert ranked == sorted(ranked, key=lambda row: -abs(row.coef))
     assert all((row.direction == "higher_risk") == (row.coef > 0) for row in ranked)
 
@@ -82,7 +86,9 @@ def test_shared_fits_reach_each_optimum_even_from_afar(monkeypatch, spark, unmer
         design.solve(fits)
     for fit in fits:
         own = frame[frame["part"] == fit.group]
-        coefs, objective = exact_logistic(own.to_numpy()[:, fit.columns], own["label"].to_numpy(), fit.c)
+        coefs, objective = exact_logistic(
+            own.to_numpy()[:, fit.columns], own["label"].to_numpy(), fit.c
+        )
         assert fit.coefs == pytest.approx(coefs, abs=1e-3)
         assert fit.objective == pytest.approx(objective, rel=1e-5)
 
@@ -107,12 +113,19 @@ def test_cross_validation_refits_everything_without_the_fold(spark, sample_book)
 
 
 def test_folds_that_lack_a_class_have_no_auc(table):
-    accounts = table([(i, int(i == 0), float(i)) for i in range(4)], "id bigint, label int, x double")
+    accounts = table(
+        [(i, int(i == 0), float(i)) for i in range(4)], "id bigint, label int, x double"
+    )
     trials = cross_validate(accounts, ["x"], log10_cs=[0]).orderBy("fold_no").collect()
     assert [trial.n_valid for trial in trials] == [2, 1, 1, 0, 0]
     assert {(trial.auc, trial.mean_auc) for trial in trials} == {(None, None)}
 
 
+def test_an_empty_book_still_has_all_trials(spark, empty_book):
+    trials = regression.lr_cross_validation(spark, empty_book).collect()
+    assert len(trials) == 25 and {trial[2:] for trial in trials} == {(0, 0, None, None)}
+
+
 def test_stepwise_selection_follows_brute_force(spark, sample_book):
     x, y = encoded_train(sample_book)
     chosen, objectives = [], [exact_logistic(x[[]].to_numpy(), y)[1]]
@@ -140,7 +153,9 @@ def test_collinearity_equals_least_squares(spark, small_book):
 
 
 def test_a_copied_feature_has_no_finite_inflation(table):
-    rows = table([(x, -2 * x, x % 2) for x in np.arange(8.0)], "a_WOE double, b_WOE double, c_WOE double")
+    rows = table(
+        [(x, -2 * x, x % 2) for x in np.arange(8.0)], "a_WOE double, b_WOE double, c_WOE double"
+    )
     a, _, c = variance_inflation(rows, ["a", "b", "c"]).collect()
     assert tuple(a) == pytest.approx(("a", 1.0, None, "b", -1.0))
     assert c.vif < 1.1
@@ -153,7 +168,9 @@ def test_printed_points_add_up_to_the_published_scorecards_scores(spark, small_b
     for account in cards.scores(book(spark, small_book), ["id", *WOE_CANDIDATES]).collect():
         known = [one for one in points if account[one.feature] is not None]
         earned = [b.points for b in known if b.lower_bound < account[b.feature] <= b.upper_bound]
-        assert account.score == pytest.approx(np.clip(points[0].base_points + sum(earned), 300, 900))
+        assert account.score == pytest.approx(
+            np.clip(points[0].base_points + sum(earned), 300, 900)
+        )
 
 
 @pytest.mark.parametrize(

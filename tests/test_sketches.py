@@ -46,7 +46,9 @@ def test_feature_profile(spark, book):
 def test_sketched_bins_have_close_edges_and_exact_counts(spark, book):
     accounts = run_sql(book, f"WITH {BOOK} SELECT * FROM labelled").to_pandas()
     found = evidence.approx_woe_table(spark, book).toPandas().sort_values("bin_idx")
-    assert set(found["feature"]) == {name for name in WOE_CANDIDATES if accounts[name].nunique() > 1}
+    assert set(found["feature"]) == {
+        name for name in WOE_CANDIDATES if accounts[name].nunique() > 1
+    }
     for name, bins in found.groupby("feature"):
         values = accounts[name].dropna()
         edges = [bins["lower_edge"].iloc[0], *bins["upper_edge"]]
@@ -71,9 +73,10 @@ def test_auc_and_ks_of_the_logged_models(spark, book):
 
 
 def test_auc_and_ks_hold_however_the_scores_are_spread(spark):
-    scored = spark.range(0, 120_000, numPartitions=6).selectExpr(
+    accounts = spark.range(0, 120_000, numPartitions=6).selectExpr(
         "pmod(hash(id), 1000000) / 1e6 AS risk", "pmod(hash(id, 1), 1000000) / 1e6 AS luck"
-    ).selectExpr(
+    )
+    scored = accounts.selectExpr(
         """stack(4,
                'crowded', 0.3 + risk / 1e9, int(luck < risk),
                'tied', if(risk < 0.6, 0.5D, round(risk, 1)), int(luck < risk),

@@ -151,4 +151,6 @@ def test_attributions_add_up_to_each_prediction(run, scores):
     parts = run(trees.gbdt_account_attributions).groupby("id")
     log_odds = parts.contribution.sum() + parts.base_log_odds.first()
     assert set(parts.size()) == {33}
-    assert (1 / (1 + np.exp(-log_odds[scores.index]))).tolist() == pytest.approx(scores.gbdt_prob.tolist())
+    assert (1 / (1 + np.exp(-log_odds[scores.index]))).tolist() == pytest.approx(
+        scores.gbdt_prob.tolist()
+    )

@@ -45,12 +45,14 @@ def saved(spark, trees, tmp_path_factory):
 
 def test_a_fit_does_not_depend_on_how_the_rows_are_laid_out(rows, trees):
     shuffled = in_split(rows, "train").repartition(7, "weak")
-    assert_same(TrainingSet(shuffled, FEATURES).fit(PARAMS).predict(rows).select("id", "prob"),
-                trees.predict(rows).select("id", "prob"))
+    again = TrainingSet(shuffled, FEATURES).fit(PARAMS)
+    assert_same(again.predict(rows).select("id", "prob"), trees.predict(rows).select("id", "prob"))
 
 
 def test_a_loaded_model_predicts_the_same(rows, trees, saved):
-    before, after = (m.predict(rows).select("id", "prob") for m in (trees, BoostedTrees.load(saved)))
+    before, after = (
+        m.predict(rows).select("id", "prob") for m in (trees, BoostedTrees.load(saved))
+    )
     assert_same(after, before, tolerance=0)
 
 
@@ -60,10 +62,14 @@ def test_one_class_cannot_be_learnt(rows):
 
 
 def test_a_stage_equals_a_model_with_that_many_trees(rows, trees, saved):
-    shorter = TrainingSet(in_split(rows, "train"), FEATURES).fit(BoostingParams(2, learning_rate=0.3))
+    shorter = TrainingSet(in_split(rows, "train"), FEATURES).fit(
+        BoostingParams(2, learning_rate=0.3)
+    )
     staged = staged_log_odds(trees, tree_nodes(saved), rows, [2, 5], keep=["id"])
     for n_trees, model in ((2, shorter), (5, trees)):
-        own = staged.where(f"n_trees = {n_trees}").selectExpr("id", "1 / (1 + exp(-log_odds)) AS prob")
+        own = staged.where(f"n_trees = {n_trees}").selectExpr(
+            "id", "1 / (1 + exp(-log_odds)) AS prob"
+        )
         assert_same(own, model.predict(rows).select("id", "prob"))
 
 
@@ -93,7 +99,9 @@ def test_both_importances_find_the_signal_and_ignore_a_constant(rows, trees, sav
 def test_importances_equal_those_of_mllib_when_all_trees_weigh_the_same(trees, saved):
     unweighted = tree_nodes(saved).selectExpr("* EXCEPT (tree_weight)", "1D AS tree_weight")
     found = dict(split_importance(unweighted, FEATURES).select("feature", "importance").collect())
-    assert [found[name] for name in FEATURES] == pytest.approx(trees.model.featureImportances.toArray())
+    assert [found[name] for name in FEATURES] == pytest.approx(
+        trees.model.featureImportances.toArray()
+    )
 
 
 def test_attributions_are_the_shapley_values(rows, trees, saved):
@@ -105,13 +113,17 @@ def test_attributions_are_the_shapley_values(rows, trees, saved):
             return node.log_odds
         left, right = nodes[node.tree_no, node.left], nodes[node.tree_no, node.right]
         if node.feature_idx in known:
-            return expected(left if values[node.feature_idx] <= node.threshold else right, values, known)
+            return expected(
+                left if values[node.feature_idx] <= node.threshold else right, values, known
+            )
         return sum(c.n_rows / node.n_rows * expected(c, values, known) for c in (left, right))
 
     def worth(values, known) -> float:
         return sum(expected(nodes[tree, 0], values, known) for tree in range(PARAMS.n_trees))
 
-    found = shapley_values(rows, tree_nodes(saved), FEATURES).toPandas().set_index(["id", "feature"])
+    found = shapley_values(rows, tree_nodes(saved), FEATURES).toPandas().set_index(
+        ["id", "feature"]
+    )
     assert len(found) == 1200 * len(FEATURES)
     for account in trees.predict(rows).toPandas().fillna(MISSING).head(25).itertuples():
         values, own = [getattr(account, name) for name in FEATURES], found.loc[account.id]
@@ -129,7 +141,9 @@ def test_attributions_are_the_shapley_values(rows, trees, saved):
 
 def test_the_search_prefers_the_model_that_can_learn(spark, rows, tmp_path):
     grid = Grid(depths=(0, 3), rates=(0.3,), tree_counts=(3, 1))
-    trials, best = search_parameters(in_split(rows, "train"), FEATURES, Folder(spark, tmp_path), grid)
+    trials, best = search_parameters(
+        in_split(rows, "train"), FEATURES, Folder(spark, tmp_path), grid
+    )
     ranked = trials.orderBy("trial_rank").collect()
     assert (best.max_depth, best.learning_rate, best.n_trees) == ranked[0][:3]
     assert [trial.max_depth for trial in ranked] == [3, 3, 0, 0]

@@ -29,7 +29,9 @@ def version_numbers(flow: Workflow, of=(FIRST, SECOND)) -> list[int]:
     return [int(flow.output(stage).name[1:]) for stage in of]
 
 
-def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(monkeypatch, spark, awkward_book, tmp_path):
+def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
+    monkeypatch, spark, awkward_book, tmp_path
+):
     def lose_the_cluster(*_):
         raise ConnectionError
 
@@ -74,7 +76,9 @@ def test_later_stages_run_alone_from_saved_outputs(spark, awkward_book, tmp_path
         "feature_correlation_matrix",
         "risk_scatter_sample",
     ):
-        assert_same(profile.read_table(name), run_sql(awkward_book, getattr(profiling_sql, name.upper())))
+        assert_same(
+            profile.read_table(name), run_sql(awkward_book, getattr(profiling_sql, name.upper()))
+        )
 
     ranking = run_sql(awkward_book, evidence_sql.IV_RANKING)
     assert_same(evidence.read_table("iv_ranking"), ranking)
@@ -95,7 +99,9 @@ def test_values_of_test_accounts_never_reach_a_train_row(spark, small_book, tmp_
     altered_book = books.write(tmp_path, {"accounts": changed})
     altered = stages.engineer_woe_features(spark, altered_book, str(tmp_path / "b"))
     assert_same(altered.where("split = 'train'"), original.where("split = 'train'"))
-    first, second = (Workflow(spark, None, str(tmp_path / name)).output(PREPROCESS) for name in "ab")
+    first, second = (
+        Workflow(spark, None, str(tmp_path / name)).output(PREPROCESS) for name in "ab"
+    )
     assert_same(first.read_table("scaler"), second.read_table("scaler"))
 
 
