@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from riskloom.catalog import jobs
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     is_standalone = SparkSession.getActiveSession() is None
     try:
         args.command(args)
-    except (FileNotFoundError, MissingClassError, SchemaError) as error:
+    except (AnalysisException, FileNotFoundError, MissingClassError, SchemaError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:

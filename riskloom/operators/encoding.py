@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -47,22 +48,31 @@ class WoeEncoding:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, features: Sequence[str], n_bins: int = N_BINS, min_iv: float = MIN_IV
+        cls,
+        train: DataFrame,
+        features: Sequence[str],
+        n_bins: int = N_BINS,
+        min_iv: float = MIN_IV,
+        exact_edges: bool = False,
     ) -> WoeEncoding:
         """Bin ``features`` and keep those whose information value exceeds ``min_iv``."""
         table = Binning.exact(train, features, n_bins).table(train)
-        return cls.select(parameter_rows(table, "bins"), min_iv)
+        return cls.select(parameter_rows(table, "bins"), min_iv, exact_edges)
 
     @classmethod
-    def select(cls, table_rows: Iterable[Row], min_iv: float = MIN_IV) -> WoeEncoding:
+    def select(
+        cls, table_rows: Iterable[Row], min_iv: float = MIN_IV, exact_edges: bool = False
+    ) -> WoeEncoding:
         """The informative features among rows of ``Binning.table``, in candidate order.
 
         Values are encoded by the printable bounds, so that the printed scorecard is the one that
-        is applied. A value next to an edge may thus get the weight of the neighbouring bin.
+        is applied. A value next to an edge may thus get the weight of the neighbouring bin. With
+        ``exact_edges`` each value is encoded by the bin that it was counted in.
         """
         kept = [row for row in table_rows if row.n_samples > 0 and row.iv > min_iv]
         kept.sort(key=lambda row: row.feature_idx)
-        return cls.from_rows(kept, inputs={row.feature for row in kept})
+        inputs = {row.feature for row in kept}
+        return cls.from_rows(map(_bounded_by_edges, kept) if exact_edges else kept, inputs)
 
     @classmethod
     def from_rows(cls, rows: Iterable[Row], inputs: Collection[str]) -> WoeEncoding:
@@ -102,3 +112,9 @@ class WoeEncoding:
         intervals = self.bins.get(feature, ()) if feature in self.inputs else ()
         steps = [(one.lower_bound, one.upper_bound, getattr(one, field)) for one in intervals]
         return interval_lookup_sql(prefix + feature, steps, default)
+
+
+def _bounded_by_edges(row: Row) -> Row:
+    """A bin with its exact edges for bounds. The first starts a hair below the minimum it holds."""
+    lower = row.lower_edge if row.bin_idx else math.nextafter(row.lower_edge, -math.inf)
+    return Row(**{**row.asDict(), "lower_bound": lower, "upper_bound": row.upper_edge})

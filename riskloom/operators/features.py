@@ -64,9 +64,9 @@ def account_features(raw: DataFrame) -> DataFrame:
     return add_behaviour_features(clean(raw))
 
 
-def labelled(accounts: DataFrame) -> DataFrame:
-    """The accounts whose outcome is known to be good (0) or bad (1)."""
-    return accounts.where(F.col("label").isin(0, 1))
+def labelled(accounts: DataFrame, classes: Sequence[int] = (0, 1)) -> DataFrame:
+    """The accounts whose outcome is known to be good (0) or bad (1), or those of one class."""
+    return accounts.where(F.col("label").isin(*classes))
 
 
 def unlabelled(accounts: DataFrame) -> DataFrame:
@@ -106,6 +106,12 @@ def decode_one_hot(
     )
 
 
+def numeric_columns(columns: Sequence[str], levels: Levels = INDICATOR_LEVELS) -> list[str]:
+    """The ``columns`` that are not indicators, and so are the ones to scale."""
+    prefixes = tuple(f"{category}_" for category in levels)
+    return [name for name in columns if not name.startswith(prefixes)]
+
+
 def model_view(raw: DataFrame) -> DataFrame:
     """Raw accounts with all 33 model features, unscaled."""
     return one_hot(account_features(raw))

@@ -40,16 +40,18 @@ def sort_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SortedGro
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     # Range borders come from a sample. The checkpoint fixes them for every job that reads the rows.
-    return SortedGroups(checkpoint(ranged), keys)
+    fixed = checkpoint(ranged)
+    return SortedGroups(fixed, keys, n_tasks=max(fixed.rdd.getNumPartitions(), 2))
 
 
 class SortedGroups:
     """The result of ``sort_groups``: rows that know their range and their position in it."""
 
-    def __init__(self, ranged: DataFrame, keys: Sequence[str]):
+    def __init__(self, ranged: DataFrame, keys: Sequence[str], n_tasks: int):
         self._ranged = ranged
         self._keys = list(keys)
         self._piece = [*keys, "_range"]
+        self._n_tasks = n_tasks
 
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
@@ -71,7 +73,7 @@ class SortedGroups:
     def where(self, condition: Column) -> SortedGroups:
         """The rows that meet ``condition``, still sorted."""
         kept = self._ranged.where(condition).withColumn("_row", F.row_number().over(self._inside()))
-        return SortedGroups(checkpoint(kept), self._keys)
+        return SortedGroups(checkpoint(kept), self._keys, self._n_tasks)
 
     def scan(
         self, totals: Sequence[str] = (), following: Sequence[str] = (), cyclic: bool = False
@@ -94,12 +96,13 @@ class SortedGroups:
             .alias(f"next_{name}")
             for name in following
         ]
-        # The join is on the window's own keys, so the two share one shuffle.
-        borders = self._borders(totals, following, cyclic).hint("shuffle_hash")
-        scanned = self._ranged.join(borders, self._piece).select(
+        borders = Lookup(self._borders(totals, following, cyclic), self._piece)
+        # Each range goes to a task of its own. A hash of the ranges would give some tasks several.
+        placed = self._ranged.repartitionById(self._n_tasks, F.col("_range"))
+        scanned = borders.attach(placed).select(
             *self._ranged.columns, *running, *[f"total_{name}" for name in totals], *neighbours
         )
-        return SortedGroups(scanned, self._keys)
+        return SortedGroups(scanned, self._keys, self._n_tasks)
 
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(self._piece).orderBy("_row")

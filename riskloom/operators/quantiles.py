@@ -33,34 +33,11 @@ def equal_frequency_points(
     """
     if n_parts < 2:
         raise ValueError("Values must be cut into at least two parts.")
-    size = (F.sum(weight) if weight else F.count("*")).alias("n")
-    one = F.lit(1).alias("one")
-    cell_keys = [*keys, "cell"]
+    counts = [(F.sum(weight) if weight else F.count("*")).alias("n"), F.lit(1).alias("one")]
     values = values.where(F.col("value").isNotNull()).withColumn("cell", _cell())
-
-    counted = values.groupBy(cell_keys).agg(size, one)
-    cells = small_group_totals(counted, keys, ["cell"], ["n", "one"]).selectExpr(
-        "*", "cum_n - n AS rank", "total_n AS n_values"
-    )
-    wanted = Lookup(
-        cells.where(_is_needed(n_parts)).select(
-            *cell_keys, "n_values", F.col("rank").alias("cell_rank"), F.col("n").alias("cell_size")
-        ),
-        cell_keys,
-    )
-
-    if wanted.rows is None:
-        distinct = wanted.attach(values.groupBy(*cell_keys, "value").agg(size, one))
-    else:
-        narrowed = wanted.attach(values)
-        distinct = narrowed.groupBy(*cell_keys, "n_values", "cell_rank", "value").agg(size, one)
-    if wanted.rows is not None and all(row.cell_size <= MAX_TASK_ROWS for row in wanted.rows):
-        ranked = small_group_totals(distinct, cell_keys, ["value"], ["n", "one"])
-    else:
-        ranked = sort_groups(distinct, cell_keys, ["value"]).scan(totals=["n", "one"]).rows()
-
+    cells = _cells_at_cuts(values.groupBy(*keys, "cell").agg(*counts), keys, n_parts)
     return (
-        ranked.withColumn("rank", F.col("cell_rank") + F.col("cum_n") - F.col("n"))
+        _rank_values(values, cells, counts)
         .where(_is_needed(n_parts))
         .groupBy(*keys, "n_values")
         .agg(F.collect_list(F.struct("rank", "n", "value")).alias("known"))
@@ -92,6 +69,33 @@ def _cell() -> Column:
     return F.expr(f"if(value = 0, 0, int(signum(value) * ({doublings}) * {CELLS_PER_DOUBLING}))")
 
 
+def _cells_at_cuts(cells: DataFrame, keys: Sequence[str], n_parts: int) -> Lookup:
+    """The cells worth looking into, with their size and the zero-based rank at which they start."""
+    ranked = small_group_totals(cells, keys, ["cell"], ["n", "one"]).selectExpr(
+        "*", "cum_n - n AS rank", "total_n AS n_values"
+    )
+    wanted = ranked.where(_is_needed(n_parts)).selectExpr(
+        *keys, "cell", "n_values", "rank AS cell_rank", "n AS cell_size"
+    )
+    return Lookup(wanted, [*keys, "cell"])
+
+
+def _rank_values(values: DataFrame, cells: Lookup, counts: Sequence[Column]) -> DataFrame:
+    """The distinct values in ``cells``, each with its count ``n`` and its first ``rank``."""
+    if cells.rows is None:
+        # With too many groups to broadcast their cells, counting first shrinks the join.
+        distinct = cells.attach(values.groupBy(*cells.keys, "value").agg(*counts))
+    else:
+        narrowed = cells.attach(values)
+        distinct = narrowed.groupBy(*cells.keys, "n_values", "cell_rank", "value").agg(*counts)
+
+    if cells.rows is not None and all(row.cell_size <= MAX_TASK_ROWS for row in cells.rows):
+        totals = small_group_totals(distinct, cells.keys, ["value"], ["n", "one"])
+    else:
+        totals = sort_groups(distinct, cells.keys, ["value"]).scan(["n", "one"]).rows()
+    return totals.withColumn("rank", F.expr("cell_rank + cum_n - n"))
+
+
 def _is_needed(n_parts: int) -> Column:
     """Whether a run of ``n`` ranks from ``rank`` on lies at a cut, or is among the first few.
 

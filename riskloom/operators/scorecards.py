@@ -104,14 +104,17 @@ class Scorecards(ABC):
 
     @staticmethod
     def load(
-        terms: DataFrame | None, bins: DataFrame, inputs: Sequence[str] = NUMERIC_FEATURES
+        terms: DataFrame, bins: DataFrame, inputs: Sequence[str] = NUMERIC_FEATURES
     ) -> Scorecards:
-        """Choose by the size of the tables how to apply them. ``matches`` needs no terms."""
-        if terms is None:
-            terms = local_table(bins.sparkSession, [], TERMS_SCHEMA)
+        """Choose by the size of the tables how to apply them."""
         cards = _by_name(rows_if_few(_entries(terms, bins), MAX_INLINE_ROWS) or [], inputs)
         return InlineScorecards(cards) if cards else JoinedScorecards(terms, bins, inputs)
 
+    @staticmethod
+    def of_bins(bins: DataFrame, inputs: Sequence[str] = NUMERIC_FEATURES) -> Scorecards:
+        """Scorecards without their terms, which is enough for ``matches``."""
+        return Scorecards.load(local_table(bins.sparkSession, [], TERMS_SCHEMA), bins, inputs)
+
     @abstractmethod
     def matches(
         self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)

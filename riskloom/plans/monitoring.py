@@ -13,7 +13,7 @@ from riskloom.sources.tables import read_input
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the population stability of every scorecard feature from September to December."""
     bins = read_input(spark, data_dir, "scorecard_bins")
-    stability = drift.feature_stability(_snapshots(spark, data_dir), Scorecards.load(None, bins))
+    stability = drift.feature_stability(_snapshots(spark, data_dir), Scorecards.of_bins(bins))
     keys = ["scorecard", "feature"]
     return bins.select(keys).distinct().join(stability, keys, "left").fillna(0)
 

@@ -30,14 +30,14 @@ def scorecard_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecard_woe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every account's bin and weight for each binned feature of each scorecard."""
-    cards = Scorecards.load(None, read_input(spark, data_dir, "scorecard_bins"))
+    cards = Scorecards.of_bins(read_input(spark, data_dir, "scorecard_bins"))
     return cards.matches(book(spark, data_dir), ["id"])
 
 
 def scorecard_bin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every bin's points beside its accounts' defaults, to find outdated weights."""
     terms, bins = scorecard_tables(spark, data_dir)
-    matches = Scorecards.load(None, bins).matches(labelled_book(spark, data_dir), ["id", "label"])
+    matches = Scorecards.of_bins(bins).matches(labelled_book(spark, data_dir), ["id", "label"])
     return bin_performance(bin_points(terms, bins), matches)
 
 

@@ -19,6 +19,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A headered CSV table from another tool, with inferred types unless a ``schema`` is given."""
+    if schema is None:
+        return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,11 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 
-from riskloom.columns import DEMOGRAPHICS, MODEL_FEATURES, NUMERIC_FEATURES, STATUS_COLUMNS
+from riskloom.columns import DEMOGRAPHICS, MODEL_FEATURES, STATUS_COLUMNS
 from riskloom.operators import portfolio
 from riskloom.operators.binning import Binning, information_values, rank_features
 from riskloom.operators.encoding import WoeEncoding, candidate_features
-from riskloom.operators.features import decode_one_hot, model_view, rename_columns, unlabelled
+from riskloom.operators.features import (
+    decode_one_hot,
+    model_view,
+    numeric_columns,
+    rename_columns,
+    unlabelled,
+)
 from riskloom.operators.lookups import computed_once, parameter_rows
 from riskloom.operators.sampling import in_split, split_accounts
 from riskloom.operators.scaling import Scaler
@@ -44,9 +50,10 @@ def _preprocess(flow: Workflow, out: Folder) -> None:
     raw = flow.raw_accounts()
     accounts = split_accounts(model_view(raw), flow.settings.test_share, flow.settings.seed)
     encoded = accounts.selectExpr("id", "split", *MODEL_FEATURES)
+    numeric = numeric_columns(MODEL_FEATURES)
 
     def standardise() -> None:
-        scaler = Scaler.fit(in_split(encoded, "train"), NUMERIC_FEATURES)
+        scaler = Scaler.fit(in_split(encoded, "train"), numeric)
         run_together(
             flow.spark,
             lambda: _write_by_split(out, "standardised", scaler.transform(encoded)),
@@ -60,9 +67,7 @@ def _preprocess(flow: Workflow, out: Folder) -> None:
         lambda: _write_by_split(out, "labels", accounts.select("id", "split", "label")),
         lambda: out.write_table("unlabelled", unlabelled(rename_columns(raw))),
     )
-    out.write_manifest(
-        "features", {"numeric_cols": list(NUMERIC_FEATURES), "all_cols": list(MODEL_FEATURES)}
-    )
+    out.write_manifest("features", {"numeric_cols": numeric, "all_cols": list(MODEL_FEATURES)})
 
 
 def _profile(flow: Workflow, out: Folder) -> None:

@@ -18,7 +18,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any shift of the zoneless timestamps shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

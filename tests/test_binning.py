@@ -24,8 +24,9 @@ def bins_of(table):
 
 @pytest.fixture
 def encode(table):
-    def apply(bins, values):
-        rows = WoeEncoding.select(bins).transform(table([(v,) for v in values], "x double"))
+    def apply(bins, values, **options):
+        encoding = WoeEncoding.select(bins, **options)
+        rows = encoding.transform(table([(value,) for value in values], "x double"))
         return [row.x_WOE for row in rows.collect()]
 
     return apply
@@ -58,6 +59,7 @@ def test_a_value_on_an_edge_is_encoded_by_the_printed_bounds(bins_of, encode):
     bins = bins_of([i / 3 for i in range(6)], [0, 0, 1, 0, 1, 1])
     assert bins[0].n_samples == 2
     assert encode(bins, [0.0, 1 / 3]) == [bins[0].woe, bins[1].woe]
+    assert encode(bins, [-1e-9, 0.0, 1 / 3], exact_edges=True) == [0, bins[0].woe, bins[0].woe]
 
 
 def test_bounds_and_counts_agree_with_pandas(spark):

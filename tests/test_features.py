@@ -64,6 +64,14 @@ def test_model_view_has_the_33_features_in_order(spark, small_book):
     view = features.model_view(read_input(spark, small_book, "accounts"))
     assert [name for name in view.columns if name not in ("id", "label")] == list(MODEL_FEATURES)
     assert (len(NUMERIC_FEATURES), len(MODEL_FEATURES)) == (27, 33)
+    assert features.numeric_columns(MODEL_FEATURES) == list(NUMERIC_FEATURES)
+
+
+def test_accounts_are_either_labelled_or_not(table):
+    accounts = table([(0,), (1,), (2,), (None,)], "label int")
+    assert features.labelled(accounts).collect() == [(0,), (1,)]
+    assert features.labelled(accounts, classes=[1]).collect() == [(1,)]
+    assert features.unlabelled(accounts).collect() == [(2,), (None,)]
 
 
 @pytest.mark.parametrize("right", [False, True])

@@ -1,6 +1,8 @@
 """Streams and merges end in the same table however their input is divided or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -56,6 +58,25 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, tables, tmp_path, na
     assert_same(JOBS[name](spark, data, str(out)), run_sql(data, SQL[name]))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tables, tmp_path):
+    data, out = deliver(tmp_path / "data", tables, [0]), str(tmp_path / "out")
+    staged = Path(deliver(tmp_path / "staged", tables, [1]))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_watchlist"], spark, data, out, Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            part = Path("account_updates.parquet", "part-1.parquet")
+            (staged / part).rename(data / part)
+            time.sleep(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same(running.result(), run_sql(data, SQL["stream_watchlist"]))
+
+
 def test_confusion_counts_survive_a_stop_between_their_writes(monkeypatch, spark, tables, tmp_path):
     def lose_the_cluster(*_):
         raise ConnectionError

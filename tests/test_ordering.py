@@ -58,8 +58,9 @@ def test_totals_and_neighbours_cross_range_borders(table, rows, cyclic):
 
 
 def test_a_hot_group_is_spread_over_tasks(table, rows):
-    ordered = sort_groups(table(rows, SCHEMA), ["team"], ["position"]).rows()
-    sizes = [size for _, size in ordered.groupBy(F.spark_partition_id()).count().collect()]
+    scanned = sort_groups(table(rows, SCHEMA), ["team"], ["position"]).scan(["amount"]).rows()
+    per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("cum_amount"))
+    sizes = [size for _, size in per_task.collect()]
     assert max(sizes) < len(rows) / 4
 
 

@@ -73,6 +73,10 @@ def test_no_job_gathers_rows_in_one_task_or_pairs_them_all(spark, small_book, pl
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+def test_running_totals_move_each_range_only_once(spark, small_book, plan_of):
+    assert shuffles(plan_of(JOBS["cutoff_for_approval_target"](spark, small_book))) == 1
+
+
 def test_scans_read_only_what_the_job_needs(spark, small_book, plan_of):
     plan = plan_of(JOBS["confusion_matrix"](spark, small_book))
     assert "struct<id:bigint,default_payment_next_month:int>" in plan
