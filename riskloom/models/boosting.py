@@ -154,5 +154,6 @@ def tree_nodes(folder: Folder) -> DataFrame:
 
 
 def _partition_count(n_rows: int) -> int:
-    """Boosting runs a job per tree level, so small inputs are better off with few tasks."""
-    return math.ceil(max(math.sqrt(n_rows / MIN_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS))
+    """Few, as boosting runs a job per tree level, and a power of two, to fill the cores evenly."""
+    wanted = max(math.sqrt(n_rows / MIN_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS, 1)
+    return 2 ** round(math.log2(wanted))

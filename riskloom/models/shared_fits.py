@@ -54,6 +54,11 @@ class Fit:
             self.coefs = np.zeros(len(self.columns) + 1)
         self._step = np.zeros_like(self.coefs)
 
+    @property
+    def loss(self) -> float:
+        """The summed log-loss, which is the objective without its penalty."""
+        return float(self.objective - self.coefs @ self.coefs / 2) / self.c
+
     def advance(self, sums: np.ndarray) -> None:
         """Move on, given the loss, gradient and Hessian at the current coefficients."""
         size = len(self.coefs)

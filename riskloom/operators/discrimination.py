@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import f1_score, outcome_counts
-from riskloom.functions.numeric import clip, exact_product
+from riskloom.functions.numeric import exact_product
 from riskloom.functions.risk import CLASS_THRESHOLD
 from riskloom.functions.sqltext import number
 from riskloom.operators.lookups import Lookup, computed_once
@@ -26,9 +26,6 @@ HEADLINE_METRICS = ("auc", "ks", "accuracy", "f1", "ks_threshold")
 SKETCH_POINTS = 2_000
 SKETCH_ACCURACY = 10_000
 
-Z_95 = 1.96
-MIN_CLASS_SIZE_FOR_INTERVAL = 30
-
 
 def sorted_steps(scored: DataFrame, keys: Sequence[str], score: str = "prob") -> SortedGroups:
     """Per group and distinct score, from the highest down: ``threshold``, ``n_bad``, ``n_good``."""
@@ -43,6 +40,12 @@ def score_curve(scored: DataFrame, keys: Sequence[str], score: str = "prob") ->
     return sorted_steps(scored, keys, score).scan(totals=CLASS_COUNTS).rows()
 
 
+def curve_area() -> Column:
+    """The ``auc`` of a group, as an aggregate over its ``score_curve``."""
+    twice_outranked = exact_product(F.col("n_good"), F.expr("2 * cum_n_bad - n_bad"))
+    return (_per_pair(F.sum(twice_outranked)) / 2).alias("auc")
+
+
 def ranking_metrics(
     scored: DataFrame, keys: Sequence[str] = MODEL, score: str = "prob"
 ) -> DataFrame:
@@ -50,7 +53,8 @@ def ranking_metrics(
 
     Tied pairs count half. The three are null for a group that lacks a class.
     """
-    return score_curve(scored, keys, score).groupBy(*keys).agg(*_sizes(), *_ranking_metrics())
+    sizes = [F.expr("sum(n_bad + n_good) AS n_accounts"), F.expr("sum(n_bad) AS n_bad")]
+    return score_curve(scored, keys, score).groupBy(*keys).agg(*sizes, *_ranking_metrics())
 
 
 def compare_models(scored: DataFrame, preferred: str) -> DataFrame:
@@ -117,34 +121,6 @@ def roc_curve(
     )
 
 
-def auc_interval(scored: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
-    """Each group's AUC with DeLong's standard error and a 95% interval.
-
-    The error follows from the variance of the rows' placements among the other class (DeLong et
-    al., 1988), so nothing is resampled. With few rows in a class it is unreliable and left null.
-    """
-
-    def placement_variance(own: str, other: str) -> Column:
-        """The sample variance of one class's placements, over the size of that class."""
-        placement = F.expr(f"try_divide(cum_{other} - {other} / 2, total_{other})")
-        size = F.sum(own)
-        mean = F.try_divide(F.sum(F.col(own) * placement), size)
-        mean_square = F.try_divide(F.sum(F.col(own) * placement * placement), size)
-        return F.try_divide(F.greatest(mean_square - mean * mean, F.lit(0.0)), size - 1)
-
-    variance = placement_variance("n_bad", "n_good") + placement_variance("n_good", "n_bad")
-    is_reliable = F.least(F.sum("n_bad"), F.sum("n_good")) >= MIN_CLASS_SIZE_FOR_INTERVAL
-    figures = (
-        score_curve(scored, keys)
-        .groupBy(*keys)
-        .agg(*_sizes(), _auc(), F.when(is_reliable, F.sqrt(variance)).alias("std_error"))
-    )
-    auc, margin = F.col("auc"), Z_95 * F.col("std_error")
-    return figures.drop("n_bad").withColumns(
-        {"ci_low": clip(auc - margin, 0.0, 1.0), "ci_high": clip(auc + margin, 0.0, 1.0)}
-    )
-
-
 def sketched_ranking_metrics(scored: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
     """AUC and KS within 0.001, from one quantile sketch per class and without sorting the rows."""
     midpoints = [number((i + 0.5) / SKETCH_POINTS) for i in range(SKETCH_POINTS)]
@@ -197,21 +173,12 @@ def gains_table(scored: DataFrame, keys: Sequence[str] = MODEL, n_tiles: int = 1
     )
 
 
-def _sizes() -> list[Column]:
-    return [F.expr("sum(n_bad + n_good)").alias("n_accounts"), F.sum("n_bad").alias("n_bad")]
-
-
 def _per_pair(count: Column) -> Column:
     """A count over the number of pairs of a bad and a good row; null without such pairs."""
     n_pairs = exact_product(F.sum("n_bad"), F.sum("n_good"))
     return F.try_divide(count.cast("double"), n_pairs.cast("double"))
 
 
-def _auc() -> Column:
-    twice_outranked = exact_product(F.col("n_good"), F.expr("2 * cum_n_bad - n_bad"))
-    return (_per_pair(F.sum(twice_outranked)) / 2).alias("auc")
-
-
 def _scaled_gap() -> Column:
     """The true minus the false positive rate, times the number of pairs."""
     return exact_product(F.col("cum_n_bad"), F.col("total_n_good")) - exact_product(
@@ -222,7 +189,7 @@ def _scaled_gap() -> Column:
 def _ranking_metrics() -> list[Column]:
     peak = F.max(F.struct(_scaled_gap().alias("gap"), "threshold"))
     return [
-        _auc(),
+        curve_area(),
         _per_pair(peak["gap"]).alias("ks"),
         F.when(peak["gap"] > 0, peak["threshold"]).alias("ks_threshold"),
     ]

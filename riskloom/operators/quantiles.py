@@ -66,7 +66,8 @@ def sketched_points(values: DataFrame, keys: Sequence[str], n_parts: int) -> Dat
 def _cell() -> Column:
     """A cell number that never falls as ``value`` rises."""
     doublings = f"least(log2(abs(value)), {MAX_DOUBLINGS}) + {MAX_DOUBLINGS}"
-    return F.expr(f"if(value = 0, 0, int(signum(value) * ({doublings}) * {CELLS_PER_DOUBLING}))")
+    # Were the cell nullable, a join on it would compute it a second time to check for null.
+    return F.expr(f"zeroifnull(int(signum(value) * ({doublings}) * {CELLS_PER_DOUBLING}))")
 
 
 def _cells_at_cuts(cells: DataFrame, keys: Sequence[str], n_parts: int) -> Lookup:
@@ -99,14 +100,13 @@ def _rank_values(values: DataFrame, cells: Lookup, counts: Sequence[Column]) ->
 def _is_needed(n_parts: int) -> Column:
     """Whether a run of ``n`` ranks from ``rank`` on lies at a cut, or is among the first few.
 
+    A cut needs its own rank and the next, so it is enough to test the last cut up to the run's end.
     The first ``n_parts`` runs are kept to tell whether a group has fewer distinct values than
     that. So the rows that are left per group depend on ``n_parts`` alone.
     """
-    return F.expr(
-        f"""cum_one <= {n_parts} OR exists(
-                sequence(0, {n_parts}),
-                k -> k * (n_values - 1) DIV {n_parts} BETWEEN rank - 1 AND rank + n - 1)"""
-    )
+    last_cut = f"least(((rank + n) * {n_parts} - 1) DIV greatest(n_values - 1, 1), {n_parts})"
+    its_rank = f"{last_cut} * (n_values - 1) DIV {n_parts}"
+    return F.expr(f"cum_one <= {n_parts} OR {its_rank} + 1 >= rank")
 
 
 def _interpolated_points() -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import DEMOGRAPHICS, LATEST_BILL
-from riskloom.operators import classification, discrimination, strategy
+from riskloom.models.recalibration import recalibrate
+from riskloom.operators import classification, discrimination, strategy, uncertainty
 from riskloom.operators.discrimination import HEADLINE_METRICS
 from riskloom.operators.reshape import by_demographic
 from riskloom.plans.inputs import scored_accounts
@@ -42,7 +43,14 @@ def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a 95% interval around each model's AUC, to tell real gaps from noise."""
-    return discrimination.auc_interval(scored_accounts(spark, data_dir))
+    return uncertainty.auc_interval(scored_accounts(spark, data_dir))
+
+
+def auc_difference_test(
+    spark: SparkSession, data_dir: str, incumbent: str = INCUMBENT_MODEL
+) -> DataFrame:
+    """Test on shared accounts whether each model really ranks better than the incumbent."""
+    return uncertainty.auc_differences(scored_accounts(spark, data_dir), incumbent)
 
 
 def discrimination_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +86,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.calibration(scored_accounts(spark, data_dir))
 
 
+def model_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the shift and stretch of each model's log-odds that fit the observed outcomes best."""
+    return recalibrate(scored_accounts(spark, data_dir))
+
+
 def model_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which decisions change when one model replaces another, and how risky they prove."""
     return classification.swap_sets(scored_accounts(spark, data_dir))

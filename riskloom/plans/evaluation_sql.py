@@ -59,6 +59,25 @@ SELECT model_name, n_accounts, auc, std_error,
     if(std_error IS NULL, NULL, least(auc + 1.96 * std_error, 1)) AS ci_high
 FROM ({ranking("scored", "model_name")}) LEFT JOIN errors USING (model_name)"""
 
+AUC_DIFFERENCE_TEST = f"""
+WITH {SCORED},
+shared AS (
+    SELECT a.model_name, id, label, unnest([1, -1]) AS side, unnest([a.prob, b.prob]) AS risk
+    FROM scored a JOIN scored b USING (id, label)
+    WHERE a.model_name <> 'lr_v1' AND b.model_name = 'lr_v1'),
+gains AS (
+    SELECT s.model_name, id, label,
+        sum(s.side * if(label = 1, (goods - fp + good / 2) / goods, (tp - bad / 2) / bads)) AS gain
+    FROM shared s JOIN ({curve("shared", "model_name, side", "risk")}) c
+        ON c.model_name = s.model_name AND c.side = s.side AND c.threshold = s.risk
+    WHERE bads > 0 AND goods > 0 GROUP BY ALL)
+SELECT model_name, count(*) AS n_accounts, avg(gain) FILTER (label = 1) AS auc_gain,
+    CASE WHEN least(sum(label), sum(1 - label)) >= 30
+         THEN sqrt(var_samp(gain) FILTER (label = 1) / sum(label)
+                   + var_samp(gain) FILTER (label = 0) / sum(1 - label)) END AS std_error,
+    auc_gain - 1.96 * std_error AS ci_low, auc_gain + 1.96 * std_error AS ci_high
+FROM gains GROUP BY model_name"""
+
 DISCRIMINATION_BY_SEGMENT = f"""
 WITH {SCORED}, segmented AS ({by_demographic("scored")})
 SELECT * EXCLUDE (ks_threshold) FROM ({ranking("segmented", "model_name, dimension, level")})"""

@@ -7,6 +7,7 @@ version, which counts only once it is marked finished, so a job can stop at any
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from riskloom.functions.sqltext import quoted
 from riskloom.session import new_shared_path, run_together
 
+log = logging.getLogger(__name__)
+
 FINISHED_MARKER = "_FINISHED"
 
 _VERSION_NAME = re.compile(r"v(\d+)")
@@ -159,4 +162,7 @@ class Folder:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """The folder a job writes to: the given one, or a new one in the session's shared folder."""
-    return Folder(spark, out_dir or new_shared_path(spark))
+    if not out_dir:
+        out_dir = new_shared_path(spark)
+        log.info("No output folder was given; writing to %s", out_dir)
+    return Folder(spark, out_dir)

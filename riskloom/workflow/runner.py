@@ -67,6 +67,7 @@ class Workflow:
     def run(self, stage: Stage) -> Folder:
         """Run one stage from the saved outputs of those before it, replacing its own outputs."""
         origin = self._origin(stage)
+        self._require_consistent(stage)
         with (self.folder / stage.name).new_version() as version:
             log.info("Running stage %s into %s", stage.name, version.path)
             stage.build(self, version)
@@ -96,12 +97,24 @@ class Workflow:
 
     def _origin(self, stage: Stage) -> dict[str, Any]:
         settings = asdict(self.settings)
-        inputs = {earlier.name: self.output(earlier).name for earlier in stage.needs}
         return {
-            "inputs": inputs or {"accounts": self._accounts_fingerprint()},
+            "inputs": self._input_versions(stage) or {"accounts": self._accounts_fingerprint()},
             "settings": {name: settings[name] for name in stage.uses},
         }
 
+    def _input_versions(self, stage: Stage) -> dict[str, str]:
+        return {earlier.name: self.output(earlier).name for earlier in stage.needs}
+
+    def _require_consistent(self, stage: Stage) -> None:
+        """Refuse to mix the outputs of different runs, such as tables from two splits."""
+        for earlier in stage.needs:
+            built_from = self.output(earlier).read_manifest("origin")["inputs"]
+            if earlier.needs and built_from != self._input_versions(earlier):
+                raise MissingOutputError(
+                    f"The stage '{earlier.name}' is older than its inputs; run it again first."
+                )
+            self._require_consistent(earlier)
+
     def _accounts_fingerprint(self) -> dict[str, Any]:
         if self._data_dir is None:
             raise FileNotFoundError("The first stage needs a data folder with the raw accounts.")

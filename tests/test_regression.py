@@ -9,10 +9,11 @@ import pytest
 from riskloom.columns import WOE_CANDIDATES
 from riskloom.models import shared_fits
 from riskloom.models.logistic import fit_logistic
+from riskloom.models.recalibration import recalibrate
 from riskloom.models.selection import cross_validate, variance_inflation
 from riskloom.models.shared_fits import Fit, open_design
 from riskloom.operators.scorecards import Scorecards
-from riskloom.plans import regression
+from riskloom.plans import evaluation, regression
 from riskloom.plans.inputs import book
 from riskloom.plans.inputs_sql import BOOK
 from riskloom.plans.stages_sql import ENGINEER_WOE_FEATURES
@@ -161,6 +162,31 @@ def test_a_copied_feature_has_no_finite_inflation(table):
     assert c.vif < 1.1
 
 
+def test_recalibration_undoes_a_known_distortion(spark):
+    rng = np.random.default_rng(11)
+    truth = rng.normal(-1, 1, 4000)
+    labels = (rng.logistic(size=4000) < truth).astype(int)
+    claims = {"honest": truth, "overconfident": 2 * truth + 1}
+    frames = [
+        pd.DataFrame({"model_name": name, "label": labels, "prob": 1 / (1 + np.exp(-log_odds))})
+        for name, log_odds in claims.items()
+    ]
+    found = {row[0]: row for row in recalibrate(spark.createDataFrame(pd.concat(frames))).collect()}
+    assert found["overconfident"][2:4] == pytest.approx((-0.5, 0.5), abs=0.1)
+    for name, log_odds in claims.items():
+        coefs, objective = exact_logistic(log_odds[:, None], labels)
+        assert found[name][2:4] == pytest.approx(coefs, abs=1e-3)
+        assert found[name].log_loss_after == pytest.approx((objective - coefs @ coefs / 2) / 4000)
+    assert found["overconfident"].log_loss_before > found["honest"].log_loss_before
+
+
+@pytest.mark.parametrize(("book_name", "n_models"), [("awkward_book", 5), ("one_class_book", 0)])
+def test_recalibration_copes_with_certain_predictions(request, spark, book_name, n_models):
+    found = evaluation.model_recalibration(spark, request.getfixturevalue(book_name)).collect()
+    assert len(found) == n_models
+    assert all(0 < row.log_loss_after < row.log_loss_before < np.inf for row in found)
+
+
 def test_printed_points_add_up_to_the_published_scorecards_scores(spark, small_book, tmp_path):
     points = regression.publish_fitted_scorecard(spark, small_book, str(tmp_path)).collect()
     saved = (Folder(spark, str(tmp_path)) / "scorecards" / "fitted").current_version()

@@ -61,6 +61,17 @@ def test_only_what_is_out_of_date_is_run_again(spark, small_book, sample_book, t
     assert resume(sample_book, n_bins=7, seed=1) == [3, 4]
 
 
+def test_outputs_of_different_runs_are_not_mixed(spark, small_book, tmp_path):
+    third = Stage("third", lambda flow, out: None, needs=(FIRST, SECOND))
+    flow = Workflow(spark, small_book, str(tmp_path))
+    flow.resume(SECOND)
+    flow.run(FIRST)
+    with pytest.raises(MissingOutputError, match="'second' is older than its inputs"):
+        flow.run(third)
+    flow.resume(third)
+    assert version_numbers(flow, (FIRST, SECOND, third)) == [2, 2, 1]
+
+
 def test_later_stages_run_alone_from_saved_outputs(spark, awkward_book, tmp_path):
     prepared = Workflow(spark, awkward_book, str(tmp_path)).run(PREPROCESS)
     assert prepared.read_manifest("features") == {
