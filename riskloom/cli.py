@@ -5,8 +5,10 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from pathlib import Path
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -18,12 +20,23 @@ from riskloom.sources.exports import read_accounts
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import table_path
-from riskloom.streaming.sinks import Pace
+from riskloom.streaming.sinks import CATCH_UP, Pace
 from riskloom.validation import SchemaError
 from riskloom.workflow.modelling import STAGES
 from riskloom.workflow.runner import Workflow
 from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
+OPTION_READERS = {str: str, float: float, date: date.fromisoformat}
+
+# Mistakes in a command or its input, which are reported without a traceback.
+USER_ERRORS = (
+    AnalysisException,
+    argparse.ArgumentTypeError,
+    FileNotFoundError,
+    MissingClassError,
+    SchemaError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command and return the exit code."""
@@ -33,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     is_standalone = SparkSession.getActiveSession() is None
     try:
         args.command(args)
-    except (AnalysisException, FileNotFoundError, MissingClassError, SchemaError) as error:
+    except USER_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     finally:
@@ -53,19 +66,39 @@ def _import_accounts(args: argparse.Namespace) -> None:
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    spark, job = build_session(args.master), jobs()[args.job]
-    offered = {
+    job = jobs()[args.job]
+    accepted = inspect.signature(job).parameters
+    pace = Pace(args.interval, args.files_per_batch)
+    given = {
         "out_dir": args.out,
-        "settings": args.settings,
-        "pace": Pace(args.interval, args.files_per_batch),
+        "settings": args.settings if args.settings != STANDARD_SETTINGS else None,
+        "pace": pace if pace != CATCH_UP else None,
     }
-    accepted = inspect.signature(job).parameters
-    result = job(spark, args.data, **{name: offered[name] for name in offered if name in accepted})
-    if args.out and "out_dir" not in accepted:
-        result = StoredTable(Folder(spark, args.out) / args.job).replace(result)
+    arguments = {name: value for name, value in given.items() if value is not None}
+    if unused := [name for name in arguments if name not in accepted]:
+        raise argparse.ArgumentTypeError(f"{args.job} takes no {' and no '.join(unused)}.")
+    arguments.update(_job_option(accepted, option) for option in args.option)
+
+    spark = build_session(args.master)
+    result = job(spark, args.data, **arguments)
+    if args.save:
+        result = StoredTable(Folder(spark, args.save)).replace(result)
     result.show(args.show, truncate=False)
 
 
+def _job_option(accepted: Mapping[str, inspect.Parameter], option: str) -> tuple[str, Any]:
+    """``name=value`` as an argument of a job, read by the type of that argument's default."""
+    readers = {name: OPTION_READERS.get(type(accepted[name].default)) for name in accepted}
+    name, _, text = option.partition("=")
+    if not readers.get(name):
+        known = ", ".join(filter(readers.get, readers)) or "none"
+        raise argparse.ArgumentTypeError(f"Unknown option '{name}'. This job has: {known}.")
+    try:
+        return name, readers[name](text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"Bad value for '{name}': {error}") from error
+
+
 def _run_stage(args: argparse.Namespace) -> None:
     flow = Workflow(build_session(args.master), args.data, args.out, args.settings)
     stage = next(stage for stage in STAGES if stage.name == args.stage)
@@ -99,7 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run a job and show its first rows")
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder of the input tables")
-    run.add_argument("--out", help="folder for the result, or for all that the job saves")
+    run.add_argument("--out", help="folder for the tables and models that the job keeps")
+    run.add_argument("--save", help="table that gets the rows which the job returns")
+    run.add_argument(
+        "--option", action="append", default=[], help="a job's own argument, such as line=600"
+    )
     run.add_argument("--show", type=int, default=20, help="number of rows to print")
     run.add_argument("--interval", help="keep a stream running at this pace, such as '5 minutes'")
     run.add_argument(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import clip
 
 CLASS_THRESHOLD = 0.5
-APPROVAL_LINE = 580
+APPROVAL_LINE = 580.0
 BAND_POINTS = 50
 
 

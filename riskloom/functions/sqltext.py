@@ -32,6 +32,6 @@ def compiled_apart(expression: str) -> str:
     """The same value, but compiled as a method of its own when it is part of a projection.
 
     Spark generates one Java method for a whole stage, and the JVM interprets any method above
-    8,000 bytes, some twenty times slower. Only expressions that occur twice are moved out of it.
+    8,000 bytes, many times slower. Only expressions that occur twice are moved out of it.
     """
     return f"least({expression}, {expression})"

@@ -21,7 +21,6 @@ from riskloom.operators.lookups import local_table, parameter_rows
 from riskloom.operators.reshape import unnest
 from riskloom.operators.sampling import SEED, assign_folds
 from riskloom.operators.scorecards import INTERCEPT
-from riskloom.session import checkpoint
 
 N_FOLDS = 5
 LOG10_LOSS_WEIGHTS = (-3, -2, -1, 0, 1)
@@ -57,7 +56,7 @@ def cross_validate(
         for fold in range(n_folds)
     }
 
-    encoded = checkpoint(_encode_per_fold(folded, features, encodings))
+    encoded = _encode_per_fold(folded, features, encodings)
     columns = [woe_column(name) for name in features]
     trials = [(log10_c, fold) for log10_c in log10_cs for fold in range(n_folds)]
     fits = [

@@ -1,4 +1,4 @@
-"""Judging boosted models as their trees are added, and searching for good parameters."""
+"""Evaluating boosted models as their trees are added, and searching for good parameters."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace

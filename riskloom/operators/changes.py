@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import APPROVAL_LINE, is_approved, is_high_risk
 from riskloom.operators.features import account_features
 from riskloom.operators.latest import latest
-from riskloom.operators.lookups import Lookup
+from riskloom.operators.lookups import Lookup, sift
 
 UPDATE_ORDER = ("changed_at", "update_id")
 REPORT_ORDER = ("reported_at", "report_id")
@@ -35,9 +35,9 @@ def score_changes(
 ) -> DataFrame:
     """The result of ``score_updates`` beside the scores that those accounts had before.
 
-    ``accounts`` have their features. Those that no update touches are not scored at all.
+    ``accounts`` have their features. Nearly all that no update touches are left unscored.
     """
-    touched = accounts.join(rescored.select("id"), "id", "left_semi")
+    touched, _ = sift(accounts, rescored.select("id"))
     before = touched.select("id", score.alias("old_score"))
     after = rescored.selectExpr("id", "if(is_closed, NULL, score) AS new_score")
     old, new = F.col("old_score"), F.col("new_score")
@@ -94,8 +94,8 @@ def unusable_reports(reports: DataFrame, accounts: DataFrame) -> DataFrame:
         """CASE WHEN defaulted IS NULL OR defaulted NOT IN (0, 1) THEN 'invalid_outcome'
                 WHEN is_unknown THEN 'unknown_account' END"""
     )
-    judged = marked.select(*reports.columns, reason.alias("reason"))
-    return judged.dropna(subset="reason").distinct()
+    explained = marked.select(*reports.columns, reason.alias("reason"))
+    return explained.dropna(subset="reason").distinct()
 
 
 def attach_labels(accounts: DataFrame, labels: DataFrame) -> DataFrame:

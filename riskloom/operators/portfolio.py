@@ -139,7 +139,7 @@ def class_densities(accounts: DataFrame, features: Sequence[str] = DENSITY_FEATU
 def correlations(accounts: DataFrame, features: Sequence[str] = CORRELATED_FEATURES) -> DataFrame:
     """Pearson's coefficient of every two features, over the rows that have both, in one pass.
 
-    It is null where a feature is constant. That is judged by its extremes, which are exact.
+    It is null where a feature is constant. That is told by its extremes, which are exact.
     """
     pairs = list(combinations_with_replacement(features, 2))
     xs, ys = (array_of(map(quoted, side), "double") for side in zip(*pairs))

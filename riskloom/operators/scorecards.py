@@ -147,7 +147,9 @@ class InlineScorecards(Scorecards):
     def __init__(self, cards: Mapping[str, Scorecard]):
         self._cards = cards
 
-    def matches(self, accounts, keep, prefixes=("",)):
+    def matches(
+        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
+    ) -> DataFrame:
         encodings = {name: card.encoding for name, card in self._cards.items()}
         pairs = [(name, feature) for name in encodings for feature in encodings[name].features]
         results = {}
@@ -159,7 +161,9 @@ class InlineScorecards(Scorecards):
         names = {"scorecard": [name for name, _ in pairs], "feature": [name for _, name in pairs]}
         return _row_per_element(accounts, keep, names, results)
 
-    def log_odds(self, accounts, keep, prefixes=("",)):
+    def log_odds(
+        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
+    ) -> DataFrame:
         cards = {name: card for name, card in self._cards.items() if card.terms}
         results = {}
         for prefix in prefixes:
@@ -176,10 +180,14 @@ class JoinedScorecards(Scorecards):
         self._bins = bins
         self._inputs = list(inputs)
 
-    def matches(self, accounts, keep, prefixes=("",)):
+    def matches(
+        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
+    ) -> DataFrame:
         return self._match(accounts, keep, prefixes, self._bins, ["scorecard", "feature"])
 
-    def log_odds(self, accounts, keep, prefixes=("",)):
+    def log_odds(
+        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
+    ) -> DataFrame:
         entries = self._terms.join(self._bins, ["scorecard", "feature"], "left")
         matched = self._match(accounts, keep, prefixes, entries, ["scorecard", "feature", "coef"])
 

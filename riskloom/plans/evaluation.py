@@ -1,4 +1,4 @@
-"""Judging the models in service by their logged calls, and choosing where to cut off."""
+"""Evaluating the models in service by their logged calls, and choosing where to cut off."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,85 +6,110 @@ from pyspark.sql import functions as F
 from riskloom.columns import DEMOGRAPHICS, STATUS_COLUMNS, WOE_CANDIDATES
 from riskloom.functions.categories import level_or_unknown
 from riskloom.operators import binning
-from riskloom.operators.binning import MIN_IV, Binning
+from riskloom.operators.binning import Binning
 from riskloom.operators.features import labelled
 from riskloom.operators.reshape import feature_name
-from riskloom.operators.sampling import in_split, split_accounts
-from riskloom.plans.inputs import book, labelled_book, spread_book, train_rows
+from riskloom.operators.sampling import in_split
+from riskloom.plans.inputs import labelled_book, split_book, spread_book, train_rows
+from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
 FINE_BINS = 20
 
 
-def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantile_bins(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Cut each candidate feature into exact equal-frequency bins, fitted on the train split."""
-    return _train_bins(spark, data_dir).select(
+    return _train_bins(spark, data_dir, settings).select(
         "feature", "bin_idx", "lower_edge", "upper_edge", "n_samples"
     )
 
 
-def rounded_bin_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give those bins the rounded, printable bounds by which accounts are encoded."""
-    bins = Binning.exact(train_rows(spark, data_dir), WOE_CANDIDATES).bins()
+def rounded_bin_bounds(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
+    """Give the fitted bins the rounded, printable bounds by which accounts are encoded."""
+    train = train_rows(spark, data_dir, settings)
+    bins = Binning.exact(train, WOE_CANDIDATES, settings.n_bins).bins()
     return bins.select("feature", "bin_idx", "lower_bound", "upper_bound", "bin_label")
 
 
-def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def woe_table(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Weigh every occupied bin: counts, bad rate, weight of evidence and information value."""
     return (
-        _train_bins(spark, data_dir)
+        _train_bins(spark, data_dir, settings)
         .where(F.col("n_samples") > 0)
         .select("feature", "bin_idx", "n_samples", "n_bad", "bad_rate", "woe", "iv_bin")
     )
 
 
-def iv_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def iv_ranking(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Rank the candidate features by information value and select those worth modelling."""
-    train = train_rows(spark, data_dir)
-    bins = Binning.exact(train, WOE_CANDIDATES)
+    train = train_rows(spark, data_dir, settings)
+    bins = Binning.exact(train, WOE_CANDIDATES, settings.n_bins)
     ivs = binning.information_values(bins.weigh(train), bins.keys)
-    return binning.rank_features(ivs, WOE_CANDIDATES)
+    return binning.rank_features(ivs, WOE_CANDIDATES, settings.min_iv)
 
 
-def categorical_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def categorical_woe_table(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Weigh the levels of the demographics and monthly statuses, which binning leaves out."""
-    return binning.weigh_categories(train_rows(spark, data_dir), [*DEMOGRAPHICS, *STATUS_COLUMNS])
+    return binning.weigh_categories(
+        train_rows(spark, data_dir, settings), [*DEMOGRAPHICS, *STATUS_COLUMNS]
+    )
 
 
-def iv_by_segment(spark: SparkSession, data_dir: str, segment: str = "education") -> DataFrame:
+def iv_by_segment(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = STANDARD_SETTINGS,
+    segment: str = "education",
+) -> DataFrame:
     """Refit bins and information values per segment, to see which need their own scorecard."""
     accounts = labelled_book(spark, data_dir).withColumn(segment, level_or_unknown(segment))
-    bins = Binning.exact(accounts, WOE_CANDIDATES, by=[segment])
+    bins = Binning.exact(accounts, WOE_CANDIDATES, settings.n_bins, by=[segment])
     return binning.information_values(bins.weigh(accounts), bins.keys).select(
         segment,
         feature_name(WOE_CANDIDATES),
         "n_accounts",
         "n_bins",
         "iv",
-        (F.col("iv") > MIN_IV).alias("is_selected"),
+        (F.col("iv") > settings.min_iv).alias("is_selected"),
     )
 
 
-def woe_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def woe_holdout_check(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Check on the test split whether each feature's fitted bins still carry their evidence."""
-    accounts = split_accounts(book(spark, data_dir))
-    bins = Binning.exact(in_split(accounts, "train"), WOE_CANDIDATES)
+    accounts = split_book(spark, data_dir, settings)
+    bins = Binning.exact(in_split(accounts, "train"), WOE_CANDIDATES, settings.n_bins)
     return binning.compare_splits(bins, accounts)
 
 
-def monotonic_woe_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def monotonic_woe_bins(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Pool fine bins until the risk moves one way along each feature."""
-    train = train_rows(spark, data_dir)
+    train = train_rows(spark, data_dir, settings)
     return binning.pool_monotonic(Binning.exact(train, WOE_CANDIDATES, FINE_BINS).table(train))
 
 
-def approx_woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_woe_table(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Weigh bins cut at sketched quantiles of all labelled accounts. The counts are exact."""
-    bins = Binning.sketched(labelled(spread_book(spark, data_dir)), WOE_CANDIDATES)
+    bins = Binning.sketched(labelled(spread_book(spark, data_dir)), WOE_CANDIDATES, settings.n_bins)
     return bins.table(labelled_book(spark, data_dir)).select(
         "feature", "bin_idx", "lower_edge", "upper_edge", "n_samples", "n_bad", "woe", "iv_bin"
     )
 
 
-def _train_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = train_rows(spark, data_dir)
-    return Binning.exact(train, WOE_CANDIDATES).table(train)
+def _train_bins(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    train = train_rows(spark, data_dir, settings)
+    return Binning.exact(train, WOE_CANDIDATES, settings.n_bins).table(train)

@@ -10,37 +10,37 @@ _TYPED_FIELDS = ", ".join(
 )
 _HAS_BAD_NUMBER = listed("(fields[{no}] <> '' AND {name} IS NULL)", ACCOUNT_COLUMNS, " OR ")
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
 split_lines AS (
     SELECT *, list_transform(string_split(line_text, ','),
                              lambda field: trim(field, ' "' || chr(13))) AS fields
     FROM account_lines),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN line_no IN (1, 2) THEN 'preamble'
                    WHEN coalesce(trim(line_text, ' ' || chr(13)), '') = '' THEN 'blank'
                    WHEN len(fields) <> 25 THEN 'wrong_width'
                    WHEN {_HAS_BAD_NUMBER} THEN 'bad_number'
                    WHEN id IS NULL THEN 'missing_id'
-                   ELSE 'valid' END AS verdict
+                   ELSE 'valid' END AS finding
     FROM (SELECT *, {_TYPED_FIELDS} FROM split_lines)),
 last_lines AS (
-    SELECT * FROM judged WHERE verdict = 'valid'
+    SELECT * FROM checked WHERE finding = 'valid'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id DESC, line_no DESC) = 1)"""
 
 INGEST_ACCOUNT_EXPORTS = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT {", ".join(ACCOUNT_COLUMNS)} FROM last_lines"""
 
 EXPORT_LINE_AUDIT = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT file_id, count(*) AS n_lines,
-    count(*) FILTER (verdict = 'preamble') AS n_preamble,
-    count(*) FILTER (verdict = 'blank') AS n_blank,
-    count(*) FILTER (verdict = 'wrong_width') AS n_wrong_width,
-    count(*) FILTER (verdict = 'bad_number') AS n_bad_number,
-    count(*) FILTER (verdict = 'missing_id') AS n_missing_id,
-    count(*) FILTER (verdict = 'valid') AS n_valid
-FROM judged GROUP BY file_id"""
+    count(*) FILTER (finding = 'preamble') AS n_preamble,
+    count(*) FILTER (finding = 'blank') AS n_blank,
+    count(*) FILTER (finding = 'wrong_width') AS n_wrong_width,
+    count(*) FILTER (finding = 'bad_number') AS n_bad_number,
+    count(*) FILTER (finding = 'missing_id') AS n_missing_id,
+    count(*) FILTER (finding = 'valid') AS n_valid
+FROM checked GROUP BY file_id"""
 
 _COLUMN_QUALITY = """
 SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,

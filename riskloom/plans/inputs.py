@@ -14,6 +14,7 @@ from riskloom.operators.sampling import in_split, split_accounts
 from riskloom.operators.scorecards import Scorecard, Scorecards
 from riskloom.session import on_all_cores
 from riskloom.sources.tables import read_input
+from riskloom.workflow.settings import Settings
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +38,14 @@ def labelled_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(book(spark, data_dir))
 
 
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_book(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The labelled accounts of ``book`` with their ``split``."""
+    return split_accounts(book(spark, data_dir), settings.test_share, settings.seed)
+
+
+def train_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The accounts of ``book`` that are in the train split."""
-    return in_split(split_accounts(book(spark, data_dir)), "train")
+    return in_split(split_book(spark, data_dir, settings), "train")
 
 
 def scored_accounts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,31 +1,50 @@
 """Watching the book and the models in service for change."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import calls, drift
 from riskloom.operators.features import rename_columns
-from riskloom.operators.history import before_and_after
+from riskloom.operators.history import CLOSING_MONTH, SNAPSHOT_MONTH, before_and_after
 from riskloom.operators.scorecards import Scorecards
 from riskloom.plans.inputs import stored_scorecards
 from riskloom.sources.tables import read_input
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the population stability of every scorecard feature from September to December."""
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """Measure the population stability of every scorecard feature between two month ends."""
     bins = read_input(spark, data_dir, "scorecard_bins")
-    stability = drift.feature_stability(_snapshots(spark, data_dir), Scorecards.of_bins(bins))
+    snapshots = _snapshots(spark, data_dir, snapshot_month, to_month)
+    stability = drift.feature_stability(snapshots, Scorecards.of_bins(bins))
     keys = ["scorecard", "feature"]
     return bins.select(keys).distinct().join(stability, keys, "left").fillna(0)
 
 
-def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how accounts move between score bands from September to December."""
-    return drift.band_migration(_snapshots(spark, data_dir), stored_scorecards(spark, data_dir))
+def score_band_migration(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """Show how accounts move between score bands from one month end to another."""
+    snapshots = _snapshots(spark, data_dir, snapshot_month, to_month)
+    return drift.band_migration(snapshots, stored_scorecards(spark, data_dir))
 
 
-def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum that migration up in one population stability index per scorecard."""
-    moves = score_band_migration(spark, data_dir)
+def score_stability(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """Sum the moves between score bands up in one population stability index per scorecard."""
+    moves = score_band_migration(spark, data_dir, snapshot_month, to_month)
     return drift.stability_index(moves, ["scorecard"], "from_band", "to_band").drop("n_unmatched")
 
 
@@ -39,6 +58,7 @@ def approx_scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.sketched_coverage(read_input(spark, data_dir, "score_log"))
 
 
-def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def _snapshots(spark: SparkSession, data_dir: str, first: date, last: date) -> DataFrame:
     accounts = rename_columns(read_input(spark, data_dir, "accounts"))
-    return before_and_after(accounts, read_input(spark, data_dir, "monthly_statements"))
+    statements = read_input(spark, data_dir, "monthly_statements")
+    return before_and_after(accounts, statements, first, last)

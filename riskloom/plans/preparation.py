@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import BEHAVIOUR_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
-from riskloom.models.importance import EXPLANATION_SAMPLE
-from riskloom.operators.features import clean, model_view, rename_columns
-from riskloom.operators.sampling import draw_sample, in_split, split_accounts
+from riskloom.operators.features import clean, model_view
+from riskloom.operators.sampling import draw_sample, in_split
 from riskloom.operators.scaling import scaling_statistics
-from riskloom.plans.inputs import book, train_rows
+from riskloom.plans.inputs import book, split_book, train_rows
 from riskloom.session import run_together
 from riskloom.sources.folders import output_folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_input
+from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +39,27 @@ def encoded_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return version.read_table("features")
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Split the labelled accounts 70/30, repeatably, with exact sizes and class shares kept."""
-    accounts = rename_columns(read_input(spark, data_dir, "accounts"))
-    return split_accounts(accounts.select("id", "label"))
+    return split_book(spark, data_dir, settings).select("id", "label", "split")
 
 
-def scaler_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scaler_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD_SETTINGS,
+) -> DataFrame:
     """Fit the means and deviations that standardise the numeric features, and save them."""
-    statistics = scaling_statistics(train_rows(spark, data_dir), NUMERIC_FEATURES)
+    statistics = scaling_statistics(train_rows(spark, data_dir, settings), NUMERIC_FEATURES)
     return StoredTable(output_folder(spark, out_dir) / "scaler_statistics").replace(statistics)
 
 
-def labelled_test_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_test_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Draw the repeatable sample of test accounts on which the models are explained."""
-    test = in_split(stratified_split(spark, data_dir), "test")
-    return draw_sample(test.select("id", "label"), EXPLANATION_SAMPLE)
+    test = in_split(split_book(spark, data_dir, settings), "test")
+    return draw_sample(test.select("id", "label"), settings.explanation_sample, settings.seed)

@@ -12,50 +12,76 @@ from riskloom.models.selection import (
 )
 from riskloom.operators.encoding import WoeEncoding
 from riskloom.operators.points import bin_points
-from riskloom.operators.scorecards import BINS_SCHEMA
+from riskloom.operators.scorecards import BINS_SCHEMA, Scorecard
 from riskloom.plans.inputs import book, empty_if_untrainable, train_rows
 from riskloom.sources.folders import output_folder
+from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
 
 @empty_if_untrainable("feature string, coef double, direction string, coef_rank int")
-def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def lr_coefficients(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Fit the logistic regression on the weights of evidence and rank its coefficients."""
-    return ranked_coefficients(spark, fit_scorecard(*_encoded_train(spark, data_dir)))
+    return ranked_coefficients(spark, _fitted_scorecard(spark, data_dir, settings))
 
 
-def lr_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def lr_cross_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Cross-validate binning, selection and regression together, at five penalty strengths."""
-    return cross_validate(book(spark, data_dir), WOE_CANDIDATES)
+    return cross_validate(
+        book(spark, data_dir),
+        WOE_CANDIDATES,
+        n_bins=settings.n_bins,
+        min_iv=settings.min_iv,
+        seed=settings.seed,
+    )
 
 
 @empty_if_untrainable(STEPS_SCHEMA)
-def stepwise_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def stepwise_feature_selection(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Shorten the scorecard by adding features one at a time while they still improve the fit."""
-    train, encoding = _encoded_train(spark, data_dir)
-    return select_stepwise(train, encoding.features)
+    train, encoding = _encoded_train(spark, data_dir, settings)
+    return select_stepwise(train, encoding.features, settings.loss_weight)
 
 
-def woe_feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+def woe_feature_collinearity(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Find selected features that repeat each other, which makes their coefficients unstable."""
-    train, encoding = _encoded_train(spark, data_dir)
+    train, encoding = _encoded_train(spark, data_dir, settings)
     return variance_inflation(train, encoding.features)
 
 
 @empty_if_untrainable(f"{BINS_SCHEMA}, points double, base_points double")
 def publish_fitted_scorecard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, name: str = "fitted"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD_SETTINGS,
+    name: str = "fitted",
 ) -> DataFrame:
     """Fit a scorecard, save it in the form of those in service, and list its points per bin.
 
     Its ``terms`` and ``bins`` are written as one version of ``scorecards/<name>``.
     """
-    terms, bins = fit_scorecard(*_encoded_train(spark, data_dir)).to_tables(spark, name)
+    terms, bins = _fitted_scorecard(spark, data_dir, settings).to_tables(spark, name)
     with (output_folder(spark, out_dir) / "scorecards" / name).new_version() as version:
         version.write_tables({"terms": terms, "bins": bins})
     return bin_points(version.read_table("terms"), version.read_table("bins"))
 
 
-def _encoded_train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WoeEncoding]:
-    train = train_rows(spark, data_dir)
-    encoding = WoeEncoding.fit(train, WOE_CANDIDATES)
+def _fitted_scorecard(spark: SparkSession, data_dir: str, settings: Settings) -> Scorecard:
+    train, encoding = _encoded_train(spark, data_dir, settings)
+    return fit_scorecard(train, encoding, settings.loss_weight)
+
+
+def _encoded_train(
+    spark: SparkSession, data_dir: str, settings: Settings
+) -> tuple[DataFrame, WoeEncoding]:
+    train = train_rows(spark, data_dir, settings)
+    encoding = WoeEncoding.fit(train, WOE_CANDIDATES, settings.n_bins, settings.min_iv)
     return encoding.transform(train), encoding

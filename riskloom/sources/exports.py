@@ -8,20 +8,20 @@ from riskloom.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
 from riskloom.sources.tables import conform
 
 PREAMBLE_LINES = 2
-VERDICTS = ("preamble", "blank", "wrong_width", "bad_number", "missing_id", "valid")
+FINDINGS = ("preamble", "blank", "wrong_width", "bad_number", "missing_id", "valid")
 LINE_ORDER = ("file_id", "line_no")
 
 # Spaces, carriage returns and double quotes may surround a field. The quantifiers are
-# possessive, so a line of any length is judged in one scan.
+# possessive, so a line of any length is checked in one scan.
 _PADDING = ' \r"'
 _FIELD = f"[{_PADDING}]*+(?:-?[0-9]++)?+[{_PADDING}]*+"
 _INTEGER_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(ACCOUNT_COLUMNS) - 1}}}\z"
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:
-    """Add the 25 typed account columns and a ``verdict`` to rows that have a ``line_text``.
+    """Add the 25 typed account columns and a ``finding`` to rows that have a ``line_text``.
 
-    The verdict is ``valid`` or the first fault found. Codes and ranges are not judged here.
+    The finding is ``valid`` or the first fault found. Codes and ranges are not checked here.
     """
     text = F.col("line_text")
     digits = F.when(text.rlike(_INTEGER_LINE), F.regexp_replace(text, f"[{_PADDING}]+", ""))
@@ -32,36 +32,36 @@ def parse_fields(lines: DataFrame) -> DataFrame:
     )
     unparsed = F.col("record").isNull()
     n_fields = F.length(text) - F.length(F.replace(text, F.lit(","))) + 1
-    verdict = (
+    finding = (
         F.when(text.isNull() | (F.btrim(text, F.lit(" \r")) == ""), "blank")
         .when(unparsed & (n_fields != len(ACCOUNT_COLUMNS)), "wrong_width")
         .when(unparsed | F.col("record.out_of_range").isNotNull(), "bad_number")
         .when(F.col("record.id").isNull(), "missing_id")
         .otherwise("valid")
     )
-    # Behind a generator, the line is parsed once and not again in each filter on the verdict.
+    # Behind a generator, the line is parsed once and not again in each filter on the finding.
     parsed = lines.withColumn("record", F.explode(F.array(record)))
-    return parsed.select(*lines.columns, "record.*", verdict.alias("verdict")).drop("out_of_range")
+    return parsed.select(*lines.columns, "record.*", finding.alias("finding")).drop("out_of_range")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse numbered lines, of which the first two in each file are its banner and header."""
     is_preamble = F.col("line_no").between(1, PREAMBLE_LINES)
     return parse_fields(lines).withColumn(
-        "verdict", F.when(is_preamble, "preamble").otherwise(F.col("verdict"))
+        "finding", F.when(is_preamble, "preamble").otherwise(F.col("finding"))
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The data lines that hold no account, with where they stand and why they failed."""
-    return parsed.where(~F.col("verdict").isin("preamble", "valid")).select(
-        *LINE_ORDER, F.col("verdict").alias("reason"), "line_text"
+    return parsed.where(~F.col("finding").isin("preamble", "valid")).select(
+        *LINE_ORDER, F.col("finding").alias("reason"), "line_text"
     )
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold an account, with where they stand."""
-    return parsed.where(F.col("verdict") == "valid").select(*LINE_ORDER, *ACCOUNT_COLUMNS)
+    return parsed.where(F.col("finding") == "valid").select(*LINE_ORDER, *ACCOUNT_COLUMNS)
 
 
 def exported_accounts(parsed: DataFrame) -> DataFrame:
@@ -70,10 +70,10 @@ def exported_accounts(parsed: DataFrame) -> DataFrame:
 
 
 def audit_lines(parsed: DataFrame) -> DataFrame:
-    """Each file's number of lines, in all and by verdict."""
+    """Each file's number of lines, in all and by finding."""
     return parsed.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
-        *[F.count_if(F.col("verdict") == verdict).alias(f"n_{verdict}") for verdict in VERDICTS],
+        *[F.count_if(F.col("finding") == finding).alias(f"n_{finding}") for finding in FINDINGS],
     )
 
 
@@ -87,6 +87,6 @@ def read_accounts(spark: SparkSession, path: str, file_format: str = "parquet")
         return conform(spark.read.format(file_format).load(path), ACCOUNT_SCHEMA)
     lines = spark.read.text(path).select(F.col("value").alias("line_text"))
     has_number = F.col("line_text").rlike(f"(?:^|,)[{_PADDING}]*+-?[0-9]")
-    complaint = F.format_string("Invalid export line (%s): %s", "verdict", "line_text")
-    checked = F.when(F.col("verdict") == "valid", True).otherwise(F.raise_error(complaint))
+    complaint = F.format_string("Invalid export line (%s): %s", "finding", "line_text")
+    checked = F.when(F.col("finding") == "valid", True).otherwise(F.raise_error(complaint))
     return parse_fields(lines.where(has_number)).where(checked).select(*ACCOUNT_COLUMNS)

@@ -1,5 +1,7 @@
 """Features, decisions and the watchlist, kept current as account data arrives."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from riskloom.columns import BEHAVIOUR_FEATURES
 from riskloom.functions.risk import STANDARD_SCALE, is_approved, probability
 from riskloom.operators.changes import watchlist_changes
 from riskloom.operators.features import account_features, rename_columns
-from riskloom.operators.history import rolling_history
+from riskloom.operators.history import SNAPSHOT_MONTH, rolling_history
 from riskloom.operators.latest import latest, without_copies
 from riskloom.plans.inputs import SCORECARD_IN_SERVICE, no_rows, stored_scorecard
 from riskloom.sources.exports import LINE_ORDER, parse_lines, rejected_lines, valid_lines
@@ -78,7 +80,11 @@ def stream_watchlist(
 
 
 def stream_statement_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    snapshot_month: date = SNAPSHOT_MONTH,
 ) -> DataFrame:
     """Keep the table ``rolling_features`` current as statements and restatements arrive.
 
@@ -87,6 +93,7 @@ def stream_statement_features(
     history = rolling_history(
         rename_columns(stream_input(spark, data_dir, "accounts")),
         stream_input(spark, data_dir, "monthly_statements", pace.files_per_batch),
+        snapshot_month,
     )
     features = history.selectExpr("id", "latest_month", *BEHAVIOUR_FEATURES)
     sink = MergeSink(features, output_folder(spark, out_dir), "rolling_features", ["id"], pace)

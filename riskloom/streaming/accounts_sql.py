@@ -1,7 +1,7 @@
 """What the jobs in ``accounts`` hold once all input has arrived, in DuckDB SQL."""
 
 from riskloom.columns import BEHAVIOUR_FEATURES, HISTORY_FIELDS, SLOTS
-from riskloom.plans.ingestion_sql import JUDGED_LINES
+from riskloom.plans.ingestion_sql import CHECKED_LINES
 from riskloom.plans.inputs_sql import BOOK, cleaned, listed, scored_by_cards, with_features
 from riskloom.plans.upkeep_sql import LAST_STATEMENTS, MERGED
 
@@ -17,7 +17,7 @@ _RECENT_SLOTS = ", ".join(
 )
 
 STREAM_EXPORTS_TO_FEATURES = f"""
-WITH {JUDGED_LINES}, exported AS ({cleaned("last_lines", extra="file_id, line_no,")})
+WITH {CHECKED_LINES}, exported AS ({cleaned("last_lines", extra="file_id, line_no,")})
 SELECT id, file_id, line_no, label, {_FEATURES} FROM ({with_features("exported")})"""
 
 STREAM_SCORE_UPDATES = f"""

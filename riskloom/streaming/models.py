@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.calls import daily_figures
 from riskloom.sources.folders import output_folder
 from riskloom.sources.tables import stream_input
-from riskloom.streaming.outcomes import OutcomeMatcher, verdicts
-from riskloom.streaming.sinks import CATCH_UP, MergeSink, Pace, run_streams, writer
+from riskloom.streaming.outcomes import OutcomeMatcher, signals
+from riskloom.streaming.sinks import CATCH_UP, MergeSink, Pace, for_each_batch, run_streams, writer
 
 
 def stream_daily_score_monitor(
@@ -25,10 +25,10 @@ def stream_confusion_counts(
 ) -> DataFrame:
     """Match predictions with outcomes that come weeks later, in the table ``confusion_counts``."""
     out = output_folder(spark, out_dir)
-    events = verdicts(
+    events = signals(
         stream_input(spark, data_dir, "score_log", pace.files_per_batch),
         stream_input(spark, data_dir, "outcome_reports", pace.files_per_batch),
     )
     matcher = OutcomeMatcher(out)
-    run_streams(writer(events, out, "confusion_counts", pace).foreachBatch(matcher.apply))
+    run_streams(for_each_batch(writer(events, out, "confusion_counts", pace), matcher.apply))
     return matcher.read()

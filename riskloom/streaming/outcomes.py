@@ -1,8 +1,8 @@
 """Confusion counts that follow new predictions, new outcomes and corrections of both.
 
-A stream-to-stream join cannot take back what it has counted. So the latest verdicts per account
-are stored, and each batch subtracts what its accounts counted for before and adds what they count
-for now. Only the accounts in the batch are joined and written.
+A stream-to-stream join cannot take back what it has counted. So each account's latest signals, its
+outcome and one prediction per model, are stored. A batch subtracts what its accounts counted for
+before and adds what they count for now. Only the accounts in the batch are joined and written.
 """
 
 from pyspark.sql import DataFrame
@@ -19,13 +19,13 @@ from riskloom.session import checkpoint
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
 
-VERDICT_KEYS = ["id", "is_outcome", "model_name"]
-VERDICT_ORDER = ["given_at", "event_id"]
+SIGNAL_KEYS = ["id", "is_outcome", "model_name"]
+SIGNAL_ORDER = ["given_at", "event_id"]
 COUNTS = [*CONFUSION_CELLS, "n_pending"]
 COUNTS_SCHEMA = ", ".join(["model_name string", *(f"{name} bigint" for name in COUNTS)])
 
 
-def verdicts(calls: DataFrame, reports: DataFrame) -> DataFrame:
+def signals(calls: DataFrame, reports: DataFrame) -> DataFrame:
     """Predictions and outcomes in one shape: who said when that an account ``is_bad``."""
     predictions = account_calls(calls).select(
         "id",
@@ -47,23 +47,23 @@ def verdicts(calls: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 class OutcomeMatcher:
-    """Keeps the tables ``latest_verdicts`` and ``confusion_counts`` in an output folder."""
+    """Keeps the tables ``latest_signals`` and ``confusion_counts`` in an output folder."""
 
     def __init__(self, out: Folder):
         self._spark = out.spark
-        self._verdicts = StoredTable(out / "latest_verdicts", VERDICT_KEYS)
+        self._signals = StoredTable(out / "latest_signals", SIGNAL_KEYS)
         self._counts = StoredTable(out / "confusion_counts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch of ``verdicts``.
+        """Take in a batch of ``signals``.
 
         The counts are written first and note their batch. If a stop comes between the two writes,
-        the batch is delivered again, finds itself counted, and only stores its verdicts.
+        the batch is delivered again, finds itself counted, and only stores its signals.
         """
-        after = checkpoint(latest(batch, VERDICT_KEYS, VERDICT_ORDER))
-        if self._verdicts.exists():
-            before = checkpoint(self._verdicts.read().join(after.select("id"), "id", "left_semi"))
-            after = checkpoint(latest(before.unionByName(after), VERDICT_KEYS, VERDICT_ORDER))
+        after = checkpoint(latest(batch, SIGNAL_KEYS, SIGNAL_ORDER))
+        if self._signals.exists():
+            before = checkpoint(self._signals.lookup(after.select("id")))
+            after = checkpoint(latest(before.unionByName(after), SIGNAL_KEYS, SIGNAL_ORDER))
             difference = _tally(after, 1).unionByName(_tally(before, -1))
         else:
             difference = _tally(after, 1)
@@ -71,35 +71,35 @@ class OutcomeMatcher:
         counted = self._stored_counts()
         if counted.where(F.col("batch_id") == batch_id).isEmpty():
             totals = (
-                counted.drop("batch_id")
+                counted.select("model_name", *COUNTS)
                 .unionByName(difference)
                 .groupBy("model_name")
                 .agg(*[F.sum(name).alias(name) for name in COUNTS])
             )
-            self._counts.replace(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        self._verdicts.merge(after)
+            f1 = f1_score(F.col("n_true_pos"), F.expr("n_false_pos + n_false_neg"))
+            self._counts.replace(totals.withColumns({"f1": f1, "batch_id": F.lit(batch_id)}))
+        self._signals.merge(after)
 
     def read(self) -> DataFrame:
         """Each model's counts, the accounts whose outcome is pending, and its F1."""
-        f1 = f1_score(F.col("n_true_pos"), F.expr("n_false_pos + n_false_neg"))
-        return self._stored_counts().select("model_name", *COUNTS, f1.alias("f1"))
+        return self._stored_counts().drop("batch_id")
 
     def _stored_counts(self) -> DataFrame:
         if self._counts.exists():
             return self._counts.read()
-        return local_table(self._spark, [], f"{COUNTS_SCHEMA}, batch_id bigint")
+        return local_table(self._spark, [], f"{COUNTS_SCHEMA}, f1 double, batch_id int")
 
 
-def _tally(latest_verdicts: DataFrame, sign: int) -> DataFrame:
-    """What some accounts' verdicts count for in each model's cells, times ``sign``."""
-    outcomes = latest_verdicts.where("is_outcome").selectExpr("id", "is_bad AS label")
+def _tally(latest_signals: DataFrame, sign: int) -> DataFrame:
+    """What some accounts' signals count for in each model's cells, times ``sign``."""
+    outcomes = latest_signals.where("is_outcome").selectExpr("id", "is_bad AS label")
     cells = {
         name: f"label = {label} AND is_bad = {predicted}"
         for name, (label, predicted) in CONFUSION_CELLS.items()
     }
     cells["n_pending"] = "label IS NULL"
     return (
-        latest_verdicts.where("NOT is_outcome")
+        latest_signals.where("NOT is_outcome")
         .join(outcomes, "id", "left")
         .groupBy("model_name")
         .agg(*[F.expr(f"{sign} * count_if({test}) AS {name}") for name, test in cells.items()])

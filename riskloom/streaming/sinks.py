@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from riskloom.sources.stored import IS_DELETED, StoredTable
 
 POLL_SECONDS = 1
 
+_CALLBACK_SETUP = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,6 +41,14 @@ def writer(stream: DataFrame, out: Folder, name: str, pace: Pace) -> DataStreamW
     return stream.writeStream.option("checkpointLocation", location).trigger(**trigger)
 
 
+def for_each_batch(
+    stream_writer: DataStreamWriter, action: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """``foreachBatch``, whose first call in a process is not safe from several threads at once."""
+    with _CALLBACK_SETUP:
+        return stream_writer.foreachBatch(action)
+
+
 class AppendSink:
     """Appends rows to a Parquet folder. Spark's file log makes each appear exactly once."""
 
@@ -61,10 +73,9 @@ class MergeSink:
     def __init__(self, stream: DataFrame, out: Folder, name: str, keys: list[str], pace: Pace):
         self._schema = stream.drop(IS_DELETED).schema
         self._table = StoredTable(out / name, keys)
-        self.writer = (
-            writer(stream, out, name, pace)
-            .outputMode("update")
-            .foreachBatch(lambda changes, _batch_id: self._table.merge(changes))
+        self.writer = for_each_batch(
+            writer(stream, out, name, pace).outputMode("update"),
+            lambda changes, _batch_id: self._table.merge(changes),
         )
 
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What can be adjusted in a run of the workflow."""
+"""What can be adjusted in the workflow, and in the jobs that do one of its steps."""
 
 from __future__ import annotations
 

@@ -2,6 +2,8 @@
 
 import importlib.util
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -16,6 +18,12 @@ from riskloom.sources.schemas import SCHEMAS
 Rows = DataFrame | pa.Table
 
 
+def side_by_side(tasks: Mapping[str, Callable]) -> dict[str, Future]:
+    """Finish slow, independent tasks together. Each keeps its own result or error for its test."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
+
+
 def stated_sql() -> dict[str, str]:
     """The SQL of each job that has some: a constant of its name in the module beside its own."""
     found = {}

@@ -24,11 +24,25 @@ def test_an_imported_export_can_be_reported_on(spark, tmp_path):
     (tmp_path / "export.csv").write_text("\n".join(lines))
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
     assert main(["import", str(tmp_path / "export.csv"), "--data", data]) == 0
-    assert main(["run", "default_rate_by_delay_band", "--data", data, "--out", out]) == 0
-    report = StoredTable(Folder(spark, out) / "default_rate_by_delay_band").read()
+    assert main(["run", "default_rate_by_delay_band", "--data", data, "--save", out]) == 0
+    report = StoredTable(Folder(spark, out)).read()
     assert report.collect() == [(3, 1, 2, 3, 3, 1.0)]
 
 
+def test_a_jobs_own_arguments_are_given_as_options(spark, small_book, capsys, tmp_path):
+    command = ["run", "approval_line_report", "--data", small_book, "--save", str(tmp_path)]
+    assert main([*command, "--option", "line=300"]) == 0
+    report = StoredTable(Folder(spark, tmp_path)).read()
+    assert {row.decision for row in report.collect()} == {"approve"}
+    assert main([*command, "--option", "line=high"]) == main([*command, "--option", "x=1"]) == 1
+    assert "This job has: line." in capsys.readouterr().err
+
+
+def test_an_argument_that_a_job_would_ignore_is_refused(small_book, capsys):
+    assert main(["run", "clean_accounts", "--data", small_book, "--interval", "1 minute"]) == 1
+    assert "clean_accounts takes no pace" in capsys.readouterr().err
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_stage_without_its_input_fails_with_a_message(capsys, tmp_path):
     assert main(["stage", "evidence", "--out", str(tmp_path)]) == 1

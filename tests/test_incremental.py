@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
 from riskloom.streaming.sinks import Pace
 from tests import books
-from tests.comparing import assert_same, run_sql, stated_sql
+from tests.comparing import assert_same, run_sql, side_by_side, stated_sql
 
 JOBS = jobs()
 SQL = stated_sql()
@@ -42,20 +43,30 @@ def deliver(folder: Path, tables: books.Tables, parts) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def resumed_streams(spark, tables, tmp_path_factory):
+    """Per stream, its table and the expected one: after two batches, and after a restart."""
+
+    def run(name: str, folder: Path):
+        data, out = deliver(folder / "data", tables, [2, 0]), folder / "out"
+        first = JOBS[name](spark, data, str(out), Pace(files_per_batch=1))
+        before = first.toArrow(), run_sql(data, SQL[name])
+
+        # Forget that the last batch ended, as after a crash, so that it is delivered again.
+        commits = list(out.glob("checkpoints/*/commits/*1*"))
+        assert commits
+        for commit in commits:
+            commit.unlink()
+        deliver(folder / "data", tables, [1])
+        return before, (JOBS[name](spark, data, str(out)).toArrow(), run_sql(data, SQL[name]))
+
+    return side_by_side({n: partial(run, n, tmp_path_factory.mktemp(n)) for n in STREAMS})
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_without_losing_or_doubling(spark, tables, tmp_path, name):
-    data, out = deliver(tmp_path / "data", tables, [2, 0]), tmp_path / "out"
-    assert_same(
-        JOBS[name](spark, data, str(out), Pace(files_per_batch=1)), run_sql(data, SQL[name])
-    )
-
-    # Forget that the last batch ended, as after a crash, so that it is delivered again.
-    commits = list(out.glob("checkpoints/*/commits/*1*"))
-    assert commits
-    for commit in commits:
-        commit.unlink()
-    deliver(tmp_path / "data", tables, [1])
-    assert_same(JOBS[name](spark, data, str(out)), run_sql(data, SQL[name]))
+def test_a_stream_resumes_without_losing_or_doubling(resumed_streams, name):
+    for actual, expected in resumed_streams[name].result():
+        assert_same(actual, expected)
 
 
 def test_a_running_stream_picks_up_new_files(spark, tables, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import lookups
 from riskloom.operators.latest import latest
-from riskloom.operators.lookups import Lookup, parameter_rows, salted_join
+from riskloom.operators.lookups import Lookup, parameter_rows, salted_join, sift
 from riskloom.operators.ordering import sort_groups
 from tests.comparing import assert_same
 
@@ -95,6 +95,16 @@ def test_a_salted_join_spreads_the_hot_key(monkeypatch, table, rows):
     assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 3
 
 
+@pytest.mark.parametrize(("n_words", "most"), [(1, 20_000), (lookups.BITMAP_WORDS, 210)])
+def test_the_key_bitmap_loses_no_match_and_passes_few_others(monkeypatch, spark, n_words, most):
+    monkeypatch.setattr(lookups, "BITMAP_WORDS", n_words)
+    wanted = spark.range(-10_000, 10_000, step=100).selectExpr("int(id) AS id")
+    parts = sift(spark.range(-10_000, 10_000), wanted)
+    maybe, never = ([row.id for row in part.collect()] for part in parts)
+    assert set(range(-10_000, 10_000, 100)) <= set(maybe) and len(maybe) <= most
+    assert sorted(maybe + never) == list(range(-10_000, 10_000))
+
+
 def test_model_parameters_are_fetched_only_up_to_a_bound(monkeypatch, spark):
     monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 5)
     assert len(parameter_rows(spark.range(5), "bins")) == 5

@@ -1,6 +1,7 @@
-"""The models with their standard settings, judged on held-out accounts. They are trained once."""
+"""The models with their standard settings, trained once and checked on held-out accounts."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from riskloom.sources.tables import read_input
 from riskloom.validation import SchemaError
 from riskloom.workflow.modelling import EXPLAIN, TRAIN, TREE_FIT
 from riskloom.workflow.runner import Workflow
-from tests.comparing import assert_same, exact_logistic, pair_auc, run_sql
+from tests.comparing import assert_same, exact_logistic, pair_auc, run_sql, side_by_side
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,21 @@ def scores(run):
     return run(stages.credit_risk_full_run).set_index("id").sort_index()
 
 
+@pytest.fixture(scope="module")
+def reports(run, scores):
+    """The results of the jobs that only read the saved models."""
+    readers = (
+        trees.gbdt_permutation_importance,
+        trees.gbdt_learning_curve,
+        trees.gbdt_account_attributions,
+        trees.gbdt_feature_importance,
+        trees.gbdt_predictions,
+        stages.score_with_saved_models,
+    )
+    results = side_by_side({job.__name__: partial(run, job) for job in readers})
+    return lambda job: results[job.__name__].result()
+
+
 @pytest.fixture(scope="module")
 def flow(spark, out_dir, scores):
     """The saved outputs, without access to the data."""
@@ -100,9 +116,9 @@ def test_the_comparison_agrees_with_the_scores_and_the_manifest(run, scores, flo
     assert (comparison.loc["gbdt"].n_features, set(comparison.n_test)) == (33, {len(scores)})
 
 
-def test_the_summary_repeats_the_headline_figures(run, scores, accounts):
+def test_the_summary_repeats_the_headline_figures(run, reports, scores, accounts):
     summary = run(stages.model_insights_report).set_index("metric")
-    importances = run(trees.gbdt_feature_importance).sort_values("importance_rank")
+    importances = reports(trees.gbdt_feature_importance).sort_values("importance_rank")
     means = scores.groupby("label").score.mean()
     assert len(summary) == 10
     assert summary.amount["gbdt_auc"] == pytest.approx(pair_auc(scores.label, scores.gbdt_prob))
@@ -114,14 +130,14 @@ def test_the_summary_repeats_the_headline_figures(run, scores, accounts):
     assert (len(importances), importances.in_top_15.sum()) == (33, 15)
 
 
-def test_saved_models_score_raw_rows_as_they_did_before(run, scores, accounts):
-    whole = run(stages.score_with_saved_models).set_index("id")
+def test_saved_models_score_raw_rows_as_they_did_before(reports, scores, accounts):
+    whole = reports(stages.score_with_saved_models).set_index("id")
     columns = ["lr_prob", "gbdt_prob", "score"]
     assert whole.notna().all(axis=None)
     assert whole.loc[scores.index, columns].equals(scores[columns])
     assert whole.split[accounts.index].equals(accounts.split)
     assert set(whole.split.drop(accounts.index)) == {"unlabelled"}
-    predictions = run(trees.gbdt_predictions).set_index("id")
+    predictions = reports(trees.gbdt_predictions).set_index("id")
     assert predictions.prob[scores.index].tolist() == scores.gbdt_prob.tolist()
 
 
@@ -133,22 +149,22 @@ def test_scoring_needs_the_feature_columns_but_no_label(spark, flow, awkward_boo
         bundle.score(raw.drop("age", "pay_0"))
 
 
-def test_the_curve_falls_and_ends_at_the_saved_model(run, scores):
-    curve = run(trees.gbdt_learning_curve).set_index("n_trees").sort_index()
+def test_the_curve_falls_and_ends_at_the_saved_model(reports, scores):
+    curve = reports(trees.gbdt_learning_curve).set_index("n_trees").sort_index()
     assert curve.index.tolist() == list(range(10, 201, 10))
     assert curve.train_log_loss.is_monotonic_decreasing and curve.is_best.sum() == 1
     assert curve.test_auc[200] == pytest.approx(pair_auc(scores.label, scores.gbdt_prob))
 
 
-def test_shuffling_the_best_feature_costs_auc(run, scores):
-    drops = run(trees.gbdt_permutation_importance).sort_values("importance_rank")
+def test_shuffling_the_best_feature_costs_auc(reports, scores):
+    drops = reports(trees.gbdt_permutation_importance).sort_values("importance_rank")
     assert sorted(drops.feature) == sorted(MODEL_FEATURES)
     assert drops.importance.iloc[0] > 0 and drops.importance.is_monotonic_decreasing
     assert drops.baseline_auc.iloc[0] == pytest.approx(pair_auc(scores.label, scores.gbdt_prob))
 
 
-def test_attributions_add_up_to_each_prediction(run, scores):
-    parts = run(trees.gbdt_account_attributions).groupby("id")
+def test_attributions_add_up_to_each_prediction(reports, scores):
+    parts = reports(trees.gbdt_account_attributions).groupby("id")
     log_odds = parts.contribution.sum() + parts.base_log_odds.first()
     assert set(parts.size()) == {33}
     assert (1 / (1 + np.exp(-log_odds[scores.index]))).tolist() == pytest.approx(
