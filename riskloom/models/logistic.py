@@ -15,6 +15,7 @@ from riskloom.functions.risk import risk_direction
 from riskloom.functions.sqltext import quoted
 from riskloom.models import MissingClassError
 from riskloom.operators.encoding import WoeEncoding
+from riskloom.operators.features import labelled
 from riskloom.operators.lookups import local_table
 from riskloom.operators.scorecards import INTERCEPT, Scorecard
 from riskloom.session import checkpoint
@@ -29,7 +30,7 @@ def fit_logistic(
 ) -> list[float]:
     """The intercept, followed by the coefficient of each of the non-null ``columns``."""
     # Binned features repeat, so the solver iterates over distinct rows with their counts.
-    patterns = checkpoint(train.groupBy("label", *columns).count())
+    patterns = checkpoint(labelled(train).groupBy("label", *columns).count())
     class_sizes = dict(patterns.groupBy("label").sum("count").collect())
     if set(class_sizes) != {0, 1}:
         raise MissingClassError

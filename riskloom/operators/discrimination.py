@@ -30,7 +30,7 @@ SKETCH_ACCURACY = 10_000
 def sorted_steps(scored: DataFrame, keys: Sequence[str], score: str = "prob") -> SortedGroups:
     """Per group and distinct score, from the highest down: ``threshold``, ``n_bad``, ``n_good``."""
     steps = scored.groupBy(*keys, F.col(score).alias("threshold")).agg(
-        F.sum("label").alias("n_bad"), F.sum(1 - F.col("label")).alias("n_good")
+        F.expr("count_if(label = 1) AS n_bad"), F.expr("count_if(label = 0) AS n_good")
     )
     return sort_groups(steps, keys, [F.desc("threshold")])
 

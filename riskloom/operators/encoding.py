@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskloom.columns import WOE_CANDIDATES
 from riskloom.functions.intervals import interval_lookup_sql
 from riskloom.operators.binning import MIN_IV, N_BINS, Binning
+from riskloom.operators.features import labelled
 from riskloom.operators.lookups import parameter_rows
 
 
@@ -56,6 +57,7 @@ class WoeEncoding:
         exact_edges: bool = False,
     ) -> WoeEncoding:
         """Bin ``features`` and keep those whose information value exceeds ``min_iv``."""
+        train = labelled(train)
         table = Binning.exact(train, features, n_bins).table(train)
         return cls.select(parameter_rows(table, "bins"), min_iv, exact_edges)
 

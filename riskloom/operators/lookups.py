@@ -70,16 +70,16 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     Only the rows of ``table`` that belong to hot keys are copied, once per task.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
-    hottest = sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).take(MAX_HOT_KEYS)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+    hottest = sizes.where("_n_salts > 1").orderBy(F.desc("_n_salts")).take(MAX_HOT_KEYS)
     hot = F.broadcast(local_table(rows.sparkSession, hottest, sizes.schema))
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
     # Unlike a random number, this salt is the same when a task is run again.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.join(hot, list(keys), "left").withColumn("salt", salt).drop("n_salts")
-    copies = table.join(hot, list(keys), "left").withColumn("salt", every_salt).drop("n_salts")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_n_salts")
+    copies = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_n_salts")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:

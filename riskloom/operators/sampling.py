@@ -71,10 +71,10 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
 
 def assign_folds(accounts: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
     """The labelled accounts with a ``fold_no``, dealt in turn within each class."""
-    rows = labelled(accounts).withColumn("digest", digest(seed, F.col("id")))
-    placed = sort_groups(rows, ["label"], ["digest", "id"]).numbered()
+    rows = labelled(accounts).withColumn("_digest", digest(seed, F.col("id")))
+    placed = sort_groups(rows, ["label"], ["_digest", "id"]).numbered()
     fold = (F.col("place") % n_folds).cast("int")
-    return placed.withColumn("fold_no", fold).drop("digest", "place", "group_size")
+    return placed.withColumn("fold_no", fold).drop("_digest", "place", "group_size")
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
@@ -91,14 +91,14 @@ def draw_sample(accounts: DataFrame, size: int, seed: int = SEED) -> DataFrame:
 
     A smaller sample with the same seed is the beginning of a larger one.
     """
-    rows = accounts.withColumn("digest", digest("sample", seed, F.col("id")))
+    rows = accounts.withColumn("_digest", digest("sample", seed, F.col("id")))
     # The first digests are those with the most leading zeros. Keeping just enough of them spares
     # the last task from merging ``size`` rows from each of many thousand others.
-    zeros = F.regexp_extract("digest", "^0*", 0)
+    zeros = F.regexp_extract("_digest", "^0*", 0)
     counts = rows.groupBy(zeros).count().collect()
     enough = [z for z, _ in counts if sum(n for other, n in counts if other.startswith(z)) >= size]
-    candidates = rows.where(F.col("digest").startswith(max(enough, default="")))
-    return top_k(candidates, ["digest", "id"], size, "draw_no").drop("digest")
+    candidates = rows.where(F.col("_digest").startswith(max(enough, default="")))
+    return top_k(candidates, ["_digest", "id"], size, "draw_no").drop("_digest")
 
 
 def _last_test_accounts(digests: DataFrame, test_share: float) -> dict[int, tuple[str, int]]:

@@ -5,13 +5,16 @@ from hashlib import md5
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.columns import WOE_CANDIDATES
 from riskloom.models import shared_fits
-from riskloom.models.logistic import fit_logistic
+from riskloom.models.logistic import fit_logistic, fit_scorecard
 from riskloom.models.recalibration import recalibrate
 from riskloom.models.selection import cross_validate, variance_inflation
 from riskloom.models.shared_fits import Fit, open_design
+from riskloom.operators.discrimination import ranking_metrics
+from riskloom.operators.encoding import WoeEncoding
 from riskloom.operators.scorecards import Scorecards
 from riskloom.plans import evaluation, regression
 from riskloom.plans.inputs import book
@@ -94,6 +97,20 @@ def test_shared_fits_reach_each_optimum_even_from_afar(monkeypatch, spark, unmer
         assert fit.objective == pytest.approx(objective, rel=1e-5)
 
 
+def test_unlabelled_rows_affect_neither_a_scorecard_nor_its_metrics(table):
+    known = [(float(i % 23), int(i % 23 + i % 7 > 18)) for i in range(200)]
+
+    def fit(rows):
+        train = table(rows, "x double, label int")
+        encoding = WoeEncoding.fit(train, ["x"])
+        card = fit_scorecard(encoding.transform(train), encoding)
+        scored = train.select(F.lit("m").alias("model_name"), "label", card.log_odds().alias("z"))
+        return encoding, card.terms, ranking_metrics(scored, score="z").first()[1:5]
+
+    plain, padded = fit(known), fit([*known, *[(500.0, None)] * 50, (3.0, 9)])
+    assert padded == (plain[0], pytest.approx(plain[1]), plain[2])
+
+
 def test_cross_validation_refits_everything_without_the_fold(spark, sample_book):
     accounts = run_sql(sample_book, f"WITH {BOOK} SELECT * FROM labelled").to_pandas()
     accounts["digest"] = [md5(f"42:{i}".encode()).hexdigest() for i in accounts["id"]]
