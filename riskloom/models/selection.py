@@ -46,16 +46,7 @@ def cross_validate(
     AUC. All folds and weights share each pass over the data.
     """
     folded = assign_folds(accounts.select("id", "label", *features), n_folds, seed)
-    trains = folded.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS held_out").where(
-        "fold_no != held_out"
-    )
-    binning = Binning.exact(trains, features, n_bins, by=["held_out"])
-    bins = parameter_rows(binning.table(trains), "bins")
-    encodings = {
-        fold: WoeEncoding.select([row for row in bins if row.held_out == fold], min_iv)
-        for fold in range(n_folds)
-    }
-
+    encodings = _fit_per_fold(folded, features, n_folds, n_bins, min_iv)
     encoded = _encode_per_fold(folded, features, encodings)
     columns = [woe_column(name) for name in features]
     trials = [(log10_c, fold) for log10_c in log10_cs for fold in range(n_folds)]
@@ -66,27 +57,14 @@ def cross_validate(
     with open_design(encoded.where("fold_no != held_out"), columns, "held_out") as design:
         design.solve(fits)
 
-    # Folds are dealt in turn, so a fold's train lacks a class only if the fold holds all of it.
-    book = Window.partitionBy("log10_c")
-    n_bad, n_good = F.col("n_bad"), F.expr("n_accounts - n_bad")
-    is_trainable = (n_bad < F.sum(n_bad).over(book)) & (n_good < F.sum(n_good).over(book))
     outline = local_table(
         accounts.sparkSession,
         [(i, *trial, len(fits[i].columns)) for i, trial in enumerate(trials)],
         "trial int, log10_c int, fold_no int, n_features int",
     )
     held_out = _score_trials(encoded.where("fold_no = held_out"), columns, fits)
-    return (
-        outline.join(ranking_metrics(held_out, ["trial"], "log_odds"), "trial", "left")
-        .select(
-            "log10_c",
-            "fold_no",
-            F.zeroifnull("n_accounts").alias("n_valid"),
-            "n_features",
-            F.when(is_trainable, F.col("auc")).alias("auc"),
-        )
-        .withColumn("mean_auc", F.avg("auc").over(book))
-    )
+    metrics = ranking_metrics(held_out, ["trial"], "log_odds")
+    return _trial_report(outline.join(metrics, "trial", "left"))
 
 
 def select_stepwise(
@@ -144,6 +122,20 @@ def _inflation(matrix: np.ndarray, features: Sequence[str], i: int) -> tuple:
     return features[i], r_squared, vif, features[closest], float(matrix[i, closest])
 
 
+def _fit_per_fold(
+    folded: DataFrame, features: Sequence[str], n_folds: int, n_bins: int, min_iv: float
+) -> dict[int, WoeEncoding]:
+    """For each fold, the encoding that the other folds give."""
+    copies = folded.selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS held_out")
+    trains = copies.where("fold_no != held_out")
+    binning = Binning.exact(trains, features, n_bins, by=["held_out"])
+    bins = parameter_rows(binning.table(trains), "bins")
+    return {
+        fold: WoeEncoding.select([row for row in bins if row.held_out == fold], min_iv)
+        for fold in range(n_folds)
+    }
+
+
 def _encode_per_fold(
     folded: DataFrame, features: Sequence[str], encodings: Mapping[int, WoeEncoding]
 ) -> DataFrame:
@@ -171,3 +163,17 @@ def _score_trials(held_out: DataFrame, columns: Sequence[str], fits: Sequence[Fi
     per_trial = array_of(map(log_odds_sql, fits), "double")
     scores = held_out.selectExpr("label", f"{per_trial} AS scores")
     return unnest(scores, "scores", "trial", "log_odds").dropna()
+
+
+def _trial_report(trials: DataFrame) -> DataFrame:
+    """The trials' figures. A fold that holds all of a class was fitted without it: no AUC."""
+    all_folds = Window.partitionBy("log10_c")
+    n_bad, n_good = F.col("n_bad"), F.expr("n_accounts - n_bad")
+    is_trained = (n_bad < F.sum(n_bad).over(all_folds)) & (n_good < F.sum(n_good).over(all_folds))
+    return trials.select(
+        "log10_c",
+        "fold_no",
+        F.zeroifnull("n_accounts").alias("n_valid"),
+        "n_features",
+        F.when(is_trained, F.col("auc")).alias("auc"),
+    ).withColumn("mean_auc", F.avg("auc").over(all_folds))

@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import outcome_counts
 from riskloom.functions.categories import level_or_unknown
 from riskloom.functions.intervals import bin_index, rounded_bounds
-from riskloom.functions.numeric import exact_product
 from riskloom.operators.lookups import Lookup
-from riskloom.operators.ordering import small_group_totals
 from riskloom.operators.quantiles import equal_frequency_points, sketched_points
 from riskloom.operators.reshape import by_dimension, feature_name, for_every_feature, melt
 
@@ -157,59 +155,6 @@ def compare_splits(binning: Binning, accounts: DataFrame) -> DataFrame:
     return for_every_feature(figures, binning.features).drop("feature_idx").fillna(0)
 
 
-def pool_monotonic(table: DataFrame, keys: Sequence[str] = ("feature",)) -> DataFrame:
-    """Pool the occupied bins of ``Binning.table`` until the bad rate moves strictly one way.
-
-    Pooling adjacent violators has a closed form: a border survives exactly if every run of bins
-    that ends at it has a rate on the proper side of every run that starts at it.
-    """
-    in_order = Window.partitionBy(*keys).orderBy("bin_idx")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    own = F.expr("struct(n_samples AS n, n_bad AS bad)")
-    end = F.expr("struct(cum_n_samples AS n, cum_n_bad AS bad)")
-    start = F.expr("struct(cum_n_samples - n_samples AS n, cum_n_bad - n_bad AS bad)")
-    is_rising = _rate_rise(F.first(own).over(whole), F.last(own).over(whole)) >= 0
-
-    bins = small_group_totals(
-        table.where(F.col("n_samples") > 0), keys, ["bin_idx"], ["n_samples", "n_bad"]
-    ).withColumns(
-        {
-            "sign": F.when(is_rising, 1).otherwise(-1),
-            "start": start,
-            "earlier": F.collect_list(start).over(before),
-            "later": F.collect_list(end).over(onwards),
-        }
-    )
-
-    def is_proper(earlier: Column, later: Column) -> Column:
-        border = F.col("start")
-        return F.col("sign") * F.signum(_rate_rise(_run(earlier, border), _run(border, later))) > 0
-
-    starts_pool = F.forall("earlier", lambda a: F.forall("later", lambda b: is_proper(a, b)))
-    pooled = (
-        bins.withColumn("pool", F.count_if(starts_pool).over(in_order) - 1)
-        .groupBy(*keys, "pool", "sign", "total_bad", "total_good")
-        .agg(
-            F.min("lower_edge").alias("lower_edge"),
-            F.max("upper_edge").alias("upper_edge"),
-            F.sum("n_samples").alias("n_samples"),
-            F.sum("n_bad").alias("n_bad"),
-        )
-    )
-    return pooled.select(
-        *keys,
-        F.col("pool").cast("int").alias("bin_idx"),
-        F.when(F.col("sign") > 0, "rising").otherwise("falling").alias("direction"),
-        "lower_edge",
-        "upper_edge",
-        "n_samples",
-        "n_bad",
-        _evidence()["woe"].alias("woe"),
-    )
-
-
 def weigh_counts(counts: DataFrame, keys: Sequence[str], is_bin: Column) -> DataFrame:
     """Weights and the group's ``iv``. The class totals include rows that are in no bin."""
     group = Window.partitionBy(*keys)
@@ -220,12 +165,12 @@ def weigh_counts(counts: DataFrame, keys: Sequence[str], is_bin: Column) -> Data
     }
     return (
         counts.withColumns(totals)
-        .withColumns({name: F.when(is_bin, value) for name, value in _evidence().items()})
+        .withColumns({name: F.when(is_bin, value) for name, value in bin_evidence().items()})
         .withColumn("iv", F.zeroifnull(F.sum("iv_bin").over(group)))
     )
 
 
-def _evidence() -> dict[str, Column]:
+def bin_evidence() -> dict[str, Column]:
     """A bin's ``woe`` and ``iv_bin`` from its counts and from ``total_bad`` and ``total_good``."""
 
     def share(count: Column, total: str) -> Column:
@@ -235,13 +180,3 @@ def _evidence() -> dict[str, Column]:
     good_share = share(F.expr("n_samples - n_bad"), "total_good")
     woe = F.log(bad_share / good_share)
     return {"woe": woe, "iv_bin": (bad_share - good_share) * woe}
-
-
-def _run(start: Column, end: Column) -> Column:
-    """The rows and the bad rows between two cumulative counts."""
-    return F.struct((end.n - start.n).alias("n"), (end.bad - start.bad).alias("bad"))
-
-
-def _rate_rise(first: Column, second: Column) -> Column:
-    """An exact number with the sign of the second bad rate minus the first."""
-    return exact_product(second.bad, first.n) - exact_product(first.bad, second.n)

@@ -8,6 +8,7 @@ from riskloom.functions.categories import level_or_unknown
 from riskloom.operators import binning
 from riskloom.operators.binning import Binning
 from riskloom.operators.features import labelled
+from riskloom.operators.pooling import pool_monotonic
 from riskloom.operators.reshape import feature_name
 from riskloom.operators.sampling import in_split
 from riskloom.plans.inputs import labelled_book, split_book, spread_book, train_rows
@@ -97,7 +98,7 @@ def monotonic_woe_bins(
 ) -> DataFrame:
     """Pool fine bins until the risk moves one way along each feature."""
     train = train_rows(spark, data_dir, settings)
-    return binning.pool_monotonic(Binning.exact(train, WOE_CANDIDATES, FINE_BINS).table(train))
+    return pool_monotonic(Binning.exact(train, WOE_CANDIDATES, FINE_BINS).table(train))
 
 
 def approx_woe_table(

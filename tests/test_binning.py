@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import WOE_CANDIDATES
 from riskloom.functions.intervals import rounded_bounds
-from riskloom.operators.binning import Binning, pool_monotonic, rank_features
+from riskloom.operators.binning import Binning, rank_features
 from riskloom.operators.encoding import WoeEncoding, candidate_features
+from riskloom.operators.pooling import pool_monotonic
 from riskloom.plans import evidence, evidence_sql
 from tests.comparing import assert_same, run_sql
 
