@@ -22,7 +22,6 @@ from riskloom.session import checkpoint
 
 LOSS_WEIGHT = 1.0
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-8
 
 
 def fit_logistic(
@@ -51,7 +50,6 @@ def fit_logistic(
         weightCol="weight",
         family="binomial",
         maxIter=max_iter,
-        tol=TOLERANCE,
     )
     return solver.fit(mirrored).coefficients.toArray().tolist()
 
