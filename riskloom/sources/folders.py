@@ -62,6 +62,11 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, as other machines and libraries need it."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._files.exists(self._location)
@@ -79,6 +84,14 @@ class Folder:
             "modified": self._files.getFileStatus(self._location).getModificationTime(),
         }
 
+    def create(self, content: bytes) -> None:
+        """Write a small new file at this path."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def write_table(
         self,
         name: str,
@@ -112,7 +125,7 @@ class Folder:
 
     def write_manifest(self, name: str, content: dict[str, Any]) -> None:
         """Write a small document as the new file ``<name>.json``."""
-        (self / f"{name}.json")._create(json.dumps(content, indent=2))
+        (self / f"{name}.json").create(json.dumps(content, indent=2).encode())
 
     def read_manifest(self, name: str) -> dict[str, Any]:
         """The document in ``<name>.json``."""
@@ -130,7 +143,7 @@ class Folder:
         """The next numbered subfolder, marked finished if the block ends without an error."""
         version = self._version(max(self._version_numbers(), default=0) + 1)
         yield version
-        (version / FINISHED_MARKER)._create("")
+        (version / FINISHED_MARKER).create(b"")
 
     def finished_versions(self) -> Iterator[Folder]:
         """The finished versions, newest first. Half-written ones are passed over."""
@@ -152,13 +165,6 @@ class Folder:
         names = [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
         return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
 
-    def _create(self, text: str) -> None:
-        stream = self._files.create(self._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """The folder a job writes to: the given one, or a new one in the session's shared folder."""
