@@ -25,13 +25,17 @@ MISSING = -1e9
 # MLlib's trees add up to half the log-odds.
 LOG_ODDS_PER_MARGIN = 2.0
 
-MIN_PARTITION_ROWS = 4_000
-MAX_PARTITION_ROWS = 2_000_000
+ROWS_PER_TASK = 50_000
+MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
 class BoostingParams:
-    """``row_share`` is drawn anew for each tree, and ``feature_share`` for each split."""
+    """``row_share`` is drawn anew for each tree, and ``feature_share`` for each split.
+
+    Training runs a task per ``rows_per_task`` rows. Choose it so that the tasks fill the cluster;
+    like the seed, it decides which rows each tree draws.
+    """
 
     n_trees: int = 200
     max_depth: int = 4
@@ -40,6 +44,7 @@ class BoostingParams:
     feature_share: float = 0.8
     max_bins: int = 64
     seed: int = SEED
+    rows_per_task: int = ROWS_PER_TASK
 
 
 STANDARD_BOOSTING = BoostingParams()
@@ -58,15 +63,18 @@ class TrainingSet:
     follow from the ids alone, so a fit can be repeated whatever files the rows came from.
     """
 
-    def __init__(self, train: DataFrame, features: Sequence[str]):
+    def __init__(
+        self, train: DataFrame, features: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+    ):
         require_numeric(train, features)
-        class_sizes = dict(train.groupBy("label").count().collect())
+        rows = checkpoint(train.select("id", "label", model_inputs(features)))
+        class_sizes = dict(rows.groupBy("label").count().collect())
         if set(class_sizes) != {0, 1}:
             raise MissingClassError
         self.features = tuple(features)
+        self.n_tasks = max(math.ceil(sum(class_sizes.values()) / rows_per_task), MIN_TASKS)
         self._rows = checkpoint(
-            train.select("id", "label", model_inputs(features))
-            .repartition(_partition_count(sum(class_sizes.values())), "id")
+            rows.repartition(self.n_tasks, "id")
             .sortWithinPartitions("id")
             .select("label", array_to_vector("inputs").alias("features"))
         )
@@ -131,7 +139,8 @@ def tree_nodes(folder: Folder) -> DataFrame:
     """The nodes of the model saved in ``folder``, numbered in preorder within each tree.
 
     A leaf has no ``feature_idx``, and ``log_odds`` is what it adds to a prediction. At an inner
-    node, rows up to the ``threshold`` go to the ``left`` child.
+    node, rows up to the ``threshold`` go to the ``left`` child. MLlib holds a whole model in
+    memory, so these rows are safe to collect however many they are.
     """
     saved, reader = folder / "model", folder.spark.read
     weights = reader.parquet((saved / "treesMetadata").path).toDF("treeID", "metadata", "weight")
@@ -151,9 +160,3 @@ def tree_nodes(folder: Folder) -> DataFrame:
             f"{number(LOG_ODDS_PER_MARGIN)} * weight * nodeData.prediction AS log_odds",
         )
     )
-
-
-def _partition_count(n_rows: int) -> int:
-    """Few, as boosting runs a job per tree level, and a power of two, to fill the cores evenly."""
-    wanted = max(math.sqrt(n_rows / MIN_PARTITION_ROWS), n_rows / MAX_PARTITION_ROWS, 1)
-    return 2 ** round(math.log2(wanted))

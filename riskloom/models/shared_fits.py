@@ -31,9 +31,6 @@ MAX_PASSES = 100
 # converge quadratically, so what is left after that step is smaller by orders of magnitude.
 LAST_STEP_GAIN = 1e-4
 
-# The sums of this many blocks are few enough to fetch without merging them in a shuffle first.
-MAX_UNMERGED_BLOCKS = 64
-
 
 @dataclass
 class Fit:
@@ -82,7 +79,6 @@ class Design:
 
     def __init__(self, blocks: DataFrame):
         self._blocks = blocks
-        self._n_blocks = blocks.count()
 
     def solve(self, fits: Sequence[Fit]) -> None:
         """Bring the ``coefs`` and ``objective`` of every fit to their optimum."""
@@ -101,9 +97,8 @@ class Design:
         parts = self._blocks.mapInArrow(
             partial(_partial_sums, points, ends), "slot bigint, amount double"
         )
-        if self._n_blocks > MAX_UNMERGED_BLOCKS:
-            parts = parts.groupBy("slot").agg(F.sum("amount").alias("amount"))
-        slots, amounts = (column.to_numpy() for column in parts.toArrow().columns)
+        totals = parts.groupBy("slot").agg(F.sum("amount"))
+        slots, amounts = (column.to_numpy() for column in totals.toArrow().columns)
         return np.split(np.bincount(slots, amounts, minlength=ends[-1]), ends[:-1])
 
 

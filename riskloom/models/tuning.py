@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.categories import pick
 from riskloom.functions.risk import log_loss
-from riskloom.functions.sqltext import array_of, compiled_apart, number
+from riskloom.functions.sqltext import array_of, compiled_apart
 from riskloom.models.boosting import (
     STANDARD_BOOSTING,
     BoostedTrees,
@@ -19,7 +19,7 @@ from riskloom.models.boosting import (
     tree_nodes,
 )
 from riskloom.operators.discrimination import ranking_metrics
-from riskloom.operators.lookups import computed_once, parameter_rows
+from riskloom.operators.lookups import computed_once
 from riskloom.operators.sampling import in_split, split_accounts
 from riskloom.session import checkpoint, run_together
 from riskloom.sources.folders import Folder
@@ -30,11 +30,14 @@ VALIDATION_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Grid:
-    """The parameters to try, in all combinations. Only depths and rates cost a fit each."""
+    """The parameters to try, in all combinations. Only depths and rates cost a fit each.
+
+    The standard model is among the default combinations, so the search never does worse than it.
+    """
 
     depths: Sequence[int] = (2, 4)
-    rates: Sequence[float] = (0.1, 0.2)
-    tree_counts: Sequence[int] = (10, 25, 50, 75, 100)
+    rates: Sequence[float] = (0.05, 0.2)
+    tree_counts: Sequence[int] = (10, 25, 50, 100, 150, 200)
 
 
 STANDARD_GRID = Grid()
@@ -52,8 +55,10 @@ def staged_log_odds(
     The rows go through the trees once, and the leaf values are then summed up to each count.
     """
     leaves = nodes.where("feature_idx IS NULL").select("tree_no", "node_no", "log_odds")
-    by_tree = groupby(sorted(parameter_rows(leaves, "leaves")), key=lambda leaf: leaf.tree_no)
-    values = [array_of([number(leaf.log_odds) for leaf in tree], "double") for _, tree in by_tree]
+    by_tree = groupby(sorted(leaves.collect()), key=lambda leaf: leaf.tree_no)
+    # One literal per tree keeps the query small however many leaves there are.
+    listed = [" ".join(repr(leaf.log_odds) for leaf in tree) for _, tree in by_tree]
+    values = [f"CAST(split('{numbers}', ' ') AS array<double>)" for numbers in listed]
     stretches = [
         compiled_apart(" + ".join(f"get({values[i]}, get(leaves, {i}))" for i in range(start, end)))
         for start, end in zip([0, *tree_counts], tree_counts)
@@ -102,7 +107,8 @@ def search_parameters(
     """
     # Another seed than the test split's, whose digest order is already used up.
     parts = split_accounts(train, VALIDATION_SHARE, base.seed + 1)
-    fitting, validation = TrainingSet(in_split(parts, "train"), features), in_split(parts, "test")
+    fitting = TrainingSet(in_split(parts, "train"), features, base.rows_per_task)
+    validation = checkpoint(in_split(parts, "test"))
     counts = sorted(grid.tree_counts)
 
     def validate(depth: int, rate: float) -> DataFrame:

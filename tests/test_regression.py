@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.columns import WOE_CANDIDATES
-from riskloom.models import shared_fits
 from riskloom.models.logistic import fit_logistic, fit_scorecard
 from riskloom.models.recalibration import recalibrate
 from riskloom.models.selection import cross_validate, variance_inflation
@@ -78,9 +77,7 @@ def test_the_intercept_is_penalised_even_on_a_few_rows(table, rows, columns):
 
 
 @pytest.mark.usefixtures("many_ranges")
-@pytest.mark.parametrize("unmerged", [0, 64], ids=["merged by Spark", "fetched directly"])
-def test_shared_fits_reach_each_optimum_even_from_afar(monkeypatch, spark, unmerged):
-    monkeypatch.setattr(shared_fits, "MAX_UNMERGED_BLOCKS", unmerged)
+def test_shared_fits_reach_each_optimum_even_from_afar(spark):
     rng = np.random.default_rng(4)
     frame = pd.DataFrame(rng.normal(size=(600, 3)).round(), columns=list("abc"))
     frame["label"] = (rng.logistic(size=600) < frame["a"] - frame["c"] - 1).astype(int)

@@ -12,6 +12,7 @@ from riskloom.models.attribution import shapley_values
 from riskloom.models.boosting import MISSING, BoostedTrees, BoostingParams, TrainingSet, tree_nodes
 from riskloom.models.importance import split_importance, tree_permutation_importance
 from riskloom.models.tuning import Grid, learning_curve, search_parameters, staged_log_odds
+from riskloom.operators import lookups
 from riskloom.operators.sampling import in_split
 from riskloom.sources.folders import Folder
 from tests.comparing import assert_same, pair_auc
@@ -139,6 +140,34 @@ def test_attributions_are_the_shapley_values(rows, trees, saved):
         assert 1 / (1 + math.exp(-total)) == pytest.approx(account.prob)
 
 
+def test_deep_trees_with_any_number_of_nodes_are_explained(monkeypatch, spark, tmp_path):
+    monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 10)
+    rng, features = np.random.default_rng(2), list("abcdefghijkl")
+    frame = pd.DataFrame(rng.normal(size=(1500, 12)), columns=features)
+    frame["label"] = (frame.sum(axis=1) > 0).astype("int32")
+    wide = spark.createDataFrame(frame.rename_axis("id").reset_index())
+    deep = TrainingSet(wide, features).fit(BoostingParams(n_trees=2, max_depth=8))
+    deep.save(Folder(spark, tmp_path))
+    nodes = tree_nodes(Folder(spark, tmp_path))
+    for result in (
+        shapley_values(wide, nodes, features).where("feature = 'a'"),
+        staged_log_odds(deep, nodes, wide, [2], keep=["id"]),
+    ):
+        probs = result.selectExpr("id", "1 / (1 + exp(-log_odds)) AS prob")
+        assert_same(probs, deep.predict(wide).select("id", "prob"))
+
+
+def test_training_tasks_grow_in_step_with_the_rows(rows):
+    sets = [TrainingSet(rows.where(f"id < {n}"), FEATURES, rows_per_task=100) for n in (600, 1200)]
+    assert [training_set.n_tasks for training_set in sets] == [6, 12]
+
+
+def test_the_standard_model_is_in_the_standard_grid():
+    grid, params = Grid(), BoostingParams()
+    assert params.max_depth in grid.depths and params.learning_rate in grid.rates
+    assert params.n_trees in grid.tree_counts
+
+
 def test_the_search_prefers_the_model_that_can_learn(spark, rows, tmp_path):
     grid = Grid(depths=(0, 3), rates=(0.3,), tree_counts=(3, 1))
     trials, best = search_parameters(
