@@ -6,6 +6,7 @@ from riskloom.plans import (
     evaluation,
     evidence,
     ingestion,
+    lifecycle,
     monitoring,
     preparation,
     profiling,
@@ -28,6 +29,7 @@ JOB_MODULES = (
     trees,
     evaluation,
     scoring,
+    lifecycle,
     upkeep,
     monitoring,
     accounts,

@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.categories import pick
 from riskloom.functions.sqltext import compiled_apart, number, quoted
 
 # Printed bin bounds use the fewest digits in this range that keep all bounds apart.
@@ -13,17 +14,22 @@ MIN_PRECISION = 3
 MAX_PRECISION = 19
 
 
-def cut(column: str, edges: Sequence[float], right: bool = False) -> Column:
-    """The zero-based band between fixed ascending edges; null outside them.
+def cut(
+    column: str, edges: Sequence[float], right: bool = False, labels: Sequence[str] = ()
+) -> Column:
+    """The zero-based band between fixed ascending edges, or its label; null outside them.
 
     A band includes its lower edge, or with ``right`` its upper edge instead.
     """
+    if labels and len(labels) != len(edges) - 1:
+        raise ValueError("There must be one label for each band.")
     within = f"{quoted(column)} {'<=' if right else '<'}"
     bands = [None, *range(len(edges) - 1)]
     cases = " ".join(
         f"WHEN {within} {number(edge)} THEN {number(band)}" for edge, band in zip(edges, bands)
     )
-    return F.expr(f"CASE {cases} END")
+    band = F.expr(f"CASE {cases} END")
+    return pick(labels, band) if labels else band
 
 
 def bin_index(column: str, edges: str, max_bins: int) -> Column:

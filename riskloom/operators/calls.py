@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.aggregates import distinct_sketch
 from riskloom.functions.risk import predicted_class
 from riskloom.operators.features import labelled
-from riskloom.operators.latest import latest, without_copies
+from riskloom.operators.latest import latest
 from riskloom.operators.lookups import Lookup
 from riskloom.operators.ordering import sort_groups
 
@@ -76,22 +76,14 @@ def class_flips(calls: DataFrame, max_calls_per_task: int = MAX_CALLS_PER_TASK)
     return histories.where(F.col("n_flips") > 0).selectExpr("model_name", "* EXCEPT (model_name)")
 
 
-def daily_figures(calls: DataFrame) -> DataFrame:
-    """Per model and day: calls, failures, mean probability and predicted default rate.
-
-    A call that was logged twice counts once. ``calls`` may be a stream.
-    """
+def daily_figures(distinct_calls: DataFrame) -> DataFrame:
+    """Per model and ``score_date``: calls, failures, mean probability and predicted default rate."""
     prob = F.when(succeeded(), F.col("prob"))
-    dated = calls.selectExpr("score_id", "model_name", "date(scored_at) AS score_date", "prob")
-    return (
-        without_copies(dated, "score_id")
-        .groupBy("model_name", "score_date")
-        .agg(
-            F.count("*").alias("n_calls"),
-            F.count_if(~succeeded()).alias("n_failed"),
-            F.avg(prob).alias("mean_prob"),
-            F.avg(predicted_class(prob)).alias("predicted_bad_rate"),
-        )
+    return distinct_calls.groupBy("model_name", "score_date").agg(
+        F.count("*").alias("n_calls"),
+        F.count_if(~succeeded()).alias("n_failed"),
+        F.avg(prob).alias("mean_prob"),
+        F.avg(predicted_class(prob)).alias("predicted_bad_rate"),
     )
 
 

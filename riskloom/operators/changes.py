@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.risk import APPROVAL_LINE, is_approved, is_high_risk
 from riskloom.operators.features import account_features
 from riskloom.operators.latest import latest
-from riskloom.operators.lookups import Lookup, sift
+from riskloom.operators.lookups import Lookup
 
 UPDATE_ORDER = ("changed_at", "update_id")
 REPORT_ORDER = ("reported_at", "report_id")
@@ -17,6 +17,14 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return latest(updates, ["id"], UPDATE_ORDER)
 
 
+def apply_updates(raw_accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The accounts after all updates, with the ``last_update_id`` of those that had any."""
+    deciding = deciding_updates(updates).withColumnRenamed("update_id", "last_update_id")
+    changed = deciding.where("NOT is_closed").select(*raw_accounts.columns, "last_update_id")
+    untouched = raw_accounts.join(deciding, "id", "left_anti")
+    return untouched.unionByName(changed, allowMissingColumns=True)
+
+
 def before_any_update(rows: DataFrame) -> DataFrame:
     """Give snapshot rows nulls for ``UPDATE_ORDER``, which sort before those of every update."""
     return rows.selectExpr(
@@ -35,10 +43,9 @@ def score_changes(
 ) -> DataFrame:
     """The result of ``score_updates`` beside the scores that those accounts had before.
 
-    ``accounts`` have their features. Nearly all that no update touches are left unscored.
+    ``accounts`` have their features. They are scored in the scan, so only id and score move.
     """
-    touched, _ = sift(accounts, rescored.select("id"))
-    before = touched.select("id", score.alias("old_score"))
+    before = accounts.select("id", score.alias("old_score"))
     after = rescored.selectExpr("id", "if(is_closed, NULL, score) AS new_score")
     old, new = F.col("old_score"), F.col("new_score")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.columns import HISTORY_FIELDS, NUMERIC_FEATURES, SLOTS
@@ -33,8 +33,9 @@ def roll_forward(
 ) -> DataFrame:
     """Cleaned accounts with their history ending in ``to_month`` and features derived from it.
 
-    A month without a statement is null; older months never move up to fill it. The statements are
-    reduced to a row per account in one aggregate, whose shuffle the join then reuses.
+    A month without a statement is null; older months never move up to fill it.
+    ``n_statement_months`` counts the new months that have one. The statements are reduced to a row
+    per account in one aggregate, whose shuffle the join then reuses.
     """
     months = _new_months(snapshot_month, to_month)
     return _shift_in(accounts.join(_by_slot(statements, months), "id", "left"), len(months))
@@ -53,6 +54,89 @@ def before_and_after(
     return _shift_in(both, len(months))
 
 
+def with_timeline(
+    accounts: DataFrame, statements: DataFrame, snapshot_month: date, to_month: date
+) -> DataFrame:
+    """Add ``timeline``: the figures of every month from the history's first to ``to_month``."""
+    months = range(month_number(snapshot_month) + 1, _new_months(snapshot_month, to_month)[0] + 1)
+    old = [
+        F.struct(*[F.col(f"{field}_{slot}").alias(field) for field in HISTORY_FIELDS])
+        for slot in reversed(SLOTS)
+    ]
+    by_slot = _by_slot(statements, months)
+    new = by_slot.columns[1:]
+    return accounts.join(by_slot, "id", "left").withColumn("timeline", F.array(*old, *new)).drop(*new)
+
+
+def month_end_views(
+    accounts: DataFrame,
+    statements: DataFrame,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """Each account as it stood at every month end from the snapshot's to the last but one.
+
+    ``month_no`` is the calendar month, counted on past 12, and ``next_status`` the repayment status
+    of the month after. Nothing else in a row knows of later months.
+    """
+    n_views = month_number(to_month) - month_number(snapshot_month)
+    views = with_timeline(accounts, statements, snapshot_month, to_month).withColumn(
+        "step", F.explode(F.lit(list(range(n_views))))
+    )
+
+    def month(slot: int) -> Column:
+        return F.col("timeline")[F.col("step") + len(SLOTS) - slot]
+
+    history = {f"{field}_{slot}": month(slot)[field] for field in HISTORY_FIELDS for slot in SLOTS}
+    dating = {"month_no": F.col("step") + snapshot_month.month, "next_status": month(0)["pay_status"]}
+    return add_behaviour_features(views.withColumns(history | dating).drop("timeline", "step"))
+
+
+def late_episodes(
+    accounts: DataFrame,
+    statements: DataFrame,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """Each account's unbroken runs of late months: when, how deep, and how they ended.
+
+    Months are numbered as in the snapshot's year. A month without a status ends a run with an
+    ``unknown`` ending. The runs are found inside each account's row, without a window.
+    """
+    timeline, first_month = F.col("timeline"), snapshot_month.month - len(SLOTS) + 1
+    statuses = timeline["pay_status"]
+
+    def is_late(place: Column) -> Column:
+        return F.coalesce(F.get(statuses, place) > 0, F.lit(False))
+
+    def borders(direction: int) -> Column:
+        places = F.sequence(F.lit(0), F.size(timeline) - 1)
+        return F.filter(places, lambda place: is_late(place) & ~is_late(place + direction))
+
+    runs = (
+        with_timeline(accounts, statements, snapshot_month, to_month)
+        .select("id", timeline, borders(1).alias("ends"))
+        .select("*", F.posexplode(borders(-1)).alias("run", "start"))
+    )
+    start, end = F.col("start"), F.get("ends", "run")
+    months = F.slice(timeline, start + 1, end - start + 1)
+    ending = (
+        F.when(end == F.size(timeline) - 1, "open")
+        .when(F.get(statuses, end + 1).isNull(), "unknown")
+        .otherwise("cured")
+    )
+    return runs.select(
+        "id",
+        (F.col("run") + 1).alias("episode_no"),
+        (start + first_month).alias("start_month"),
+        (end + first_month).alias("end_month"),
+        F.array_max(months["pay_status"]).alias("peak_status"),
+        F.array_max(months["bill_amt"]).alias("peak_bill"),
+        ending.alias("ending"),
+        (start - F.get("ends", F.col("run") - 1)).alias("months_since_previous"),
+    )
+
+
 def rolling_history(
     accounts: DataFrame, statements: DataFrame, snapshot_month: date = SNAPSHOT_MONTH
 ) -> DataFrame:
@@ -111,7 +195,7 @@ def _by_slot(statements: DataFrame, months: Sequence[int]) -> DataFrame:
     """One row per id, with the figures of each month's latest statement as ``new_<slot>``."""
     slots = [
         F.expr(f"(max({_STATEMENT}) FILTER (WHERE month_no = {month})).figures AS new_{slot}")
-        for slot, month in zip(SLOTS, months)
+        for slot, month in enumerate(months, start=1)
     ]
     return _statements_between(statements, min(months), max(months)).groupBy("id").agg(*slots)
 
@@ -125,7 +209,9 @@ def _shift_in(accounts: DataFrame, n_new: int) -> DataFrame:
         for field in HISTORY_FIELDS
         for slot in SLOTS
     }
-    moved = accounts.withColumns(slots).drop(*[f"new_{slot}" for slot in SLOTS[:n_new]])
+    new = [f"new_{slot}" for slot in SLOTS[:n_new]]
+    n_present = sum(F.col(name).isNotNull().cast("int") for name in new)
+    moved = accounts.withColumns({**slots, "n_statement_months": n_present}).drop(*new)
     return add_behaviour_features(moved)
 
 

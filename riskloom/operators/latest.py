@@ -1,9 +1,7 @@
-"""One row per key: the latest version, or one of several copies."""
+"""One row per key: the latest version."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +15,3 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     others = [name for name in rows.columns if name not in keys and name not in order]
     last = F.max(F.struct(*order, *others)).alias("last")
     return rows.groupBy(*keys).agg(last).select(*keys, "last.*")
-
-
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One of the identical rows that share each non-null ``key``.
-
-    For a stream, Spark shuffles all rows before it drops any. Each task therefore thins its own
-    rows first, or a row that was delivered billions of times would flood a single task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    thinned = rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows
-    return thinned.dropDuplicates([key])

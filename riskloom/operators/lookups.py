@@ -1,4 +1,4 @@
-"""Fetching and broadcasting within size bounds: parameters, per-group figures, sets of keys."""
+"""Fetching and broadcasting within size bounds: parameters and per-group figures."""
 
 from collections.abc import Iterable, Sequence
 
@@ -16,9 +16,6 @@ ROWS_PER_SALT = 1_000_000
 # A key that is not among this many hottest holds too small a share of the rows to matter.
 MAX_HOT_KEYS = 100_000
 
-# At most 4 MB of 64-bit words, which let 3% of other keys pass when a million are wanted.
-BITMAP_WORDS = 2**19
-
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A few rows as a table that lives in the query plan, where the optimizer knows its size."""
@@ -82,21 +79,6 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` that may agree with a row of ``wanted`` in its columns, and those that cannot.
-
-    ``wanted`` may be of any size: only a bounded bitmap of its hashes is broadcast. Before a join
-    with a batch of changes, this keeps nearly all of a huge table out of the shuffle.
-    """
-    typed = [F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns]
-    position = F.pmod(F.xxhash64(*typed), F.lit(64 * BITMAP_WORDS)).cast("int")
-    word = F.shiftright(position, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
-    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
 def computed_once(table: DataFrame) -> DataFrame:
     """An aggregate for several jobs to read: in the query plan if small, else checkpointed."""
     return Lookup(table, keys=()).table

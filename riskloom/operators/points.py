@@ -1,6 +1,6 @@
 """Scorecards in points: what each feature and bin is worth, and what an account lost on them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import risk
@@ -78,22 +78,10 @@ def decline_reasons(
 
     The reasons are ranked inside the account's own row, so nothing is shuffled.
     """
-    features = [name for name in card.features if name in card.encoding.bins]
-
-    def points_lost(feature: str) -> str:
-        weight = -scale.factor * card.terms[feature]
-        best = max(weight * interval.woe for interval in card.encoding.bins[feature])
-        lost = f"{number(best)} - {number(weight)} * {card.encoding.woe_sql(feature)}"
-        return f"rint(({lost}) * 1e{POINTS_DECIMALS}) / 1e{POINTS_DECIMALS}"
-
-    # An ascending sort by the negated loss puts large losses first and breaks ties by feature.
-    gaps = array_of(
-        [f"struct(-{points_lost(name)}, {i})" for i, name in enumerate(features)],
-        "struct<gap: double, feature_idx: int>",
-    )
+    features, gaps = _gaps(card, scale)
     score = scale.score(card.log_odds())
     worst = F.slice(F.sort_array("gaps"), 1, n_reasons)
-    ranked = accounts.select("id", score.alias("score"), F.expr(gaps).alias("gaps")).select(
+    ranked = accounts.select("id", score.alias("score"), gaps.alias("gaps")).select(
         "id", "score", F.posexplode(F.when(~risk.is_approved(F.col("score"), line), worst))
     )
     reasons = ranked.toDF("id", "score", "place", "reason")
@@ -104,3 +92,42 @@ def decline_reasons(
         F.expr("-reason.gap").alias("points_lost"),
         "score",
     )
+
+
+def with_reasons(
+    scored: DataFrame,
+    card: Scorecard,
+    line: float = APPROVAL_LINE,
+    n_reasons: int = N_REASONS,
+    scale: ScoreScale = STANDARD_SCALE,
+) -> DataFrame:
+    """Accounts that have a ``score``, with their ``decline_reasons`` side by side.
+
+    ``reason_<n>`` and ``points_lost_<n>`` are null for an approved account or a missing reason.
+    """
+    features, gaps = _gaps(card, scale)
+    ranked = F.when(~risk.is_approved(F.col("score"), line), F.sort_array(gaps))
+    columns = {}
+    for reason_no in range(1, n_reasons + 1):
+        gap = F.get("gaps", reason_no - 1)
+        reason = F.when(gap["gap"] < 0, gap)
+        columns[f"reason_{reason_no}"] = pick(features, reason["feature_idx"]).cast("string")
+        columns[f"points_lost_{reason_no}"] = -reason["gap"]
+    return scored.withColumn("gaps", ranked).withColumns(columns).drop("gaps")
+
+
+def _gaps(card: Scorecard, scale: ScoreScale) -> tuple[list[str], Column]:
+    """The binned features, and an array of each one's index and its ``gap`` to the best bin.
+
+    Gaps are negated losses, so an ascending sort puts large losses first and breaks ties by name.
+    """
+    features = [name for name in card.features if name in card.encoding.bins]
+
+    def points_lost(feature: str) -> str:
+        weight = -scale.factor * card.terms[feature]
+        best = max(weight * interval.woe for interval in card.encoding.bins[feature])
+        lost = f"{number(best)} - {number(weight)} * {card.encoding.woe_sql(feature)}"
+        return f"rint(({lost}) * 1e{POINTS_DECIMALS}) / 1e{POINTS_DECIMALS}"
+
+    gaps = [f"struct(-{points_lost(name)}, {i})" for i, name in enumerate(features)]
+    return features, F.expr(array_of(gaps, "struct<gap: double, feature_idx: int>"))

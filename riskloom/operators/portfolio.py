@@ -1,6 +1,6 @@
 """Where the risk of a book lies: default rates by category, status and behaviour.
 
-Except for ``roll_rates``, these operators take labelled accounts with their behaviour features.
+These operators take accounts with their behaviour features; those for rates take labelled ones.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.columns import DEMOGRAPHICS, STATUS_COLUMNS
 from riskloom.functions.aggregates import outcome_counts, outcome_rates, share_within
-from riskloom.functions.categories import level_or_unknown, pick
+from riskloom.functions.categories import level_or_unknown, pick, recode
 from riskloom.functions.intervals import cut
 from riskloom.functions.numeric import clip
 from riskloom.functions.sqltext import array_of, quoted
@@ -35,6 +35,10 @@ REPORTED_STATUSES = (-2, -1, 0, 1, 2, 3)
 DELAY_BAND_EDGES = (-3, -1, 0, 1, 2, 3, 9)
 SCATTER_SIZE = 5_000
 
+# The names that reports print. Bands are named by position, one step worse than their statuses.
+STATUS_NAMES = ("no_spend", "on_time", "revolving", "late_1", "late_2", "late_3_plus")
+DELAY_BAND_NAMES = ("no_spend_or_on_time", "revolving", "late_1", "late_2", "late_3_to_8", "severe")
+
 # The risk grid has cells of 0.1. Its outer cells hold all utilization below 0 and from 1.5 up.
 CELLS_PER_UNIT = 10
 UTILIZATION_CELLS = (-1, 15)
@@ -185,3 +189,18 @@ def roll_rates(accounts: DataFrame, latest_month: int = SNAPSHOT_MONTH.month) ->
 def _calendar_months(latest_month: int) -> list[int]:
     """The calendar month of each history slot."""
     return [(latest_month - 1 - back) % 12 + 1 for back in range(len(STATUS_COLUMNS))]
+
+
+def history_in_words(accounts: DataFrame) -> DataFrame:
+    """Each account's statuses and band of worst delay by name. An unnamed status is its number."""
+    names = dict(zip(REPORTED_STATUSES, STATUS_NAMES))
+    return accounts.select(
+        "id",
+        *[
+            F.coalesce(recode(status, names), F.col(status).cast("string")).alias(f"status_name_{n}")
+            for n, status in enumerate(STATUS_COLUMNS, start=1)
+        ],
+        "max_delay",
+        cut("max_delay", DELAY_BAND_EDGES).alias("band_idx"),
+        cut("max_delay", DELAY_BAND_EDGES, labels=DELAY_BAND_NAMES).alias("band_name"),
+    )

@@ -120,3 +120,24 @@ def sketched_profile(accounts: DataFrame, features: Sequence[str]) -> DataFrame:
         F.zeroifnull("approx_distinct").alias("approx_distinct"),
         *[F.col("points")[i].alias(f"p{pct:02d}") for i, pct in enumerate(PROFILE_PERCENTILES)],
     )
+
+
+def control_totals(rows: DataFrame, table_name: str) -> DataFrame:
+    """Per numeric column of a table that is handed over, figures by which to check its copy."""
+    figures = (
+        melt(rows, rows.columns)
+        .groupBy("feature_idx")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("value").isNull()).alias("n_null"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.sum(F.abs("value")).alias("abs_sum"),
+        )
+    )
+    return for_every_feature(figures, rows.columns).fillna(0, ["n_rows", "n_null"]).select(
+        F.lit(table_name).alias("table_name"),
+        F.col("feature").alias("column_name"),
+        (F.col("feature_idx") + 1).alias("column_no"),
+        *figures.columns[1:],
+    )

@@ -4,8 +4,11 @@ Accounts are ordered by a digest of their id. Unlike a random number generator,
 same under any partitioning and in a task that is run again.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -36,25 +39,45 @@ def holdout_sizes(n_good: int, n_bad: int, test_share: float = TEST_SHARE) -> di
     return {0: n_test_good, 1: n_test - n_test_good}
 
 
-def split_column(accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
-    """An expression that puts each account in ``train``, ``test`` or ``unlabelled``.
+@dataclass(frozen=True)
+class SplitBorders:
+    """Where each class's test accounts end: its label, and the digest and id of the last one.
 
-    The test accounts are the first of each class in digest order. Only the digest at which each
-    class's test accounts end is searched for, so the accounts are never sorted or shuffled.
+    The test accounts are the first of each class in digest order. Saved borders put every account
+    of a later book on the side that it was on when they were found.
     """
-    order = digest(seed, F.col("id"))
-    digests = labelled(accounts).select("label", order.alias("digest"), "id")
-    id_type = accounts.schema["id"].dataType
-    in_test = [
-        (F.col("label") == label)
-        & (F.struct(order, "id") <= F.struct(F.lit(last_digest), F.lit(last_id).cast(id_type)))
-        for label, (last_digest, last_id) in _last_test_accounts(digests, test_share).items()
-    ]
-    return (
-        F.when(reduce(or_, in_test, F.lit(False)), "test")
-        .when(F.col("label").isin(0, 1), "train")
-        .otherwise("unlabelled")
-    )
+
+    seed: int
+    last_test_accounts: Sequence[tuple[int, str, int]]
+
+    @classmethod
+    def find(
+        cls, accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+    ) -> SplitBorders:
+        """Search for the borders. The accounts are never sorted or shuffled."""
+        order = digest(seed, F.col("id")).alias("digest")
+        found = _last_test_accounts(labelled(accounts).select("label", order, "id"), test_share)
+        return cls(seed, [(label, *last) for label, last in found.items()])
+
+    def column(self, accounts: DataFrame) -> Column:
+        """An expression that puts each of ``accounts`` in ``train``, ``test`` or ``unlabelled``."""
+        place = F.struct(digest(self.seed, F.col("id")), "id")
+        id_type = accounts.schema["id"].dataType
+        in_test = [
+            (F.col("label") == label)
+            & (place <= F.struct(F.lit(last_digest), F.lit(last_id).cast(id_type)))
+            for label, last_digest, last_id in self.last_test_accounts
+        ]
+        return (
+            F.when(reduce(or_, in_test, F.lit(False)), "test")
+            .when(F.col("label").isin(0, 1), "train")
+            .otherwise("unlabelled")
+        )
+
+
+def split_column(accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """The split of each account under the ``SplitBorders`` of these same accounts."""
+    return SplitBorders.find(accounts, test_share, seed).column(accounts)
 
 
 def split_accounts(

@@ -6,20 +6,21 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
+import hashlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.columns import NUMERIC_FEATURES
 from riskloom.functions import risk
 from riskloom.functions.categories import pick
 from riskloom.functions.risk import STANDARD_SCALE, ScoreScale
 from riskloom.functions.sqltext import array_of, number, quoted
 from riskloom.operators.encoding import WoeEncoding, woe_column
-from riskloom.operators.lookups import Lookup, local_table, parameter_rows, rows_if_few
+from riskloom.operators.lookups import local_table, parameter_rows
 from riskloom.operators.reshape import unnest
 
 INTERCEPT = "intercept"
@@ -29,9 +30,6 @@ BINS_SCHEMA = (
     "lower_bound double, upper_bound double, woe double"
 )
 
-# Up to this many terms and bins are written into the query. More are joined to the accounts.
-MAX_INLINE_ROWS = 1_000
-
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -42,13 +40,12 @@ class Scorecard:
 
     @classmethod
     def load(
-        cls,
-        terms: DataFrame,
-        bins: DataFrame,
-        name: str,
-        inputs: Collection[str] = NUMERIC_FEATURES,
+        cls, terms: DataFrame, bins: DataFrame, name: str, inputs: Collection[str] | None = None
     ) -> Scorecard | None:
-        """The scorecard called ``name``, or None if it has no terms."""
+        """The scorecard called ``name``, or None if it has no terms.
+
+        It reads every feature that has bins. If ``inputs`` are named, any other feature weighs 0.
+        """
         entries = _entries(terms, bins).where(F.col("scorecard") == name)
         card = _by_name(parameter_rows(entries, "terms and bins"), inputs).get(name)
         return card if card and card.terms else None
@@ -73,13 +70,19 @@ class Scorecard:
         """The features with a term. Their fixed order makes every sum repeat to the last bit."""
         return sorted(set(self.terms) - {INTERCEPT})
 
+    @property
+    def digest(self) -> str:
+        """A text that changes with anything that can change a score."""
+        return hashlib.sha256(self.log_odds_sql().encode()).hexdigest()[:16]
+
     def contribution_sql(self, feature: str, prefix: str = "") -> str:
         """SQL for the log-odds that one feature adds."""
         return f"{number(self.terms[feature])} * {self.encoding.woe_sql(feature, prefix)}"
 
     def log_odds_sql(self, prefix: str = "") -> str:
         """SQL for the log-odds, from the feature columns whose names start with ``prefix``."""
-        parts = [self.contribution_sql(feature, prefix) for feature in self.features]
+        effective = [feature for feature in self.features if feature in self.encoding.inputs]
+        parts = [self.contribution_sql(feature, prefix) for feature in effective]
         return " + ".join([number(self.intercept), *parts])
 
     def log_odds(self) -> Column:
@@ -94,62 +97,33 @@ class Scorecard:
         return F.expr(" + ".join([number(self.intercept), *parts]))
 
 
-class Scorecards(ABC):
-    """All scorecards of the two tables, applied to every account.
+class Scorecards:
+    """All scorecards of the two tables, applied to every account in one scan without a shuffle.
 
     ``keep`` names the columns to carry along, the account's key among them. Each of the
     ``prefixes`` marks one set of feature columns, such as one snapshot, and the result columns
     for that set; so several snapshots are scored side by side without a join.
     """
 
-    @staticmethod
+    def __init__(self, cards: Mapping[str, Scorecard]):
+        self._cards = cards
+
+    @classmethod
     def load(
-        terms: DataFrame, bins: DataFrame, inputs: Sequence[str] = NUMERIC_FEATURES
+        cls, terms: DataFrame, bins: DataFrame, inputs: Collection[str] | None = None
     ) -> Scorecards:
-        """Choose by the size of the tables how to apply them."""
-        cards = _by_name(rows_if_few(_entries(terms, bins), MAX_INLINE_ROWS) or [], inputs)
-        return InlineScorecards(cards) if cards else JoinedScorecards(terms, bins, inputs)
+        """Every scorecard, each as ``Scorecard.load`` reads it."""
+        return cls(_by_name(parameter_rows(_entries(terms, bins), "terms and bins"), inputs))
 
-    @staticmethod
-    def of_bins(bins: DataFrame, inputs: Sequence[str] = NUMERIC_FEATURES) -> Scorecards:
+    @classmethod
+    def of_bins(cls, bins: DataFrame, inputs: Collection[str] | None = None) -> Scorecards:
         """Scorecards without their terms, which is enough for ``matches``."""
-        return Scorecards.load(local_table(bins.sparkSession, [], TERMS_SCHEMA), bins, inputs)
+        return cls.load(local_table(bins.sparkSession, [], TERMS_SCHEMA), bins, inputs)
 
-    @abstractmethod
     def matches(
         self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
     ) -> DataFrame:
         """Per account, ``scorecard`` and binned ``feature``: the ``bin_idx`` and its ``woe``."""
-
-    @abstractmethod
-    def log_odds(
-        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
-    ) -> DataFrame:
-        """Per account and ``scorecard`` that has terms: the ``log_odds`` of default."""
-
-    def scores(
-        self, accounts: DataFrame, keep: Sequence[str], scale: ScoreScale = STANDARD_SCALE
-    ) -> DataFrame:
-        """Per account and ``scorecard``: the default ``prob``, ``prediction`` and ``score``."""
-        prob = risk.probability(F.col("log_odds"))
-        return self.log_odds(accounts, keep).select(
-            "scorecard",
-            *keep,
-            prob.alias("prob"),
-            risk.predicted_class(prob).alias("prediction"),
-            scale.score(F.col("log_odds")).alias("score"),
-        )
-
-
-class InlineScorecards(Scorecards):
-    """Scorecards written into the query as constants. Scoring is one scan, without a shuffle."""
-
-    def __init__(self, cards: Mapping[str, Scorecard]):
-        self._cards = cards
-
-    def matches(
-        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
-    ) -> DataFrame:
         encodings = {name: card.encoding for name, card in self._cards.items()}
         pairs = [(name, feature) for name in encodings for feature in encodings[name].features]
         results = {}
@@ -164,6 +138,7 @@ class InlineScorecards(Scorecards):
     def log_odds(
         self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
     ) -> DataFrame:
+        """Per account and ``scorecard`` that has terms: the ``log_odds`` of default."""
         cards = {name: card for name, card in self._cards.items() if card.terms}
         results = {}
         for prefix in prefixes:
@@ -171,54 +146,18 @@ class InlineScorecards(Scorecards):
             results[f"{prefix}log_odds"] = array_of(sums, "double")
         return _row_per_element(accounts, keep, {"scorecard": list(cards)}, results)
 
-
-class JoinedScorecards(Scorecards):
-    """Scorecards of any number and size, joined to the accounts feature by feature."""
-
-    def __init__(self, terms: DataFrame, bins: DataFrame, inputs: Sequence[str]):
-        self._terms = terms
-        self._bins = bins
-        self._inputs = list(inputs)
-
-    def matches(
-        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
-    ) -> DataFrame:
-        return self._match(accounts, keep, prefixes, self._bins, ["scorecard", "feature"])
-
-    def log_odds(
-        self, accounts: DataFrame, keep: Sequence[str], prefixes: Sequence[str] = ("",)
-    ) -> DataFrame:
-        entries = self._terms.join(self._bins, ["scorecard", "feature"], "left")
-        matched = self._match(accounts, keep, prefixes, entries, ["scorecard", "feature", "coef"])
-
-        def total(prefix: str) -> Column:
-            woe = F.when(F.col("feature") == INTERCEPT, 1.0).otherwise(F.col(f"{prefix}woe"))
-            return F.sum(F.col("coef") * woe).alias(f"{prefix}log_odds")
-
-        return matched.groupBy(*keep, "scorecard").agg(*map(total, prefixes))
-
-    def _match(
-        self,
-        accounts: DataFrame,
-        keep: Sequence[str],
-        prefixes: Sequence[str],
-        entries: DataFrame,
-        per: Sequence[str],
+    def scores(
+        self, accounts: DataFrame, keep: Sequence[str], scale: ScoreScale = STANDARD_SCALE
     ) -> DataFrame:
-        # Slot 0 holds a null. It serves the intercept and the features that accounts do not have.
-        slot = F.array_position(F.lit(self._inputs), F.col("feature"))
-        columns, results = {}, []
-        for prefix in prefixes:
-            features = [quoted(prefix + name) for name in self._inputs]
-            columns[f"{prefix}value"] = array_of(["NULL", *features], "double")
-            value = F.col(f"{prefix}value")
-            holds = (F.col("lower_bound") < value) & (value <= F.col("upper_bound"))
-            winner = F.when(holds, F.col("bin_idx"))
-            results.append(F.max(winner).alias(f"{prefix}bin_idx"))
-            results.append(F.zeroifnull(F.max_by("woe", winner)).alias(f"{prefix}woe"))
-        values = _row_per_element(accounts, keep, {"slot": range(len(self._inputs) + 1)}, columns)
-        candidates = Lookup(entries.withColumn("slot", slot), ["slot"]).attach(values)
-        return candidates.groupBy(*keep, *per).agg(*results)
+        """Per account and ``scorecard``: the default ``prob``, ``prediction`` and ``score``."""
+        prob = risk.probability(F.col("log_odds"))
+        return self.log_odds(accounts, keep).select(
+            "scorecard",
+            *keep,
+            prob.alias("prob"),
+            risk.predicted_class(prob).alias("prediction"),
+            scale.score(F.col("log_odds")).alias("score"),
+        )
 
 
 def _entries(terms: DataFrame, bins: DataFrame) -> DataFrame:
@@ -226,13 +165,14 @@ def _entries(terms: DataFrame, bins: DataFrame) -> DataFrame:
     return terms.unionByName(bins, allowMissingColumns=True)
 
 
-def _by_name(entries: Sequence[Row], inputs: Collection[str]) -> dict[str, Scorecard]:
-    cards = {}
-    for name in sorted({row.scorecard for row in entries}):
-        own = [row for row in entries if row.scorecard == name]
+def _by_name(entries: Sequence[Row], inputs: Collection[str] | None) -> dict[str, Scorecard]:
+    cards, by_card = {}, attrgetter("scorecard")
+    for name, rows in groupby(sorted(entries, key=by_card), by_card):
+        own = list(rows)
         terms = {row.feature: row.coef for row in own if row.coef is not None}
         bins = [row for row in own if row.coef is None]
-        cards[name] = Scorecard(terms, WoeEncoding.from_rows(bins, inputs))
+        read = {row.feature for row in bins} if inputs is None else inputs
+        cards[name] = Scorecard(terms, WoeEncoding.from_rows(bins, read))
     return cards
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.aggregates import outcome_rates, share_within
@@ -92,10 +92,14 @@ def approval_cutoffs(
     )
 
 
+def decision_at(score: Column, line: float = APPROVAL_LINE) -> Column:
+    """Approve from ``line`` points up, otherwise decline."""
+    return F.when(is_approved(score, line), "approve").otherwise("decline")
+
+
 def decide(scores: DataFrame, line: float = APPROVAL_LINE) -> DataFrame:
-    """Add the ``decision``: approve from ``line`` points up, otherwise decline."""
-    decision = F.when(is_approved(F.col("score"), line), "approve").otherwise("decline")
-    return scores.withColumn("decision", decision)
+    """Add the ``decision`` that each ``score`` leads to."""
+    return scores.withColumn("decision", decision_at(F.col("score"), line))
 
 
 def decision_outcomes(decisions: DataFrame) -> DataFrame:

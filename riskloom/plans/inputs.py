@@ -6,13 +6,18 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.columns import NUMERIC_FEATURES, WOE_CANDIDATES
 from riskloom.models import MissingClassError
+from riskloom.models.card_store import CardStore
+from riskloom.models.logistic import fit_scorecard
 from riskloom.operators.calls import evaluation_set
+from riskloom.operators.encoding import WoeEncoding
 from riskloom.operators.features import account_features, clean, labelled
 from riskloom.operators.lookups import local_table
 from riskloom.operators.sampling import in_split, split_accounts
 from riskloom.operators.scorecards import Scorecard, Scorecards
 from riskloom.session import on_all_cores
+from riskloom.sources.folders import Folder
 from riskloom.sources.tables import read_input
 from riskloom.workflow.settings import Settings
 
@@ -48,25 +53,42 @@ def train_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return in_split(split_book(spark, data_dir, settings), "train")
 
 
+def fit_on_accounts(train: DataFrame, settings: Settings) -> Scorecard:
+    """Bin the usual candidates, select the informative ones and fit a scorecard on them."""
+    encoding = WoeEncoding.fit(train, WOE_CANDIDATES, settings.n_bins, settings.min_iv)
+    return fit_scorecard(encoding.transform(train), encoding, settings.loss_weight)
+
+
 def scored_accounts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Each logged model's latest probability per labelled account, with its ``keep`` columns."""
     accounts = clean(read_input(spark, data_dir, "accounts"))
     return evaluation_set(read_input(spark, data_dir, "score_log"), accounts, keep)
 
 
-def scorecard_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The terms and the bins of the stored scorecards."""
+def scorecard_tables(spark: SparkSession, data_dir: str, cards_dir: str = "") -> list[DataFrame]:
+    """The terms and the bins of the data folder, or those last published in ``cards_dir``."""
+    if cards_dir:
+        return CardStore(Folder(spark, cards_dir)).tables()
     return [read_input(spark, data_dir, name) for name in ("scorecard_terms", "scorecard_bins")]
 
 
-def stored_scorecards(spark: SparkSession, data_dir: str) -> Scorecards:
-    """All scorecards of the data folder."""
-    return Scorecards.load(*scorecard_tables(spark, data_dir))
+def stored_scorecards(spark: SparkSession, data_dir: str, cards_dir: str = "") -> Scorecards:
+    """All scorecards of ``scorecard_tables``. A feature that accounts lack weighs 0."""
+    return Scorecards.load(*scorecard_tables(spark, data_dir, cards_dir), NUMERIC_FEATURES)
+
+
+def stored_bins(spark: SparkSession, data_dir: str, cards_dir: str = "") -> DataFrame:
+    """The bins of ``scorecard_tables``, for jobs that need no terms."""
+    if cards_dir:
+        return scorecard_tables(spark, data_dir, cards_dir)[1]
+    return read_input(spark, data_dir, "scorecard_bins")
 
 
-def stored_scorecard(spark: SparkSession, data_dir: str, name: str) -> Scorecard | None:
-    """One scorecard of the data folder, or None if it has no terms."""
-    card = Scorecard.load(*scorecard_tables(spark, data_dir), name)
+def stored_scorecard(
+    spark: SparkSession, data_dir: str, name: str, cards_dir: str = ""
+) -> Scorecard | None:
+    """One scorecard of ``scorecard_tables``, or None if it has no terms."""
+    card = Scorecard.load(*scorecard_tables(spark, data_dir, cards_dir), name, NUMERIC_FEATURES)
     if card is None:
         log.warning("The scorecard '%s' has no terms, so no account is scored.", name)
     return card

@@ -4,11 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.columns import NUMERIC_FEATURES
 from riskloom.operators import calls, drift
 from riskloom.operators.features import rename_columns
-from riskloom.operators.history import CLOSING_MONTH, SNAPSHOT_MONTH, before_and_after
+from riskloom.operators.history import (
+    CLOSING_MONTH,
+    SNAPSHOT_MONTH,
+    before_and_after,
+    late_episodes,
+)
 from riskloom.operators.scorecards import Scorecards
-from riskloom.plans.inputs import stored_scorecards
+from riskloom.plans.inputs import stored_bins, stored_scorecards
 from riskloom.sources.tables import read_input
 
 
@@ -17,11 +23,12 @@ def feature_drift(
     data_dir: str,
     snapshot_month: date = SNAPSHOT_MONTH,
     to_month: date = CLOSING_MONTH,
+    cards_dir: str = "",
 ) -> DataFrame:
     """Measure the population stability of every scorecard feature between two month ends."""
-    bins = read_input(spark, data_dir, "scorecard_bins")
+    bins = stored_bins(spark, data_dir, cards_dir)
     snapshots = _snapshots(spark, data_dir, snapshot_month, to_month)
-    stability = drift.feature_stability(snapshots, Scorecards.of_bins(bins))
+    stability = drift.feature_stability(snapshots, Scorecards.of_bins(bins, NUMERIC_FEATURES))
     keys = ["scorecard", "feature"]
     return bins.select(keys).distinct().join(stability, keys, "left").fillna(0)
 
@@ -31,10 +38,11 @@ def score_band_migration(
     data_dir: str,
     snapshot_month: date = SNAPSHOT_MONTH,
     to_month: date = CLOSING_MONTH,
+    cards_dir: str = "",
 ) -> DataFrame:
     """Show how accounts move between score bands from one month end to another."""
     snapshots = _snapshots(spark, data_dir, snapshot_month, to_month)
-    return drift.band_migration(snapshots, stored_scorecards(spark, data_dir))
+    return drift.band_migration(snapshots, stored_scorecards(spark, data_dir, cards_dir))
 
 
 def score_stability(
@@ -42,12 +50,25 @@ def score_stability(
     data_dir: str,
     snapshot_month: date = SNAPSHOT_MONTH,
     to_month: date = CLOSING_MONTH,
+    cards_dir: str = "",
 ) -> DataFrame:
     """Sum the moves between score bands up in one population stability index per scorecard."""
-    moves = score_band_migration(spark, data_dir, snapshot_month, to_month)
+    moves = score_band_migration(spark, data_dir, snapshot_month, to_month, cards_dir)
     return drift.stability_index(moves, ["scorecard"], "from_band", "to_band").drop("n_unmatched")
 
 
+def delinquency_episodes(
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """List each account's spells of lateness, how deep they went and whether they were cured."""
+    accounts = rename_columns(read_input(spark, data_dir, "accounts"))
+    statements = read_input(spark, data_dir, "monthly_statements")
+    return late_episodes(accounts, statements, snapshot_month, to_month)
+
+
 def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts whose predicted class changes between successive calls to the same model."""
     return calls.class_flips(read_input(spark, data_dir, "score_log"))

@@ -60,3 +60,8 @@ def risk_boundary_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how accounts move between repayment statuses from one month to the next."""
     return portfolio.roll_rates(book(spark, data_dir))
+
+
+def readable_repayment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each account's repayment statuses and the band of its worst delay into words."""
+    return portfolio.history_in_words(book(spark, data_dir))

@@ -87,3 +87,16 @@ moves AS (
     FROM statuses a JOIN statuses b ON a.id = b.id AND a.feature_no = b.feature_no + 1 GROUP BY ALL)
 SELECT *, n_accounts / sum(n_accounts) OVER (PARTITION BY from_month, from_status) AS roll_rate
 FROM moves"""
+
+_STATUS_NAME = """
+    CASE {name} WHEN -2 THEN 'no_spend' WHEN -1 THEN 'on_time' WHEN 0 THEN 'revolving'
+        WHEN 1 THEN 'late_1' WHEN 2 THEN 'late_2' WHEN 3 THEN 'late_3_plus' ELSE {name}::VARCHAR
+    END AS status_name_{no}"""
+
+READABLE_REPAYMENT_HISTORY = f"""
+WITH {BOOK}
+SELECT id, {listed(_STATUS_NAME, STATUS_COLUMNS)}, max_delay,
+    CASE WHEN max_delay BETWEEN -3 AND 8 THEN least(greatest(max_delay + 2, 0), 5) END AS band_idx,
+    ['no_spend_or_on_time', 'revolving', 'late_1', 'late_2', 'late_3_to_8', 'severe'][band_idx + 1]
+        AS band_name
+FROM book"""

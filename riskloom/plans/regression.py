@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.columns import WOE_CANDIDATES
-from riskloom.models.logistic import fit_scorecard, ranked_coefficients
+from riskloom.models.card_store import CardStore
+from riskloom.models.logistic import ranked_coefficients
 from riskloom.models.selection import (
     STEPS_SCHEMA,
     cross_validate,
@@ -13,7 +14,7 @@ from riskloom.models.selection import (
 from riskloom.operators.encoding import WoeEncoding
 from riskloom.operators.points import bin_points
 from riskloom.operators.scorecards import BINS_SCHEMA, Scorecard
-from riskloom.plans.inputs import book, empty_if_untrainable, train_rows
+from riskloom.plans.inputs import book, empty_if_untrainable, fit_on_accounts, train_rows
 from riskloom.sources.folders import output_folder
 from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
@@ -66,17 +67,15 @@ def publish_fitted_scorecard(
 ) -> DataFrame:
     """Fit a scorecard, save it in the form of those in service, and list its points per bin.
 
-    Its ``terms`` and ``bins`` are written as one version of ``scorecards/<name>``.
+    It is published in ``scorecards/<name>``, which the scoring jobs take as their ``cards_dir``.
     """
-    terms, bins = _fitted_scorecard(spark, data_dir, settings).to_tables(spark, name)
-    with (output_folder(spark, out_dir) / "scorecards" / name).new_version() as version:
-        version.write_tables({"terms": terms, "bins": bins})
-    return bin_points(version.read_table("terms"), version.read_table("bins"))
+    store = CardStore(output_folder(spark, out_dir) / "scorecards" / name)
+    store.publish(_fitted_scorecard(spark, data_dir, settings).to_tables(spark, name))
+    return bin_points(*store.tables())
 
 
 def _fitted_scorecard(spark: SparkSession, data_dir: str, settings: Settings) -> Scorecard:
-    train, encoding = _encoded_train(spark, data_dir, settings)
-    return fit_scorecard(train, encoding, settings.loss_weight)
+    return fit_on_accounts(train_rows(spark, data_dir, settings), settings)
 
 
 def _encoded_train(

@@ -1,8 +1,11 @@
-"""Scoring the book with the stored scorecards, and the decisions that follow."""
+"""Scoring the book with the stored scorecards, and the decisions that follow.
+
+The cards are those of the data folder, unless ``cards_dir`` names a folder of published ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import DEMOGRAPHICS, LATEST_BILL
+from riskloom.columns import DEMOGRAPHICS, LATEST_BILL, NUMERIC_FEATURES
 from riskloom.functions.risk import APPROVAL_LINE, is_high_risk
 from riskloom.models.importance import term_permutation_importance
 from riskloom.operators import strategy
@@ -15,6 +18,7 @@ from riskloom.plans.inputs import (
     labelled_book,
     no_rows,
     scorecard_tables,
+    stored_bins,
     stored_scorecard,
     stored_scorecards,
 )
@@ -28,47 +32,54 @@ def scorecard_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_weights(read_input(spark, data_dir, "scorecard_terms"))
 
 
-def scorecard_woe_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_woe_lookup(spark: SparkSession, data_dir: str, cards_dir: str = "") -> DataFrame:
     """Look up every account's bin and weight for each binned feature of each scorecard."""
-    cards = Scorecards.of_bins(read_input(spark, data_dir, "scorecard_bins"))
+    cards = Scorecards.of_bins(stored_bins(spark, data_dir, cards_dir), NUMERIC_FEATURES)
     return cards.matches(book(spark, data_dir), ["id"])
 
 
-def scorecard_bin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_bin_report(spark: SparkSession, data_dir: str, cards_dir: str = "") -> DataFrame:
     """List every bin's points beside its accounts' defaults, to find outdated weights."""
-    terms, bins = scorecard_tables(spark, data_dir)
-    matches = Scorecards.of_bins(bins).matches(labelled_book(spark, data_dir), ["id", "label"])
+    terms, bins = scorecard_tables(spark, data_dir, cards_dir)
+    cards = Scorecards.of_bins(bins, NUMERIC_FEATURES)
+    matches = cards.matches(labelled_book(spark, data_dir), ["id", "label"])
     return bin_performance(bin_points(terms, bins), matches)
 
 
-def credit_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def credit_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cards_dir: str = ""
+) -> DataFrame:
     """Score every account with each scorecard, and save the table ``credit_scores``."""
-    scores = stored_scorecards(spark, data_dir).scores(book(spark, data_dir), ["id"])
+    scores = stored_scorecards(spark, data_dir, cards_dir).scores(book(spark, data_dir), ["id"])
     return StoredTable(output_folder(spark, out_dir) / "credit_scores").replace(scores)
 
 
-def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_summary(spark: SparkSession, data_dir: str, cards_dir: str = "") -> DataFrame:
     """Sum up each scorecard's scores and how far they separate good from bad accounts."""
-    return _score_profile(spark, data_dir).summary()
+    return _score_profile(spark, data_dir, cards_dir).summary()
 
 
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, data_dir: str, cards_dir: str = "") -> DataFrame:
     """Show the score densities of good and bad accounts, with each scorecard's median."""
-    return _score_profile(spark, data_dir).distribution()
+    return _score_profile(spark, data_dir, cards_dir).distribution()
 
 
-def exposure_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_by_score_band(spark: SparkSession, data_dir: str, cards_dir: str = "") -> DataFrame:
     """Compare the balances that each score band was expected to lose with those that defaulted."""
-    cards = stored_scorecards(spark, data_dir)
+    cards = stored_scorecards(spark, data_dir, cards_dir)
     scores = cards.scores(labelled_book(spark, data_dir), ["id", "label", LATEST_BILL])
     return strategy.exposure_by_band(scores, LATEST_BILL)
 
 
 def approval_line_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, line: float = APPROVAL_LINE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    line: float = APPROVAL_LINE,
+    cards_dir: str = "",
 ) -> DataFrame:
     """Apply the approval line, save each account's ``decisions``, and report how both sides do."""
-    cards = stored_scorecards(spark, data_dir)
+    cards = stored_scorecards(spark, data_dir, cards_dir)
     scores = cards.scores(book(spark, data_dir), ["id", "limit_bal", "label"])
     decisions = strategy.decide(scores.drop("prob", "prediction"), line)
     table = StoredTable(output_folder(spark, out_dir) / "decisions")
@@ -76,10 +87,10 @@ def approval_line_report(
 
 
 def approval_rate_by_group(
-    spark: SparkSession, data_dir: str, line: float = APPROVAL_LINE
+    spark: SparkSession, data_dir: str, line: float = APPROVAL_LINE, cards_dir: str = ""
 ) -> DataFrame:
     """Compare the approval rates of the demographic groups."""
-    cards = stored_scorecards(spark, data_dir)
+    cards = stored_scorecards(spark, data_dir, cards_dir)
     scores = cards.scores(book(spark, data_dir), ["id", "label", *DEMOGRAPHICS])
     return strategy.approval_by_group(scores, line)
 
@@ -89,9 +100,10 @@ def decline_reason_codes(
     data_dir: str,
     scorecard: str = SCORECARD_IN_SERVICE,
     line: float = APPROVAL_LINE,
+    cards_dir: str = "",
 ) -> DataFrame:
     """Name the three features that cost each declined account the most points."""
-    card = stored_scorecard(spark, data_dir, scorecard)
+    card = stored_scorecard(spark, data_dir, scorecard, cards_dir)
     if card is None:
         return no_rows(
             spark, "id bigint, reason_no int, feature string, points_lost double, score double"
@@ -100,10 +112,10 @@ def decline_reason_codes(
 
 
 def scorecard_permutation_importance(
-    spark: SparkSession, data_dir: str, scorecard: str = SCORECARD_IN_SERVICE
+    spark: SparkSession, data_dir: str, scorecard: str = SCORECARD_IN_SERVICE, cards_dir: str = ""
 ) -> DataFrame:
     """Measure over the whole labelled book how much AUC a scorecard owes to each feature."""
-    card = stored_scorecard(spark, data_dir, scorecard)
+    card = stored_scorecard(spark, data_dir, scorecard, cards_dir)
     if card is None:
         return no_rows(
             spark, "feature string, baseline_auc double, importance double, importance_std double"
@@ -117,6 +129,6 @@ def high_risk_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.select("id", "limit_bal", "avg_bill", "utilization", "repay_ratio", "max_delay")
 
 
-def _score_profile(spark: SparkSession, data_dir: str) -> ScoreProfile:
-    cards = stored_scorecards(spark, data_dir)
+def _score_profile(spark: SparkSession, data_dir: str, cards_dir: str) -> ScoreProfile:
+    cards = stored_scorecards(spark, data_dir, cards_dir)
     return ScoreProfile(cards.scores(labelled_book(spark, data_dir), ["id", "label"]))

@@ -4,17 +4,22 @@ A stage's job first finishes whatever earlier stages have left undone in ``out_d
 replaces its own outputs. ``Workflow.run`` starts a stage strictly alone.
 """
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.columns import MODEL_FEATURES, RAW_LABEL
 from riskloom.models.bundle import ModelBundle
+from riskloom.operators.quality import control_totals
 from riskloom.operators.reshape import feature_name, melt
-from riskloom.operators.sampling import split_column
+from riskloom.operators.sampling import SplitBorders, in_split
 from riskloom.plans.inputs import empty_if_untrainable
 from riskloom.session import on_all_cores
 from riskloom.sources.stored import StoredTable
-from riskloom.workflow.modelling import EXPLAIN, STAGES, SUMMARY_SCHEMA, TRAIN
+from riskloom.sources.tables import read_input
+from riskloom.workflow.modelling import EXPLAIN, STAGES, SUMMARY_SCHEMA, TRAIN, saved_models
 from riskloom.workflow.preparation import EVIDENCE, PREPROCESS, PROFILE, saved_view, with_labels
 from riskloom.workflow.runner import Workflow
 from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
@@ -114,13 +119,42 @@ def score_with_saved_models(
     """Score the whole book from raw rows with the saved models, and write ``model_scores``.
 
     The models are trained first only if ``out_dir`` has none, so a later book can be scored with
-    those of an earlier one.
+    those of an earlier one. That book needs no label column. Its labelled accounts are split at
+    the borders that were saved with the models, so none changes sides.
     """
     flow = Workflow(spark, data_dir, out_dir, settings)
-    trained = flow.output(TRAIN) if flow.has_finished(TRAIN) else flow.resume(TRAIN)
-    raw = flow.raw_accounts().withColumnRenamed(RAW_LABEL, "label")
-    split = split_column(raw, settings.test_share, settings.seed)
-    scores = ModelBundle.load(trained / "models").score(
-        on_all_cores(raw).withColumn("split", split), ["id", "split"], settings.scale
+    saved = saved_models(flow)
+    raw = read_input(spark, data_dir, "accounts", optional=[RAW_LABEL])
+    accounts = on_all_cores(raw.withColumnRenamed(RAW_LABEL, "label"))
+    split = SplitBorders(**saved.read_manifest("split")).column(accounts)
+    scores = ModelBundle.load(saved).score(
+        accounts.withColumn("split", split), ["id", "split"], settings.scale
     )
     return StoredTable(flow.folder / "model_scores").replace(scores)
+
+
+def export_stage_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = STANDARD_SETTINGS,
+) -> DataFrame:
+    """Write the train and test tables as headered CSV, and account for each column as read back.
+
+    These are the outputs of stages one and three with their manifests, so the later stages start
+    from them when their ``table_format`` is ``csv``.
+    """
+    flow = Workflow(spark, data_dir, out_dir, replace(settings, table_format="csv"))
+    prepared, evidence = flow.run(PREPROCESS), flow.run(EVIDENCE)
+    tables = {
+        "x_{}": prepared.read_table("encoded"),
+        "x_{}_scaled": prepared.read_table("standardised"),
+        "y_{}": prepared.read_table("labels"),
+        "x_{}_woe": evidence.read_table("woe"),
+    }
+    totals = [
+        control_totals(in_split(rows, split).drop("split"), name.format(split))
+        for name, rows in tables.items()
+        for split in ("train", "test")
+    ]
+    return reduce(DataFrame.union, totals)

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.columns import BEHAVIOUR_FEATURES, HISTORY_COLUMNS
 from riskloom.functions.risk import STANDARD_SCALE
@@ -16,6 +17,8 @@ from riskloom.sources.folders import output_folder
 from riskloom.sources.schemas import ACCOUNT_COLUMNS
 from riskloom.sources.stored import IS_DELETED, StoredTable
 from riskloom.sources.tables import read_input
+from riskloom.workflow.month_end import month_end_stages
+from riskloom.workflow.runner import Workflow
 
 
 def merge_account_updates(
@@ -39,18 +42,18 @@ def attach_outcome_labels(
 ) -> DataFrame:
     """Attach separately reported outcomes to the accounts, with corrections applied.
 
-    The reports are merged into ``reported_labels``; those of no use go to ``unusable_reports``.
+    The reports are merged into ``reported_labels``, and those of no use into ``unusable_reports``.
     """
     out = output_folder(spark, out_dir)
     accounts = rename_columns(read_input(spark, data_dir, "accounts")).select("id", "label")
     reports = read_input(spark, data_dir, "outcome_reports")
     labels = StoredTable(out / "reported_labels", ["id"], REPORT_ORDER)
     reported = changes.reported_labels(reports).join(accounts, "id", "left_semi")
-    set_aside = StoredTable(out / "unusable_reports")
+    set_aside = StoredTable(out / "unusable_reports", ["report_id"])
     run_together(
         spark,
         lambda: labels.merge(reported),
-        lambda: set_aside.replace(changes.unusable_reports(reports, accounts)),
+        lambda: set_aside.merge(changes.unusable_reports(reports, accounts)),
     )
     return changes.attach_labels(accounts, labels.read())
 
@@ -81,7 +84,9 @@ def rescore_changed_accounts(
 ) -> DataFrame:
     """Keep the table ``current_scores`` up to date by rescoring only the accounts that changed.
 
-    Only the first run scores the whole book. The result lists each change against the snapshot.
+    The table notes its scorecard's digest, and is written whole at first and when that differs.
+    For this, the deciding updates are kept in ``scored_updates``. The result lists each change
+    against the snapshot.
     """
     card = stored_scorecard(spark, data_dir, scorecard)
     if card is None:
@@ -91,10 +96,40 @@ def rescore_changed_accounts(
             "crossed_line boolean",
         )
     accounts, score = book(spark, data_dir), STANDARD_SCALE.score(card.log_odds())
-    table = StoredTable(output_folder(spark, out_dir) / "current_scores", ["id"], UPDATE_ORDER)
-    if not table.exists():
-        table.replace(changes.before_any_update(accounts.select("id", score.alias("score"))))
-    updates = read_input(spark, data_dir, "account_updates")
-    rescored = checkpoint(changes.score_updates(updates, score))
-    table.merge(rescored.withColumnRenamed("is_closed", IS_DELETED))
+    out = output_folder(spark, out_dir)
+    table = StoredTable(out / "current_scores", ["id"], UPDATE_ORDER)
+    history = StoredTable(out / "scored_updates", ["id"], UPDATE_ORDER)
+    updates = checkpoint(changes.deciding_updates(read_input(spark, data_dir, "account_updates")))
+    history.merge(updates)
+
+    def as_stored(scores: DataFrame) -> DataFrame:
+        marked = scores.withColumn("scorecard_digest", F.lit(card.digest))
+        return marked.withColumnRenamed("is_closed", IS_DELETED)
+
+    rescored = changes.score_updates(updates, score)
+    if table.exists() and table.read().select("scorecard_digest").first() == (card.digest,):
+        table.merge(as_stored(rescored))
+    else:
+        updated = changes.score_updates(history.read(), score)
+        snapshot = accounts.select("id", score.alias("score"), F.lit(False).alias("is_closed"))
+        untouched = changes.before_any_update(snapshot.join(updated, "id", "left_anti"))
+        table.replace(as_stored(updated.unionByName(untouched)))
     return changes.score_changes(accounts, rescored, score)
+
+
+def month_end_book_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scorecard: str = SCORECARD_IN_SERVICE,
+    snapshot_month: date = SNAPSHOT_MONTH,
+    to_month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """Close a month: merge the updates, post the statements, then score, decide and flag the book.
+
+    Started again with the same ``out_dir``, it repeats only the stages that are unfinished or whose
+    inputs have changed.
+    """
+    card = stored_scorecard(spark, data_dir, scorecard)
+    last_stage = month_end_stages(card, snapshot_month, to_month)[-1]
+    return Workflow(spark, data_dir, out_dir).resume(last_stage).read_table("decisions")

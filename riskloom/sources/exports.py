@@ -11,6 +11,9 @@ PREAMBLE_LINES = 2
 FINDINGS = ("preamble", "blank", "wrong_width", "bad_number", "missing_id", "valid")
 LINE_ORDER = ("file_id", "line_no")
 
+# The usual banner numbers the features and calls the label Y. Padding is left out of the match.
+BANNER = "(?:,X[0-9]+)+(?:,Y)?"
+
 # Spaces, carriage returns and double quotes may surround a field. The quantifiers are
 # possessive, so a line of any length is checked in one scan.
 _PADDING = ' \r"'
@@ -77,16 +80,20 @@ def audit_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_accounts(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_accounts(
+    spark: SparkSession, path: str, file_format: str = "parquet", banner: str = BANNER
+) -> DataFrame:
     """Raw accounts straight from files: CSV exports, or any format that carries its schema.
 
-    In CSV files, a line in which no field is a number is taken for a banner or header and is
-    skipped. Any other invalid line fails the read; ``parse_lines`` sets such lines aside instead.
+    In CSV files, blank lines, the header and lines that match the pattern ``banner`` are skipped.
+    Any other invalid line fails the read; ``parse_lines`` sets such lines aside instead.
     """
     if file_format != "csv":
         return conform(spark.read.format(file_format).load(path), ACCOUNT_SCHEMA)
     lines = spark.read.text(path).select(F.col("value").alias("line_text"))
-    has_number = F.col("line_text").rlike(f"(?:^|,)[{_PADDING}]*+-?[0-9]")
+    bare = F.translate("line_text", f"{_PADDING}_\ufeff", "")
+    header = ",".join(ACCOUNT_COLUMNS).replace("_", "")
+    data_lines = lines.where(~bare.rlike(rf"(?i)\A(?:|{header}|{banner})\z"))
     complaint = F.format_string("Invalid export line (%s): %s", "finding", "line_text")
     checked = F.when(F.col("finding") == "valid", True).otherwise(F.raise_error(complaint))
-    return parse_fields(lines.where(has_number)).where(checked).select(*ACCOUNT_COLUMNS)
+    return parse_fields(data_lines).where(checked).select(*ACCOUNT_COLUMNS)

@@ -9,25 +9,28 @@ from __future__ import annotations
 import json
 import logging
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from riskloom.functions.sqltext import quoted
-from riskloom.session import new_shared_path, run_together
+from riskloom.session import new_shared_path, run_together, task_count
 
 log = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_FINISHED"
+MAX_BUCKETS = 100_000
 
 _VERSION_NAME = re.compile(r"v(\d+)")
 _FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
@@ -62,10 +65,14 @@ class Folder:
     def _files(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _qualified(self):
+        return self._files.makeQualified(self._location)
+
     @property
     def uri(self) -> str:
         """The path with its file system, as other machines and libraries need it."""
-        return self._files.makeQualified(self._location).toUri().toASCIIString()
+        return self._qualified.toUri().toASCIIString()
 
     def exists(self) -> bool:
         """Whether there is anything at this path."""
@@ -105,6 +112,15 @@ class Folder:
         writer.partitionBy(*partition_by).save(table.path)
         table.write_manifest("_table", {"format": file_format, "schema": rows.schema.jsonValue()})
 
+    def write_bucketed(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Write a new Parquet table that later joins on ``keys`` read without a shuffle."""
+        table, n_buckets = self / name, min(task_count(self.spark), MAX_BUCKETS)
+        writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
+        with _catalog_entry(rows.sparkSession) as entry:
+            writer.saveAsTable(entry, "parquet", path=table._qualified.toString())
+        layout = {"format": "parquet", "schema": rows.schema.jsonValue()}
+        table.write_manifest("_table", {**layout, "n_buckets": n_buckets, "keys": list(keys)})
+
     def write_tables(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
         """Write several new tables side by side. A callable is run beside the others too."""
 
@@ -119,7 +135,11 @@ class Folder:
         table = self / name
         layout = table.read_manifest("_table")
         schema = StructType.fromJson(layout["schema"])
+        if "n_buckets" in layout:
+            return table._read_bucketed(schema, layout["n_buckets"], layout["keys"])
         options = _FORMAT_OPTIONS.get(layout["format"], {})
+        if layout["format"] == "csv" and StringType() in [field.dataType for field in schema]:
+            options = {**options, "multiLine": "true"}
         rows = self.spark.read.load(table.path, layout["format"], schema, **options)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
@@ -156,6 +176,17 @@ class Folder:
         """The newest finished version, if there is one."""
         return next(self.finished_versions(), None)
 
+    def _read_bucketed(self, schema: StructType, n_buckets: int, keys: Sequence[str]) -> DataFrame:
+        columns, by = schema.toNullable().toDDL(), ", ".join(map(quoted, keys))
+        location = re.sub(r"([\\'{])", r"\\\1", self._qualified.toString())
+        with _catalog_entry(self.spark) as entry:
+            self.spark.sql(
+                f"""CREATE TABLE {entry} ({columns}) USING parquet
+                    CLUSTERED BY ({by}) SORTED BY ({by}) INTO {n_buckets} BUCKETS
+                    LOCATION '{location}'"""
+            )
+            return self.spark.table(entry)
+
     def _version(self, version_no: int) -> Folder:
         return self / f"v{version_no:06d}"
 
@@ -166,6 +197,19 @@ class Folder:
         return [int(match[1]) for match in map(_VERSION_NAME.fullmatch, names) if match]
 
 
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, since Spark knows of buckets only through a catalog.
+
+    Dropping the entry leaves the files, and any DataFrame that was made from it, as they are.
+    """
+    name = f"riskloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     """The folder a job writes to: the given one, or a new one in the session's shared folder."""
     if not out_dir:

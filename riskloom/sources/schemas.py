@@ -60,3 +60,4 @@ SCHEMAS = {
 
 ACCOUNT_SCHEMA = SCHEMAS["accounts"]
 ACCOUNT_COLUMNS = tuple(ACCOUNT_SCHEMA.names)
+AMOUNT_COLUMNS = ("limit_bal", *RAW_BILL_COLUMNS, *RAW_PAYMENT_COLUMNS, "bill_amt", "pay_amt")

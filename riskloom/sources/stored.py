@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.latest import latest
-from riskloom.operators.lookups import sift
 from riskloom.sources.folders import Folder, MissingOutputError
 
 MAX_CHANGE_SETS = 32
@@ -17,10 +16,10 @@ IS_DELETED = "is_deleted"
 class StoredTable:
     """A table whose versions hold either all ``rows`` or the ``changes`` since the one before.
 
-    A merge writes the changed rows only, and reading lays them over the last full version. Neither
-    shuffles the rest of the table. When ``max_change_sets`` have piled up, they are folded into a
-    new full version. A table has one writer at a time. Only merging needs the ``keys``, which are
-    never null.
+    A merge writes the changed rows only, and reading lays them over the last full version. That is
+    bucketed by key, so either scans it once and shuffles only the changes. When ``max_change_sets``
+    have piled up, they are folded into a new full version. A table has one writer at a time. Only
+    merging needs the ``keys``, which are never null.
 
     With ``order`` columns, a change counts only if it comes after the stored row in that order.
     Deletions are then remembered, so that a late, older change cannot undo them.
@@ -46,15 +45,13 @@ class StoredTable:
         """The table's current rows. Later writes do not change the DataFrame that is returned."""
         return _without_deleted(self._rows_and_deletions())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which has some or all of the key columns."""
-        rows = _without_deleted(self._rows_and_deletions(near=wanted))
-        return rows.join(wanted, wanted.columns, "left_semi")
-
     def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
+        """Make ``rows`` the whole table, and return them as read back. Keyed tables are Parquet."""
         with self.folder.new_version() as version:
-            version.write_table("rows", rows, file_format)
+            if self.keys:
+                version.write_bucketed("rows", rows, self.keys)
+            else:
+                version.write_table("rows", rows, file_format)
         return version.read_table("rows")
 
     def merge(self, changes: DataFrame) -> None:
@@ -88,26 +85,29 @@ class StoredTable:
     def _write_full(self, rows: DataFrame) -> None:
         self.replace(rows if self.order else _without_deleted(rows))
 
-    def _rows_and_deletions(self, near: DataFrame | None = None) -> DataFrame:
-        """The last state of every key, or with ``near`` at least of the keys that match it."""
+    def _rows_and_deletions(self) -> DataFrame:
+        """The last state of every key."""
         full, *later = self.versions_in_use()
         rows = _with_deletion_flag(full.read_table("rows"))
-        if near is not None:
-            rows, _ = sift(rows, near)
         if not later:
             return rows
         keys = later[-1].read_manifest("merge")["keys"]
         changes = _last_changes([version.read_table("changes") for version in later], keys)
-        doubtful, untouched = sift(rows, changes.select(keys))
-        unchanged = untouched.unionByName(doubtful.join(changes.select(keys), keys, "left_anti"))
+        unchanged = rows.join(changes.select(keys), keys, "left_anti").select(rows.columns)
         return unchanged.unionByName(changes)
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
+        """Change sets are joined apart from the full version, whose buckets a union would hide."""
+        full, *later = self.versions_in_use()
+        layers = [full.read_table("rows")]
+        if later:
+            layers.append(_last_changes([v.read_table("changes") for v in later], self.keys))
         position = F.struct(*self.order)
-        known = self._rows_and_deletions(near=changes.select(self.keys))
-        stored = known.select(*self.keys, position.alias("stored"))
         is_newer = F.col("stored").isNull() | (position > F.col("stored"))
-        return changes.join(stored, self.keys, "left").where(is_newer).drop("stored")
+        for layer in layers:
+            stored = layer.select(*self.keys, position.alias("stored"))
+            changes = changes.join(stored, self.keys, "left").where(is_newer).drop("stored")
+        return changes
 
 
 def _last_changes(change_sets: list[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -1,11 +1,21 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, one file or a folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StructField,
+    StructType,
+)
 
 from riskloom.sources.folders import Folder
-from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.schemas import AMOUNT_COLUMNS, SCHEMAS
 from riskloom.validation import require_columns, require_numeric
 
 
@@ -14,9 +24,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared columns and types."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, optional: Collection[str] = ()
+) -> DataFrame:
+    """An input table as ``conform`` fits it to its declared schema."""
+    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], optional)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -41,15 +53,19 @@ def stream_input(
     return reader.parquet(path)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with exactly the columns and types of ``schema``.
+def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``, in its types as far as no value is lost.
 
     Names may differ in case or use spaces for underscores, as spreadsheet headers do. A missing
-    column is an error: read as nulls, it would quietly change every score.
+    column is an error unless it is ``optional``: read as nulls, it would quietly change every
+    score. Amounts of a fractional type become doubles. A fraction in an id, code or label fails
+    the job that reads it.
     """
     if rows.schema == schema:
         return rows
     rows = rows.toDF(*[name.strip().lower().replace(" ", "_") for name in rows.columns])
+    absent = set(optional) - set(rows.columns)
+    rows = rows.withColumns({name: F.lit(None).cast(schema[name].dataType) for name in absent})
     require_columns(rows, schema.names)
     require_numeric(rows, [f.name for f in schema if isinstance(f.dataType, NumericType)])
     return rows.select([_as_declared(field, rows.schema[field.name].dataType) for field in schema])
@@ -58,8 +74,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def _as_declared(field: StructField, found: DataType) -> Column | str:
     if found == field.dataType:
         return field.name
-    value = F.col(field.name)
-    if isinstance(found, (FloatType, DoubleType)):
+    value, wanted = F.col(field.name), field.dataType
+    if isinstance(found, FractionalType):
         # Tools without nullable integers store them as floats, with NaN for a missing one.
         value = F.when(~F.isnan(value), value)
-    return value.cast(field.dataType).alias(field.name)
+        if field.name in AMOUNT_COLUMNS:
+            wanted = DoubleType()
+        elif isinstance(wanted, IntegralType):
+            complaint = F.concat(F.lit(f"{field.name} must be a whole number: "), value)
+            value = F.when(value % 1 != 0, F.raise_error(complaint)).otherwise(value)
+    return value.cast(wanted).alias(field.name)

@@ -4,5 +4,6 @@ Each job takes ``(spark, data_dir)``, works through everything that has arrived,
 table. Given the same ``out_dir`` again, it resumes where it stopped. ``Pace`` keeps it running.
 
 There are no watermarks, because a correction counts however late it comes. State is of fixed size
-per key and is meant for the RocksDB state store, which ``session.build_session`` selects.
+per account and lies in RocksDB. Events are not state: their copies are found in stored tables, of
+which a batch reads only its own dates.
 """

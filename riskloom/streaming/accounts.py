@@ -10,12 +10,21 @@ from riskloom.functions.risk import STANDARD_SCALE, is_approved, probability
 from riskloom.operators.changes import watchlist_changes
 from riskloom.operators.features import account_features, rename_columns
 from riskloom.operators.history import SNAPSHOT_MONTH, rolling_history
-from riskloom.operators.latest import latest, without_copies
+from riskloom.operators.latest import latest
 from riskloom.plans.inputs import SCORECARD_IN_SERVICE, no_rows, stored_scorecard
 from riskloom.sources.exports import LINE_ORDER, parse_lines, rejected_lines, valid_lines
 from riskloom.sources.folders import output_folder
 from riskloom.sources.tables import stream_input
-from riskloom.streaming.sinks import CATCH_UP, AppendSink, MergeSink, Pace, run_streams
+from riskloom.streaming.sinks import (
+    CATCH_UP,
+    AppendSink,
+    DatedLog,
+    MergeSink,
+    Pace,
+    for_each_batch,
+    run_streams,
+    writer,
+)
 
 
 def stream_exports_to_features(
@@ -52,18 +61,21 @@ def stream_score_updates(
         )
     updates = stream_input(spark, data_dir, "account_updates", pace.files_per_batch)
     versions = account_features(updates.where("NOT is_closed"))
-    risks = versions.select("update_id", "id", card.log_odds().alias("log_odds"))
+    risks = versions.select("update_id", "id", "changed_at", card.log_odds().alias("log_odds"))
     score = STANDARD_SCALE.score(F.col("log_odds"))
-    decisions = without_copies(risks, "update_id").select(
+    decisions = risks.select(
         "update_id",
         "id",
         probability(F.col("log_odds")).alias("prob"),
         score.alias("score"),
         is_approved(score).alias("is_approved"),
+        F.col("changed_at").cast("date").alias("change_date"),
     )
-    sink = AppendSink(decisions, output_folder(spark, out_dir), "update_decisions", pace)
-    run_streams(sink.writer)
-    return sink.read()
+    out = output_folder(spark, out_dir)
+    log = DatedLog(out / "update_decisions", decisions.schema, "update_id", "change_date")
+    appending = writer(decisions, out, "update_decisions", pace)
+    run_streams(for_each_batch(appending, lambda batch, _batch_id: log.add(batch)))
+    return log.read().drop("change_date")
 
 
 def stream_watchlist(

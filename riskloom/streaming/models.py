@@ -4,20 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.calls import daily_figures
 from riskloom.sources.folders import output_folder
+from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import stream_input
-from riskloom.streaming.outcomes import OutcomeMatcher, signals
-from riskloom.streaming.sinks import CATCH_UP, MergeSink, Pace, for_each_batch, run_streams, writer
+from riskloom.streaming.outcomes import ConfusionCounts, SignalLog, count_changes, signals
+from riskloom.streaming.sinks import CATCH_UP, DatedLog, Pace, for_each_batch, run_streams, writer
 
 
 def stream_daily_score_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each model's daily calls, failures and mean prediction current in ``daily_scores``."""
-    figures = daily_figures(stream_input(spark, data_dir, "score_log", pace.files_per_batch))
+    """Keep each model's daily calls, failures and mean prediction current in ``daily_scores``.
+
+    Each call is stored once in ``distinct_calls``, and a batch sums up anew the days it touches.
+    """
+    calls = stream_input(spark, data_dir, "score_log", pace.files_per_batch).selectExpr(
+        "score_id", "model_name", "prob", "date(scored_at) AS score_date"
+    )
     out = output_folder(spark, out_dir)
-    sink = MergeSink(figures, out, "daily_scores", ["model_name", "score_date"], pace)
-    run_streams(sink.writer)
-    return sink.read()
+    log = DatedLog(out / "distinct_calls", calls.schema, "score_id", "score_date")
+    table = StoredTable(out / "daily_scores", ["model_name", "score_date"])
+
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        table.merge(daily_figures(log.add(batch)))
+
+    run_streams(for_each_batch(writer(calls, out, "daily_scores", pace), refresh))
+    return table.read() if table.exists() else daily_figures(log.read())
 
 
 def stream_confusion_counts(
@@ -29,6 +40,13 @@ def stream_confusion_counts(
         stream_input(spark, data_dir, "score_log", pace.files_per_batch),
         stream_input(spark, data_dir, "outcome_reports", pace.files_per_batch),
     )
-    matcher = OutcomeMatcher(out)
-    run_streams(for_each_batch(writer(events, out, "confusion_counts", pace), matcher.apply))
-    return matcher.read()
+    log, counts = SignalLog(out / "signals"), ConfusionCounts(out / "confusion_counts")
+    changes = count_changes(log.stream(pace.files_per_batch))
+    thinning = for_each_batch(writer(events, out, "signals", pace), log.append)
+    counting = for_each_batch(writer(changes, out, "confusion_counts", pace), counts.apply)
+    if pace.interval:
+        run_streams(thinning, counting)
+    else:
+        run_streams(thinning)
+        run_streams(counting)
+    return counts.read()

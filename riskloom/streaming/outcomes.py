@@ -1,12 +1,22 @@
 """Confusion counts that follow new predictions, new outcomes and corrections of both.
 
 A stream-to-stream join cannot take back what it has counted. So each account's latest signals, its
-outcome and one prediction per model, are stored. A batch subtracts what its accounts counted for
-before and adds what they count for now. Only the accounts in the batch are joined and written.
+outcome and one prediction per model, are keyed state. A batch subtracts what its accounts counted
+for before and adds what they count for now, and touches no other account.
+
+Spark sends all rows of a key to its state without combining them. A first stream therefore thins
+each batch to the latest signals, so that an account with very many calls cannot flood a task.
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections import Counter
+from collections.abc import Iterator, Mapping
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskloom.functions.aggregates import f1_score
 from riskloom.functions.risk import predicted_class
@@ -19,11 +29,22 @@ from riskloom.session import checkpoint
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
 
+# Tasks get this module's code with the job, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SIGNAL_KEYS = ["id", "is_outcome", "model_name"]
 SIGNAL_ORDER = ["given_at", "event_id"]
+SIGNAL_SCHEMA = (
+    "id bigint, is_outcome boolean, model_name string, given_at bigint, event_id bigint, is_bad int"
+)
 COUNTS = [*CONFUSION_CELLS, "n_pending"]
 COUNTS_SCHEMA = ", ".join(["model_name string", *(f"{name} bigint" for name in COUNTS)])
 
+# Accounts whose ids differ only in so many last bits share a row of state, and so a Python call.
+STATE_BLOCK_BITS = 7
+
+_CELL_OF = {classes: name for name, classes in CONFUSION_CELLS.items()}
+
 
 def signals(calls: DataFrame, reports: DataFrame) -> DataFrame:
     """Predictions and outcomes in one shape: who said when that an account ``is_bad``."""
@@ -31,44 +52,58 @@ def signals(calls: DataFrame, reports: DataFrame) -> DataFrame:
         "id",
         F.lit(False).alias("is_outcome"),
         "model_name",
-        F.col("scored_at").alias("given_at"),
+        _microseconds("scored_at").alias("given_at"),
         F.col("score_id").alias("event_id"),
         predicted_class(F.col("prob")).alias("is_bad"),
     )
-    outcomes = usable_reports(reports).selectExpr(
-        "id",
-        "true AS is_outcome",
-        "'' AS model_name",
-        "reported_at AS given_at",
-        "report_id AS event_id",
-        "defaulted AS is_bad",
+    outcomes = usable_reports(reports).select(
+        "id", F.lit(True), F.lit(""), _microseconds("reported_at"), "report_id", "defaulted"
     )
-    return predictions.unionByName(outcomes)
+    return predictions.union(outcomes)
 
 
-class OutcomeMatcher:
-    """Keeps the tables ``latest_signals`` and ``confusion_counts`` in an output folder."""
+class SignalLog:
+    """The latest signals of each batch. One that is appended twice changes no count."""
+
+    def __init__(self, folder: Folder):
+        self._folder = folder
+
+    def append(self, batch: DataFrame, _batch_id: int) -> None:
+        """Take in a batch of ``signals``."""
+        latest(batch, SIGNAL_KEYS, SIGNAL_ORDER).write.parquet(self._folder.path, "append")
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """What has been and will be appended."""
+        spark = self._folder.spark
+        local_table(spark, [], SIGNAL_SCHEMA).write.parquet(self._folder.path, "ignore")
+        reader = spark.readStream.schema(SIGNAL_SCHEMA)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._folder.path)
+
+
+def count_changes(signal_stream: DataFrame) -> DataFrame:
+    """A stream of the ``change`` that each batch makes to a model's count in a ``cell``."""
+    blocks = signal_stream.withColumn("block", F.shiftright("id", STATE_BLOCK_BITS))
+    return blocks.groupBy("block").applyInPandasWithState(
+        _recount,
+        "model_name string, cell string, change bigint",
+        f"signals array<struct<{SIGNAL_SCHEMA}>>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
 
-    def __init__(self, out: Folder):
-        self._spark = out.spark
-        self._signals = StoredTable(out / "latest_signals", SIGNAL_KEYS)
-        self._counts = StoredTable(out / "confusion_counts")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch of ``signals``.
+class ConfusionCounts:
+    """The stored sums of all ``count_changes``."""
 
-        The counts are written first and note their batch. If a stop comes between the two writes,
-        the batch is delivered again, finds itself counted, and only stores its signals.
-        """
-        after = checkpoint(latest(batch, SIGNAL_KEYS, SIGNAL_ORDER))
-        if self._signals.exists():
-            before = checkpoint(self._signals.lookup(after.select("id")))
-            after = checkpoint(latest(before.unionByName(after), SIGNAL_KEYS, SIGNAL_ORDER))
-            difference = _tally(after, 1).unionByName(_tally(before, -1))
-        else:
-            difference = _tally(after, 1)
+    def __init__(self, folder: Folder):
+        self._table = StoredTable(folder)
 
-        counted = self._stored_counts()
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless the table notes that it has them from before a stop."""
+        # The batch has to run either way, since that is what stores its state.
+        sums = changes.groupBy("model_name").pivot("cell", COUNTS).sum("change").fillna(0)
+        difference = checkpoint(sums)
+        counted = self._stored()
         if counted.where(F.col("batch_id") == batch_id).isEmpty():
             totals = (
                 counted.select("model_name", *COUNTS)
@@ -77,30 +112,47 @@ class OutcomeMatcher:
                 .agg(*[F.sum(name).alias(name) for name in COUNTS])
             )
             f1 = f1_score(F.col("n_true_pos"), F.expr("n_false_pos + n_false_neg"))
-            self._counts.replace(totals.withColumns({"f1": f1, "batch_id": F.lit(batch_id)}))
-        self._signals.merge(after)
+            self._table.replace(totals.withColumns({"f1": f1, "batch_id": F.lit(batch_id)}))
 
     def read(self) -> DataFrame:
         """Each model's counts, the accounts whose outcome is pending, and its F1."""
-        return self._stored_counts().drop("batch_id")
-
-    def _stored_counts(self) -> DataFrame:
-        if self._counts.exists():
-            return self._counts.read()
-        return local_table(self._spark, [], f"{COUNTS_SCHEMA}, f1 double, batch_id int")
-
-
-def _tally(latest_signals: DataFrame, sign: int) -> DataFrame:
-    """What some accounts' signals count for in each model's cells, times ``sign``."""
-    outcomes = latest_signals.where("is_outcome").selectExpr("id", "is_bad AS label")
-    cells = {
-        name: f"label = {label} AND is_bad = {predicted}"
-        for name, (label, predicted) in CONFUSION_CELLS.items()
-    }
-    cells["n_pending"] = "label IS NULL"
-    return (
-        latest_signals.where("NOT is_outcome")
-        .join(outcomes, "id", "left")
-        .groupBy("model_name")
-        .agg(*[F.expr(f"{sign} * count_if({test}) AS {name}") for name, test in cells.items()])
+        return self._stored().drop("batch_id")
+
+    def _stored(self) -> DataFrame:
+        if self._table.exists():
+            return self._table.read()
+        schema = f"{COUNTS_SCHEMA}, f1 double, batch_id int"
+        return local_table(self._table.folder.spark, [], schema)
+
+
+def _microseconds(column: str) -> Column:
+    """A time without a zone as a number, whatever the session's zone."""
+    seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6))"
+    return F.expr(f"bigint({seconds} * 1000000)")
+
+
+def _recount(
+    _block: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    n_keys = len(SIGNAL_KEYS)
+    known = {row[:n_keys]: row[n_keys:] for row in state.get[0]} if state.exists else {}
+    before = _tally(known)
+    for batch in batches:
+        for row in zip(*[batch[name].tolist() for name in (*SIGNAL_KEYS, *SIGNAL_ORDER, "is_bad")]):
+            known[row[:n_keys]] = max(row[n_keys:], known.get(row[:n_keys], ()))
+    state.update(([(*key, *signal) for key, signal in known.items()],))
+    changes = _tally(known)
+    changes.subtract(before)
+    rows = [(*place, change) for place, change in changes.items() if change]
+    if rows:
+        yield pd.DataFrame(rows, columns=["model_name", "cell", "change"])
+
+
+def _tally(known: Mapping[tuple, tuple]) -> Counter:
+    """What some accounts' latest signals count for, by model and cell."""
+    labels = {account: signal[-1] for (account, is_outcome, _), signal in known.items() if is_outcome}
+    return Counter(
+        (model_name, _CELL_OF.get((labels.get(account), signal[-1]), "n_pending"))
+        for (account, is_outcome, model_name), signal in known.items()
+        if not is_outcome
     )

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from riskloom.operators.lookups import local_table
+from riskloom.operators.lookups import local_table, parameter_rows
+from riskloom.session import checkpoint
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import IS_DELETED, StoredTable
 
 POLL_SECONDS = 1
 
+# State has a row per account, so it belongs on disk and not on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _CALLBACK_SETUP = threading.Lock()
 
 
@@ -35,7 +46,13 @@ CATCH_UP = Pace()
 
 
 def writer(stream: DataFrame, out: Folder, name: str, pace: Pace) -> DataStreamWriter:
-    """A writer whose progress and state are kept in ``<out>/checkpoints/<name>``."""
+    """A writer whose progress and state are kept in ``<out>/checkpoints/<name>``.
+
+    The session gets those of the ``STATE_DEFAULTS`` that its owner has not set.
+    """
+    settings = stream.sparkSession.conf
+    for setting, value in STATE_DEFAULTS.items():
+        settings.set(setting, settings.get(setting, value))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     location = (out / "checkpoints" / name).path
     return stream.writeStream.option("checkpointLocation", location).trigger(**trigger)
@@ -64,6 +81,43 @@ class AppendSink:
         return self._folder.spark.read.schema(self._schema).parquet(self._folder.path)
 
 
+class DatedLog:
+    """A Parquet table of events, partitioned by date, that holds each ``key`` once.
+
+    Copies of an event have the same date, so adding a batch reads only the batch's dates. Adding
+    it again, or after a write that stopped halfway, adds just what is missing.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, key: str, date_column: str):
+        self._folder = folder
+        self._schema = schema
+        self._key = key
+        self._date_column = date_column
+
+    def add(self, batch: DataFrame) -> DataFrame:
+        """Append the batch's new events, and return all events of its dates."""
+        events = checkpoint(batch.distinct())
+        calendar = parameter_rows(events.select(self._date_column).distinct(), "dates")
+        dates = [day for (day,) in calendar]
+        new = events.join(self._of_dates(dates), self._key, "left_anti")
+        by_date = new.hint("rebalance", self._date_column).write.partitionBy(self._date_column)
+        by_date.parquet(self._folder.path, "append")
+        return self._of_dates(dates)
+
+    def read(self) -> DataFrame:
+        """All events."""
+        return self._scan([self._folder])
+
+    def _of_dates(self, dates: Sequence[date]) -> DataFrame:
+        return self._scan([self._folder / f"{self._date_column}={day}" for day in dates])
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        spark, paths = self._folder.spark, [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return local_table(spark, [], self._schema)
+        return spark.read.schema(self._schema).option("basePath", self._folder.path).parquet(*paths)
+
+
 class MergeSink:
     """Merges the changed rows of a streaming aggregate into a ``StoredTable``.
 

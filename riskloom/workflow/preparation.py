@@ -1,6 +1,7 @@
 """Stages one to three: the feature tables, their profile, and the weights of evidence."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row
 
@@ -10,13 +11,14 @@ from riskloom.operators.binning import Binning, information_values, rank_feature
 from riskloom.operators.encoding import WoeEncoding, candidate_features
 from riskloom.operators.features import (
     decode_one_hot,
+    labelled,
     model_view,
     numeric_columns,
     rename_columns,
     unlabelled,
 )
 from riskloom.operators.lookups import computed_once, parameter_rows
-from riskloom.operators.sampling import in_split, split_accounts
+from riskloom.operators.sampling import SplitBorders, in_split
 from riskloom.operators.scaling import Scaler
 from riskloom.session import checkpoint, run_together
 from riskloom.sources.folders import Folder
@@ -41,33 +43,36 @@ def saved_scaler(flow: Workflow) -> Scaler:
     return Scaler.from_table(flow.output(PREPROCESS).read_table("scaler"))
 
 
-def _write_by_split(out: Folder, name: str, rows: DataFrame) -> None:
+def _write_by_split(flow: Workflow, out: Folder, name: str, rows: DataFrame) -> None:
     """Train and test go to folders of their own, so that either is read without the other."""
-    out.write_table(name, rows, partition_by=["split"])
+    out.write_table(name, rows, flow.settings.table_format, partition_by=["split"])
 
 
 def _preprocess(flow: Workflow, out: Folder) -> None:
     raw = flow.raw_accounts()
-    accounts = split_accounts(model_view(raw), flow.settings.test_share, flow.settings.seed)
-    encoded = accounts.selectExpr("id", "split", *MODEL_FEATURES)
+    known = labelled(model_view(raw))
+    borders = SplitBorders.find(known, flow.settings.test_share, flow.settings.seed)
+    accounts = known.withColumn("split", borders.column(known))
     numeric = numeric_columns(MODEL_FEATURES)
 
-    def standardise() -> None:
+    def write_features() -> None:
+        _write_by_split(flow, out, "encoded", accounts.selectExpr("id", "split", *MODEL_FEATURES))
+        encoded = out.read_table("encoded")
         scaler = Scaler.fit(in_split(encoded, "train"), numeric)
         run_together(
             flow.spark,
-            lambda: _write_by_split(out, "standardised", scaler.transform(encoded)),
+            lambda: _write_by_split(flow, out, "standardised", scaler.transform(encoded)),
             lambda: out.write_table("scaler", scaler.to_table(flow.spark)),
         )
 
     run_together(
         flow.spark,
-        standardise,
-        lambda: _write_by_split(out, "encoded", encoded),
-        lambda: _write_by_split(out, "labels", accounts.select("id", "split", "label")),
+        write_features,
+        lambda: _write_by_split(flow, out, "labels", accounts.select("id", "split", "label")),
         lambda: out.write_table("unlabelled", unlabelled(rename_columns(raw))),
     )
     out.write_manifest("features", {"numeric_cols": numeric, "all_cols": list(MODEL_FEATURES)})
+    out.write_manifest("split", asdict(borders))
 
 
 def _profile(flow: Workflow, out: Folder) -> None:
@@ -102,7 +107,7 @@ def _encode_evidence(flow: Workflow, out: Folder) -> None:
     ranking = rank_features(information_values(bins, binning.keys), candidates, settings.min_iv)
     run_together(
         flow.spark,
-        lambda: _write_by_split(out, "woe", weights),
+        lambda: _write_by_split(flow, out, "woe", weights),
         lambda: out.write_tables({"bins": bins, "iv_ranking": ranking}),
     )
     out.write_manifest(
@@ -120,6 +125,8 @@ def _rounded_ivs(candidates: Sequence[str], bin_rows: Sequence[Row]) -> dict[str
     return {name: round(found.get(name, 0.0), IV_DECIMALS) for name in candidates}
 
 
-PREPROCESS = Stage("preprocess", _preprocess, uses=("seed", "test_share"))
+PREPROCESS = Stage(
+    "preprocess", _preprocess, reads=("accounts",), uses=("seed", "test_share", "table_format")
+)
 PROFILE = Stage("profile", _profile, needs=(PREPROCESS,))
 EVIDENCE = Stage("evidence", _encode_evidence, needs=(PREPROCESS,), uses=("n_bins", "min_iv"))

@@ -20,13 +20,16 @@ log = logging.getLogger(__name__)
 class Stage:
     """A step that fills a folder from the outputs of the stages it ``needs``.
 
-    A stage that needs no other reads the raw accounts. ``uses`` names the settings it depends on.
+    It is out of date when one of those, an input table that it ``reads``, a setting that it
+    ``uses`` or its ``variant`` has changed. That is a text for whatever else ``build`` depends on.
     """
 
     name: str
     build: Callable[[Workflow, Folder], None]
     needs: tuple[Stage, ...] = ()
+    reads: tuple[str, ...] = ()
     uses: tuple[str, ...] = ()
+    variant: str = ""
 
 
 class Workflow:
@@ -49,7 +52,11 @@ class Workflow:
 
     def raw_accounts(self) -> DataFrame:
         """The input, checked to have all raw columns as numbers."""
-        return read_input(self.spark, self._data_dir, "accounts")
+        return self.read("accounts")
+
+    def read(self, table: str) -> DataFrame:
+        """An input table with its declared columns."""
+        return read_input(self.spark, self._data_dir, table)
 
     def has_finished(self, stage: Stage) -> bool:
         """Whether any run of ``stage`` has come to its end."""
@@ -98,8 +105,10 @@ class Workflow:
     def _origin(self, stage: Stage) -> dict[str, Any]:
         settings = asdict(self.settings)
         return {
-            "inputs": self._input_versions(stage) or {"accounts": self._accounts_fingerprint()},
+            "inputs": self._input_versions(stage),
+            "tables": {name: self._fingerprint(name) for name in stage.reads},
             "settings": {name: settings[name] for name in stage.uses},
+            "variant": stage.variant,
         }
 
     def _input_versions(self, stage: Stage) -> dict[str, str]:
@@ -115,10 +124,10 @@ class Workflow:
                 )
             self._require_consistent(earlier)
 
-    def _accounts_fingerprint(self) -> dict[str, Any]:
+    def _fingerprint(self, name: str) -> dict[str, Any]:
         if self._data_dir is None:
-            raise FileNotFoundError("The first stage needs a data folder with the raw accounts.")
-        accounts = Folder(self.spark, table_path(self._data_dir, "accounts"))
-        if not accounts.exists():
-            raise FileNotFoundError(f"There are no raw accounts at {accounts.path}")
-        return {"path": accounts.path, **accounts.fingerprint()}
+            raise FileNotFoundError(f"This stage needs a data folder with the raw {name}.")
+        table = Folder(self.spark, table_path(self._data_dir, name))
+        if not table.exists():
+            raise FileNotFoundError(f"There are no raw {name} at {table.path}")
+        return {"path": table.path, **table.fingerprint()}

@@ -26,6 +26,7 @@ class Settings:
     boosting: BoostingParams = STANDARD_BOOSTING
     explanation_sample: int = EXPLANATION_SAMPLE
     scale: ScoreScale = STANDARD_SCALE
+    table_format: str = "parquet"
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:

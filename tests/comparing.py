@@ -55,6 +55,12 @@ def assert_same(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
         assert all(_agree(left[name], right[name], tolerance) for name in left), (left, right)
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` would print."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), mode)
+
+
 def pair_auc(labels, scores) -> float:
     """The AUC by its definition: the share of bad-good pairs in the right order, ties half."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)

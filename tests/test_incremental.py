@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from riskloom.plans.inputs_sql import scored_by_cards
 from riskloom.plans.upkeep_sql import MERGED
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
-from riskloom.streaming.sinks import Pace
+from riskloom.streaming.sinks import DatedLog, Pace
 from tests import books
 from tests.comparing import assert_same, run_sql, side_by_side, stated_sql
 
@@ -23,6 +24,7 @@ SQL = stated_sql()
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 FEEDS = ("account_lines", "account_updates", "monthly_statements", "score_log", "outcome_reports")
 N_PARTS = 3
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
 @pytest.fixture(scope="module")
@@ -92,17 +94,44 @@ def test_confusion_counts_survive_a_stop_between_their_writes(monkeypatch, spark
     def lose_the_cluster(*_):
         raise ConnectionError
 
-    job, out = JOBS["stream_confusion_counts"], str(tmp_path / "out")
-    job(spark, deliver(tmp_path / "data", tables, [0]), out)
+    job, out = JOBS["stream_confusion_counts"], tmp_path / "out"
+    job(spark, deliver(tmp_path / "data", tables, [0]), str(out))
+    # Earlier signals are in the state, so a later batch must not need their files.
+    earlier_signals = list(out.glob("signals/*.parquet"))
+    assert earlier_signals
+    for file in earlier_signals:
+        file.unlink()
     data = deliver(tmp_path / "data", tables, [1])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "merge", lose_the_cluster)
-        job(spark, data, out)
+        patch.setattr(StoredTable, "replace", lose_the_cluster)
+        job(spark, data, str(out))
     deliver(tmp_path / "data", tables, [2])
-    assert_same(job(spark, data, out), run_sql(data, SQL["stream_confusion_counts"]))
+    assert_same(job(spark, data, str(out)), run_sql(data, SQL["stream_confusion_counts"]))
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBacked"])
+def test_state_is_in_rocksdb_unless_the_caller_chose_otherwise(spark, empty_book, tmp_path, chosen):
+    plain = spark.newSession()
+    assert plain.conf.get(STATE_PROVIDER, None) is None
+    if chosen:
+        provider = f"org.apache.spark.sql.execution.streaming.state.{chosen}StateStoreProvider"
+        plain.conf.set(STATE_PROVIDER, provider)
+    JOBS["stream_watchlist"](plain, empty_book, str(tmp_path))
+    recorded = (tmp_path / "checkpoints" / "watchlist" / "offsets" / "0").read_text()
+    assert f"{chosen or 'RocksDB'}StateStoreProvider" in recorded
+
+
+def test_a_dated_log_reads_only_the_dates_of_a_batch(spark, table, tmp_path):
+    first, second = date(2024, 10, 1), date(2024, 10, 2)
+    events = partial(table, schema="event int, day date")
+    log = DatedLog(Folder(spark, tmp_path), events([]).schema, "event", "day")
+    log.add(events([(1, first), (2, second), (2, second)]))
+    for file in tmp_path.glob(f"day={first}/*.parquet"):
+        file.write_text("corrupted on purpose")
+    assert sorted(log.add(events([(2, second), (3, second)])).collect()) == [(2, second), (3, second)]
+
+
 def run_in_batches(spark, tables, tmp_path, name: str):
     """Give a job each part of the feeds by itself, and the first once more."""
     batches = [deliver(tmp_path / f"batch-{part}", tables, [part]) for part in range(N_PARTS)]
@@ -114,19 +143,29 @@ def test_merging_in_batches_equals_merging_at_once(spark, tables, awkward_book,
     assert_same(run_in_batches(spark, tables, tmp_path, name), run_sql(awkward_book, SQL[name]))
 
 
-def test_rescoring_in_batches_equals_scoring_afresh(spark, tables, awkward_book, tmp_path):
-    run_in_batches(spark, tables, tmp_path, "rescore_changed_accounts")
-    stored = StoredTable(Folder(spark, tmp_path / "out" / "current_scores")).read()
+def test_rescoring_equals_scoring_afresh_also_after_the_card_changes(
+    spark, tables, awkward_book, tmp_path
+):
+    stored = StoredTable(Folder(spark, tmp_path / "out" / "current_scores"))
     afresh = f"""WITH {MERGED} SELECT id, score FROM ({scored_by_cards("merged_book")})
                  WHERE scorecard = 'champion'"""
-    assert_same(stored.select("id", "score"), run_sql(awkward_book, afresh))
+    run_in_batches(spark, tables, tmp_path, "rescore_changed_accounts")
+    assert len(stored.versions_in_use()) == N_PARTS + 1
+    assert_same(stored.read().select("id", "score"), run_sql(awkward_book, afresh))
+
+    stricter = [{**term, "coef": term["coef"] + 0.25} for term in tables["scorecard_terms"]]
+    changed = {**tables, "scorecard_terms": stricter}
+    one_batch = deliver(tmp_path / "later", changed, [1])
+    JOBS["rescore_changed_accounts"](spark, one_batch, str(tmp_path / "out"))
+    whole_book = books.write(tmp_path / "whole", changed)
+    assert_same(stored.read().select("id", "score"), run_sql(whole_book, afresh))
 
 
-def test_reports_without_use_are_set_aside(spark, awkward_book, tmp_path):
-    JOBS["attach_outcome_labels"](spark, awkward_book, str(tmp_path))
+def test_reports_without_use_are_set_aside_across_batches(spark, tables, awkward_book, tmp_path):
+    run_in_batches(spark, tables, tmp_path, "attach_outcome_labels")
     expected = """
         SELECT DISTINCT *, if(defaulted IN (0, 1), 'unknown_account', 'invalid_outcome') AS reason
         FROM outcome_reports
         WHERE (defaulted IN (0, 1) AND id IN (SELECT id FROM accounts)) IS NOT TRUE"""
-    set_aside = StoredTable(Folder(spark, tmp_path / "unusable_reports")).read()
+    set_aside = StoredTable(Folder(spark, tmp_path / "out" / "unusable_reports")).read()
     assert_same(set_aside, run_sql(awkward_book, expected))

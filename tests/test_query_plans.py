@@ -8,33 +8,48 @@ from riskloom.catalog import jobs
 from riskloom.operators.features import rename_columns
 from riskloom.operators.history import roll_forward
 from riskloom.plans.inputs import book, stored_scorecards
+from riskloom.sources.folders import Folder
+from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_input
+from tests.comparing import physical_plan
 
 JOBS = jobs()
 JVM_COMPILE_LIMIT = 8000
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark):
     """The physical plan as it would be for tables too large to broadcast."""
     settings = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.maxMetadataStringLength": "2000",
     }
-
-    def explain(rows, mode: str = "simple") -> str:
-        capsys.readouterr()
-        rows.explain(mode)
-        return capsys.readouterr().out
-
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield explain
+    yield physical_plan
     for name in settings:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def all_plans_of(spark, small_book, plan_of, monkeypatch):
+    """A job's last plan and those of all its checkpoints, which the last one does not show."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def run(name: str) -> str:
+        last = plan_of(JOBS[name](spark, small_book))
+        return "\n".join([*plans, last])
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording)
+    return run
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -61,6 +76,8 @@ def test_row_by_row_jobs_neither_shuffle_nor_call_python(spark, small_book, plan
         "latest_scored_accounts",
         "roc_ks_curve",
         "decile_gains",
+        "cutoff_for_approval_target",
+        "auc_difference_test",
         "auc_confidence_interval",
         "model_swap_sets",
         "prediction_flips",
@@ -68,9 +85,32 @@ def test_row_by_row_jobs_neither_shuffle_nor_call_python(spark, small_book, plan
         "feature_drift",
     ],
 )
-def test_no_job_gathers_rows_in_one_task_or_pairs_them_all(spark, small_book, plan_of, name):
-    plan = plan_of(JOBS[name](spark, small_book))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
+def test_no_job_gathers_rows_in_one_task_or_pairs_them_all(all_plans_of, name):
+    plans = all_plans_of(name)
+    assert "FileScan parquet" in plans
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plans)
+
+
+def test_a_merge_scans_the_stored_table_once_and_moves_only_the_changes(
+    spark, tmp_path, plan_of, monkeypatch
+):
+    def assert_base_stays(plan: str) -> None:
+        (scan,) = [line for line in plan.splitlines() if "v000001/rows" in line]
+        assert "Bucketed: true" in scan and shuffles(plan) == 1
+
+    table = StoredTable(Folder(spark, tmp_path / "it's a table"), ["id"], ["version"])
+    table.replace(spark.range(1000).selectExpr("id", "0 AS version"))
+    plans, write_table = [], Folder.write_table
+
+    def recording(folder, name, rows):
+        plans.append(plan_of(rows))
+        write_table(folder, name, rows)
+
+    monkeypatch.setattr(Folder, "write_table", recording)
+    table.merge(spark.range(990, 1010).selectExpr("id", "1 AS version"))
+    assert_base_stays(plans[0])
+    assert_base_stays(plan_of(table.read()))
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 990, 1: 20}
 
 
 def test_running_totals_move_each_range_only_once(spark, small_book, plan_of):

@@ -1,17 +1,19 @@
-"""The points scale, and both ways of applying scorecards."""
+"""The points scale, and applying scorecards."""
 
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.columns import NUMERIC_FEATURES, WOE_CANDIDATES
 from riskloom.functions.risk import STANDARD_SCALE, ScoreScale
-from riskloom.operators import scorecards
-from riskloom.operators.scorecards import JoinedScorecards, Scorecard
-from riskloom.plans import monitoring, monitoring_sql, scoring, scoring_sql, upkeep
-from riskloom.plans.inputs import stored_scorecard, stored_scorecards
+from riskloom.operators.encoding import Interval, WoeEncoding
+from riskloom.operators.scorecards import Scorecard
+from riskloom.plans import scoring, scoring_sql, upkeep
+from riskloom.plans.inputs import book, stored_scorecard, stored_scorecards
 from riskloom.streaming.accounts import stream_score_updates
-from tests.comparing import assert_same, run_sql
+from tests import books
+from tests.comparing import assert_same, physical_plan, run_sql
 
 
 def test_the_standard_scale(table):
@@ -27,25 +29,34 @@ def test_another_scale(spark):
     assert spark.range(1).select(scale.score(F.log(F.lit(4.0)))).first()[0] == pytest.approx(460)
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (scoring.scorecard_woe_lookup, scoring_sql.SCORECARD_WOE_LOOKUP),
-        (scoring.credit_scores, scoring_sql.CREDIT_SCORES),
-        (monitoring.feature_drift, monitoring_sql.FEATURE_DRIFT),
-        (monitoring.score_band_migration, monitoring_sql.SCORE_BAND_MIGRATION),
-    ],
-    ids=["lookup", "scores", "drift", "migration"],
-)
-def test_scorecards_too_large_to_inline_give_the_same(monkeypatch, spark, awkward_book, job, sql):
-    monkeypatch.setattr(scorecards, "MAX_INLINE_ROWS", 3)
-    assert isinstance(stored_scorecards(spark, awkward_book), JoinedScorecards)
-    assert_same(job(spark, awkward_book), run_sql(awkward_book, sql))
+def test_thousands_of_other_bins_change_neither_scores_nor_plan(spark, awkward_book, tmp_path):
+    tables = books.awkward()
+    for feature in WOE_CANDIDATES:
+        term = {"scorecard": "fine", "feature": feature}
+        tables["scorecard_terms"].append({**term, "coef": 0.1})
+        tables["scorecard_bins"] += [
+            {**term, "bin_idx": n, "lower_bound": n**3, "upper_bound": (n + 1) ** 3, "woe": n % 3 - 1}
+            for n in range(100)
+        ]
+    larger_book = books.write(tmp_path, tables)
+    scores = stored_scorecards(spark, larger_book).scores(book(spark, larger_book), ["id"])
+    assert "Exchange" not in physical_plan(scores)
+    assert_same(scores, run_sql(larger_book, scoring_sql.CREDIT_SCORES))
+    others = scores.where("scorecard <> 'fine'")
+    assert_same(others, scoring.credit_scores(spark, awkward_book), tolerance=0)
+
+
+def test_a_reloaded_scorecard_reads_its_own_features(spark, table):
+    bins = {"income": [Interval(0, 0.0, 10.0, 0.8), Interval(1, 10.0, 99.0, -0.8)]}
+    card = Scorecard({"intercept": -1.0, "income": 1.0}, WoeEncoding(bins, {"income"}))
+    reloaded = Scorecard.load(*card.to_tables(spark, "loans"), "loans")
+    log_odds = table([(5,), (50,)], "income int").select(reloaded.log_odds()).collect()
+    assert [value for (value,) in log_odds] == pytest.approx([-0.2, -1.8])
 
 
 def test_a_scorecard_survives_being_stored(spark, awkward_book):
     card = stored_scorecard(spark, awkward_book, "champion")
-    assert Scorecard.load(*card.to_tables(spark, "copy"), "copy") == card
+    assert Scorecard.load(*card.to_tables(spark, "copy"), "copy", NUMERIC_FEATURES) == card
 
 
 @pytest.mark.parametrize(

@@ -1,11 +1,14 @@
 """Stopping, restarting and rerunning the stages. Few trees are enough for that."""
 
 from dataclasses import replace
+from itertools import product
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from riskloom.columns import MODEL_FEATURES, NUMERIC_FEATURES, WOE_CANDIDATES
+from riskloom.columns import MODEL_FEATURES, NUMERIC_FEATURES, RAW_LABEL, WOE_CANDIDATES
 from riskloom.models.boosting import BoostedTrees, BoostingParams
 from riskloom.models.tuning import Grid
 from riskloom.plans import evidence_sql, profiling_sql, stages, trees
@@ -21,7 +24,7 @@ from tests.comparing import assert_same, run_sql
 
 QUICK = Settings(boosting=BoostingParams(n_trees=3))
 
-FIRST = Stage("first", lambda flow, out: None, uses=("seed",))
+FIRST = Stage("first", lambda flow, out: None, reads=("accounts",), uses=("seed",))
 SECOND = Stage("second", lambda flow, out: None, needs=(FIRST,), uses=("n_bins",))
 
 
@@ -128,6 +131,40 @@ def test_a_book_without_any_signal_still_gets_models(spark, tmp_path):
     ]
 
 
+def test_saved_models_score_later_books(spark, small_book, sample_book, tmp_path):
+    def score(folder: str):
+        scores = stages.score_with_saved_models(spark, folder, str(tmp_path / "out"), QUICK)
+        return scores.toPandas().set_index("id").sort_index()
+
+    original = score(small_book)
+    accounts = pq.read_table(f"{small_book}/accounts.parquet")
+    pq.write_table(accounts.drop_columns(RAW_LABEL), tmp_path / "accounts.parquet")
+    assert score(str(tmp_path)).equals(original.assign(split="unlabelled"))
+
+    held_out = original.query("split == 'test'")
+    remaining = [account for account in accounts.to_pylist() if account["id"] in held_out.index]
+    assert score(books.write(tmp_path / "later", {"accounts": remaining})).equals(held_out)
+
+
+def test_later_stages_start_from_exported_csv_tables(spark, awkward_book, tmp_path):
+    report = stages.export_stage_tables(spark, awkward_book, str(tmp_path)).toPandas()
+    folders = {"x_{}": "encoded", "x_{}_scaled": "standardised", "y_{}": "labels", "x_{}_woe": "woe"}
+    assert report.table_name.nunique() == 8
+    for (name, folder), split in product(folders.items(), ("train", "test")):
+        rows = pd.concat(map(pd.read_csv, tmp_path.glob(f"*/*/{folder}/split={split}/*.csv")))
+        own = report[report.table_name == name.format(split)].sort_values("column_no")
+        assert own.column_name.tolist() == ["id", *rows.columns[1:]]
+        figures = [rows.isna().sum(), rows.min(), rows.max(), rows.astype(float).abs().sum(min_count=1)]
+        assert set(own.n_rows) == {len(rows)}
+        assert np.allclose(own.loc[:, "n_null":].T, figures, rtol=1e-9, equal_nan=True)
+
+    from_csv = stages.credit_risk_full_run(
+        spark, awkward_book, str(tmp_path), replace(QUICK, table_format="csv")
+    )
+    assert version_numbers(Workflow(spark, None, str(tmp_path)), STAGES) == [1] * 5
+    assert_same(from_csv, stages.credit_risk_full_run(spark, awkward_book, settings=QUICK))
+
+
 def test_the_search_keeps_the_best_model(spark, small_book, one_class_book, tmp_path):
     grid = Grid(depths=(1, 2), rates=(0.2,), tree_counts=(1, 3))
     trials = trees.gbdt_parameter_search(spark, small_book, str(tmp_path), grid=grid)
