@@ -65,8 +65,9 @@ def close_pairs(
     stops = np.append(starts[1:], len(tiles))
     sides = tiles["side"].to_numpy()
     middles = starts + np.add.reduceat(sides < 0, starts, dtype=np.int64)
+    with_pairs = np.column_stack([starts, middles, stops])[stops - starts > 1]
     found, n_found = [], 0
-    for start, middle, stop in np.column_stack([starts, middles, stops])[stops - starts > 1].tolist():
+    for start, middle, stop in with_pairs.tolist():
         if sides[start] == 0:
             left = right = slice(start, stop)
         else:

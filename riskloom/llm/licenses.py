@@ -178,10 +178,13 @@ def _places(tokens: Column, phrases: Notices) -> Column:
     nowhere = F.array().cast("array<struct<start: int, label: string>>")
 
     def places_of(label: str, phrase: list[str]) -> Column:
-        starts = F.filter(
-            positions(F.size(tokens)), lambda at: F.slice(tokens, at + 1, len(phrase)) == F.lit(phrase)
-        )
-        places = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(label).alias("label")))
+        def stands_at(start: Column) -> Column:
+            return F.slice(tokens, start + 1, len(phrase)) == F.lit(phrase)
+
+        def labelled(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.lit(label).alias("label"))
+
+        places = F.transform(F.filter(positions(F.size(tokens)), stands_at), labelled)
         return F.when(F.array_contains(tokens, max(phrase, key=len)), places).otherwise(nowhere)
 
     return F.concat(nowhere, *[places_of(label, _tokens(wording)) for label, wording in phrases])
@@ -198,5 +201,5 @@ def _summary(matched: Column, measured: Column) -> dict[str, Column]:
         "last_word": F.array_max(places["start"]).cast("bigint"),
         "base_labels": base_labels,
         "labels": F.coalesce(labels, base_labels),
-        "score": F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce(matched["score"], F.lit(0.0))),
+        "score": F.coalesce(F.when(F.size(places) > 0, 1.0), matched["score"], F.lit(0.0)),
     }

@@ -195,7 +195,8 @@ def _packing_rounds(
 
 def _repack(pieces: pa.Table, capacity: int) -> pa.Table:
     """Pack one partition anew unless that is worse, and mark what it should pass on."""
-    pieces = pieces.sort_by([("length", "descending"), ("draw", "ascending"), ("item", "ascending")])
+    longest_first = [("length", "descending"), ("draw", "ascending"), ("item", "ascending")]
+    pieces = pieces.sort_by(longest_first)
     lengths, items, draws = (pieces[name].to_numpy() for name in ("length", "item", "draw"))
     firsts, offsets = best_fit(lengths, capacity)
     placement = items[firsts], offsets, draws[firsts]

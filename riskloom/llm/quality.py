@@ -59,9 +59,9 @@ def apply_quality_rules(
 
     ``host`` may be an expression, such as the host part of a URL; null is a host of its own. A
     null or empty text has no words, fails and stays as it is. Rows with the same id count as one
-    document, and each gets its own verdict. A row without an id is not counted but loses its
-    host's boilerplate too. A value at a limit passes. Texts of any length are read whole, other
-    columns pass through, and no rows give no rows.
+    document; they share a verdict only if they have the same text too. A row without an id is not
+    counted but loses its host's boilerplate. A value at a limit passes. Texts of any length are
+    read whole, other columns pass through, and no rows give no rows.
     """
     boilerplate = _boilerplate(docs, host, rules)
     measures = text_measures(F.col("text"), rules.repeat_window)
@@ -86,7 +86,7 @@ def text_measures(text: Column, repeat_window: int = 8) -> Column:
             let(worded_lines, _n_repeats),
             _n_repeat_words(all_words, repeat_window),
         )
-        return F.struct(*[count.cast("bigint").alias(name) for name, count in zip(MEASURES, counts)])
+        return F.struct(*[n.cast("bigint").alias(name) for name, n in zip(MEASURES, counts)])
 
     return let(words(text), measure)
 
@@ -110,13 +110,13 @@ def _n_repeat_words(all_words: Column, size: int) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def n_covered(ascending: Column) -> Column:
-        newly_covered = F.transform(
-            ascending, lambda start, place: F.least(start - F.get(ascending, place - 1), F.lit(size))
-        )
-        return F.aggregate(newly_covered, F.lit(0), lambda total, count: total + count)
+        steps = F.transform(ascending, lambda start, place: start - F.get(ascending, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(size)))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    windows = F.transform(starts, lambda at: F.struct(window(at).alias("window"), at.alias("start")))
+    windows = F.transform(
+        starts, lambda start: F.struct(window(start).alias("window"), start.alias("start"))
+    )
     exact = let(let(F.sort_array(windows), repeated_starts), n_covered)
     return F.when(let(hashes, _n_repeats) > 0, exact).otherwise(0)
 

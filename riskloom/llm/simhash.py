@@ -42,7 +42,8 @@ def simhash_groups(
     """
     if shingle_words < 1 or not 0 <= max_distance <= BITS - BLOCKS_PER_KEY:
         raise ValueError("Shingles need a word, and the distance must leave three bits to agree.")
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
+    text = or_empty("text").cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), text)
     prints = settle(
         map_batches(texts, _fingerprints, "doc_id bigint, fingerprint bigint", size=shingle_words)
     )

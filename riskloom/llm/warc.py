@@ -33,6 +33,7 @@ FILE_BYTES = 2**30
 MAX_GAP_BYTES = 2**18
 MAX_READ_BYTES = 2**22
 
+PAYLOAD_TYPE = "text/html; charset=utf-8"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _DESCRIPTION = [
@@ -173,7 +174,7 @@ def _write_files(batches: Batches, folder_uri: str, date: str, file_bytes: int)
             offset = file.write(_info_record(name, date))
             for page in chain([first_page], pages):
                 length = file.write(_page_record(page, date))
-                entries.append({**_describe(page), "file": name, "offset": offset, "length": length})
+                entries.append(dict(_describe(page), file=name, offset=offset, length=length))
                 offset += length
                 if len(entries) == _ENTRIES_AT_ONCE:
                     yield pa.RecordBatch.from_pylist(entries, _INDEX)
@@ -217,7 +218,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "Content-Type": "application/http; msgtype=response",
         "Page-ID": page["page_id"],
     }
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(page["payload"])}
+    http_fields = {"Content-Type": PAYLOAD_TYPE, "Content-Length": len(page["payload"])}
     http_head = _head("HTTP/1.1 200 OK", http_fields)
     if not original:
         return _record(fields, http_head + page["payload"])

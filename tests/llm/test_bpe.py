@@ -88,13 +88,16 @@ def test_a_full_cache_changes_nothing(monkeypatch):
 
 
 def test_awkward_documents_make_the_round_trip(documents, tokenizer_path):
-    rows = [*corpora.awkward(), (1, corpora.prose(6, 5000).replace(" ", "").replace("1", "th"), "s")]
+    rows = [
+        *corpora.awkward(), (1, corpora.prose(6, 5000).replace(" ", "").replace("1", "th"), "s")
+    ]
     rows.append((2, "international" * 5000, "s"))
     ids = encode_documents(corpora.with_clashing_columns(documents(rows)), tokenizer_path)
     found = decode_documents(ids, tokenizer_path).collect()
     expected = [(doc_id, brute.token_ids(tokenizer_path, text)) for doc_id, text, _ in rows]
     assert Counter((row.doc_id, *row.ids, row.text) for row in found) == Counter(
-        (doc_id, *ids, brute.tokenizer(tokenizer_path).decode(ids, False)) for doc_id, ids in expected
+        (doc_id, *ids, brute.tokenizer(tokenizer_path).decode(ids, False))
+        for doc_id, ids in expected
     )
 
 

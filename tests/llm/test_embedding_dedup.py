@@ -25,7 +25,9 @@ def pairs_at(cosine: float, count: int) -> tuple[np.ndarray, np.ndarray]:
 def test_copies_hot_groups_and_odd_vectors_match_brute_force(table):
     random = np.random.default_rng(1)
     centre = random.standard_normal(32)
-    vectors = [*random.standard_normal((100, 32)), *(centre + 0.1 * random.standard_normal((60, 32)))]
+    vectors = [
+        *random.standard_normal((100, 32)), *(centre + 0.1 * random.standard_normal((60, 32)))
+    ]
     vectors += [centre] * 5 + [1e30 * centre, -centre, np.append(centre, 0), vectors[0]]
     rows = [(n * 13 % 173, vector.tolist()) for n, vector in enumerate(vectors)]
     odd = [None, [], [0.0] * 32, [math.nan] * 32, [math.inf] * 32, [None, *centre[1:].tolist()]]

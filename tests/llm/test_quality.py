@@ -35,7 +35,11 @@ def test_boilerplate_is_counted_per_host_and_must_be_above_both_limits(documents
     menu = prose(0, 30)
     hosts = {"often": (6, 6), "few": (5, 5), "diluted": (6, 12)}
     rows = [
-        (host_no * 100 + n, f"{menu * (n < n_with_menu)}\n{prose(1 + n, 28 + n)}", f"http://{host}/{n}")
+        (
+            host_no * 100 + n,
+            f"{menu * (n < n_with_menu)}\n{prose(1 + n, 28 + n)}",
+            f"http://{host}/{n}",
+        )
         for host_no, (host, (n_with_menu, n_documents)) in enumerate(hosts.items())
         for n in range(n_documents)
     ]

@@ -12,7 +12,9 @@ from riskloom.llm.warc import coalesce_ranges, originals, read_records, write_ar
 from tests.llm import corpora
 
 PAGES = "page_id bigint, url string, html string"
-RESULT = ("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
+RESULT = (
+    "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"
+)
 
 # These pages are made up for the test, the forged headers included.
 LARGE, SMALL = "é" * 50, "x" * 99
@@ -89,7 +91,8 @@ def test_a_wrong_offset_is_reported(index, folder):
 def test_ranges_are_joined_over_small_gaps_up_to_a_size():
     entries = [{"offset": offset, "length": 10} for offset in (0, 10, 25, 41, 51, 61, 71, 81)]
     runs = coalesce_ranges(entries, max_gap_bytes=5, max_read_bytes=40)
-    assert [[entry["offset"] for entry in run] for run in runs] == [[0, 10, 25], [41, 51, 61, 71], [81]]
+    offsets = [[entry["offset"] for entry in run] for run in runs]
+    assert offsets == [[0, 10, 25], [41, 51, 61, 71], [81]]
 
 
 def test_no_rows_give_an_empty_archive_that_is_not_overwritten(table, folder):
