@@ -77,7 +77,7 @@ def class_flips(calls: DataFrame, max_calls_per_task: int = MAX_CALLS_PER_TASK)
 
 
 def daily_figures(distinct_calls: DataFrame) -> DataFrame:
-    """Per model and ``score_date``: calls, failures, mean probability and predicted default rate."""
+    """Per model and day: calls, failures, mean probability and predicted default rate."""
     prob = F.when(succeeded(), F.col("prob"))
     return distinct_calls.groupBy("model_name", "score_date").agg(
         F.count("*").alias("n_calls"),

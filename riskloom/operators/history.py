@@ -65,7 +65,8 @@ def with_timeline(
     ]
     by_slot = _by_slot(statements, months)
     new = by_slot.columns[1:]
-    return accounts.join(by_slot, "id", "left").withColumn("timeline", F.array(*old, *new)).drop(*new)
+    joined = accounts.join(by_slot, "id", "left")
+    return joined.withColumn("timeline", F.array(*old, *new)).drop(*new)
 
 
 def month_end_views(
@@ -88,7 +89,8 @@ def month_end_views(
         return F.col("timeline")[F.col("step") + len(SLOTS) - slot]
 
     history = {f"{field}_{slot}": month(slot)[field] for field in HISTORY_FIELDS for slot in SLOTS}
-    dating = {"month_no": F.col("step") + snapshot_month.month, "next_status": month(0)["pay_status"]}
+    month_no = F.col("step") + snapshot_month.month
+    dating = {"month_no": month_no, "next_status": month(0)["pay_status"]}
     return add_behaviour_features(views.withColumns(history | dating).drop("timeline", "step"))
 
 

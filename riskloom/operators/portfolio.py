@@ -194,12 +194,10 @@ def _calendar_months(latest_month: int) -> list[int]:
 def history_in_words(accounts: DataFrame) -> DataFrame:
     """Each account's statuses and band of worst delay by name. An unnamed status is its number."""
     names = dict(zip(REPORTED_STATUSES, STATUS_NAMES))
+    named = [F.coalesce(recode(name, names), F.col(name).cast("string")) for name in STATUS_COLUMNS]
     return accounts.select(
         "id",
-        *[
-            F.coalesce(recode(status, names), F.col(status).cast("string")).alias(f"status_name_{n}")
-            for n, status in enumerate(STATUS_COLUMNS, start=1)
-        ],
+        *[status.alias(f"status_name_{slot}") for slot, status in enumerate(named, start=1)],
         "max_delay",
         cut("max_delay", DELAY_BAND_EDGES).alias("band_idx"),
         cut("max_delay", DELAY_BAND_EDGES, labels=DELAY_BAND_NAMES).alias("band_name"),

@@ -80,7 +80,9 @@ def fitted_scorecard_decisions(
 
     card = stored_scorecard(spark, data_dir, FITTED, cards_dir)
     champion = stored_scorecard(spark, data_dir, SCORECARD_IN_SERVICE, cards_dir)
-    rival = decision_at(STANDARD_SCALE.score(champion.log_odds()), line) if champion else F.lit(None)
+    rival = F.lit(None)
+    if champion:
+        rival = decision_at(STANDARD_SCALE.score(champion.log_odds()), line)
     accounts, log_odds = book(spark, data_dir), F.col("log_odds")
     scored = accounts.withColumn("log_odds", card.log_odds()).withColumns(
         {"prob": probability(log_odds), "score": STANDARD_SCALE.score(log_odds)}

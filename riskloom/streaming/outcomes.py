@@ -150,7 +150,9 @@ def _recount(
 
 def _tally(known: Mapping[tuple, tuple]) -> Counter:
     """What some accounts' latest signals count for, by model and cell."""
-    labels = {account: signal[-1] for (account, is_outcome, _), signal in known.items() if is_outcome}
+    labels = {
+        account: signal[-1] for (account, is_outcome, _), signal in known.items() if is_outcome
+    }
     return Counter(
         (model_name, _CELL_OF.get((labels.get(account), signal[-1]), "n_pending"))
         for (account, is_outcome, model_name), signal in known.items()

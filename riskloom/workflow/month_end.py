@@ -14,14 +14,15 @@ from riskloom.operators.strategy import decide
 from riskloom.sources.folders import Folder
 from riskloom.workflow.runner import Stage, Workflow
 
-_REPORTED = ("id", "last_update_id", "n_statement_months", "utilization", "repay_ratio", "max_delay")
+_REPORTED = ("last_update_id", "n_statement_months", "utilization", "repay_ratio", "max_delay")
 
 
 def month_end_stages(card: Scorecard | None, snapshot_month: date, to_month: date) -> list[Stage]:
     """The stages in order. Without a ``card``, no account is decided."""
 
     def merge(flow: Workflow, out: Folder) -> None:
-        out.write_table("accounts", apply_updates(flow.raw_accounts(), flow.read("account_updates")))
+        updates = flow.read("account_updates")
+        out.write_table("accounts", apply_updates(flow.raw_accounts(), updates))
 
     def post_statements(flow: Workflow, out: Folder) -> None:
         accounts = rename_columns(flow.output(merging).read_table("accounts"))
@@ -49,5 +50,5 @@ def _decisions(snapshot: DataFrame, raw_accounts: DataFrame, card: Scorecard | N
     score = STANDARD_SCALE.score(card.log_odds()) if card else F.lit(None).cast("double")
     previous = account_features(raw_accounts).select("id", score.alias("previous_score"))
     scored = snapshot.withColumn("score", score).where(F.lit(card is not None))
-    both = scored.join(previous, "id", "left").select(*_REPORTED, "previous_score", "score")
+    both = scored.join(previous, "id", "left").select("id", *_REPORTED, "previous_score", "score")
     return decide(both).withColumn("on_watchlist", F.coalesce(is_high_risk(), F.lit(False)))

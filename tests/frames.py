@@ -47,13 +47,16 @@ def with_features(accounts: pd.DataFrame) -> pd.DataFrame:
 
 
 def book(raw: pd.DataFrame) -> pd.DataFrame:
-    labels = {name: raw[name].map(names).fillna("unknown") for name, names in CATEGORY_LABELS.items()}
+    labels = {
+        name: raw[name].map(names).fillna("unknown") for name, names in CATEGORY_LABELS.items()
+    }
     return with_features(raw.rename(columns=WORKING_NAMES).assign(**labels))
 
 
 def merged(folder: str) -> pd.DataFrame:
     versions = pd.concat([read(folder, "accounts"), read(folder, "account_updates")])
-    last = versions.sort_values(["changed_at", "update_id"], na_position="first").groupby("id").tail(1)
+    in_order = versions.sort_values(["changed_at", "update_id"], na_position="first")
+    last = in_order.groupby("id").tail(1)
     return last[last.is_closed.ne(True)].reset_index(drop=True)
 
 
@@ -63,17 +66,24 @@ def with_split(accounts: pd.DataFrame) -> pd.DataFrame:
     n_good = int(Fraction(n_test * int((known.label == 0).sum()), len(known)) + Fraction(1, 2))
     digests = pd.Series([md5(f"42:{key}".encode()).hexdigest() for key in known.id], known.index)
     quota = np.where(known.label == 0, n_good, n_test - n_good)
-    return known.assign(split=np.where(digests.groupby(known.label).rank() <= quota, "test", "train"))
+    return known.assign(
+        split=np.where(digests.groupby(known.label).rank() <= quota, "test", "train")
+    )
 
 
 def month_ends(accounts: pd.DataFrame, folder: str) -> dict[int, pd.DataFrame]:
     """The book in September to December, each moved on from the month before."""
-    statements, books = read(folder, "monthly_statements"), {9: accounts.assign(n_statement_months=0)}
+    statements = read(folder, "monthly_statements")
+    books = {9: accounts.assign(n_statement_months=0)}
     for month in (10, 11, 12):
         own = statements[statements.statement_month.astype(str) == f"2024-{month}-01"]
-        new = accounts[["id"]].merge(last_of(own, ["id"], ["posted_at", "statement_id"]), how="left")
+        new = accounts[["id"]].merge(
+            last_of(own, ["id"], ["posted_at", "statement_id"]), how="left"
+        )
         old = books[month - 1]
-        moved = {f"{name}_{n + 1}": old[f"{name}_{n}"] for name in HISTORY_FIELDS for n in range(1, 6)}
+        moved = {
+            f"{name}_{n + 1}": old[f"{name}_{n}"] for name in HISTORY_FIELDS for n in range(1, 6)
+        }
         moved |= {f"{name}_1": new[name] for name in HISTORY_FIELDS}
         moved["n_statement_months"] = old.n_statement_months + new.statement_id.notna()
         books[month] = with_features(old.assign(**moved))
@@ -108,7 +118,9 @@ def scores(accounts: pd.DataFrame, terms: pd.DataFrame, bins: pd.DataFrame) -> p
     return pd.concat(results)
 
 
-def reasons(scored: pd.DataFrame, terms: pd.DataFrame, bins: pd.DataFrame, name: str) -> pd.DataFrame:
+def reasons(
+    scored: pd.DataFrame, terms: pd.DataFrame, bins: pd.DataFrame, name: str
+) -> pd.DataFrame:
     declined, losses = scored[(scored.scorecard == name) & (scored.score < 580)], []
     priced = bins[(bins.scorecard == name) & (bins.feature != "intercept")].merge(terms)
     for feature, own in priced.groupby("feature"):

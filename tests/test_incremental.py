@@ -129,7 +129,8 @@ def test_a_dated_log_reads_only_the_dates_of_a_batch(spark, table, tmp_path):
     log.add(events([(1, first), (2, second), (2, second)]))
     for file in tmp_path.glob(f"day={first}/*.parquet"):
         file.write_text("corrupted on purpose")
-    assert sorted(log.add(events([(2, second), (3, second)])).collect()) == [(2, second), (3, second)]
+    of_the_day = log.add(events([(2, second), (3, second)]))
+    assert sorted(of_the_day.collect()) == [(2, second), (3, second)]
 
 
 def run_in_batches(spark, tables, tmp_path, name: str):

@@ -74,7 +74,8 @@ def profile_portfolio(data):
         groups = sorted(decoded.groupby(dimension), key=lambda group: -group[1].label.mean())
         for rank, (level, rows) in enumerate(groups, start=1):
             n, n_bad, rate = outcomes(rows)
-            yield dimension.replace("outcome", "label"), level, n, n_bad, n / len(decoded), rate, rank
+            name = dimension.replace("outcome", "label")
+            yield name, level, n, n_bad, n / len(decoded), rate, rank
 
 
 @expected_rows
@@ -132,7 +133,9 @@ def feature_correlation_matrix(data):
 
 @expected_rows
 def risk_boundary_grid(data):
-    cells = [np.floor(10 * data.known.utilization).clip(-1, 15), np.floor(10 * data.known.repay_ratio)]
+    cells = [
+        np.floor(10 * data.known.utilization).clip(-1, 15), np.floor(10 * data.known.repay_ratio)
+    ]
     for cell, rows in data.known.groupby(cells):
         yield *cell, *outcomes(rows)
 
@@ -202,9 +205,10 @@ def decile_gains(data):
 @expected_rows
 def calibration_table(data):
     for model, rows in data.models:
+        brier = ((rows.prob - rows.label) ** 2).mean()
         for band, own in rows.groupby(np.floor(20 * rows.prob).clip(upper=19)):
             n, n_bad, rate = outcomes(own)
-            yield model, band, n, n_bad, own.prob.mean(), rate, ((rows.prob - rows.label) ** 2).mean()
+            yield model, band, n, n_bad, own.prob.mean(), rate, brier
 
 
 @expected_rows
@@ -218,7 +222,8 @@ def model_swap_sets(data):
 @expected_rows
 def auc_confidence_interval(data):
     for model, rows in data.models:
-        auc, error = pair_auc(rows.label, rows.prob), standard_error(placements(rows.label, rows.prob))
+        auc = pair_auc(rows.label, rows.prob)
+        error = standard_error(placements(rows.label, rows.prob))
         yield model, len(rows), auc, error, *np.clip([auc - 1.96 * error, auc + 1.96 * error], 0, 1)
 
 
@@ -360,7 +365,9 @@ def month_end_book_run(data):
 @pytest.fixture(scope="module")
 def data(awkward_book):
     raw, terms, bins = (
-        frames.read(awkward_book, name) for name in ("accounts", "scorecard_terms", "scorecard_bins")
+        frames.read(awkward_book, name) for name in (
+            "accounts", "scorecard_terms", "scorecard_bins"
+        )
     )
     book = frames.book(raw)
     known, months = frames.with_split(book), frames.month_ends(book, awkward_book)

@@ -55,7 +55,9 @@ def test_decisions_follow_from_the_stored_card(spark, awkward_book, one_class_bo
     own, champion = (scores[scores.scorecard == name] for name in ("fitted", "champion"))
     for row, rival in zip(own.itertuples(), champion.decision):
         listed = reasons.loc[reasons.id == row.id, ["feature", "points_lost"]].to_numpy().ravel()
-        expected.append((row.id, row.prob, row.score, row.decision, *[*listed, *[None] * 6][:6], rival))
+        expected.append(
+            (row.id, row.prob, row.score, row.decision, *[*listed, *[None] * 6][:6], rival)
+        )
     frames.assert_rows(decisions.collect(), expected)
 
     reports = (Folder(spark, tmp_path) / "trial_reports").current_version()
@@ -72,11 +74,13 @@ def test_the_better_card_is_promoted_and_a_stop_changes_nothing(
     usable = frames.read(small_book, "outcome_reports").query("defaulted in (0, 1)")
     reported = frames.last_of(usable, ["id"], ["reported_at", "report_id"])
     corrected = frames.book(frames.merged(small_book)).merge(reported, "left", "id")
-    accounts = frames.with_split(corrected.assign(label=corrected.defaulted.fillna(corrected.label)))
+    accounts = frames.with_split(
+        corrected.assign(label=corrected.defaulted.fillna(corrected.label))
+    )
     terms, bins = published(spark, tmp_path / "service_scorecards")
 
-    figures = {}
-    for card, test in frames.scores(accounts.query("split == 'test'"), terms, bins).groupby("scorecard"):
+    figures, scores = {}, frames.scores(accounts.query("split == 'test'"), terms, bins)
+    for card, test in scores.groupby("scorecard"):
         n_features = ((terms.scorecard == card) & (terms.feature != "intercept")).sum()
         power = [measure(test.label, test.log_odds.round(9)) for measure in (pair_auc, frames.ks)]
         sizes = len(accounts) - len(test), len(test), n_features
@@ -101,10 +105,14 @@ def test_the_backtest_scores_each_month_end_as_its_own_book(
     raw = frames.read(awkward_book, "accounts")
     months, expected = frames.month_ends(frames.book(raw), awkward_book), []
     for month in (9, 10, 11):
-        then = raw.assign(**{name: months[month][working] for name, working in WORKING_NAMES.items()})
+        then = raw.assign(
+            **{name: months[month][working] for name, working in WORKING_NAMES.items()}
+        )
         then = then[list(ACCOUNT_COLUMNS)].assign(next_status=months[month + 1].pay_status_1)
         then.to_parquet(tmp_path / f"{month}.parquet")
-        scores = bundle.score(spark.read.parquet(str(tmp_path / f"{month}.parquet")), ["next_status"])
+        scores = bundle.score(
+            spark.read.parquet(str(tmp_path / f"{month}.parquet")), ["next_status"]
+        )
         known = scores.toPandas().dropna()
         labels = (known.next_status > 0).astype(int)
         for model, probs in (("logistic_regression", known.lr_prob), ("gbdt", known.gbdt_prob)):
@@ -129,6 +137,8 @@ def test_a_month_end_repeats_only_what_is_unfinished_or_out_of_date(monkeypatch,
 
     for name, expected in (("scorecard_terms", [1, 1, 2]), ("monthly_statements", [1, 2, 3])):
         books.write(tmp_path / "data", {name: tables[name][::2]})
-        assert_same(upkeep.month_end_book_run(spark, data, out), upkeep.month_end_book_run(spark, data))
+        assert_same(
+            upkeep.month_end_book_run(spark, data, out), upkeep.month_end_book_run(spark, data)
+        )
         assert finished() == expected
     assert upkeep.month_end_book_run(spark, data, out, scorecard="bins only").isEmpty()

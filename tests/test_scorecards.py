@@ -35,7 +35,7 @@ def test_thousands_of_other_bins_change_neither_scores_nor_plan(spark, awkward_b
         term = {"scorecard": "fine", "feature": feature}
         tables["scorecard_terms"].append({**term, "coef": 0.1})
         tables["scorecard_bins"] += [
-            {**term, "bin_idx": n, "lower_bound": n**3, "upper_bound": (n + 1) ** 3, "woe": n % 3 - 1}
+            dict(term, bin_idx=n, lower_bound=n**3, upper_bound=(n + 1) ** 3, woe=n % 3 - 1)
             for n in range(100)
         ]
     larger_book = books.write(tmp_path, tables)

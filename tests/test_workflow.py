@@ -148,13 +148,17 @@ def test_saved_models_score_later_books(spark, small_book, sample_book, tmp_path
 
 def test_later_stages_start_from_exported_csv_tables(spark, awkward_book, tmp_path):
     report = stages.export_stage_tables(spark, awkward_book, str(tmp_path)).toPandas()
-    folders = {"x_{}": "encoded", "x_{}_scaled": "standardised", "y_{}": "labels", "x_{}_woe": "woe"}
+    folders = {
+        "x_{}": "encoded", "x_{}_scaled": "standardised", "y_{}": "labels", "x_{}_woe": "woe"
+    }
     assert report.table_name.nunique() == 8
     for (name, folder), split in product(folders.items(), ("train", "test")):
         rows = pd.concat(map(pd.read_csv, tmp_path.glob(f"*/*/{folder}/split={split}/*.csv")))
         own = report[report.table_name == name.format(split)].sort_values("column_no")
         assert own.column_name.tolist() == ["id", *rows.columns[1:]]
-        figures = [rows.isna().sum(), rows.min(), rows.max(), rows.astype(float).abs().sum(min_count=1)]
+        figures = [
+            rows.isna().sum(), rows.min(), rows.max(), rows.astype(float).abs().sum(min_count=1)
+        ]
         assert set(own.n_rows) == {len(rows)}
         assert np.allclose(own.loc[:, "n_null":].T, figures, rtol=1e-9, equal_nan=True)
 
