@@ -1,8 +1,8 @@
 """Removing passages that an earlier document also has, by seeding and extending matches.
 
-1. Winnowing (Schleimer et al., 2003) picks from every window of ``min_words`` words the shingle
-   with the smallest hash as its anchor. Equal windows pick the same one, and neighbouring windows
-   mostly do, so only about a fifth of all positions are shuffled.
+1. Winnowing picks from every window of ``min_words`` words the shingle with the smallest hash as
+   its anchor. Equal windows pick the same one, and neighbouring windows mostly do, so only about a
+   fifth of all positions are shuffled.
 2. Anchors that occur more than once are seeds. Each seed is joined with its anchor's first
    occurrence alone, which keeps the pairs linear in the number of copies, and the match is
    extended word by word to the left and to the right.
@@ -11,18 +11,16 @@
 4. Overlapping matches are merged into maximal repeats.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import TEXT_KEY, settle, text_key, with_findings, with_salt
-from riskloom.llm.text import BLANKS, digest, let, positions
+from riskloom.llm.text import digest, let, positions, words
+from riskloom.llm.winnowing import Words, winnow, word_bounds
 from riskloom.llm.workers import Batches, map_batches, text_slices
+from riskloom.session import task_count
 
 _ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, position int, salt int, last_salt int"
 _CONTEXT_SCHEMA = (
@@ -31,8 +29,8 @@ _CONTEXT_SCHEMA = (
 )
 _MATCHES = "array<struct<start: int, stop: int, window: binary>>"
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_IS_IN_WORD = ~np.isin(np.arange(256), list(BLANKS.encode()))
+# A first seed is copied once per salt. With fewer tasks than this, salts are merged to save copies.
+_TASKS_FOR_ALL_SALTS = 4096
 
 
 def remove_repeated_passages(
@@ -45,25 +43,22 @@ def remove_repeated_passages(
     with nothing. Rows with the same id take nothing from each other. Texts of any length are read
     whole, other columns pass through, and no rows give no rows.
     """
-    passages = repeated_passages(docs, min_words, shingle_words)
-    per_text = passages.groupBy(*TEXT_KEY).agg(
-        F.sort_array(F.collect_list(F.array("start", "stop"))).alias("spans"),
-        F.sum(F.col("stop") - F.col("start")).alias("n_removed"),
-    )
+    passages = settle(repeated_passages(docs, min_words, shingle_words))
     cut = F.arrow_udf(_cut_texts, "binary")
 
     def shortened(found: Column, _: Column) -> dict[str, Column]:
         affected = F.when(found.isNotNull(), F.col("text").cast("binary"))
+        remains = cut(affected, found["starts"], found["stops"]).cast("string")
         return {
-            "text": F.coalesce(cut(affected, found["spans"]).cast("string"), "text"),
-            "n_removed": F.coalesce(found["n_removed"], F.lit(0)),
+            "text": F.coalesce(remains, "text"),
+            "n_removed": F.coalesce(found["n_words"], F.lit(0)),
         }
 
-    return with_findings(docs, settle(per_text), shortened)
+    return with_findings(docs, passages, shortened)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 13, shingle_words: int = 5) -> DataFrame:
-    """Per text, the maximal runs of words from ``start`` up to ``stop`` that are repeats.
+    """Per text, the ``starts`` and ``stops`` of its maximal repeats, and their ``n_words``.
 
     A word is a repeat if it lies in a window of ``min_words`` words that a document with a smaller
     ``doc_id`` also has. ``shingle_words`` affects only the cost: shorter shingles give fewer
@@ -79,35 +74,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 13, shingle_words: int =
         chosen = seeded.select(*TEXT_KEY, "text", F.col(seeds).alias("seeds"))
         return map_batches(chosen, _contexts, _CONTEXT_SCHEMA, **sizes)
 
-    extended = settle(_extended(contexts("later"), contexts("first"), min_words))
-    matched = extended.where(F.col("window").isNull())
-    unreached = extended.where(F.col("window").isNotNull())
-    return _maximal(matched.unionByName(_seen_earlier(unreached)))
-
-
-class Anchors(NamedTuple):
-    """A text's anchors in order, each with the words that the windows which picked it span."""
-
-    hash: np.ndarray
-    position: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-
-
-def winnow(words: list[bytes], min_words: int, shingle_words: int) -> Anchors:
-    """The shingles that have the smallest hash in some window; in a tie, the leftmost."""
-    n_windows = len(words) - min_words + 1
-    if n_windows < 1:
-        return Anchors(*[np.empty(0, np.int64)] * 4)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    shingles = word_hashes
-    for step in range(1, shingle_words):
-        shingles = shingles[:-1] * _ODD_MULTIPLIER + word_hashes[step:]
-    in_window = sliding_window_view(shingles, min_words - shingle_words + 1).argmin(axis=1)
-    picks = in_window + np.arange(n_windows)
-    changes = np.flatnonzero(picks[1:] != picks[:-1])
-    firsts, lasts = np.append(0, changes + 1), np.append(changes, n_windows - 1)
-    return Anchors(shingles[picks[firsts]].view(np.int64), picks[firsts], firsts, lasts + min_words)
+    ranges = _extended(contexts("later"), contexts("first"), min_words)
+    is_match = F.col("window").isNull()
+    # A text's ranges lie in as many tasks, so there is nothing to combine before the shuffle.
+    per_text = ranges.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(
+        F.collect_list(F.when(is_match, F.col("start"))).alias("starts"),
+        F.collect_list(F.when(is_match, F.col("stop"))).alias("stops"),
+        F.collect_list(F.when(~is_match, F.struct("start", "window"))).alias("unreached"),
+    )
+    extended = settle(_maximal(per_text))
+    further = _seen_earlier(extended.select(*TEXT_KEY, F.inline("unreached"))).select(
+        *TEXT_KEY, F.array("start"), F.array(F.col("start") + min_words)
+    )
+    both = extended.drop("unreached").where(F.size("starts") > 0).union(further)
+    ends = [F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "stops")]
+    lengths = F.zip_with("starts", "stops", lambda start, stop: stop - start)
+    n_words = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda total, length: total + length)
+    return _maximal(both.groupBy(*TEXT_KEY).agg(*ends)).withColumn("n_words", n_words)
 
 
 def _seeds(texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
@@ -127,8 +110,13 @@ def _seeds(texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
             "last_salt": F.max("last_salt").over(together),
         }
     ).where("n_slices > 1 OR last_salt > 0")
-    first = F.when(F.col("is_first"), F.struct("position", F.col("last_salt").alias("salt")))
-    later = F.when(~F.col("is_first"), F.struct("position", "salt"))
+
+    def seed(salt: str) -> Column:
+        n_merged = max(_TASKS_FOR_ALL_SALTS // task_count(texts.sparkSession), 1)
+        return F.struct("position", F.floor(F.col(salt) / n_merged).cast("int").alias("salt"))
+
+    first = F.when(F.col("is_first"), seed("last_salt"))
+    later = F.when(~F.col("is_first"), seed("salt"))
     # A document's seeds lie in as many tasks, so there is nothing to combine before the shuffle.
     return (
         seeds.repartition("doc_id")
@@ -144,57 +132,51 @@ def _salted_anchors(batches: Batches, **sizes: int) -> Batches:
     seeds. However hot an anchor is, each of its salts thus has at most one row per slice.
     """
     for texts in text_slices(batches):
-        found = [winnow(text.as_py().split(), **sizes) for text in texts["text"]]
-        hashes = np.concatenate([anchors.hash for anchors in found])
-        places = np.concatenate([anchors.position for anchors in found]).astype(np.int32)
-        doc_ids = np.repeat(texts["doc_id"].to_numpy(), [len(anchors.hash) for anchors in found])
-        order = np.argsort(hashes, kind="stable")
-        _, firsts, counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        anchors = winnow(Words.of(texts["text"]), **sizes)
+        order = np.argsort(anchors.hash, kind="stable")
+        firsts = np.flatnonzero(np.append(True, np.diff(anchors.hash[order]) != 0))
+        counts = np.diff(firsts, append=len(order))
         salts, last_salts = np.empty((2, len(order)), np.int32)
         salts[order] = np.arange(len(order)) - np.repeat(firsts, counts)
         last_salts[order] = np.repeat(counts - 1, counts)
         yield pa.record_batch(
-            [hashes, doc_ids, places, salts, last_salts],
-            ["anchor", "doc_id", "position", "salt", "last_salt"],
+            {
+                "anchor": anchors.hash,
+                "doc_id": texts["doc_id"].take(anchors.text_no),
+                "position": anchors.position,
+                "salt": salts,
+                "last_salt": last_salts,
+            }
         )
 
 
 def _contexts(batches: Batches, **sizes: int) -> Batches:
     """Each seed with the words of all windows that picked it, ``n_before`` of them to its left."""
-    for texts in text_slices(batches):
-        texts = texts.filter(texts["seeds"].value_lengths().to_numpy() > 0)
-        if not len(texts):
-            continue
-        found = [
-            _seed_contexts(text.as_py().split(), seeds.values, sizes)
-            for text, seeds in zip(texts["text"], texts["seeds"])
-        ]
-        owners = np.repeat(np.arange(len(texts)), [len(contexts) for _, contexts in found])
-        anchors, *counts = np.concatenate([numbers for numbers, _ in found], axis=1)
+    seeded = (batch.filter(batch["seeds"].value_lengths().to_numpy() > 0) for batch in batches)
+    for texts in text_slices(seeded):
+        all_words = Words.of(texts["text"])
+        anchors = winnow(all_words, **sizes)
+        seeds = texts["seeds"].flatten()
+        owners = np.repeat(np.arange(len(texts)), texts["seeds"].value_lengths())
+        wanted = owners << 32 | seeds.field("position").to_numpy()
+        present = anchors.text_no << 32 | anchors.position
+        places = np.searchsorted(present, wanted)
+        # A seed of another text with the same id may have no anchor here.
+        is_here = np.append(present, -1)[places] == wanted
+        anchor, text_no, position, start, stop = (values[places[is_here]] for values in anchors)
         yield pa.record_batch(
-            [
-                *[texts[name].take(owners) for name in TEXT_KEY],
-                anchors,
-                *[count.astype(np.int32) for count in counts],
-                pa.array([context for _, contexts in found for context in contexts], pa.binary()),
-            ],
-            [*TEXT_KEY, "anchor", "salt", "start", "n_before", "n_words", "context"],
+            {
+                **{name: texts[name].take(text_no) for name in TEXT_KEY},
+                "anchor": anchor,
+                "salt": seeds.field("salt").filter(is_here),
+                "start": start,
+                "n_before": position - start,
+                "n_words": stop - start,
+                "context": all_words.passages(text_no, start, stop),
+            }
         )
 
 
-def _seed_contexts(
-    words: list[bytes], seeds: pa.StructArray, sizes: dict[str, int]
-) -> tuple[np.ndarray, list[bytes]]:
-    anchors = winnow(words, **sizes)
-    wanted, salts = (seeds.field(name).to_numpy() for name in ("position", "salt"))
-    places = np.searchsorted(anchors.position, wanted)
-    # A seed of another text with the same id may have no anchor here.
-    is_here = np.append(anchors.position, -1)[places] == wanted
-    anchor, position, start, stop = (values[places[is_here]] for values in anchors)
-    contexts = [b" ".join(words[low:high]) for low, high in zip(start.tolist(), stop.tolist())]
-    return np.stack([anchor, salts[is_here], start, position - start, stop - start]), contexts
-
-
 def _extended(later: DataFrame, first: DataFrame, min_words: int) -> DataFrame:
     """Word ranges of later seeds: matches with earlier documents, and unreached windows.
 
@@ -224,12 +206,12 @@ def _extended(later: DataFrame, first: DataFrame, min_words: int) -> DataFrame:
 
     def word_by_word(both: Column) -> Column:
         sides = [(both[0], F.col("n_before")), (both[1], F.col("first_n_before"))]
-        left = _n_equal(*[F.reverse(F.slice(words, 1, before)) for words, before in sides])
-        right = _n_equal(*[F.slice(words, before + 1, F.size(words)) for words, before in sides])
+        left = _n_equal(*[F.reverse(F.slice(side, 1, before)) for side, before in sides])
+        right = _n_equal(*[F.slice(side, before + 1, F.size(side)) for side, before in sides])
         reach = F.array(F.col("n_before") - left, F.col("n_before") + right)
         return let(reach, lambda ends: outcome(ends[0], ends[1], both[0]))
 
-    split = [F.split(F.col(name).cast("string"), " ") for name in ("context", "first_context")]
+    split = [words(F.col(name).cast("string")) for name in ("context", "first_context")]
     ranges = F.when(
         F.col("context") == F.col("first_context"), outcome(F.lit(0), F.col("n_words"))
     ).otherwise(let(F.array(*split), word_by_word))
@@ -255,29 +237,34 @@ def _seen_earlier(windows: DataFrame) -> DataFrame:
     return repeats.select(*windows.columns)
 
 
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Merge the word ranges of each text that overlap or touch."""
-    in_order = Window.partitionBy(*TEXT_KEY).orderBy("start")
-    reach_so_far = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("start") > reach_so_far, F.lit(True))
-    numbered = spans.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy(*TEXT_KEY, "run")
-    return runs.agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
+def _maximal(per_text: DataFrame) -> DataFrame:
+    """Merge the ranges in ``starts`` and ``stops`` that overlap or touch.
+
+    With both sorted apart, a gap lies wherever a start comes after the stop before it.
+    """
+    ordered = per_text.withColumns({"lows": F.sort_array("starts"), "highs": F.sort_array("stops")})
+
+    def has_gap_before(place: Column) -> Column:
+        return F.coalesce(F.get("lows", place) > F.get("highs", place - 1), F.lit(True))
+
+    merged = {
+        "starts": F.filter("lows", lambda _, place: has_gap_before(place)),
+        "stops": F.filter("highs", lambda _, place: has_gap_before(place + 1)),
+    }
+    return ordered.withColumns(merged).drop("lows", "highs")
 
 
-def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_texts(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     remains = [
-        _without_words(text.as_py(), ranges.as_py()) if text.is_valid else None
-        for text, ranges in zip(texts, spans)
+        _without_words(text.as_py(), first.as_py(), end.as_py()) if text.is_valid else None
+        for text, first, end in zip(texts, starts, stops)
     ]
     return pa.array(remains, pa.binary())
 
 
-def _without_words(text: bytes, spans: list[list[int]]) -> bytes:
+def _without_words(text: bytes, starts: list[int], stops: list[int]) -> bytes:
     """The text less the given ranges of words and the spaces that follow each."""
-    in_word = _IS_IN_WORD[np.frombuffer(text, np.uint8)]
-    word_starts, word_ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    starts, stops = np.array(spans).T
-    resumes, breaks = word_ends[stops - 1], np.append(word_starts[starts], len(text))
+    word_starts, word_ends = word_bounds(np.frombuffer(text, np.uint8), [0, len(text)])
+    resumes, breaks = word_ends[np.subtract(stops, 1)], [*word_starts[starts], len(text)]
     later_parts = [text[low:high].lstrip(b" ") for low, high in zip(resumes, breaks[1:])]
     return b"".join([text[: breaks[0]], *later_parts])

@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.substring_dedup import remove_repeated_passages, repeated_passages, winnow
+from riskloom.llm.substring_dedup import remove_repeated_passages, repeated_passages
+from riskloom.llm.winnowing import Words, winnow
 from tests.llm import brute, corpora
 from tests.llm.corpora import prose
 
@@ -36,6 +38,12 @@ def test_anchors_that_many_share_by_chance_lose_no_repeat(
     assert any(kept and n_removed for _, kept, n_removed in expected)
 
 
+def test_a_passage_in_thousands_of_documents_stays_in_the_first_only(documents):
+    rows = [(n, f"own{n} {prose(1, 20)} own{n}", "s") for n in range(3000)]
+    shortened = remove_repeated_passages(documents(rows).coalesce(2))
+    assert outcome(shortened) == Counter(brute.substring_dedup(rows))
+
+
 def test_repeats_are_maximal_and_what_remains_keeps_its_layout(documents):
     long, least, short = prose(1, 70), prose(2, 13), prose(3, 12)
     rows = [
@@ -43,20 +51,29 @@ def test_repeats_are_maximal_and_what_remains_keeps_its_layout(documents):
         (2, f"First\tline\n{long.replace(' ', '  ')} middle {short} x {least}\nlast", "s"),
         (3, None, "s"),
     ]
-    passages = corpora.bag(repeated_passages(documents(rows)), "doc_id", "start", "stop")
-    assert passages == Counter([(2, 2, 72), (2, 86, 99)])
+    passages = repeated_passages(documents(rows)).drop("text_hash")
+    assert passages.collect() == [(2, [2, 86], [72, 99], 83)]
     texts = dict(remove_repeated_passages(documents(rows)).select("doc_id", "text").collect())
     assert texts == {1: rows[0][1], 2: f"First\tline\nmiddle {short} x \nlast", 3: None}
 
 
-@given(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=60))
-def test_every_window_has_one_anchor_that_follows_from_its_words(words):
-    anchors = winnow(words, 6, 2)
-    spans = zip(anchors.position, anchors.start, anchors.stop)
-    picks = [(at, position) for position, low, high in spans for at in range(low, high - 5)]
-    assert picks == [
-        (at, at + winnow(list(window), 6, 2).position[0])
-        for at, window in enumerate(brute.windows(words, 6))
+def picks(texts: list[str]) -> list[tuple]:
+    """Per window of six words: its text, its start, and its anchor's place in it and hash."""
+    anchors = winnow(Words.of(pa.array(texts, pa.string())), 6, 2)
+    return [
+        (text_no, at, position - at, anchor)
+        for anchor, text_no, position, start, stop in zip(*anchors)
+        for at in range(start, stop - 5)
+    ]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a ", "b\n", "é", "a-much-longer-word  "])).map("".join)))
+def test_every_window_has_one_anchor_that_follows_from_its_words(texts):
+    assert picks(texts) == [
+        (text_no, at, *picks([" ".join(window)])[0][2:])
+        for text_no, text in enumerate(texts)
+        for at, window in enumerate(brute.windows(brute.words(text), 6))
     ]
 
 
