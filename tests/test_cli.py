@@ -35,7 +35,7 @@ def test_a_jobs_own_arguments_are_given_as_options(spark, small_book, capsys, tm
     report = StoredTable(Folder(spark, tmp_path)).read()
     assert {row.decision for row in report.collect()} == {"approve"}
     assert main([*command, "--option", "line=high"]) == main([*command, "--option", "x=1"]) == 1
-    assert "This job has: line." in capsys.readouterr().err
+    assert "This job has: line, cards_dir." in capsys.readouterr().err
 
 
 def test_an_argument_that_a_job_would_ignore_is_refused(small_book, capsys):
