@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.frames import TEXT_KEY, text_key, with_findings
-from riskloom.llm.text import ascii_lower, let, or_empty, positions, words
+from riskloom.llm.text import ascii_lower, let, or_empty, positions, run_of, words
 from riskloom.operators.lookups import local_table
 
 Notices = Sequence[tuple[str, str]]
@@ -179,7 +179,7 @@ def _places(tokens: Column, phrases: Notices) -> Column:
 
     def places_of(label: str, phrase: list[str]) -> Column:
         def stands_at(start: Column) -> Column:
-            return F.slice(tokens, start + 1, len(phrase)) == F.lit(phrase)
+            return run_of(tokens, start, len(phrase)) == " ".join(phrase)
 
         def labelled(start: Column) -> Column:
             return F.struct(start.alias("start"), F.lit(label).alias("label"))

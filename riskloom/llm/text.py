@@ -58,6 +58,14 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(nothing)
 
 
+def run_of(all_words: Column, start: Column, size: int) -> Column:
+    """Up to ``size`` words from position ``start`` on, joined by spaces.
+
+    Inside a lambda, ``slice`` copies the whole array first, which is quadratic in a text's length.
+    """
+    return F.concat_ws(" ", *[F.get(all_words, start + step) for step in range(size)])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

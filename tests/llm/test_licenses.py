@@ -64,9 +64,9 @@ def test_the_filters_lose_no_matching_block(documents, threshold):
 
 
 def test_a_notice_at_the_end_of_a_very_long_text_is_found(documents):
-    text = f"{corpora.prose(1, 100_000)} under the MIT license"
+    text = f"{corpora.prose(1, 500_000)} under the MIT license"
     scanned = scan_licenses(documents([(1, text, "s")])).first()
-    assert (scanned.first_word, scanned.labels) == (100_000, ["mit"])
+    assert (scanned.first_word, scanned.labels) == (500_000, ["mit"])
 
 
 def test_no_rows_give_no_rows(documents):
