@@ -7,6 +7,7 @@ All but the last return the columns of the documents.
 """
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +94,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
-def _edited(docs: DataFrame, operator) -> DataFrame:
+def _edited(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``operator`` returns, with its ``text`` and otherwise the columns of ``docs``.
 
     These are set aside, so that the operator's results cannot replace one of the same name. Where
