@@ -15,7 +15,7 @@ from riskloom.functions.numeric import exact_product
 from riskloom.functions.risk import CLASS_THRESHOLD
 from riskloom.functions.sqltext import number
 from riskloom.operators.lookups import Lookup, computed_once
-from riskloom.operators.ordering import SortedGroups, small_group_totals, sort_groups
+from riskloom.operators.ordering import SortedGroups, small_group_totals, sort_by_score, sort_groups
 
 MODEL = ("model_name",)
 CLASS_COUNTS = ("n_bad", "n_good")
@@ -32,7 +32,7 @@ def sorted_steps(scored: DataFrame, keys: Sequence[str], score: str = "prob") ->
     steps = scored.groupBy(*keys, F.col(score).alias("threshold")).agg(
         F.expr("count_if(label = 1) AS n_bad"), F.expr("count_if(label = 0) AS n_good")
     )
-    return sort_groups(steps, keys, [F.desc("threshold")])
+    return sort_by_score(steps, keys, "threshold")
 
 
 def score_curve(scored: DataFrame, keys: Sequence[str], score: str = "prob") -> DataFrame:

@@ -8,11 +8,13 @@ neighbours across the borders.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.functions.sqltext import array_of, number
 from riskloom.operators.lookups import Lookup
 from riskloom.session import checkpoint
 
@@ -44,6 +46,21 @@ def sort_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SortedGro
     return SortedGroups(fixed, keys, n_tasks=max(fixed.rdd.getNumPartitions(), 2))
 
 
+def sort_by_score(rows: DataFrame, keys: Sequence[str], score: str) -> SortedGroups:
+    """``sort_groups`` from the highest ``score`` down, for a ``scan`` that shuffles only once.
+
+    The range borders are constants, so a row knows its range without having been moved. Such
+    groups can be ``numbered`` only after a ``where``.
+    """
+    place = F.coalesce(F.nanvl(-F.col(score).cast("double"), F.lit(-math.inf)), F.lit(math.inf))
+    fixed = checkpoint(rows.withColumn("_row", place))
+    n_ranges = fixed.rdd.getNumPartitions()
+    shares = [range_no / n_ranges for range_no in range(1, n_ranges)]
+    borders = fixed.approxQuantile("_row", shares, 0.1 / n_ranges) if shares else []
+    ranged = fixed.withColumn("_range", _n_below(F.col("_row"), borders))
+    return SortedGroups(ranged, keys, n_tasks=max(n_ranges, 2))
+
+
 class SortedGroups:
     """The result of ``sort_groups``: rows that know their range and their position in it."""
 
@@ -128,5 +145,16 @@ class SortedGroups:
         )
 
 
+def _n_below(value: Column, ascending: Sequence[float]) -> Column:
+    """How many of the constants lie below ``value``, by binary search."""
+    borders = F.expr(array_of(map(number, ascending), "double"))
+    steps = [2**power for power in range(len(ascending).bit_length(), -1, -1)]
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(borders, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.zeroifnull(F.aggregate(F.lit(steps), F.lit(0), advance))
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

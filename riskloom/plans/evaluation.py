@@ -1,4 +1,7 @@
-"""Evaluating the models in service by their logged calls, and choosing where to cut off."""
+"""Evaluating the models in service by their logged calls, and choosing where to cut off.
+
+Jobs that are given the same ``out_dir`` share one saved evaluation set.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +18,11 @@ from riskloom.sources.stored import StoredTable
 INCUMBENT_MODEL = "lr_v1"
 
 
-def latest_scored_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_scored_accounts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Build the evaluation set: each model's latest valid probability per labelled account."""
-    return scored_accounts(spark, data_dir)
+    return scored_accounts(spark, data_dir, out_dir)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,88 +30,105 @@ def model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     The metrics are also saved as the JSON table ``model_metrics``, one object per model.
     """
-    comparison = discrimination.compare_models(scored_accounts(spark, data_dir), INCUMBENT_MODEL)
+    scored = scored_accounts(spark, data_dir, out_dir)
+    comparison = discrimination.compare_models(scored, INCUMBENT_MODEL)
     manifest = StoredTable(output_folder(spark, out_dir) / "model_metrics")
     manifest.replace(comparison.select("model_name", *HEADLINE_METRICS), "json")
     return comparison
 
 
-def roc_ks_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_ks_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trace each model's exact ROC and KS curve without redundant points, and mark the KS peak."""
-    return discrimination.roc_curve(scored_accounts(spark, data_dir))
+    return discrimination.roc_curve(scored_accounts(spark, data_dir, out_dir))
 
 
-def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_auc_ks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate each model's AUC and KS within 0.001 without a sort, for routine monitoring."""
-    return discrimination.sketched_ranking_metrics(scored_accounts(spark, data_dir))
+    return discrimination.sketched_ranking_metrics(scored_accounts(spark, data_dir, out_dir))
 
 
-def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def auc_confidence_interval(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Put a 95% interval around each model's AUC, to tell real gaps from noise."""
-    return uncertainty.auc_interval(scored_accounts(spark, data_dir))
+    return uncertainty.auc_interval(scored_accounts(spark, data_dir, out_dir))
 
 
 def auc_difference_test(
-    spark: SparkSession, data_dir: str, incumbent: str = INCUMBENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, incumbent: str = INCUMBENT_MODEL
 ) -> DataFrame:
     """Test on shared accounts whether each model really ranks better than the incumbent."""
-    return uncertainty.auc_differences(scored_accounts(spark, data_dir), incumbent)
+    return uncertainty.auc_differences(scored_accounts(spark, data_dir, out_dir), incumbent)
 
 
-def discrimination_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def discrimination_by_segment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Measure each model's AUC and KS within each demographic group, to find where it is weak."""
-    scored = scored_accounts(spark, data_dir, keep=DEMOGRAPHICS)
+    scored = scored_accounts(spark, data_dir, out_dir, keep=DEMOGRAPHICS)
     grouped = by_demographic(scored, ["model_name", "prob", "label"])
     metrics = discrimination.ranking_metrics(grouped, ["model_name", "dimension", "level"])
     return metrics.drop("ks_threshold")
 
 
-def decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_gains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show how many defaults each model catches in each tenth of the book."""
-    return discrimination.gains_table(scored_accounts(spark, data_dir))
+    return discrimination.gains_table(scored_accounts(spark, data_dir, out_dir))
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count actual against predicted classes for each model."""
-    return classification.confusion_cells(scored_accounts(spark, data_dir))
+    return classification.confusion_cells(scored_accounts(spark, data_dir, out_dir))
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Report each model's precision, recall and F1 per class, with macro and weighted means."""
-    return classification.class_report(scored_accounts(spark, data_dir))
+    return classification.class_report(scored_accounts(spark, data_dir, out_dir))
 
 
-def precision_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give each model's average precision, and the threshold at which its F1 is highest."""
-    return classification.precision_recall(scored_accounts(spark, data_dir))
+    return classification.precision_recall(scored_accounts(spark, data_dir, out_dir))
 
 
-def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibration_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check whether the predicted default probabilities match the observed default rates."""
-    return classification.calibration(scored_accounts(spark, data_dir))
+    return classification.calibration(scored_accounts(spark, data_dir, out_dir))
 
 
-def model_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_recalibration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the shift and stretch of each model's log-odds that fit the observed outcomes best."""
-    return recalibrate(scored_accounts(spark, data_dir))
+    return recalibrate(scored_accounts(spark, data_dir, out_dir))
 
 
-def model_swap_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_swap_sets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show which decisions change when one model replaces another, and how risky they prove."""
-    return classification.swap_sets(scored_accounts(spark, data_dir))
+    return classification.swap_sets(scored_accounts(spark, data_dir, out_dir))
 
 
-def risk_strategy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_strategy_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Trade off rejections, caught defaults and false rejections at 18 thresholds."""
-    return strategy.threshold_sweep(scored_accounts(spark, data_dir))
+    return strategy.threshold_sweep(scored_accounts(spark, data_dir, out_dir))
 
 
-def exposure_strategy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_strategy_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Sweep the thresholds in money: the latest balances that are caught, missed or turned away."""
-    scored = scored_accounts(spark, data_dir, keep=[LATEST_BILL])
+    scored = scored_accounts(spark, data_dir, out_dir, keep=[LATEST_BILL])
     return strategy.exposure_sweep(scored, LATEST_BILL)
 
 
-def cutoff_for_approval_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_for_approval_target(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the cut-off that meets each target approval rate, and the risk that comes with it."""
-    return strategy.approval_cutoffs(scored_accounts(spark, data_dir))
+    return strategy.approval_cutoffs(scored_accounts(spark, data_dir, out_dir))

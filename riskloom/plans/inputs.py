@@ -6,7 +6,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.columns import NUMERIC_FEATURES, WOE_CANDIDATES
+from riskloom.columns import DEMOGRAPHICS, LATEST_BILL, NUMERIC_FEATURES, WOE_CANDIDATES
 from riskloom.models import MissingClassError
 from riskloom.models.card_store import CardStore
 from riskloom.models.logistic import fit_scorecard
@@ -19,12 +19,16 @@ from riskloom.operators.scorecards import Scorecard, Scorecards
 from riskloom.session import on_all_cores
 from riskloom.sources.folders import Folder
 from riskloom.sources.tables import read_input
+from riskloom.workflow.runner import Stage, Workflow
 from riskloom.workflow.settings import Settings
 
 log = logging.getLogger(__name__)
 
 SCORECARD_IN_SERVICE = "champion"
 
+# The account columns that evaluation jobs can ask for.
+EVALUATED_COLUMNS = (*DEMOGRAPHICS, LATEST_BILL)
+
 Job = Callable[..., DataFrame]
 
 
@@ -59,10 +63,23 @@ def fit_on_accounts(train: DataFrame, settings: Settings) -> Scorecard:
     return fit_scorecard(encoding.transform(train), encoding, settings.loss_weight)
 
 
-def scored_accounts(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Each logged model's latest probability per labelled account, with its ``keep`` columns."""
-    accounts = clean(read_input(spark, data_dir, "accounts"))
-    return evaluation_set(read_input(spark, data_dir, "score_log"), accounts, keep)
+def scored_accounts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each logged model's latest probability per labelled account, with its ``keep`` columns.
+
+    With an ``out_dir``, this set is saved there and serves every job until the input changes.
+    """
+    if not out_dir:
+        accounts = clean(read_input(spark, data_dir, "accounts"))
+        return evaluation_set(read_input(spark, data_dir, "score_log"), accounts, keep)
+
+    def save(_flow: Workflow, out: Folder) -> None:
+        out.write_table("scored", scored_accounts(spark, data_dir, keep=EVALUATED_COLUMNS))
+
+    stage = Stage("evaluation_set", save, reads=("accounts", "score_log"))
+    saved = Workflow(spark, data_dir, out_dir).refresh(stage).read_table("scored")
+    return saved.drop(*set(EVALUATED_COLUMNS).difference(keep))
 
 
 def scorecard_tables(spark: SparkSession, data_dir: str, cards_dir: str = "") -> list[DataFrame]:

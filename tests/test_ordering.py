@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import lookups
 from riskloom.operators.latest import latest
 from riskloom.operators.lookups import Lookup, parameter_rows, salted_join
-from riskloom.operators.ordering import sort_groups
+from riskloom.operators.ordering import sort_by_score, sort_groups
 from tests.comparing import assert_same
 
 pytestmark = pytest.mark.usefixtures("many_ranges")
@@ -95,6 +95,15 @@ def test_a_salted_join_spreads_the_hot_key(monkeypatch, table, rows):
     assert sum(sizes) == len(rows) and max(sizes) < len(rows) / 3
 
 
+def test_totals_by_score_cross_the_borders_of_constant_ranges(table):
+    scores = [float("nan"), *(n / 7 for n in range(300, -300, -1)), None]
+    rows = table([("a", score, 1) for score in scores], "team string, score double, n int")
+    scanned = sort_by_score(rows.repartition(7), ["team"], "score").scan(totals=["n"]).rows()
+    found = scanned.withColumn("task", F.spark_partition_id()).collect()
+    assert {row.cum_n: str(row.score) for row in found} == dict(enumerate(map(str, scores), 1))
+    assert len({row.task for row in found}) == 7
+
+
 def test_model_parameters_are_fetched_only_up_to_a_bound(monkeypatch, spark):
     monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 5)
     assert len(parameter_rows(spark.range(5), "bins")) == 5

@@ -11,7 +11,7 @@ from riskloom.plans.inputs import book, stored_scorecards
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_input
-from tests.comparing import physical_plan
+from tests.comparing import assert_same, physical_plan
 
 JOBS = jobs()
 JVM_COMPILE_LIMIT = 8000
@@ -113,10 +113,19 @@ def test_a_merge_scans_the_stored_table_once_and_moves_only_the_changes(
     assert dict(table.read().groupBy("version").count().collect()) == {0: 990, 1: 20}
 
 
-def test_running_totals_move_each_range_only_once(spark, small_book, plan_of):
+def test_running_totals_move_each_range_only_once(spark, small_book, plan_of, all_plans_of):
+    assert "rangepartitioning" not in all_plans_of("cutoff_for_approval_target")
     assert shuffles(plan_of(JOBS["cutoff_for_approval_target"](spark, small_book))) == 1
 
 
+def test_evaluation_jobs_share_one_saved_set(spark, small_book, tmp_path, plan_of):
+    for name in ("latest_scored_accounts", "exposure_strategy_sweep"):
+        shared = JOBS[name](spark, small_book, str(tmp_path))
+        assert "score_log" not in plan_of(shared)
+        assert_same(shared, JOBS[name](spark, small_book))
+    assert len(list(tmp_path.glob("evaluation_set/v*"))) == 1
+
+
 def test_scans_read_only_what_the_job_needs(spark, small_book, plan_of):
     plan = plan_of(JOBS["confusion_matrix"](spark, small_book))
     assert "struct<id:bigint,default_payment_next_month:int>" in plan
