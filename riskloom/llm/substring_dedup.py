@@ -3,9 +3,9 @@
 1. Winnowing picks from every window of ``min_words`` words the shingle with the smallest hash as
    its anchor. Equal windows pick the same one, and neighbouring windows mostly do, so only about a
    fifth of all positions are shuffled.
-2. Anchors that occur more than once are seeds. Each seed is joined with its anchor's first
-   occurrence alone, which keeps the pairs linear in the number of copies, and the match is
-   extended word by word to the left and to the right.
+2. Anchors that occur more than once are seeds, and only the excerpts around them go on. Each seed
+   is joined with its anchor's first occurrence alone, which keeps the pairs linear in the number
+   of copies, and the match is extended word by word to the left and to the right.
 3. A window that the extension did not reach may still equal that of another later seed. These few
    are compared among themselves by digest, which makes the result exact.
 4. Overlapping matches are merged into maximal repeats.
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.frames import TEXT_KEY, settle, text_key, with_findings, with_salt
 from riskloom.llm.text import digest, let, positions, words
-from riskloom.llm.winnowing import Words, winnow, word_bounds
+from riskloom.llm.winnowing import Anchors, Words, winnow, word_bounds
 from riskloom.llm.workers import Batches, map_batches, text_slices
 from riskloom.session import task_count
 
 _ANCHOR_SCHEMA = "anchor bigint, doc_id bigint, position int, salt int, last_salt int"
+_EXCERPT_SCHEMA = "doc_id bigint, text_hash bigint, offset int, text binary, seeds array<bigint>"
 _CONTEXT_SCHEMA = (
     "doc_id bigint, text_hash bigint, anchor bigint, salt int, start int, n_before int, "
     "n_words int, context binary"
@@ -69,12 +70,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 13, shingle_words: int =
     sizes = {"min_words": min_words, "shingle_words": shingle_words}
     texts = docs.select(*text_key(), F.col("text").cast("binary")).dropna()
     seeded = texts.join(settle(_seeds(texts, sizes)), "doc_id").dropDuplicates(list(TEXT_KEY))
+    excerpts = settle(map_batches(seeded, _excerpts, _EXCERPT_SCHEMA, **sizes))
+    later, first = (
+        map_batches(excerpts, _contexts, _CONTEXT_SCHEMA, of_first=of_first, **sizes)
+        for of_first in (False, True)
+    )
 
-    def contexts(seeds: str) -> DataFrame:
-        chosen = seeded.select(*TEXT_KEY, "text", F.col(seeds).alias("seeds"))
-        return map_batches(chosen, _contexts, _CONTEXT_SCHEMA, **sizes)
-
-    ranges = _extended(contexts("later"), contexts("first"), min_words)
+    ranges = _extended(later, first, min_words)
     is_match = F.col("window").isNull()
     # A text's ranges lie in as many tasks, so there is nothing to combine before the shuffle.
     per_text = ranges.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(
@@ -94,9 +96,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 13, shingle_words: int =
 
 
 def _seeds(texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Per document, the seeds that are the ``first`` of their anchor, and the ``later`` ones.
+    """Per document, its ``seeds`` in order.
 
-    Each has its position and a salt. That of a first seed is the highest among its anchor's seeds.
+    A seed is one number: its position in the high half, then a salt, and in the lowest bit whether
+    it is its anchor's first. The salt of a first seed is the highest among its anchor's seeds.
     """
     # Salts depend on the order of the rows, which must be the same when a task is run again.
     ordered = texts.sortWithinPartitions(*TEXT_KEY)
@@ -110,18 +113,15 @@ def _seeds(texts: DataFrame, sizes: dict[str, int]) -> DataFrame:
             "last_salt": F.max("last_salt").over(together),
         }
     ).where("n_slices > 1 OR last_salt > 0")
-
-    def seed(salt: str) -> Column:
-        n_merged = max(_TASKS_FOR_ALL_SALTS // task_count(texts.sparkSession), 1)
-        return F.struct("position", F.floor(F.col(salt) / n_merged).cast("int").alias("salt"))
-
-    first = F.when(F.col("is_first"), seed("last_salt"))
-    later = F.when(~F.col("is_first"), seed("salt"))
+    n_merged = max(_TASKS_FOR_ALL_SALTS // task_count(texts.sparkSession), 1)
+    salt = F.floor(F.expr("if(is_first, last_salt, salt)") / n_merged)
+    seed = F.expr("shiftleft(bigint(position), 32) + int(is_first)") + 2 * salt
     # A document's seeds lie in as many tasks, so there is nothing to combine before the shuffle.
     return (
-        seeds.repartition("doc_id")
+        seeds.select("doc_id", seed.alias("seed"))
+        .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(first).alias("first"), F.collect_list(later).alias("later"))
+        .agg(F.sort_array(F.collect_list("seed")).alias("seeds"))
     )
 
 
@@ -150,29 +150,57 @@ def _salted_anchors(batches: Batches, **sizes: int) -> Batches:
         )
 
 
-def _contexts(batches: Batches, **sizes: int) -> Batches:
-    """Each seed with the words of all windows that picked it, ``n_before`` of them to its left."""
-    seeded = (batch.filter(batch["seeds"].value_lengths().to_numpy() > 0) for batch in batches)
-    for texts in text_slices(seeded):
+def _locate(
+    texts: pa.RecordBatch, all_words: Words, sizes: dict[str, int], of_first: bool | None = None
+) -> tuple[np.ndarray, Anchors]:
+    """The texts' seeds, or only their first or later ones, and the anchors that these are."""
+    anchors, seeds = winnow(all_words, **sizes), texts["seeds"].flatten().to_numpy()
+    owners = np.repeat(np.arange(len(texts)), texts["seeds"].value_lengths())
+    wanted, present = owners << 32 | seeds >> 32, anchors.text_no << 32 | anchors.position
+    places = np.searchsorted(present, wanted)
+    # A seed of another text with the same id may have no anchor here.
+    is_chosen = np.append(present, -1)[places] == wanted
+    if of_first is not None:
+        is_chosen &= seeds & 1 == of_first
+    return seeds[is_chosen], Anchors(*[values[places[is_chosen]] for values in anchors])
+
+
+def _excerpts(batches: Batches, **sizes: int) -> Batches:
+    """The stretches that seeds' windows cover, each as a text of its own with its word ``offset``.
+
+    An excerpt has all of these windows, so winnowing it finds the same seeds again.
+    """
+    for texts in text_slices(batches):
         all_words = Words.of(texts["text"])
-        anchors = winnow(all_words, **sizes)
-        seeds = texts["seeds"].flatten()
-        owners = np.repeat(np.arange(len(texts)), texts["seeds"].value_lengths())
-        wanted = owners << 32 | seeds.field("position").to_numpy()
-        present = anchors.text_no << 32 | anchors.position
-        places = np.searchsorted(present, wanted)
-        # A seed of another text with the same id may have no anchor here.
-        is_here = np.append(present, -1)[places] == wanted
-        anchor, text_no, position, start, stop = (values[places[is_here]] for values in anchors)
+        seeds, (_, text_no, _, start, stop) = _locate(texts, all_words, sizes)
+        is_apart = (np.diff(text_no, prepend=-1) > 0) | (start > np.roll(stop, 1))
+        firsts = np.flatnonzero(is_apart)
+        bounds = np.append(firsts, len(seeds)).astype(np.int32)
+        shifts = np.repeat(start[firsts].astype(np.int64) << 32, np.diff(bounds))
+        yield pa.record_batch(
+            {
+                **{name: texts[name].take(text_no[firsts]) for name in TEXT_KEY},
+                "offset": start[firsts],
+                "text": all_words.passages(text_no[firsts], start[firsts], stop[bounds[1:] - 1]),
+                "seeds": pa.ListArray.from_arrays(bounds, seeds - shifts),
+            }
+        )
+
+
+def _contexts(batches: Batches, of_first: bool, **sizes: int) -> Batches:
+    """Each seed with the words of all windows that picked it, ``n_before`` of them to its left."""
+    for excerpts in text_slices(batches):
+        all_words = Words.of(excerpts["text"])
+        seeds, found = _locate(excerpts, all_words, sizes, of_first)
         yield pa.record_batch(
             {
-                **{name: texts[name].take(text_no) for name in TEXT_KEY},
-                "anchor": anchor,
-                "salt": seeds.field("salt").filter(is_here),
-                "start": start,
-                "n_before": position - start,
-                "n_words": stop - start,
-                "context": all_words.passages(text_no, start, stop),
+                **{name: excerpts[name].take(found.text_no) for name in TEXT_KEY},
+                "anchor": found.hash,
+                "salt": seeds.astype(np.int32) >> 1,
+                "start": excerpts["offset"].to_numpy()[found.text_no] + found.start,
+                "n_before": found.position - found.start,
+                "n_words": found.stop - found.start,
+                "context": all_words.passages(found.text_no, found.start, found.stop),
             }
         )
 
