@@ -20,6 +20,7 @@ from riskloom.llm.text import (
     normalised_lines,
     or_empty,
     positions,
+    run_of,
     without_lines,
     words,
 )
@@ -100,7 +101,7 @@ def _n_repeat_words(all_words: Column, size: int) -> Column:
     starts = positions(F.size(all_words) - size + 1)
 
     def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(all_words, start + 1, size))
+        return run_of(all_words, start, size)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:

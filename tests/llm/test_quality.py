@@ -18,7 +18,7 @@ def test_awkward_documents_match_brute_force(awkward_documents):
 
 def test_measures_of_repetitive_texts_match_brute_force(documents):
     texts = [prose(seed, 5 * seed, vocabulary=2 + seed % 2) for seed in range(60)]
-    texts += ["a " * 50_000, "x <b> & $5\n \n \nx <b> & $5\nx <b> & $5 \n#*%|"]
+    texts += ["a " * 300_000, "x <b> & $5\n \n \nx <b> & $5\nx <b> & $5 \n#*%|"]
     rows = documents([(n, text, "s") for n, text in enumerate(texts)])
     measured = rows.select("doc_id", text_measures(F.col("text"))).collect()
     assert [tuple(row[1]) for row in sorted(measured)] == list(map(brute.text_measures, texts))
