@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         raised = pointers.join(moves, ["parent", "salt"], "left")
         links = raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
         # A node's parents are linked here too, since its links may not fit in memory at once.
-        links = links.union(moves.select("highest", "lowest"))
+        links = links.union(moves.select("highest", "lowest").distinct())
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
