@@ -21,6 +21,9 @@ from tokenizers import Tokenizer
 from riskloom.llm.tokenizing import ID, Encoder, ids_and_texts, read_definition, splits_into_words
 from riskloom.llm.workers import Batches, cut_bytes, map_batches, runs_of_size, text_slices
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+
 _NO_RANK = np.iinfo(np.int32).max
 _IDS_AT_ONCE = 2**20
 _UNSUPPORTED_OPTIONS = (
@@ -41,8 +44,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     repeated. Other columns are ignored, no rows give no rows, and nothing is shuffled.
     """
     definition = _supported_definition(tokenizer_path)
-    schema = "doc_id bigint, ids array<int>"
-    return map_batches(ids_and_texts(docs), _encode, schema, definition=definition)
+    return map_batches(ids_and_texts(docs), _encode, _ENCODED, definition=definition)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -52,8 +54,16 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     that is null or not in the vocabulary is passed over. Other columns are ignored.
     """
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    schema = "doc_id bigint, ids array<int>, text string"
-    return map_batches(rows, _decode, schema, definition=_supported_definition(tokenizer_path))
+    return map_batches(rows, _decode, _DECODED, definition=_supported_definition(tokenizer_path))
+
+
+def round_trip_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode_documents`` of ``encode_documents``, which shows what a tokenizer makes of a text.
+
+    Both steps share one Python worker, and the ids do not travel between them.
+    """
+    definition = _supported_definition(tokenizer_path)
+    return map_batches(ids_and_texts(docs), _round_trip, _DECODED, definition=definition)
 
 
 class MergeTable:
@@ -250,3 +260,7 @@ def _decode(batches: Batches, definition: str) -> Batches:
         for start, stop in runs_of_size(n_ids, _IDS_AT_ONCE):
             rows = batch.slice(start, stop - start)
             yield rows.append_column("text", _decoder(definition).decode(rows["ids"]))
+
+
+def _round_trip(batches: Batches, definition: str) -> Batches:
+    return _decode(_encode(batches, definition), definition)

@@ -7,7 +7,7 @@ texts and ids, so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.bpe import decode_documents, encode_documents
+from riskloom.llm.bpe import round_trip_documents
 from riskloom.llm.embedding_dedup import embedding_groups
 from riskloom.llm.licenses import scan_licenses
 from riskloom.llm.line_dedup import drop_repeated_lines
@@ -88,8 +88,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = encode_documents(read_corpus(spark, data_dir), tokenizer)
-    return decode_documents(encoded, tokenizer).select(
+    return round_trip_documents(read_corpus(spark, data_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
