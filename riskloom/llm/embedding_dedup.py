@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ from riskloom.llm.workers import Batches, map_batches
 # Comparing a vector with this many others costs about as much as sending it to one more table.
 STRANGERS_PER_BUCKET = 64
 
+# Each table of a pass puts one copy of the distinct vectors on the executors' disks.
+TABLES_PER_PASS = 3
+
 _CELLS_AT_ONCE = 2**21
 
 
@@ -55,15 +58,25 @@ class HashTables:
         n_tables = math.ceil(math.log1p(-recall) / math.log1p(-(near**n_projections)))
         return cls(n_tables, n_projections, width, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector, a row, in each table, a column."""
+    def passes(self, size: int) -> list[range]:
+        """The numbers of all tables, in runs of at most ``size``."""
+        if size < 1:
+            raise ValueError("A pass needs at least one table.")
+        numbers = range(self.n_tables)
+        return [numbers[first : first + size] for first in numbers[::size]]
+
+    def buckets(self, units: np.ndarray, chosen: range | None = None) -> np.ndarray:
+        """The bucket of each unit vector, a row, in each table or each ``chosen`` one, a column."""
+        chosen = chosen or range(self.n_tables)
         directions, shifts, mixers = _draw(self, units.shape[1])
-        found = np.empty((len(units), self.n_tables), np.int64)
+        own = slice(chosen.start * self.n_projections, chosen.stop * self.n_projections)
+        directions, shifts = directions[:, own], shifts[own]
+        found = np.empty((len(units), len(chosen)), np.int64)
         step = max(_CELLS_AT_ONCE // len(shifts), 1)
         for first in range(0, len(units), step):
             projections = _on_grid(units[first : first + step]) @ directions
             cells = np.floor(projections / self.cell_width + shifts).astype(np.int64)
-            found[first : first + step] = cells.reshape(-1, self.n_tables, len(mixers)) @ mixers
+            found[first : first + step] = cells.reshape(-1, len(chosen), len(mixers)) @ mixers
         return found
 
 
@@ -73,6 +86,7 @@ def embedding_groups(
     recall: float = 0.99,
     seed: int = 42,
     part_rows: int = PART_ROWS,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: its ``n_links``, ``component_id`` and ``kept``.
 
@@ -81,6 +95,9 @@ def embedding_groups(
     after the smallest ``vec_id`` reachable, and that vector is kept. Equal vectors are compared
     once, and links are counted in the tasks that find them.
 
+    The tables are searched ``tables_per_pass`` at a time, which changes no result. Local disk thus
+    stays a small multiple of the input, and a lost executor repeats work of one pass only.
+
     A vector that is null, empty or zero, holds a null or non-finite component or has no id links
     with nothing; without an id it is kept and has a null group. Vectors of different lengths do
     not link. Every row counts as a vector, and rows with the same id share a group. Other columns
@@ -102,7 +119,11 @@ def embedding_groups(
         )
     )
     tables = HashTables.for_search(distinct.count(), min_cosine, recall, seed)
-    neighbours = settle(_neighbours(distinct, tables, min_cosine, part_rows))
+    found = [
+        settle(_neighbours(distinct, tables, chosen, min_cosine, part_rows))
+        for chosen in tables.passes(tables_per_pass)
+    ]
+    neighbours = reduce(DataFrame.union, found)
 
     same_value = Window.partitionBy("value")
     per_salt = valid.groupBy("value", "salt").agg(
@@ -135,12 +156,14 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _neighbours(
-    distinct: DataFrame, tables: HashTables, min_cosine: float, part_rows: int
+    distinct: DataFrame, tables: HashTables, chosen: range, min_cosine: float, part_rows: int
 ) -> DataFrame:
-    """Partial counts ``n_near`` of each linked vector's neighbours, and links that span them."""
+    """Partial counts ``n_near`` of neighbours first met in the ``chosen`` tables, with links."""
     schema = f"{distinct.schema.toDDL()}, buckets array<bigint>"
-    members = map_batches(distinct, _with_buckets, schema, tables=tables).select(
-        *distinct.columns, F.posexplode("buckets").alias("table", "bucket")
+    members = (
+        map_batches(distinct, _with_buckets, schema, tables=tables, chosen=chosen)
+        .select(*distinct.columns, F.posexplode("buckets").alias("table", "bucket"))
+        .withColumn("table", F.col("table") + chosen.start)
     )
     return map_batches(
         in_tiles(members, "value", part_rows),
@@ -151,10 +174,10 @@ def _neighbours(
     )
 
 
-def _with_buckets(batches: Batches, tables: HashTables) -> Batches:
+def _with_buckets(batches: Batches, tables: HashTables, chosen: range) -> Batches:
     for batch in filter(len, batches):
-        buckets = tables.buckets(_unit_rows(batch["embedding"]))
-        offsets = np.arange(len(batch) + 1, dtype=np.int32) * tables.n_tables
+        buckets = tables.buckets(_unit_rows(batch["embedding"]), chosen)
+        offsets = np.arange(len(batch) + 1, dtype=np.int32) * len(chosen)
         yield batch.append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
 
 
@@ -185,12 +208,13 @@ def _first_met_here(
     """The pairs of equal length that share no bucket of an earlier table, so each counts once."""
     lengths = tiles["embedding"].value_lengths().to_numpy()
     is_new = lengths[one] == lengths[other]
-    involved = np.union1d(one, other)
-    buckets = np.zeros((len(tiles), tables.n_tables), np.int64)
-    buckets[involved] = tables.buckets(units[involved])
     met_in = tiles["table"].to_numpy()[one]
+    so_far = range(met_in.max(initial=0) + 1)
+    involved = np.flatnonzero(np.bincount(np.append(one, other)))
+    buckets = np.zeros((len(tiles), len(so_far)), np.int64)
+    buckets[involved] = tables.buckets(units[involved], so_far)
     undecided = np.flatnonzero(is_new)
-    for table in range(met_in.max(initial=0)):
+    for table in so_far[:-1]:
         undecided = undecided[met_in[undecided] > table]
         met_before = buckets[one[undecided], table] == buckets[other[undecided], table]
         is_new[undecided[met_before]] = False

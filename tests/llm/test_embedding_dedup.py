@@ -52,5 +52,26 @@ def test_recall_at_the_threshold_holds_at_every_size(n_vectors):
     assert (one == other).any(axis=1).mean() >= 0.97
 
 
+def test_passes_cover_every_table_once_with_the_same_buckets():
+    tables = HashTables(n_tables=11, n_projections=5, cell_width=1.5)
+    units, _ = pairs_at(0.9, 50)
+    in_passes = [tables.buckets(units, chosen) for chosen in tables.passes(3)]
+    assert [buckets.shape[1] for buckets in in_passes] == [3, 3, 3, 2]
+    assert np.array_equal(np.hstack(in_passes), tables.buckets(units))
+    with pytest.raises(ValueError, match="at least one table"):
+        tables.passes(0)
+
+
+def test_the_number_of_passes_changes_no_row(table):
+    vectors = table(enumerate(np.vstack(pairs_at(0.9001, 200)).tolist()), VECTORS)
+    # At this recall many pairs meet in a single table, so a skipped table would show.
+    at_once, in_passes = (
+        corpora.bag(embedding_groups(vectors, recall=0.8, tables_per_pass=size), *RESULT)
+        for size in (100, 1)
+    )
+    assert at_once == in_passes
+    assert {n_links for _, n_links, _, _ in in_passes} == {0, 1}
+
+
 def test_no_rows_give_no_rows(table):
     assert embedding_groups(table([], VECTORS)).count() == 0
