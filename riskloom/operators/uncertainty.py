@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import clip
-from riskloom.operators.discrimination import CLASS_COUNTS, MODEL, curve_area, score_curve
-from riskloom.operators.ordering import sort_groups
+from riskloom.operators.discrimination import MODEL, curve_area, score_curve
+from riskloom.operators.lookups import Lookup
 from riskloom.session import checkpoint
 
 Z_95 = 1.96
@@ -55,7 +55,7 @@ def auc_differences(scored: DataFrame, incumbent: str) -> DataFrame:
     that their separate intervals would hide. A model that shares only one class has no row.
     """
     gains = _placement_gains(scored, incumbent)
-    classes = gains.groupBy("model_name", "n_bad").agg(
+    classes = gains.groupBy("model_name", "label").agg(
         F.count("*").alias("n"), F.avg("gain").alias("gain"), F.var_samp("gain").alias("variance")
     )
     error = F.expr(f"if(min(n) >= {MIN_CLASS_SIZE}, sqrt(sum(variance / n)), NULL)")
@@ -76,28 +76,23 @@ def _placement_gains(scored: DataFrame, incumbent: str) -> DataFrame:
     scored = checkpoint(scored.select("model_name", "id", "label", "prob"))
     is_incumbent = F.col("model_name") == incumbent
     rival = scored.where(is_incumbent).selectExpr("id", "prob AS rival_prob")
-    # Each account is placed under both models, once with ties won and once with ties lost. The
-    # mean of the two counts ties half, without gathering the accounts that are tied.
-    entries = (
-        scored.where(~is_incumbent)
-        .join(rival, "id")
-        .selectExpr("*", "stack(4, 1, 1, 1, -1, -1, 1, -1, -1) AS (side, tie_rule)")
-        .selectExpr(
-            "model_name",
-            "id",
-            "side",
-            "tie_rule",
-            "label AS n_bad",
-            "1 - label AS n_good",
-            "if(side > 0, prob, rival_prob) AS risk",
-        )
-    )
-    order = ["risk", F.expr("tie_rule * n_bad"), "id"]
-    placed = sort_groups(entries, ["model_name", "side", "tie_rule"], order).scan(CLASS_COUNTS)
-    in_right_order = "if(n_bad = 1, cum_n_good / total_n_good, 1 - cum_n_bad / total_n_bad)"
-    return (
-        placed.rows()
-        .where("total_n_bad > 0 AND total_n_good > 0")
-        .groupBy("model_name", "id", "n_bad")
-        .agg(F.expr(f"sum(side * {in_right_order}) / 2 AS gain"))
+    shared = checkpoint(scored.where(~is_incumbent).join(rival, "id").drop("id"))
+    placed = shared
+    for score in ("prob", "rival_prob"):
+        placed = _placements(shared, score).attach(placed)
+    gain = "prob_placements[label] - rival_prob_placements[label] AS gain"
+    return placed.selectExpr("model_name", "label", gain)
+
+
+def _placements(scored: DataFrame, score: str) -> Lookup:
+    """Per model with both classes and distinct score, the placements of a good and a bad account.
+
+    Ties count half. Only distinct scores are sorted, so tied accounts are never gathered.
+    """
+    if_good = "try_divide(cum_n_bad - n_bad / 2, total_n_bad)"
+    if_bad = "1 - try_divide(cum_n_good - n_good / 2, total_n_good)"
+    curve = score_curve(scored, MODEL, score).where("total_n_bad > 0 AND total_n_good > 0")
+    placements = curve.selectExpr(
+        *MODEL, f"threshold AS {score}", f"array({if_good}, {if_bad}) AS {score}_placements"
     )
+    return Lookup(placements, [*MODEL, score])
