@@ -11,7 +11,13 @@ from riskloom.operators.features import labelled
 from riskloom.operators.pooling import pool_monotonic
 from riskloom.operators.reshape import feature_name
 from riskloom.operators.sampling import in_split
-from riskloom.plans.inputs import labelled_book, split_book, spread_book, train_rows
+from riskloom.plans.inputs import (
+    candidate_values,
+    labelled_book,
+    split_book,
+    spread_book,
+    train_rows,
+)
 from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
 FINE_BINS = 20
@@ -30,7 +36,7 @@ def rounded_bin_bounds(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
 ) -> DataFrame:
     """Give the fitted bins the rounded, printable bounds by which accounts are encoded."""
-    train = train_rows(spark, data_dir, settings)
+    train = candidate_values(train_rows(spark, data_dir, settings))
     bins = Binning.exact(train, WOE_CANDIDATES, settings.n_bins).bins()
     return bins.select("feature", "bin_idx", "lower_bound", "upper_bound", "bin_label")
 
@@ -50,7 +56,7 @@ def iv_ranking(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
 ) -> DataFrame:
     """Rank the candidate features by information value and select those worth modelling."""
-    train = train_rows(spark, data_dir, settings)
+    train = candidate_values(train_rows(spark, data_dir, settings))
     bins = Binning.exact(train, WOE_CANDIDATES, settings.n_bins)
     ivs = binning.information_values(bins.weigh(train), bins.keys)
     return binning.rank_features(ivs, WOE_CANDIDATES, settings.min_iv)
@@ -97,7 +103,7 @@ def monotonic_woe_bins(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD_SETTINGS
 ) -> DataFrame:
     """Pool fine bins until the risk moves one way along each feature."""
-    train = train_rows(spark, data_dir, settings)
+    train = candidate_values(train_rows(spark, data_dir, settings))
     return pool_monotonic(Binning.exact(train, WOE_CANDIDATES, FINE_BINS).table(train))
 
 
@@ -112,5 +118,5 @@ def approx_woe_table(
 
 
 def _train_bins(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    train = train_rows(spark, data_dir, settings)
+    train = candidate_values(train_rows(spark, data_dir, settings))
     return Binning.exact(train, WOE_CANDIDATES, settings.n_bins).table(train)

@@ -16,7 +16,7 @@ from riskloom.operators.features import account_features, clean, labelled
 from riskloom.operators.lookups import local_table
 from riskloom.operators.sampling import in_split, split_accounts
 from riskloom.operators.scorecards import Scorecard, Scorecards
-from riskloom.session import on_all_cores
+from riskloom.session import checkpoint, on_all_cores
 from riskloom.sources.folders import Folder
 from riskloom.sources.tables import read_input
 from riskloom.workflow.runner import Stage, Workflow
@@ -57,8 +57,14 @@ def train_rows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
     return in_split(split_book(spark, data_dir, settings), "train")
 
 
+def candidate_values(accounts: DataFrame) -> DataFrame:
+    """The label and the usual candidates, computed once for the several passes of binning."""
+    return checkpoint(accounts.select("label", *WOE_CANDIDATES))
+
+
 def fit_on_accounts(train: DataFrame, settings: Settings) -> Scorecard:
     """Bin the usual candidates, select the informative ones and fit a scorecard on them."""
+    train = candidate_values(train)
     encoding = WoeEncoding.fit(train, WOE_CANDIDATES, settings.n_bins, settings.min_iv)
     return fit_scorecard(encoding.transform(train), encoding, settings.loss_weight)
 
