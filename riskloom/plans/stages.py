@@ -57,7 +57,7 @@ def engineer_woe_features(
     flow = Workflow(spark, data_dir, out_dir, settings)
     saved = flow.redo(EVIDENCE)
     selection = saved.read_manifest("selection")
-    weights = with_labels(flow, saved.read_table("woe"))
+    weights = with_labels(flow, saved, "woe")
     return melt(weights, selection["woe_features"], ["id", "split", "label"]).select(
         "id",
         feature_name(selection["selected_features"]),

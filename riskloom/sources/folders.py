@@ -112,13 +112,19 @@ class Folder:
         writer.partitionBy(*partition_by).save(table.path)
         table.write_manifest("_table", {"format": file_format, "schema": rows.schema.jsonValue()})
 
-    def write_bucketed(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Write a new Parquet table that later joins on ``keys`` read without a shuffle."""
+    def write_bucketed(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None
+    ) -> None:
+        """Write a new Parquet table that later joins on ``keys`` read without a shuffle.
+
+        If it is partitioned, that holds for joins with one ``read_partition`` at a time.
+        """
         table, n_buckets = self / name, min(task_count(self.spark), MAX_BUCKETS)
         writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys).sortBy(*keys)
         with _catalog_entry(rows.sparkSession) as entry:
-            writer.saveAsTable(entry, "parquet", path=table._qualified.toString())
-        layout = {"format": "parquet", "schema": rows.schema.jsonValue()}
+            location = table._qualified.toString()
+            writer.saveAsTable(entry, "parquet", partitionBy=partition_by, path=location)
+        layout = {"format": "parquet", "schema": rows.schema.jsonValue(), "parts": partition_by}
         table.write_manifest("_table", {**layout, "n_buckets": n_buckets, "keys": list(keys)})
 
     def write_tables(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
@@ -135,7 +141,7 @@ class Folder:
         table = self / name
         layout = table.read_manifest("_table")
         schema = StructType.fromJson(layout["schema"])
-        if "n_buckets" in layout:
+        if "n_buckets" in layout and not layout.get("parts"):
             return table._read_bucketed(schema, layout["n_buckets"], layout["keys"])
         options = _FORMAT_OPTIONS.get(layout["format"], {})
         if layout["format"] == "csv" and StringType() in [field.dataType for field in schema]:
@@ -143,6 +149,15 @@ class Folder:
         rows = self.spark.read.load(table.path, layout["format"], schema, **options)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
+    def read_partition(self, name: str, column: str, value: str) -> DataFrame:
+        """A table's rows with one ``value`` of its partition ``column``, without that column."""
+        layout, part = (self / name).read_manifest("_table"), self / name / f"{column}={value}"
+        if "n_buckets" in layout and part.exists():
+            fields = [kept for kept in StructType.fromJson(layout["schema"]) if kept.name != column]
+            return part._read_bucketed(StructType(fields), layout["n_buckets"], layout["keys"])
+        rows = self.read_table(name)
+        return rows.where(rows[column] == value).drop(column)
+
     def write_manifest(self, name: str, content: dict[str, Any]) -> None:
         """Write a small document as the new file ``<name>.json``."""
         (self / f"{name}.json").create(json.dumps(content, indent=2).encode())

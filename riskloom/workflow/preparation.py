@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from riskloom.columns import DEMOGRAPHICS, MODEL_FEATURES, STATUS_COLUMNS
 from riskloom.operators import portfolio
@@ -25,17 +27,24 @@ from riskloom.sources.folders import Folder
 from riskloom.workflow.runner import Stage, Workflow
 
 IV_DECIMALS = 4
+SPLITS = ("train", "test")
 
 
-def with_labels(flow: Workflow, features: DataFrame, split: str | None = None) -> DataFrame:
+def with_labels(flow: Workflow, folder: Folder, table: str, split: str | None = None) -> DataFrame:
     """A saved feature table joined to the saved labels; both splits unless one is named."""
-    joined = features.join(flow.output(PREPROCESS).read_table("labels"), ["id", "split"])
-    return in_split(joined, split) if split else joined
+    prepared = flow.output(PREPROCESS)
+
+    def joined(name: str) -> DataFrame:
+        features = folder.read_partition(table, "split", name)
+        labels = prepared.read_partition("labels", "split", name)
+        return features.select(F.lit(name).alias("split"), "*").join(labels, "id")
+
+    return reduce(DataFrame.union, map(joined, [split] if split else SPLITS))
 
 
 def saved_view(flow: Workflow, table: str, split: str | None = None) -> DataFrame:
     """The ``encoded`` or the ``standardised`` features of stage one, with their labels."""
-    return with_labels(flow, flow.output(PREPROCESS).read_table(table), split)
+    return with_labels(flow, flow.output(PREPROCESS), table, split)
 
 
 def saved_scaler(flow: Workflow) -> Scaler:
@@ -44,8 +53,14 @@ def saved_scaler(flow: Workflow) -> Scaler:
 
 
 def _write_by_split(flow: Workflow, out: Folder, name: str, rows: DataFrame) -> None:
-    """Train and test go to folders of their own, so that either is read without the other."""
-    out.write_table(name, rows, flow.settings.table_format, partition_by=["split"])
+    """Train and test go to folders of their own, so that either is read without the other.
+
+    Parquet tables are bucketed alike, so features meet their labels without a shuffle.
+    """
+    if flow.settings.table_format == "parquet":
+        out.write_bucketed(name, rows, ["id"], partition_by="split")
+    else:
+        out.write_table(name, rows, flow.settings.table_format, partition_by=["split"])
 
 
 def _preprocess(flow: Workflow, out: Folder) -> None:
@@ -100,7 +115,7 @@ def _encode_evidence(flow: Workflow, out: Folder) -> None:
 
     # Edges need no labels, so only the counting pass pays for the join.
     binning = Binning.exact(in_split(encoded, "train"), candidates, settings.n_bins)
-    bins = computed_once(binning.table(with_labels(flow, encoded, "train")))
+    bins = computed_once(binning.table(with_labels(flow, prepared, "encoded", "train")))
     bin_rows = parameter_rows(bins, "bins")
     encoding = WoeEncoding.select(bin_rows, settings.min_iv)
     weights = encoding.transform(encoded).selectExpr("id", "split", *encoding.columns)

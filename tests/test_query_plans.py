@@ -118,6 +118,19 @@ def test_running_totals_move_each_range_only_once(spark, small_book, plan_of, al
     assert shuffles(plan_of(JOBS["cutoff_for_approval_target"](spark, small_book))) == 1
 
 
+@pytest.mark.parametrize("name", ["preprocess_accounts", "engineer_woe_features"])
+def test_saved_features_meet_their_labels_without_a_shuffle(spark, small_book, plan_of, name):
+    labelled_rows = JOBS[name](spark, small_book)
+    plan = plan_of(labelled_rows)
+    assert plan.count("Bucketed: true") == 4 and shuffles(plan) == 0
+    splits = JOBS["stratified_split"](spark, small_book)
+    assert_same(labelled_rows.select(splits.columns).distinct(), splits)
+
+
+def test_counting_bins_neither_reads_nor_splits_the_accounts_again(spark, small_book, plan_of):
+    assert not re.search("FileScan|md5", plan_of(JOBS["iv_ranking"](spark, small_book)))
+
+
 def test_evaluation_jobs_share_one_saved_set(spark, small_book, tmp_path, plan_of):
     for name in ("latest_scored_accounts", "exposure_strategy_sweep"):
         shared = JOBS[name](spark, small_book, str(tmp_path))
