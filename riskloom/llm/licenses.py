@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import TEXT_KEY, text_key, with_findings
 from riskloom.llm.text import ascii_lower, let, or_empty, positions, run_of, words
 from riskloom.operators.lookups import local_table
+from riskloom.session import checkpoint
 
 Notices = Sequence[tuple[str, str]]
 
-TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks single characters of a class up in a table, but tests its ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+TOKEN = f"[^{_SEPARATORS}]+"
 
 # A block is a sentence. It may run over several lines, but not over an empty one.
 BLOCK_END = r"[.!?]\s|\n\r?\n"
@@ -89,11 +92,10 @@ def scan_licenses(
         .groupBy(*TEXT_KEY)
         .agg(F.collect_set("label").alias("labels"), F.max("containment").alias("score"))
     )
-
-    def measure(tokens: Column) -> Column:
-        return F.struct(F.size(tokens).alias("n_words"), _places(tokens, phrases).alias("places"))
-
-    return with_findings(docs, matches, _summary, let(words(ascii_lower("text"), TOKEN), measure))
+    searched = F.when(F.col("text").rlike(_any_phrase(phrases)), ascii_lower("text"))
+    places = let(words(searched, TOKEN), lambda tokens: _places(tokens, phrases))
+    measures = F.struct(F.size(words("text", TOKEN)).alias("n_words"), places.alias("places"))
+    return with_findings(docs, matches, _summary, measures)
 
 
 def matching_blocks(
@@ -109,26 +111,22 @@ def matching_blocks(
 
     With words ordered by their frequency in the corpus, a block that shares enough words with a
     template shares one of its rarest few. Only those are indexed, so ordinary text meets no
-    template. The index is as small as the templates and is broadcast; no text is shuffled.
+    template. The index is as small as the templates and is broadcast. Each text is read once, and
+    none is shuffled.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1.")
     token_sets = [(label, set(_tokens(wording))) for label, wording in templates]
-    order = _rarest_first(docs, set().union(*[tokens for _, tokens in token_sets]))
+    wordings = [tokens for _, tokens in token_sets]
+    texts = checkpoint(_known_words(docs, wordings, min_containment, block_end))
+    order = _rarest_first(texts, set().union(*wordings))
     index = local_table(
         docs.sparkSession,
         _prefix_entries(token_sets, order, min_containment),
         "token string, rest int, needed int, template_no int, label string, template array<string>",
     )
 
-    # Words that no template has cannot add to an overlap, so blocks are reduced to the others.
-    def known_tokens(block: Column) -> Column:
-        return F.array_distinct(F.filter(words(block, TOKEN), lambda token: token.isin(order)))
-
-    all_blocks = F.transform(F.split(or_empty(ascii_lower("text")), block_end), known_tokens)
-    blocks = docs.select(*text_key(), "text").select(
-        *TEXT_KEY, F.posexplode(all_blocks).alias("block_no", "block")
-    )
+    blocks = texts.select(*TEXT_KEY, F.inline("blocks"))
     probes = blocks.withColumn("token", F.explode("block")).join(F.broadcast(index), "token")
     long_enough = probes.where(F.size("block") >= F.col("needed"))
 
@@ -153,10 +151,48 @@ def _tokens(wording: str) -> list[str]:
     return tokens
 
 
-def _rarest_first(docs: DataFrame, vocabulary: set[str]) -> list[str]:
-    """The templates' words, ordered by how often they occur in the whole corpus."""
-    tokens = docs.select(F.explode(words(ascii_lower("text"), TOKEN)).alias("token"))
-    counts = dict(tokens.where(F.col("token").isin(vocabulary)).groupBy("token").count().collect())
+def _needed(tokens: set[str], min_containment: float) -> int:
+    """How many of a template's words a block must have."""
+    return math.ceil(Fraction(str(min_containment)) * len(tokens))
+
+
+def _known_words(
+    docs: DataFrame, wordings: Sequence[set[str]], min_containment: float, block_end: str
+) -> DataFrame:
+    """Each text reduced to the words that some template has, since no other adds to an overlap.
+
+    ``known`` has those of the whole text and ``blocks`` those of each block that may be long
+    enough. A text that as a whole has too few words of every template is not cut into blocks.
+    """
+    vocabulary = sorted(set().union(*wordings))
+    needs = [_needed(tokens, min_containment) for tokens in wordings]
+    if all(token.isascii() for token in vocabulary):
+        # The much faster ``lower`` can only add ASCII words, once I is safe from the locale.
+        lowered = F.lower(F.replace("text", F.lit("I"), F.lit("i")))
+    else:
+        lowered = ascii_lower("text")
+    known = F.array_intersect(words(lowered, TOKEN), F.lit(vocabulary).cast("array<string>"))
+    has_enough = F.zip_with(
+        F.lit([sorted(tokens) for tokens in wordings]).cast("array<array<string>>"),
+        F.lit(needs).cast("array<int>"),
+        lambda template, needed: F.size(F.array_intersect("known", template)) >= needed,
+    )
+
+    def reduced(block: Column, block_no: Column) -> Column:
+        tokens = F.filter(words(block, TOKEN), lambda token: token.isin(vocabulary))
+        return F.struct(block_no.alias("block_no"), F.array_distinct(tokens).alias("block"))
+
+    all_blocks = F.transform(F.split(or_empty(ascii_lower("text")), block_end), reduced)
+    blocks = F.filter(all_blocks, lambda entry: F.size(entry["block"]) >= min(needs, default=1))
+    return docs.select(*text_key(), "text", known.alias("known")).select(
+        *TEXT_KEY, "known", F.when(F.array_contains(has_enough, True), blocks).alias("blocks")
+    )
+
+
+def _rarest_first(texts: DataFrame, vocabulary: set[str]) -> list[str]:
+    """The templates' words, ordered by how many texts of the whole corpus have them."""
+    tokens = texts.select(F.explode("known").alias("token"))
+    counts = dict(tokens.groupBy("token").count().collect())
     return sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
 
 
@@ -167,12 +203,18 @@ def _prefix_entries(
     entries = []
     for template_no, (label, tokens) in enumerate(token_sets):
         ordered = [token for token in order if token in tokens]
-        needed = math.ceil(Fraction(str(min_containment)) * len(ordered))
+        needed = _needed(tokens, min_containment)
         for place, token in enumerate(ordered[: len(ordered) - needed + 1]):
             entries.append((token, len(ordered) - place, needed, template_no, label, ordered))
     return entries
 
 
+def _any_phrase(phrases: Notices) -> str:
+    """A pattern that is found in every text with a phrase. Java ignores case in A to Z only."""
+    gap = f"[{_SEPARATORS}]++"
+    return "(?i)" + "|".join(gap.join(_tokens(wording)) for _, wording in phrases)
+
+
 def _places(tokens: Column, phrases: Notices) -> Column:
     """The ``start`` and ``label`` of every place where a phrase stands."""
     nowhere = F.array().cast("array<struct<start: int, label: string>>")

@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm.licenses import matching_blocks, scan_licenses
 from tests.llm import corpora
@@ -69,5 +70,34 @@ def test_a_notice_at_the_end_of_a_very_long_text_is_found(documents):
     assert (scanned.first_word, scanned.labels) == (500_000, ["mit"])
 
 
+def test_matching_blocks_reads_each_text_once(spark, documents):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    rows = documents([(n, text, "s") for n, text in enumerate(CASES)])
+    watched = rows.withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    assert matching_blocks(watched).collect()
+    assert reads.value == len(CASES)
+
+
+@pytest.mark.parametrize(
+    ("wording", "same", "other"),
+    [
+        ("kit licence", "É KIT Licence", "\N{KELVIN SIGN}it licence"),
+        ("kit licence", "KIT_LICENCE", "KİT LİCENCE"),
+        ("École libre", "ÉCOLE LIBRE", "école libre"),
+    ],
+)
+def test_case_is_ignored_in_a_to_z_only(documents, wording, same, other):
+    # These notices are made up for the test.
+    rows, notices = documents([(1, same, "s"), (2, other, "s")]), [("own", wording)]
+    for phrases, templates in ((notices, []), ([], notices)):
+        labels = scan_licenses(rows, phrases, templates).select("doc_id", "labels")
+        assert dict(labels.collect()) == {1: ["own"], 2: []}
+
+
 def test_no_rows_give_no_rows(documents):
     assert scan_licenses(documents([])).count() == 0
