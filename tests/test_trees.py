@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import MissingClassError
+from riskloom.models import MissingClassError, boosting
 from riskloom.models.attribution import shapley_values
 from riskloom.models.boosting import MISSING, BoostedTrees, BoostingParams, TrainingSet, tree_nodes
 from riskloom.models.importance import split_importance, tree_permutation_importance
@@ -50,6 +50,40 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_laid_out(rows, trees):
     assert_same(again.predict(rows).select("id", "prob"), trees.predict(rows).select("id", "prob"))
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "params"),
+    [
+        (30_000, BoostingParams(n_trees=11)),
+        (3_000, BoostingParams(3, max_depth=2, row_share=1.0, feature_share=1.0, max_bins=300)),
+        (3_000, BoostingParams(2, max_depth=0, seed=-7)),
+    ],
+)
+def test_a_large_book_gets_the_trees_of_mllib_from_histograms(
+    monkeypatch, spark, tmp_path, n_rows, params
+):
+    rng, features = np.random.default_rng(4), [*FEATURES, "flag", "grade"]
+    frame = pd.DataFrame(rng.normal(size=(n_rows, 3)), columns=FEATURES[:3]).assign(
+        constant=1.0, flag=rng.integers(0, 2, n_rows), grade=rng.integers(-2, 9, n_rows)
+    )
+    frame.loc[rng.random(n_rows) < 0.2, "gappy"] = None
+    risk = frame["strong"] * (1 + frame["flag"]) + frame["gappy"].isna() - frame["grade"] / 4
+    frame["label"] = (rng.logistic(size=n_rows) < risk).astype("int32")
+    train = TrainingSet(spark.createDataFrame(frame.rename_axis("id").reset_index()), features)
+
+    def nodes(name: str):
+        train.fit(params).save(Folder(spark, tmp_path / name))
+        impurities = spark.read.parquet(f"{tmp_path}/{name}/model/data").selectExpr(
+            "treeID AS tree_no", "nodeData.id AS node_no", "nodeData.impurity"
+        )
+        found = tree_nodes(Folder(spark, tmp_path / name)).join(impurities, ["tree_no", "node_no"])
+        return found.orderBy("tree_no", "node_no").toPandas().to_numpy(float)
+
+    expected = nodes("mllib")
+    monkeypatch.setattr(boosting, "MIN_HISTOGRAM_ROWS", n_rows)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", None)
+    np.testing.assert_allclose(nodes("histograms"), expected, rtol=0, atol=1e-9)
+
+
 def test_a_loaded_model_predicts_the_same(rows, trees, saved):
     before, after = (
         m.predict(rows).select("id", "prob") for m in (trees, BoostedTrees.load(saved))
