@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskloom.models import MissingClassError, boosting
-from riskloom.models.attribution import shapley_values
+from riskloom.models.attribution import TreeTables, shapley_values
 from riskloom.models.boosting import MISSING, BoostedTrees, BoostingParams, TrainingSet, tree_nodes
 from riskloom.models.importance import split_importance, tree_permutation_importance
 from riskloom.models.tuning import Grid, learning_curve, search_parameters, staged_log_odds
@@ -174,6 +174,23 @@ def test_attributions_are_the_shapley_values(rows, trees, saved):
         assert 1 / (1 + math.exp(-total)) == pytest.approx(account.prob)
 
 
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(monkeypatch, saved):
+    nodes = {node.node_no: node for node in tree_nodes(saved).where("tree_no = 0").collect()}
+    tree, sizes = TreeTables(nodes, len(FEATURES)), []
+    columns = np.random.default_rng(3).normal(size=(len(FEATURES), 20_000))
+    row_by_row, totals = tree.contributions, np.zeros_like(columns)
+
+    def counted(inputs):
+        sizes.append(len(inputs))
+        return row_by_row(inputs)
+
+    monkeypatch.setattr(tree, "contributions", counted)
+    tree.add_contributions(columns, totals)
+    np.testing.assert_allclose(totals.T, row_by_row(columns.T), rtol=0, atol=1e-14)
+    # Fifteen splits cut three features into at most this many cells.
+    assert sum(sizes) <= 6**3
+
+
 def test_deep_trees_with_any_number_of_nodes_are_explained(monkeypatch, spark, tmp_path):
     monkeypatch.setattr(lookups, "MAX_SMALL_ROWS", 10)
     rng, features = np.random.default_rng(2), list("abcdefghijkl")
