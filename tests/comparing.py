@@ -37,7 +37,7 @@ def stated_sql() -> dict[str, str]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, "documents", "pages"):
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
                 database.from_arrow(pyarrow.dataset.dataset(path).to_table()).create(name)
