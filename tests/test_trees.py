@@ -1,5 +1,6 @@
 """Boosted trees on small made-up rows: repeatability, staging, importances and attributions."""
 
+import gc
 import math
 from itertools import combinations
 
@@ -7,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import MissingClassError, boosting
+from riskloom.models import MissingClassError, binned_rows, boosting
 from riskloom.models.attribution import TreeTables, shapley_values
 from riskloom.models.boosting import MISSING, BoostedTrees, BoostingParams, TrainingSet, tree_nodes
 from riskloom.models.importance import split_importance, tree_permutation_importance
@@ -229,3 +230,14 @@ def test_the_search_prefers_the_model_that_can_learn(spark, rows, tmp_path):
     assert [trial.max_depth for trial in ranked] == [3, 3, 0, 0]
     assert [(trial.n_trees, trial.validation_auc) for trial in ranked[2:]] == [(1, 0.5), (3, 0.5)]
     assert {trial.n_valid for trial in ranked} == {225}
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_sweep(spark):
+    histograms = binned_rows._histograms
+
+    def after_a_pass(_):
+        library = [[] for _ in range(50_000)]
+        next(histograms([()], [], [(0, 0, 1)], 0, 1.0, []))
+        return len(gc.get_objects()) / len(library)
+
+    assert max(spark.sparkContext.parallelize([0], 1).map(after_a_pass).collect()) < 0.1
