@@ -241,3 +241,17 @@ def test_a_pass_leaves_its_worker_few_objects_to_sweep(spark):
         return len(gc.get_objects()) / len(library)
 
     assert max(spark.sparkContext.parallelize([0], 1).map(after_a_pass).collect()) < 0.1
+
+
+def test_batches_get_the_probabilities_of_mllib(monkeypatch, rows, table, trees, saved):
+    cuts = [node.threshold for node in tree_nodes(saved).dropna(subset="feature_idx").collect()]
+    values = [*cuts, *np.nextafter(cuts, np.inf).tolist(), None, math.nan, math.inf, -math.inf]
+    edges = [(-1 - i, *[value] * len(FEATURES), 0, "test") for i, value in enumerate(values)]
+    accounts = rows.union(table(edges, rows.schema.toDDL()))
+    vectors = boosting.array_to_vector(boosting.model_inputs(FEATURES))
+    scored = trees.model.transform(accounts.withColumn("features", vectors)).collect()
+    expected = {row.id: row.probability[1] for row in scored}
+    monkeypatch.setattr(boosting.GBTClassificationModel, "transform", None)
+    found = dict(trees.predict(accounts).select("id", "prob").collect())
+    assert found == pytest.approx(expected, rel=0, abs=1e-14)
+    assert trees.predict(accounts.where("id < -9999")).collect() == []
