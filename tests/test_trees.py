@@ -16,7 +16,7 @@ from riskloom.models.tuning import Grid, learning_curve, search_parameters, stag
 from riskloom.operators import lookups
 from riskloom.operators.sampling import in_split
 from riskloom.sources.folders import Folder
-from tests.comparing import assert_same, pair_auc
+from tests.comparing import assert_same, pair_auc, physical_plan
 
 FEATURES = ["strong", "weak", "gappy", "constant"]
 PARAMS = BoostingParams(n_trees=5, learning_rate=0.3)
@@ -255,3 +255,11 @@ def test_batches_get_the_probabilities_of_mllib(monkeypatch, rows, table, trees,
     found = dict(trees.predict(accounts).select("id", "prob").collect())
     assert found == pytest.approx(expected, rel=0, abs=1e-14)
     assert trees.predict(accounts.where("id < -9999")).collect() == []
+
+
+def test_every_month_of_an_account_goes_through_the_trees_once(rows, trees):
+    months = rows.selectExpr("*", "explode(array(9, 10, 11)) AS month_no", "0.5D AS rival")
+    long = trees.predict(months).unpivot(["id", "month_no"], ["prob", "rival"], "model", "value")
+    assert physical_plan(long).count("log_odds(") == 1
+    own = long.where("model = 'prob'").selectExpr("id", "value AS prob").distinct()
+    assert_same(own, trees.predict(rows).select("id", "prob"), tolerance=0)
