@@ -263,3 +263,10 @@ def test_every_month_of_an_account_goes_through_the_trees_once(rows, trees):
     assert physical_plan(long).count("log_odds(") == 1
     own = long.where("model = 'prob'").selectExpr("id", "value AS prob").distinct()
     assert_same(own, trees.predict(rows).select("id", "prob"), tolerance=0)
+
+
+def test_training_rows_are_stored_once(monkeypatch, rows):
+    stored = []
+    monkeypatch.setattr(boosting, "checkpoint", lambda frame: stored.append(frame) or frame)
+    assert TrainingSet(rows, FEATURES).n_rows == 1200
+    assert len(stored) == 1
