@@ -270,3 +270,16 @@ def test_training_rows_are_stored_once(monkeypatch, rows):
     monkeypatch.setattr(boosting, "checkpoint", lambda frame: stored.append(frame) or frame)
     assert TrainingSet(rows, FEATURES).n_rows == 1200
     assert len(stored) == 1
+
+
+def test_a_pass_finds_the_residuals_of_all_its_nodes_at_once(monkeypatch):
+    residuals, calls = binned_rows._residuals, []
+    monkeypatch.setattr(binned_rows, "_residuals", lambda *a: calls.append(a) or residuals(*a))
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    words, signs = np.array([[0, 1, 1, 0, 1]], np.uint16), np.array([1, -1, -1, 1, 1], np.int8)
+    block = (words, signs, np.zeros(5), np.packbits([[1, 1, 1, 0, 1]], axis=1), np.zeros(0))
+    left, right = (((0, 1, 0), is_right) for is_right in (False, True))
+    paths = [(left,), (left, right), (right,)]
+    (sums,) = binned_rows._histograms(paths, [], [(0, 0, 1)], 0, 1.0, [block])
+    assert sums.tolist() == [[1 + 1j, 0, 1], [0, 0, 0], [0, -1 + 3j, 3]]
+    assert len(calls) == 1
