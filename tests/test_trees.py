@@ -283,3 +283,8 @@ def test_a_pass_finds_the_residuals_of_all_its_nodes_at_once(monkeypatch):
     (sums,) = binned_rows._histograms(paths, [], [(0, 0, 1)], 0, 1.0, [block])
     assert sums.tolist() == [[1 + 1j, 0, 1], [0, 0, 0], [0, -1 + 3j, 3]]
     assert len(calls) == 1
+
+
+def test_a_probability_and_its_class_share_one_pass_through_the_trees(rows, trees):
+    both = trees.predict(rows).selectExpr("prob", "int(prob > 0.5) AS prediction")
+    assert physical_plan(both).count("log_odds(") == 1
