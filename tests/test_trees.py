@@ -288,3 +288,9 @@ def test_a_pass_finds_the_residuals_of_all_its_nodes_at_once(monkeypatch):
 def test_a_probability_and_its_class_share_one_pass_through_the_trees(rows, trees):
     both = trees.predict(rows).selectExpr("prob", "int(prob > 0.5) AS prediction")
     assert physical_plan(both).count("log_odds(") == 1
+
+
+def test_shuffled_copies_are_scored_in_batches(monkeypatch, rows, trees):
+    monkeypatch.setattr(boosting.GBTClassificationModel, "transform", None)
+    found = tree_permutation_importance(trees, in_split(rows, "test"), repeats=1)
+    assert found.where("importance_rank = 1").first().feature == "strong"
