@@ -2,13 +2,14 @@
 
 import gc
 import math
+from concurrent.futures import ThreadPoolExecutor
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import MissingClassError, binned_rows, boosting
+from riskloom.models import MissingClassError, binned_rows, boosting, histogram_boosting
 from riskloom.models.attribution import TreeTables, shapley_values
 from riskloom.models.boosting import MISSING, BoostedTrees, BoostingParams, TrainingSet, tree_nodes
 from riskloom.models.importance import split_importance, tree_permutation_importance
@@ -294,3 +295,11 @@ def test_shuffled_copies_are_scored_in_batches(monkeypatch, rows, trees):
     monkeypatch.setattr(boosting.GBTClassificationModel, "transform", None)
     found = tree_permutation_importance(trees, in_split(rows, "test"), repeats=1)
     assert found.where("importance_rank = 1").first().feature == "strong"
+
+
+def test_feature_subsets_are_drawn_ahead_and_keep_their_order():
+    subsets = iter([[feature] for feature in range(40)])
+    with ThreadPoolExecutor(1) as aide:
+        ahead = histogram_boosting._drawn_ahead(subsets, aide)
+    assert subsets.__length_hint__() == 40 - histogram_boosting.SUBSETS_AHEAD
+    assert list(ahead) == [[feature] for feature in range(40)]
