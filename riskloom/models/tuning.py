@@ -3,21 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from itertools import accumulate, groupby, product
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.categories import pick
 from riskloom.functions.risk import log_loss
-from riskloom.functions.sqltext import array_of, compiled_apart
 from riskloom.models.boosting import (
     STANDARD_BOOSTING,
     BoostedTrees,
     BoostingParams,
     TrainingSet,
+    model_inputs,
     tree_nodes,
 )
+from riskloom.models.tree_scoring import collect_trees, running_log_odds
 from riskloom.operators.discrimination import ranking_metrics
 from riskloom.operators.lookups import computed_once
 from riskloom.operators.sampling import in_split, split_accounts
@@ -52,24 +53,12 @@ def staged_log_odds(
 ) -> DataFrame:
     """Each row's ``log_odds`` under the first ``n_trees`` trees, for ascending ``tree_counts``.
 
-    The rows go through the trees once, and the leaf values are then summed up to each count.
+    The rows go through the trees once, and only the sum up to each count is kept.
     """
-    leaves = nodes.where("feature_idx IS NULL").select("tree_no", "node_no", "log_odds")
-    by_tree = groupby(sorted(leaves.collect()), key=lambda leaf: leaf.tree_no)
-    # One literal per tree keeps the query small however many leaves there are.
-    listed = [" ".join(repr(leaf.log_odds) for leaf in tree) for _, tree in by_tree]
-    values = [f"CAST(split('{numbers}', ' ') AS array<double>)" for numbers in listed]
-    stretches = [
-        compiled_apart(" + ".join(f"get({values[i]}, get(leaves, {i}))" for i in range(start, end)))
-        for start, end in zip([0, *tree_counts], tree_counts)
-    ]
-    sums = accumulate((f"part_{i}" for i in range(len(stretches))), "{} + {}".format)
-    parts = trees.leaves(rows).selectExpr(
-        *keep, *[f"coalesce({stretch}, 0D) AS part_{i}" for i, stretch in enumerate(stretches)]
-    )
+    sums = running_log_odds(collect_trees(nodes), model_inputs(trees.features), tree_counts)
     return (
-        checkpoint(parts)
-        .selectExpr(*keep, f"posexplode({array_of(sums, 'double')}) AS (stage, log_odds)")
+        checkpoint(rows.select(*keep, sums.alias("sums")))
+        .selectExpr(*keep, "posexplode(sums) AS (stage, log_odds)")
         .select(*keep, pick(tree_counts, "stage").alias("n_trees"), "log_odds")
     )
 

@@ -303,3 +303,12 @@ def test_feature_subsets_are_drawn_ahead_and_keep_their_order():
         ahead = histogram_boosting._drawn_ahead(subsets, aide)
     assert subsets.__length_hint__() == 40 - histogram_boosting.SUBSETS_AHEAD
     assert list(ahead) == [[feature] for feature in range(40)]
+
+
+def test_stages_are_summed_in_batches(monkeypatch, rows, trees, saved):
+    monkeypatch.setattr(boosting.GBTClassificationModel, "transform", None)
+    staged = staged_log_odds(trees, tree_nodes(saved), rows, [0, 5, 5], keep=["id"])
+    probs = staged.selectExpr("id", "n_trees", "1 / (1 + exp(-log_odds)) AS prob")
+    assert probs.where("n_trees = 0 AND prob = 0.5").count() == 1200
+    whole = trees.predict(rows).select("id", "prob")
+    assert_same(probs.where("n_trees = 5").drop("n_trees"), whole.union(whole))
