@@ -1,14 +1,24 @@
 """Month-end snapshots."""
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from riskloom.columns import BILL_COLUMNS, RAW_BILL_COLUMNS
+from riskloom.models.boosting import BoostingParams
+from riskloom.operators.features import clean
+from riskloom.operators.history import month_end_views
+from riskloom.plans.lifecycle import out_of_time_backtest
 from riskloom.plans.upkeep import roll_history_forward
 from riskloom.sources.folders import Folder
 from riskloom.sources.stored import StoredTable
+from riskloom.sources.tables import read_input
+from riskloom.workflow.settings import Settings
 from tests import books
+from tests.comparing import physical_plan
+
+JVM_COMPILE_LIMIT = 8000
 
 
 @pytest.fixture
@@ -50,3 +60,31 @@ def test_each_month_end_is_a_snapshot_of_its_own(spark, data_dir, tmp_path):
 def test_history_cannot_be_moved_backwards(spark, data_dir):
     with pytest.raises(ValueError, match="after the snapshot"):
         roll_history_forward(spark, data_dir, to_month=date(2024, 9, 1))
+
+
+def test_month_end_views_go_on_past_the_length_of_the_history(spark, data_dir):
+    accounts = clean(read_input(spark, data_dir, "accounts"))
+    statements = read_input(spark, data_dir, "monthly_statements")
+    views = month_end_views(accounts, statements, to_month=date(2025, 6, 1))
+    bills = {row[0]: row[1:] for row in views.select("month_no", *BILL_COLUMNS).collect()}
+    assert sorted(bills) == list(range(9, 18))
+    assert bills[9] == (9, 8, 7, 6, 5, 4)
+    assert bills[12] == (12, 11, None, 9, 8, 7)
+    assert bills[17] == (5, None, None, None, None, 12)
+
+
+def test_the_backtest_scores_its_months_in_code_that_the_jvm_compiles(
+    monkeypatch, spark, awkward_book, tmp_path
+):
+    sizes, write_table = [], Folder.write_table
+
+    def recording(folder, name, rows, *args, **options):
+        if name == "predictions" and "month_no" in rows.columns:
+            rows.collect()
+            sizes.extend(re.findall(r"maxMethodCodeSize:(-?\d+)", physical_plan(rows, "codegen")))
+        write_table(folder, name, rows, *args, **options)
+
+    monkeypatch.setattr(Folder, "write_table", recording)
+    every_feature = Settings(min_iv=-1, boosting=BoostingParams(n_trees=1))
+    out_of_time_backtest(spark, awkward_book, str(tmp_path), every_feature)
+    assert sizes and all(0 < int(size) <= JVM_COMPILE_LIMIT for size in sizes), sizes
