@@ -170,3 +170,20 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, small_book, plan_o
             int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(rows, "codegen"))
         ]
         assert 0 < min(sizes) and max(sizes) <= JVM_COMPILE_LIMIT, name
+
+
+@pytest.mark.parametrize(("keys", "n_shuffles"), [(["id"], 0), (["amount"], 1)])
+def test_a_table_derived_from_one_bucketed_alike_is_not_shuffled_again(
+    spark, tmp_path, plan_of, monkeypatch, keys, n_shuffles
+):
+    out, plans = Folder(spark, tmp_path), []
+    rows = spark.range(500).selectExpr("id", "id * 7 AS amount", "if(id < 99, 'a', 'b') AS part")
+    out.write_bucketed("first", rows, keys, "part")
+    doubled = out.read_table("first").selectExpr("id", "2 * amount AS twice", "part")
+    write = type(rows).write.fget
+    recording = property(lambda frame: plans.append(plan_of(frame)) or write(frame))
+    monkeypatch.setattr(type(rows), "write", recording)
+    out.write_bucketed("second", doubled, ["id"], "part", source=out / "first")
+    assert list(map(shuffles, plans)) == [n_shuffles]
+    first, second = (out.read_partition(name, "part", "b") for name in ("first", "second"))
+    assert first.hint("merge").join(second, "id").where("twice = 2 * amount").count() == 401
