@@ -312,3 +312,10 @@ def test_stages_are_summed_in_batches(monkeypatch, rows, trees, saved):
     assert probs.where("n_trees = 0 AND prob = 0.5").count() == 1200
     whole = trees.predict(rows).select("id", "prob")
     assert_same(probs.where("n_trees = 5").drop("n_trees"), whole.union(whole))
+
+
+def test_features_reach_the_trees_as_columns_and_score_as_an_array_does(rows, trees):
+    scored = trees.predict(rows).select("id", "prob")
+    assert "array(" not in physical_plan(scored)
+    packed = rows.select("id", boosting.model_inputs(FEATURES))
+    assert_same(scored, trees.predict_inputs(packed).select("id", "prob"), tolerance=0)
