@@ -319,3 +319,14 @@ def test_features_reach_the_trees_as_columns_and_score_as_an_array_does(rows, tr
     assert "array(" not in physical_plan(scored)
     packed = rows.select("id", boosting.model_inputs(FEATURES))
     assert_same(scored, trees.predict_inputs(packed).select("id", "prob"), tolerance=0)
+
+
+def test_saved_trees_are_explained_without_building_the_mllib_model(
+    monkeypatch, rows, trees, saved
+):
+    monkeypatch.setattr(boosting.GBTClassificationModel, "load", None)
+    found, expected = (
+        tree_permutation_importance(model, in_split(rows, "test"), repeats=1)
+        for model in (BoostedTrees.load(saved), trees)
+    )
+    assert_same(found, expected, tolerance=0)
