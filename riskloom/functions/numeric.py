scorecard_permutation_importance: shuffle the accounts once

Symptom: The job shuffled about 19 times the size of its input.
Evidence: On 700,000 accounts, the five copies of every account were moved three times: to sort them with their MD5 text (199 MB), to find their neighbours (109 MB) and to spread them again (160 MB). Sampling the sort's ranges took a second scan.
Fix: A row's range now follows from its own digest, so one shuffle sorts, pairs and spreads the rows. The digest is computed again afterwards instead of being sent along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 831 -> 617 s, shuffle 5.71 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 71 MB; at 6 GB of input CPU 3123 -> 2474 s, shuffle 30.91 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.79 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 793 -> 666 s, shuffle 5.73 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.29 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 302 -> 71 MB.

@@ -22,3 +22,9 @@ def exact_product(left: Column, right: Column) -> Column:
 def digest(*parts: Column | str | int) -> Column:
     """The hexadecimal MD5 of the parts joined by colons: a random order that never changes."""
     return F.md5(F.concat_ws(":", *[F.lit(part).cast("string") for part in parts]))
+
+
+def digest_share(hexadecimal: Column) -> Column:
+    """About what share of all digests sorts before this one, from 0 to below 1."""
+    leading = F.conv(F.substring(hexadecimal, 1, 8), 16, 10).cast("bigint")
+    return leading / 16**8

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sqltext import array_of, number
 from riskloom.operators.lookups import Lookup
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, task_count
 
 Order = Sequence[Column | str]
 
@@ -34,8 +34,19 @@ def small_group_totals(
     )
 
 
-def sort_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> SortedGroups:
-    """Sort groups of any size by an ``order`` in which no two rows of a group are equal."""
+def sort_groups(
+    rows: DataFrame, keys: Sequence[str], order: Order, share_before: Column | None = None
+) -> SortedGroups:
+    """Sort groups of any size by an ``order`` in which no two rows of a group are equal.
+
+    ``share_before`` estimates what share of all rows comes before a row, from 0 to below 1. It must
+    never fall along a group's order. A row then knows its range without having been moved, and
+    only ``scan`` shuffles it. Such groups can be ``numbered`` only after a ``scan`` or ``where``.
+    """
+    if share_before is not None:
+        n_ranges = task_count(rows.sparkSession)
+        ranged = rows.withColumn("_range", (share_before * n_ranges).cast("int"))
+        return SortedGroups(ranged, keys, n_tasks=n_ranges, pending_order=order)
     ranged = (
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
@@ -62,13 +73,19 @@ def sort_by_score(rows: DataFrame, keys: Sequence[str], score: str) -> SortedGro
 
 
 class SortedGroups:
-    """The result of ``sort_groups``: rows that know their range and their position in it."""
+    """The result of ``sort_groups``: rows that know their range and their position in it.
 
-    def __init__(self, ranged: DataFrame, keys: Sequence[str], n_tasks: int):
+    Rows with a ``pending_order`` have no position yet. They get it when they are first moved.
+    """
+
+    def __init__(
+        self, ranged: DataFrame, keys: Sequence[str], n_tasks: int, pending_order: Order = ()
+    ):
         self._ranged = ranged
         self._keys = list(keys)
         self._piece = [*keys, "_range"]
         self._n_tasks = n_tasks
+        self._pending_order = list(pending_order)
 
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
@@ -102,31 +119,44 @@ class SortedGroups:
         group that is null, or with ``cyclic`` the value of the group's first row.
         """
         inside = self._inside()
-        ends_range = F.lead("_row").over(inside).isNull()
+        in_range = {
+            "_ends_range": F.lead("_range").over(inside).isNull(),
+            **{f"_sum_{name}": F.sum(name).over(_so_far(inside)) for name in totals},
+            **{f"_next_{name}": F.lead(name).over(inside) for name in following},
+        }
+        # Each range goes to a task of its own. A hash of the ranges would give some tasks several.
+        placed = self._ranged.repartitionById(self._n_tasks, F.col("_range"))
+        if self._pending_order:
+            position = F.row_number().over(inside)
+            placed = checkpoint(placed.withColumns({**in_range, "_row": position}))
+            summarised = placed if totals else placed.where("_row = 1")
+        else:
+            placed, summarised = placed.withColumns(in_range), self._ranged
+        borders = Lookup(self._borders(summarised, totals, following, cyclic), self._piece)
         running = [
-            (F.col(f"_before_{name}") + F.sum(name).over(_so_far(inside))).alias(f"cum_{name}")
+            (F.col(f"_before_{name}") + F.col(f"_sum_{name}")).alias(f"cum_{name}")
             for name in totals
         ]
         neighbours = [
-            F.when(ends_range, F.col(f"_after_{name}"))
-            .otherwise(F.lead(name).over(inside))
+            F.when(F.col("_ends_range"), F.col(f"_after_{name}"))
+            .otherwise(F.col(f"_next_{name}"))
             .alias(f"next_{name}")
             for name in following
         ]
-        borders = Lookup(self._borders(totals, following, cyclic), self._piece)
-        # Each range goes to a task of its own. A hash of the ranges would give some tasks several.
-        placed = self._ranged.repartitionById(self._n_tasks, F.col("_range"))
+        own = [name for name in placed.columns if name not in in_range]
         scanned = borders.attach(placed).select(
-            *self._ranged.columns, *running, *[f"total_{name}" for name in totals], *neighbours
+            *own, *running, *[f"total_{name}" for name in totals], *neighbours
         )
         return SortedGroups(scanned, self._keys, self._n_tasks)
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(self._piece).orderBy("_row")
+        return Window.partitionBy(self._piece).orderBy(self._pending_order or "_row")
 
-    def _borders(self, totals: Sequence[str], following: Sequence[str], cyclic: bool) -> DataFrame:
+    def _borders(
+        self, ranged: DataFrame, totals: Sequence[str], following: Sequence[str], cyclic: bool
+    ) -> DataFrame:
         """Per group and range: the sums before the range, and the first values after it."""
-        pieces = self._ranged.groupBy(self._piece).agg(
+        pieces = ranged.groupBy(self._piece).agg(
             *[F.sum(name).alias(name) for name in totals],
             *[F.min_by(name, "_row").alias(f"_first_{name}") for name in following],
         )

@@ -5,14 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.numeric import digest
+from riskloom.functions.numeric import digest, digest_share
 from riskloom.functions.sqltext import array_of
 from riskloom.operators.discrimination import ranking_metrics
 from riskloom.operators.lookups import computed_once
 from riskloom.operators.ordering import sort_groups
 from riskloom.operators.reshape import for_every_feature
 from riskloom.operators.sampling import SEED
-from riskloom.session import task_count
 
 REPEATS = 5
 UNSHUFFLED = -1
@@ -51,14 +50,14 @@ def shuffled_copies(rows: DataFrame, n_features: int, repeats: int, seed: int) -
     Each takes the one element of its ``inputs`` from the next account.
     """
     rings = rows.selectExpr("id", "label", "inputs", f"explode(sequence(1, {repeats})) AS repeat")
-    rings = rings.withColumn("digest", digest(seed, F.col("repeat"), F.col("id")))
-    ordered = sort_groups(rings, ["repeat"], ["digest", "id"])
+    # The digest is no column: it hardly compresses, so it is computed again after the shuffle.
+    place = digest(seed, F.col("repeat"), F.col("id"))
+    share_before = (F.col("repeat") - 1 + digest_share(place)) / repeats
+    ordered = sort_groups(rings, ["repeat"], [place, "id"], share_before)
     paired = ordered.scan(following=["inputs"], cyclic=True).rows()
     swapped = (f"get(if(feature_idx = {i}, next_inputs, inputs), {i})" for i in range(n_features))
-    # Spark sizes tasks by the bytes they read, and cannot know that each row is about to multiply.
     return (
-        paired.repartition(task_count(rows.sparkSession), "id")
-        .selectExpr("*", f"explode(sequence({UNSHUFFLED}, {n_features - 1})) AS feature_idx")
+        paired.selectExpr("*", f"explode(sequence({UNSHUFFLED}, {n_features - 1})) AS feature_idx")
         .where(f"feature_idx != {UNSHUFFLED} OR repeat = 1")
         .withColumn("inputs", F.expr(array_of(swapped, "double")))
         .select("id", "label", "repeat", "feature_idx", "inputs")

@@ -57,6 +57,17 @@ def test_totals_and_neighbours_cross_range_borders(table, rows, cyclic):
     assert set(ordered.scan(["amount"], ["note"], cyclic).rows().collect()) == expected
 
 
+@pytest.mark.parametrize("share_before", ["(9999 - position) / 10000", "0D"])
+def test_a_good_or_poor_estimate_of_the_ranges_changes_no_result(table, rows, share_before):
+    sampled, estimated = (
+        sort_groups(table(rows, SCHEMA), ["team"], [F.desc("position")], share)
+        .scan(["amount"], ["note"])
+        .numbered()
+        for share in (None, F.expr(share_before))
+    )
+    assert_same(estimated, sampled)
+
+
 def test_a_hot_group_is_spread_over_tasks(table, rows):
     scanned = sort_groups(table(rows, SCHEMA), ["team"], ["position"]).scan(["amount"]).rows()
     per_task = scanned.groupBy(F.spark_partition_id()).agg(F.count("cum_amount"))
