export_stage_tables: parse the feature CSV once

Symptom: The job read 14 rows for every account, and much of its CPU time went into parsing the same text.
Evidence: On 700,000 accounts, the encoded train features were parsed seven times and the test features three times: for the scaler, the scaled table, three binning passes, the weights and the control totals.
Fix: Each split is read back from its CSV files once per run and checkpointed, and all those steps use that copy. Parquet tables are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 900 -> 864 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 7.66 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3976 -> 2852 s, shuffle 2.74 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 81.94 -> 46.17 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 957 -> 728 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 13.39 -> 7.52 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -20,7 +20,14 @@ from riskloom.session import on_all_cores
 from riskloom.sources.stored import StoredTable
 from riskloom.sources.tables import read_input
 from riskloom.workflow.modelling import EXPLAIN, STAGES, SUMMARY_SCHEMA, TRAIN, saved_models
-from riskloom.workflow.preparation import EVIDENCE, PREPROCESS, PROFILE, saved_view, with_labels
+from riskloom.workflow.preparation import (
+    EVIDENCE,
+    PREPROCESS,
+    PROFILE,
+    parsed_once,
+    saved_view,
+    with_labels,
+)
 from riskloom.workflow.runner import Workflow
 from riskloom.workflow.settings import STANDARD_SETTINGS, Settings
 
@@ -147,7 +154,7 @@ def export_stage_tables(
     flow = Workflow(spark, data_dir, out_dir, replace(settings, table_format="csv"))
     prepared, evidence = flow.run(PREPROCESS), flow.run(EVIDENCE)
     tables = {
-        "x_{}": prepared.read_table("encoded"),
+        "x_{}": parsed_once(flow, prepared, "encoded"),
         "x_{}_scaled": prepared.read_table("standardised"),
         "y_{}": prepared.read_table("labels"),
         "x_{}_woe": evidence.read_table("woe"),

@@ -168,6 +168,10 @@ class Folder:
         rows = self.spark.read.load(table.path, layout["format"], schema, **options)
         return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
+    def table_format(self, name: str) -> str:
+        """The file format in which a table was written."""
+        return (self / name).read_manifest("_table")["format"]
+
     def read_partition(self, name: str, column: str, value: str) -> DataFrame:
         """A table's rows with one ``value`` of its partition ``column``, without that column."""
         layout, part = (self / name).read_manifest("_table"), self / name / f"{column}={value}"

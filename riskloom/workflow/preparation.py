@@ -30,12 +30,31 @@ IV_DECIMALS = 4
 SPLITS = ("train", "test")
 
 
+def parsed_once(flow: Workflow, folder: Folder, table: str) -> DataFrame:
+    """A saved feature table for many passes. Text is parsed once per run, into checkpoints.
+
+    Parquet is read from its files, which is as cheap as a checkpoint and keeps their buckets.
+    """
+    rows, path = folder.read_table(table), (folder / table).path
+
+    def parsed(name: str) -> DataFrame:
+        # As a constant, the split lets a filter on it skip the other checkpoint.
+        return checkpoint(in_split(rows, name)).withColumn("split", F.lit(name))
+
+    if folder.table_format(table) != "parquet" and path not in flow.parsed_tables:
+        flow.parsed_tables[path] = reduce(DataFrame.union, map(parsed, SPLITS))
+    return flow.parsed_tables.get(path, rows)
+
+
 def with_labels(flow: Workflow, folder: Folder, table: str, split: str | None = None) -> DataFrame:
     """A saved feature table joined to the saved labels; both splits unless one is named."""
-    prepared = flow.output(PREPROCESS)
+    prepared, parsed = flow.output(PREPROCESS), flow.parsed_tables.get((folder / table).path)
 
     def joined(name: str) -> DataFrame:
-        features = folder.read_partition(table, "split", name)
+        if parsed is None:
+            features = folder.read_partition(table, "split", name)
+        else:
+            features = in_split(parsed, name).drop("split")
         labels = prepared.read_partition("labels", "split", name)
         return features.select(F.lit(name).alias("split"), "*").join(labels, "id")
 
@@ -74,7 +93,7 @@ def _preprocess(flow: Workflow, out: Folder) -> None:
 
     def write_features() -> None:
         _write_by_split(flow, out, "encoded", accounts.selectExpr("id", "split", *MODEL_FEATURES))
-        encoded = out.read_table("encoded")
+        encoded = parsed_once(flow, out, "encoded")
         scaler = Scaler.fit(in_split(encoded, "train"), numeric)
         standardised = scaler.transform(encoded)
         run_together(
@@ -112,7 +131,7 @@ def _profile(flow: Workflow, out: Folder) -> None:
 
 def _encode_evidence(flow: Workflow, out: Folder) -> None:
     prepared, settings = flow.output(PREPROCESS), flow.settings
-    encoded = prepared.read_table("encoded")
+    encoded = parsed_once(flow, prepared, "encoded")
     numeric = set(prepared.read_manifest("features")["numeric_cols"])
     candidates = candidate_features(numeric.intersection(encoded.columns))
 

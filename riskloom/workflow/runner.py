@@ -48,6 +48,8 @@ class Workflow:
         self.spark = spark
         self.settings = settings
         self.folder = output_folder(spark, out_dir)
+        # Text tables that this run has parsed, by path. A saved table never changes.
+        self.parsed_tables: dict[str, DataFrame] = {}
         self._data_dir = data_dir
 
     def raw_accounts(self) -> DataFrame:

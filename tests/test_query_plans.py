@@ -1,6 +1,7 @@
 """Properties of the query plans that decide how the jobs scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -50,6 +51,24 @@ def all_plans_of(spark, small_book, plan_of, monkeypatch):
     return run
 
 
+@pytest.fixture
+def scans_of(spark, small_book, plan_of, monkeypatch):
+    """How often a job scans each table's files, from its start to its result."""
+    frame_type, plans = type(spark.range(0)), []
+
+    def recording(action):
+        return lambda rows: plans.append(plan_of(rows)) or action(rows)
+
+    def run(name: str) -> Counter:
+        JOBS[name](spark, small_book).collect()
+        return Counter(re.findall(r"Location: [^\]]*/([^/\]]+)\]", "\n".join(plans)))
+
+    for action in ("checkpoint", "collect"):
+        monkeypatch.setattr(frame_type, action, recording(getattr(frame_type, action)))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return run
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -127,6 +146,11 @@ def test_saved_features_meet_their_labels_without_a_shuffle(spark, small_book, p
     assert_same(labelled_rows.select(splits.columns).distinct(), splits)
 
 
+def test_each_split_of_the_exported_features_is_parsed_once(scans_of):
+    scans = scans_of("export_stage_tables")
+    assert [scans[name] for name in ("encoded", "standardised", "woe")] == [2, 2, 2]
+
+
 def test_counting_bins_neither_reads_nor_splits_the_accounts_again(spark, small_book, plan_of):
     assert not re.search("FileScan|md5", plan_of(JOBS["iv_ranking"](spark, small_book)))
 

@@ -16,7 +16,7 @@ from riskloom.sources.folders import Folder, MissingOutputError
 from riskloom.validation import SchemaError
 from riskloom.workflow import modelling
 from riskloom.workflow.modelling import EXPLAIN, STAGES, TRAIN, TREE_FIT
-from riskloom.workflow.preparation import EVIDENCE, PREPROCESS, PROFILE
+from riskloom.workflow.preparation import EVIDENCE, PREPROCESS, PROFILE, saved_view
 from riskloom.workflow.runner import Stage, Workflow
 from riskloom.workflow.settings import Settings
 from tests import books
@@ -32,6 +32,14 @@ def version_numbers(flow: Workflow, of=(FIRST, SECOND)) -> list[int]:
     return [int(flow.output(stage).name[1:]) for stage in of]
 
 
+@pytest.fixture(scope="module")
+def untidy_book(tmp_path_factory) -> str:
+    """Made-up accounts, of which some come twice and one has no id."""
+    accounts = books.awkward()["accounts"]
+    accounts += [*accounts[:40], {**accounts[50], "id": None, RAW_LABEL: 1}]
+    return books.write(tmp_path_factory.mktemp("untidy"), {"accounts": accounts})
+
+
 def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
     monkeypatch, spark, awkward_book, tmp_path
 ):
@@ -169,6 +177,33 @@ def test_later_stages_start_from_exported_csv_tables(spark, awkward_book, tmp_pa
     assert_same(from_csv, stages.credit_risk_full_run(spark, awkward_book, settings=QUICK))
 
 
+def test_csv_and_parquet_stages_agree_on_repeated_and_missing_ids(spark, untidy_book):
+    flows = [
+        Workflow(spark, untidy_book, None, Settings(table_format=name))
+        for name in ("csv", "parquet")
+    ]
+    for flow in flows:
+        flow.resume(EVIDENCE)
+    for stage, table in ((PREPROCESS, "standardised"), (EVIDENCE, "bins"), (EVIDENCE, "woe")):
+        assert_same(*(flow.output(stage).read_table(table) for flow in flows))
+    assert_same(*(saved_view(flow, "encoded") for flow in flows), tolerance=0)
+
+
+def test_an_empty_export_still_lists_its_columns(spark, empty_book):
+    report = stages.export_stage_tables(spark, empty_book).collect()
+    assert len(report) == 2 * (2 * (len(MODEL_FEATURES) + 1) + 2 + 1)
+    assert {row[3:] for row in report} == {(0, 0, None, None, None)}
+
+
+def test_a_rerun_does_not_serve_the_text_parsed_before(spark, tmp_path):
+    flow = Workflow(spark, str(tmp_path), None, Settings(table_format="csv"))
+    for age in (30, 50):
+        accounts = [{"id": i, "age": age, RAW_LABEL: i % 2} for i in range(10)]
+        books.write(tmp_path, {"accounts": accounts})
+        flow.run(PREPROCESS)
+        assert [row.age for row in saved_view(flow, "encoded").collect()] == [age] * 10
+
+
 def test_the_search_keeps_the_best_model(spark, small_book, one_class_book, tmp_path):
     grid = Grid(depths=(1, 2), rates=(0.2,), tree_counts=(1, 3))
     trials = trees.gbdt_parameter_search(spark, small_book, str(tmp_path), grid=grid)
