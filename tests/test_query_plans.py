@@ -151,6 +151,10 @@ def test_each_split_of_the_exported_features_is_parsed_once(scans_of):
     assert [scans[name] for name in ("encoded", "standardised", "woe")] == [2, 2, 2]
 
 
+def test_the_split_search_and_the_labels_share_one_scan_of_the_accounts(scans_of):
+    assert scans_of("engineer_woe_features")["accounts.parquet"] == 3
+
+
 def test_counting_bins_neither_reads_nor_splits_the_accounts_again(spark, small_book, plan_of):
     assert not re.search("FileScan|md5", plan_of(JOBS["iv_ranking"](spark, small_book)))
 

@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskloom.operators import sampling
-from riskloom.operators.sampling import assign_folds, draw_sample, holdout_sizes, split_accounts
+from riskloom.operators.sampling import (
+    SplitBorders,
+    assign_folds,
+    draw_sample,
+    holdout_sizes,
+    split_accounts,
+)
+from riskloom.session import checkpoint
+from tests.comparing import assert_same
 
 LABELS = {account_id: int(account_id % 4 == 0) for account_id in range(-50, 951)}
 
@@ -43,6 +51,26 @@ def test_test_accounts_are_the_first_of_each_class(monkeypatch, accounts, narrow
     assert {account_id for account_id in split if split[account_id] == "test"} == expected
 
 
+@pytest.mark.parametrize("narrow", [False, True], ids=["one pass", "several passes"])
+@pytest.mark.parametrize(
+    "rows",
+    [[], [(1, 1)], [*LABELS.items(), *[*LABELS.items()][:600], (None, 1), (3, 1), (2000, None)]],
+    ids=["empty", "one account", "repeated and missing ids"],
+)
+def test_stored_prefixes_split_like_whole_digests(monkeypatch, table, rows, narrow):
+    if narrow:
+        monkeypatch.setattr(sampling, "DIGITS_PER_PASS", 1)
+        monkeypatch.setattr(sampling, "BUCKETS_PER_PASS", 2)
+    plain = table(rows, "id bigint, label int")
+    stored = checkpoint(plain.withColumn("digits", sampling.digest_prefix(7)))
+    borders = SplitBorders.find(stored, seed=7, prefix="digits")
+    assert borders == SplitBorders.find(plain, seed=7)
+    assert_same(
+        stored.select("id", "label", borders.column(stored, "digits").alias("split")),
+        plain.withColumn("split", borders.column(plain)),
+    )
+
+
 def test_a_single_account_goes_to_test(table):
     assert split_accounts(table([(1, 1)], "id bigint, label int")).collect() == [(1, 1, "test")]
 
